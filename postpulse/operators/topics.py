@@ -38,7 +38,7 @@ class Topic:
 
 
 class TopicTable:
-    """Any number of topics, from a table of ``anchor`` and ``phrase`` in which no row comes twice."""
+    """Any number of topics, from a table of ``anchor`` and ``phrase``. A repeated row counts once."""
 
     def __init__(self, table: DataFrame, inline_limit: int = INLINE_PHRASES):
         self.table = table.select("anchor", "phrase")
@@ -53,7 +53,7 @@ class TopicTable:
         rows = rows_if_few(self.table.where(F.col("anchor") == anchor), self._inline_limit)
         if rows is None:
             raise ValueError(f"topic {anchor!r} has over {self._inline_limit} phrases; match it as a table")
-        return Topic(anchor, tuple(sorted(row.phrase for row in rows)))
+        return Topic(anchor, tuple(sorted({row.phrase for row in rows})))
 
     def mentions(self, posts: DataFrame) -> DataFrame:
         """One row per post and anchor in its ``text``, with the possibly empty array of matching ``phrases``.
@@ -75,7 +75,7 @@ class TopicTable:
 
     def _anchors_inline(self, lowered: DataFrame) -> DataFrame:
         listed: dict[str, list[str]] = {}
-        for anchor, phrase in sorted(self._rows):
+        for anchor, phrase in sorted(set(self._rows)):
             listed.setdefault(anchor, []).append(phrase)
         topics = constant(
             [{"anchor": anchor, "_listed": phrases} for anchor, phrases in listed.items()],
@@ -87,7 +87,7 @@ class TopicTable:
         """An anchor can only occur where its first characters do, which makes the search an equi-join."""
         topics = (
             self.table.groupBy("anchor")
-            .agg(F.sort_array(F.collect_list("phrase")).alias("_listed"))
+            .agg(F.sort_array(F.collect_set("phrase")).alias("_listed"))
             .withColumn("_start", F.substring("anchor", 1, JOIN_KEY_LENGTH))
         )
         lengths = topics.agg(F.collect_set(F.length("_start"))).first()[0]

@@ -51,7 +51,7 @@ LIVE_NEGATIVE_ALERTS = f"""
 WITH counted AS (
     SELECT phrase, message_id, arrived_at, row_number() OVER recent AS place,
            count(*) FILTER (sentiment = 'Negative') OVER recent AS n
-    FROM {SCORED_MESSAGES} JOIN topic_phrases ON anchor = 'acme' AND contains(status, phrase)
+    FROM {SCORED_MESSAGES} JOIN {sql.PHRASES} ON anchor = 'acme' AND contains(status, phrase)
     WINDOW recent AS (PARTITION BY phrase ORDER BY arrived_at, message_id ROWS 9 PRECEDING)),
 turns AS (
     SELECT * FROM counted WHERE place >= 10 AND (n >= 4 OR n <= 1)

@@ -6,6 +6,7 @@ They state each rule in its plainest form, with no regard for scale, and share n
 KNOWN_TIME = "epoch_us(status_time) != 1000000"
 STORED_LABEL = "coalesce(nullif(lower(sentiment), ''), 'unknown')"
 USABLE_MS = "CASE WHEN regexp_full_match(timestamp_ms, '[0-9]{1,13}') THEN timestamp_ms::BIGINT END"
+PHRASES = "(SELECT DISTINCT * FROM topic_phrases)"
 
 LABEL_COUNTS = """
     count(*) FILTER (lower(sentiment) = 'negative') AS n_negative,
@@ -114,7 +115,7 @@ def matches(rows: str) -> str:
     """The rows, once for each anchor and phrase that their ``text`` contains."""
     return f"""(
     SELECT * FROM (SELECT *, lower(text) AS lowered FROM {rows})
-    JOIN topic_phrases ON contains(lowered, anchor) AND contains(lowered, phrase))"""
+    JOIN {PHRASES} ON contains(lowered, anchor) AND contains(lowered, phrase))"""
 
 
 STOP_LIST = "(SELECT coalesce(list(word), []) AS stop_list FROM stop_words)"
