@@ -1,0 +1,140 @@
+"""The command line: run the whole monitor, one of its stages, or a named query."""
+
+import argparse
+import inspect
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postpulse.jobs.board import ReportBoard
+from postpulse.operators.feed import ENGLISH
+from postpulse.operators.topics import Topic
+from postpulse.plans.catalog import named_queries
+from postpulse.schemas import QUEUE_ENTRIES
+from postpulse.session import build_session
+from postpulse.sources import feeds
+from postpulse.sources.database import DatabaseStore
+from postpulse.sources.folders import Folder
+from postpulse.sources.store import ParquetStore, ResultStore
+from postpulse.sources.word_lists import english_stop_words, read_lexicon
+from postpulse.streaming.analyzer import Analyzer
+from postpulse.streaming.ingest import Crawler, Relay
+from postpulse.streaming.job import LIVE_INTERVAL, Runnable
+from postpulse.streaming.monitor import Monitor
+
+REPORT_EVERY_SECONDS = 30
+CREDENTIAL_VARIABLES = {"user": "POSTPULSE_DB_USER", "password": "POSTPULSE_DB_PASSWORD"}
+
+
+def _topic(args: argparse.Namespace) -> Topic:
+    return Topic(args.anchor.lower(), tuple(phrase.lower() for phrase in args.phrases))
+
+
+def _store(spark: SparkSession, location: str | None) -> ResultStore | None:
+    if location is None:
+        return None
+    if not location.startswith("jdbc:"):
+        return ParquetStore(Folder(spark, location))
+    login = {key: os.environ[variable] for key, variable in CREDENTIAL_VARIABLES.items() if variable in os.environ}
+    return DatabaseStore(spark, location, login)
+
+
+def _run(job: Runnable, stream: DataFrame, args: argparse.Namespace, report: Callable = lambda: None) -> None:
+    """Run until the input is used up or, with ``--live``, until a query fails or is stopped."""
+    if not args.live:
+        job.run(stream)
+        report()
+        return
+    streams = stream.sparkSession.streams
+    streams.resetTerminated()
+    queries = job.start(stream, args.interval)
+    try:
+        while not streams.awaitAnyTermination(REPORT_EVERY_SECONDS):
+            report()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run crawler, relay, analyzer and report over a feed"""
+    words = read_lexicon(spark, args.lexicon), english_stop_words(spark)
+    monitor = Monitor(Folder(spark, args.out), _topic(args), *words, args.languages, _store(spark, args.store))
+    _run(monitor, feeds.read_lines(spark, args.input, streaming=True), args, monitor.refresh_report)
+    print(monitor.board.document())
+
+
+def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
+    """log the messages on a topic from a folder of JSON-lines files"""
+    crawler = Crawler(Folder(spark, args.out), _topic(args), args.languages)
+    _run(crawler, feeds.read_lines(spark, args.input, streaming=True), args)
+
+
+def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """publish a Parquet folder of queue entries as one log per topic"""
+    _run(Relay(Folder(spark, args.out)), spark.readStream.schema(QUEUE_ENTRIES).parquet(args.input), args)
+
+
+def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
+    """label a log of messages and append the four result tables"""
+    words = read_lexicon(spark, args.lexicon), english_stop_words(spark)
+    analyzer = Analyzer(Folder(spark, args.out), *words, _store(spark, args.store))
+    _run(analyzer, feeds.read_messages(spark, "text", {"path": args.input}, streaming=True), args)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """publish and print the dashboard's JSON report on a store"""
+    board = ReportBoard(Folder(spark, args.out))
+    board.publish(_store(spark, args.store).read())
+    print(board.document())
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run a named query over a folder of tables"""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=80)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="postpulse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    store_help = "the result tables: a folder, or a jdbc: address"
+
+    def add(action: Callable, **options: object) -> argparse.ArgumentParser:
+        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, **options)
+        command.set_defaults(action=action)
+        return command
+
+    for action in (_monitor, _crawl, _relay, _analyze):
+        command = add(action)
+        command.add_argument("input", help="the folder in which the input arrives")
+        command.add_argument("out", help="the folder for output and progress; reuse it to resume")
+        command.add_argument("--live", action="store_true", help="keep running when the input is used up")
+        command.add_argument("--interval", default=LIVE_INTERVAL, help="time between live batches")
+        if action in (_monitor, _crawl):
+            command.add_argument("--anchor", required=True, help="the keyword that a post must name")
+            command.add_argument("--phrases", required=True, nargs="+", help="a post must contain one of them")
+            command.add_argument("--languages", default=ENGLISH, nargs="+", help="language tags to keep")
+        if action in (_monitor, _analyze):
+            command.add_argument("--lexicon", required=True, help="a file of tab-separated words and valences")
+            command.add_argument("--store", help=store_help)
+
+    command = add(_report)
+    command.add_argument("store", help=store_help)
+    command.add_argument("out", help="the folder of numbered reports")
+
+    listing = "\n".join(f"  {name:28} {inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items())
+    command = add(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    command.add_argument("name", choices=named_queries(), metavar="name")
+    command.add_argument("data_dir", help="the folder of input tables")
+    command.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = _parser().parse_args(argv)
+    args.action(spark or build_session(), args)

@@ -39,22 +39,21 @@ def token_valences(entries: str, contrast_at: str) -> Column:
     """)
 
 
-def masses(valences: str) -> dict[str, Column]:
-    """What the named array of valences adds up to, in millionths.
+def masses(valences: str) -> Column:
+    """What the named array of valences adds up to, in millionths: ``neg``, ``neu``, ``pos`` and ``balance``.
 
-    An opinion word weighs its strength plus one, and any other token weighs one.
+    An opinion word weighs its strength plus one, and any other token weighs one. The balance is the plain sum.
     """
-    opinions = f"array_remove({valences}, 0L)"
-    return {
-        "neg_mass": F.expr(f"aggregate({opinions}, 0L, (sum, v) -> if(v < 0, sum + {MILLION} - v, sum))"),
-        "neu_mass": F.expr(f"(size({valences}) - size({opinions})) * {MILLION}L"),
-        "pos_mass": F.expr(f"aggregate({opinions}, 0L, (sum, v) -> if(v > 0, sum + {MILLION} + v, sum))"),
-    }
-
-
-def valence_sum(valences: str) -> Column:
-    """The sum of the named array of valences."""
-    return F.expr(f"aggregate({valences}, 0L, (sum, v) -> sum + v)")
+    return F.expr(f"""
+        aggregate(
+            array_remove({valences}, 0L),
+            named_struct('neg', 0L, 'neu', size({valences}) * {MILLION}L, 'pos', 0L, 'balance', 0L),
+            (mass, v) -> named_struct(
+                'neg', if(v < 0, mass.neg + {MILLION} - v, mass.neg),
+                'neu', mass.neu - {MILLION},
+                'pos', if(v > 0, mass.pos + {MILLION} + v, mass.pos),
+                'balance', mass.balance + v))
+    """)
 
 
 def thousandths(neg: str, neu: str, pos: str) -> list[Column]:
@@ -63,7 +62,7 @@ def thousandths(neg: str, neu: str, pos: str) -> list[Column]:
     return [F.expr(f"(2000 * ({mass}) + {total}) div (2 * {total})") for mass in (neg, neu, pos)]
 
 
-def compound(millionths: Column) -> Column:
-    """A sum of valences in millionths, squashed into -1 to 1, to four decimals."""
-    total = millionths / MILLION
-    return F.round(total / F.sqrt(total * total + COMPOUND_ALPHA), 4)
+def compound(balance: str) -> Column:
+    """A sum of valences in millionths, given as SQL, squashed into -1 to 1, to four decimals."""
+    squashed = f"abs({balance}) / sqrt(double({balance}) * ({balance}) + {COMPOUND_ALPHA * TRILLION})"
+    return F.expr(f"bigint(sign({balance})) * floor(1e4 * {squashed} + 0.5D) / 1e4")

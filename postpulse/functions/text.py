@@ -16,8 +16,11 @@ MARKERS = ("re", "rt")
 _MENTION = r"@\p{Alnum}++"
 _LINK = r"\p{Alnum}\w*+://\S++"
 
+# A link is only looked for at the start of a word or after a mention, which keeps the scan linear.
+_MENTION_OR_LINK = rf"{_MENTION}(?:_++{_LINK})?|(?<!\w)_*+{_LINK}"
+
 # The only characters outside ASCII whose lower case holds an ASCII letter: dotted I and the Kelvin sign.
-_LOWER_INTO_ASCII = ("İ", "K")
+_LOWER_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 
 def fold_case(text: Column | str) -> Column:
@@ -52,7 +55,7 @@ def clean_tokens(text: Column | str, drop: Sequence[str] = MARKERS, min_length:
     unwanted = [re.escape(word) for word in drop]
     if min_length > 1:
         unwanted.append(rf"\p{{Alnum}}{{1,{min_length - 1}}}+")
-    skipped = [_MENTION, _LINK] + [rf"{word}(?!\p{{Alnum}})" for word in unwanted]
+    skipped = [_MENTION_OR_LINK] + [rf"{word}(?!\p{{Alnum}})" for word in unwanted]
     pattern = "|".join([*skipped, r"(\p{Alnum}++)"])
     return F.array_remove(F.regexp_extract_all(_fold_for_extraction(text), F.lit(pattern), 1), "")
 

@@ -61,7 +61,7 @@ def nearest_terms(
     over. ``n_contexts`` counts the shared neighbours on which a similarity rests.
     """
     phrases = materialize(
-        with_terms(topics.table, "phrase", stop_words).withColumn("tracked", F.array_join("terms", " "))
+        with_terms(topics.table.distinct(), "phrase", stop_words).withColumn("tracked", F.array_join("terms", " "))
     )
     texts = with_terms(posts.select("text"), "text", stop_words).select("terms").distinct()
     vectors = _descriptions(_context_counts(texts, phrases, reach), min_count, min_lift)

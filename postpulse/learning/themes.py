@@ -1,32 +1,116 @@
-"""Themes within the posts, found from their terms alone."""
+"""Themes within the posts, found from their terms alone.
+
+A short post is about one thing, so the model is a mixture of unigrams (Nigam et al., Machine Learning 2000),
+fitted by expectation-maximization. Its parameters are a table with one row per term and one column per theme.
+"""
+
+import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import label_counts, net_sentiment
 from postpulse.operators.analysis import with_terms
-from postpulse.operators.frames import constant
+from postpulse.operators.frames import lookup_join
+from postpulse.operators.ordering import top, top_per_group
 from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon, StopWords
-from postpulse.sources.workspace import materialize
+from postpulse.sources.workspace import materialize, materialize_and_measure
+
+SMOOTHING = 0.5
+
+
+def _subject_terms(texts: DataFrame, lexicon: Lexicon, min_texts: int, max_texts: float) -> DataFrame:
+    """Rows of ``text`` and ``term`` for the terms that are neither rare, nor everywhere, nor opinion words."""
+    uses = texts.selectExpr("text", "explode(terms) AS term").where("length(term) > 1")
+    vocabulary = (
+        uses.groupBy("term")
+        .count()
+        .where(F.col("count").between(min_texts, max_texts))
+        .join(lexicon.table.selectExpr("word AS term"), "term", "left_anti")
+    )
+    return lookup_join(uses, vocabulary, "term", "left_semi")
+
+
+def _fits(uses: DataFrame, model: DataFrame, themes: Sequence[str]) -> DataFrame:
+    """Each text's log-likelihood under each theme, and the ``best`` of them."""
+    summed = uses.join(model, "term").groupBy("text").sum(*themes).toDF("text", *themes)
+    return summed.withColumn("best", F.expr(f"array_max(array({', '.join(themes)}))"))
+
+
+def _estimate(uses: DataFrame, odds: DataFrame, themes: Sequence[str]) -> DataFrame:
+    """Each term's log-probability under each theme, given each text's odds of belonging to it."""
+    shares = odds.withColumn("total", F.expr(" + ".join(themes))).selectExpr(
+        "text", *[f"{theme} / total AS {theme}" for theme in themes]
+    )
+    counts, totals = materialize_and_measure(
+        uses.join(shares.hint("shuffle_hash"), "text").groupBy("term").sum(*themes).toDF("term", *themes),
+        **{theme: F.expr(f"sum({theme} + {SMOOTHING})") for theme in themes},
+    )
+    logs = [f"ln({theme} + {SMOOTHING}) - {math.log(totals[theme] or 1)}D AS {theme}" for theme in themes]
+    return counts.selectExpr("term", *logs)
+
+
+def _assign(uses: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
+    """The likeliest theme of each text, as its ``number``. The start is random, but a function of the seed."""
+    themes = [f"theme_{number}" for number in range(k)]
+    odds = (
+        uses.select("text")
+        .distinct()
+        .selectExpr("text", *[f"double(pmod(xxhash64(text, {seed}), {k}) = {i}) AS {t}" for i, t in enumerate(themes)])
+    )
+    for _ in range(iterations):
+        fits = _fits(uses, _estimate(uses, odds, themes), themes)
+        odds = fits.selectExpr("text", *[f"exp({theme} - best) AS {theme}" for theme in themes])
+    return odds.selectExpr("text", f"array_position(array({', '.join(themes)}), 1D) AS number")
+
+
+def _leading_terms(uses: DataFrame, assigned: DataFrame, n_terms: int) -> DataFrame:
+    """Each theme's terms by how often it uses them, times the share of their uses that are its own."""
+    counts = uses.join(assigned, "text").groupBy("number", "term").count()
+    weighed = counts.withColumn("weight", F.expr("count * (count / sum(count) OVER (PARTITION BY term))"))
+    return (
+        top_per_group(weighed, ["number"], [F.desc("weight"), "term"], n_terms)
+        .groupBy("number")
+        .agg(F.expr("sort_array(collect_list(struct(place, term))).term AS top_terms"))
+    )
+
 
+def discover_themes(
+    posts: DataFrame,
+    stop_words: StopWords,
+    lexicon: Lexicon,
+    k: int = 12,
+    n_terms: int = 10,
+    iterations: int = 10,
+    min_texts: int = 5,
+    max_share: float = 0.25,
+    seed: int = 0,
+) -> DataFrame:
+    """Up to ``k`` themes, largest first, with their ``top_terms``, their number of posts and their label mix.
 
-def discover_themes(posts: DataFrame, stop_words: StopWords, lexicon: Lexicon, k: int = 12) -> DataFrame:
-    """One row per theme."""
-    rows = materialize(
+    Posts with the same terms count once in the fit, so a viral post cannot found a theme, but all count in the
+    sizes. A post whose terms are all in fewer than ``min_texts`` texts, or in more than ``max_share`` of the
+    posts, belongs to no theme.
+    """
+    labelled, measured = materialize_and_measure(
         with_terms(with_sentiment(posts.where("text IS NOT NULL"), "text", lexicon), "text", stop_words)
-        .select("post_id", "sentiment", "terms")
+        .selectExpr("post_id", "sentiment", "sort_array(array_distinct(terms)) AS terms")
         .distinct()
+        .groupBy("terms")
+        .agg(F.min("post_id").alias("text"), F.count("*").alias("n_posts"), *label_counts()),
+        n_posts=F.sum("n_posts"),
     )
-    texts = rows.select("terms").distinct()
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=5, maxDF=0.02, binary=True).fit(texts)
-    model = LDA(k=k, seed=1, maxIter=30, subsamplingRate=0.2, learningOffset=4.0).fit(vectorizer.transform(texts))
-    shares = model.transform(vectorizer.transform(rows)).withColumn("p", vector_to_array("topicDistribution"))
-    sizes = shares.groupBy(F.expr("int(array_position(p, array_max(p))) - 1 AS topic")).agg(
-        F.count("*").alias("n_posts"), *label_counts(), net_sentiment("n_posts").alias("net")
+    uses = materialize(_subject_terms(labelled, lexicon, min_texts, max_share * (measured["n_posts"] or 0)))
+    by_text = uses.repartition("text").persist()
+    try:
+        assigned = materialize(_assign(by_text, k, iterations, seed))
+    finally:
+        by_text.unpersist()
+    counts = labelled.drop("terms", "text").columns
+    sizes = labelled.join(assigned, "text").groupBy("number").sum(*counts).toDF("number", *counts)
+    described = sizes.join(_leading_terms(uses, assigned, n_terms), "number")
+    return top(described, [F.desc("n_posts"), "number"], k).select(
+        F.col("place").alias("theme"), "top_terms", *counts, net_sentiment("n_posts").alias("net")
     )
-    words = constant(vectorizer.vocabulary, "array<string>")
-    return sizes.join(model.describeTopics(10).select("topic", F.transform("termIndices", lambda i: words[i]).alias("t")), "topic")

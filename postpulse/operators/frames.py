@@ -39,7 +39,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
 def rows_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are at most ``limit``, else None. Never fetches more than one beyond it."""
-    rows = frame.limit(limit + 1).collect()
+    rows = frame.coalesce(1).limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
 
 

@@ -31,6 +31,9 @@ IDIOMS = {
 
 _NEGATION = f"{NEGATION_PERCENT / 100}D"
 
+# The longest word of each phrase. Only a text with one of them is searched for the phrases.
+_PHRASE_KEYS = tuple(max(phrase.split(), key=len) for phrase in (*DAMPENING_PHRASES, *IDIOMS))
+
 
 def _word(offset: int) -> str:
     """SQL for the lower-cased token at an offset from the one being scored."""
@@ -61,7 +64,8 @@ def _idiom_rule() -> str:
     """An opinion word inside an idiom takes the idiom's valence."""
     idioms = "map(" + ", ".join(f"'{idiom}', {valence}D" for idiom, valence in IDIOMS.items()) + ")"
     spans = [(first, first + length - 1) for length in (3, 2) for first in range(1 - length, 1)]
-    return "coalesce(" + ", ".join(f"{idioms}[{_phrase(*span)}]" for span in spans) + ", v)"
+    found = ", ".join(f"{idioms}[{_phrase(*span)}]" for span in spans)
+    return f"if(_has_phrase, coalesce({found}, v), v)"
 
 
 def _rules() -> list[str]:
@@ -71,7 +75,7 @@ def _rules() -> list[str]:
         f"v + sign(v) * {_shouted(0)}",
         *[_modifier_rule(distance) for distance in (1, 2, 3)],
         _idiom_rule(),
-        f"if({dampened}, v - sign(v) * {BOOST}D, v)",
+        f"if(_has_phrase AND ({dampened}), v - sign(v) * {BOOST}D, v)",
         f"if({_word(-1)} = 'least' AND coalesce({_word(-2)}, '') NOT IN ('at', 'very'), v * {_NEGATION}, v)",
         "v * CASE WHEN _contrast IN (0, i + 1) THEN 1 WHEN i < _contrast THEN 0.5D ELSE 1.5D END",
     ]
@@ -91,9 +95,8 @@ def _valences() -> Column:
 def _tokens(text: str) -> Column:
     """Words without the punctuation around them, and emoticons whole. Single characters are left out."""
     word = r"[^\s\p{Punct}]\S*[^\s\p{Punct}]"
-    spaced = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), r"\p{Z}", " ")
-    bare = F.regexp_replace(spaced, rf"(?<!\S)\p{{Punct}}*+({word})\p{{Punct}}*+", "$1")
-    return F.regexp_extract_all(bare, F.lit(r"\S{2,}"), 0)
+    plain = F.replace(F.replace(text, F.lit("’"), F.lit("'")), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
+    return F.regexp_extract_all(plain, F.lit(rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S{{2,}})"), 1)
 
 
 def _emphasis(text: str) -> Column:
@@ -112,17 +115,19 @@ def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon) -> Data
         _words=F.expr("transform(_tokens, token -> lower(token))"),
         _capitals=F.expr("transform(_tokens, token -> token != lower(token) AND token = upper(token))"),
     )
-    scored = with_computed(
-        lexicon.look_up(scored, "_words", "_entries"),
+    scored = lexicon.look_up(
+        scored,
+        "_words",
+        "_entries",
         _contrast=F.array_position("_words", polarity.CONTRAST_WORD),
         _mixed_case=F.array_contains("_capitals", False),
+        _has_phrase=F.expr(f"exists(_words, word -> word IN {_PHRASE_KEYS})"),
     )
-    scored = with_computed(scored, _valences=_valences())
-    scored = with_computed(scored, _sum=polarity.valence_sum("_valences"), **polarity.masses("_valences"))
+    scored = with_computed(with_computed(scored, _valences=_valences()), _mass=polarity.masses("_valences"))
     scores = score_columns(
-        "neg_mass + if(neg_mass > pos_mass, _emphasis, 0)",
-        "neu_mass",
-        "pos_mass + if(pos_mass > neg_mass, _emphasis, 0)",
-        F.expr("_sum + sign(_sum) * _emphasis"),
+        "_mass.neg + if(_mass.neg > _mass.pos, _emphasis, 0)",
+        "_mass.neu",
+        "_mass.pos + if(_mass.pos > _mass.neg, _emphasis, 0)",
+        "_mass.balance + sign(_mass.balance) * _emphasis",
     )
     return scored.select(*frame.columns, *scores)

@@ -14,22 +14,22 @@ MIN_TOKEN_LENGTH = 2
 
 
 def _with_masses(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
-    """Add the working columns: tokens, their entries and valences, and the three masses."""
+    """Add the working columns: tokens, their entries and valences, and what those add up to."""
     frame = with_computed(frame, _tokens=clean_tokens(text, min_length=MIN_TOKEN_LENGTH))
-    frame = with_computed(frame, _contrast=F.array_position("_tokens", polarity.CONTRAST_WORD))
-    frame = lexicon.look_up(frame, "_tokens", "_entries")
+    contrast = F.array_position("_tokens", polarity.CONTRAST_WORD)
+    frame = lexicon.look_up(frame, "_tokens", "_entries", _contrast=contrast)
     frame = with_computed(frame, _valences=polarity.token_valences("_entries", "_contrast"))
-    return with_computed(frame, **polarity.masses("_valences"))
+    return with_computed(frame, _mass=polarity.masses("_valences"))
 
 
-def score_columns(neg_mass: str, neu_mass: str, pos_mass: str, valence_sum: Column) -> list[Column]:
-    """The four scores and the label, from SQL for a text's three masses and from the sum of its valences."""
+def score_columns(neg_mass: str, neu_mass: str, pos_mass: str, balance: str) -> list[Column]:
+    """The four scores and the label, from SQL for a text's three masses and for the sum of its valences."""
     neg, neu, pos = polarity.thousandths(neg_mass, neu_mass, pos_mass)
     return [
         (neg / 1000).alias("neg"),
         (neu / 1000).alias("neu"),
         (pos / 1000).alias("pos"),
-        polarity.compound(valence_sum).alias("compound"),
+        polarity.compound(balance).alias("compound"),
         F.when(F.isnotnull(neu), label_sentiment(neg, neu, pos)).alias("sentiment"),
     ]
 
@@ -40,7 +40,7 @@ def score_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     The text is cleaned first. The first three are the shares of unfavourable, other and favourable tokens,
     and the largest names the label. Every row is scored on its own and none is lost or merged.
     """
-    scores = score_columns("neg_mass", "neu_mass", "pos_mass", polarity.valence_sum("_valences"))
+    scores = score_columns("_mass.neg", "_mass.neu", "_mass.pos", "_mass.balance")
     return _with_masses(frame, text, lexicon).select(*frame.columns, *scores)
 
 
@@ -73,13 +73,12 @@ def word_impact(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     hits = F.expr("""
         filter(transform(_tokens, (word, i) -> if(_entries[i].valence IS NULL, NULL,
-            named_struct('place', i, 'word', word, 'v', _valences[i]))), hit -> hit IS NOT NULL)
+            named_struct('word', word, 'v', _valences[i]))), hit -> hit IS NOT NULL)
     """)
-    totals = ["neg_mass", "neu_mass", "pos_mass"]
+    totals = ["neg", "neu", "pos"]
     per_post = (
-        _with_masses(posts.select("post_id", "text"), "text", lexicon)
-        .select("post_id", *totals, hits.alias("hits"))
-        .where(F.isnotnull("neu_mass"))
+        _with_masses(posts.where("text IS NOT NULL"), "text", lexicon)
+        .select("post_id", "_mass.neg", "_mass.neu", "_mass.pos", hits.alias("hits"))
         .distinct()
         .select("post_id", *totals, F.inline("hits"))
         .groupBy("post_id", "word", *totals)
@@ -91,9 +90,7 @@ def word_impact(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         )
     )
     label = label_sentiment(*polarity.thousandths(*totals))
-    label_without = label_sentiment(
-        *polarity.thousandths("neg_mass - own_neg", "neu_mass + own_tokens", "pos_mass - own_pos")
-    )
+    label_without = label_sentiment(*polarity.thousandths("neg - own_neg", "neu + own_tokens", "pos - own_pos"))
     met = per_post.select(
         "word", "n_hits", F.lit(1).alias("n_posts"), (label != label_without).cast("int").alias("n_flips")
     )

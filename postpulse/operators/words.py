@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse.functions.polarity import MILLION, NEGATION_PERCENT
 from postpulse.operators.frames import constant, lookup_join, rows_if_few, union_all, with_computed
@@ -28,28 +29,33 @@ class WordTable:
     def _rows(self) -> list[Row] | None:
         return rows_if_few(self.table.select("word", *self._fields), self._inline_limit)
 
-    def look_up(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
+    def look_up(self, frame: DataFrame, tokens: str, into: str, **also: Column) -> DataFrame:
         """Add the array ``into``: each token's entry, or null for a token that isn't in the table.
 
-        With a small table this needs no shuffle and also works on streams.
+        With a small table this needs no shuffle and also works on streams. Further columns to compute once
+        per row can be passed along.
         """
         if self._rows is None:
-            return self._look_up_by_join(frame, tokens, into)
-        return with_computed(frame, **{into: F.transform(tokens, self._entry_of)})
+            joined = self._look_up_by_join(frame, tokens, into)
+            return with_computed(joined, **also) if also else joined
+        return with_computed(frame, **{into: F.transform(tokens, self._entry_of)}, **also)
 
     @cached_property
     def _buckets(self) -> tuple[Column, int]:
         """The entries in many tiny maps, chosen by checksum, because Spark searches a map key by key."""
-        buckets = [{} for _ in range(len(self._rows) // 2 + 1)]
+        mask = 2 ** (len(self._rows) // 4).bit_length() - 1
+        buckets = [{} for _ in range(mask + 1)]
         for word, *values in self._rows:
-            entry = buckets[zlib.crc32(word.encode()) % len(buckets)].setdefault(word, {})
-            entry.update((field, value) for field, value in zip(self._fields, values) if value is not None)
-        entry_type = self.table.select(*self._fields).schema.simpleString()
-        return constant(buckets, f"array<map<string, {entry_type}>>"), len(buckets)
+            entry = buckets[zlib.crc32(word.encode()) & mask].setdefault(word, {})
+            for field, value in zip(self._fields, values):
+                if value is not None:
+                    entry[field] = value
+        entry_type = StructType([self.table.schema[field] for field in self._fields]).simpleString()
+        return constant(buckets, f"array<map<string, {entry_type}>>"), mask
 
     def _entry_of(self, token: Column) -> Column:
-        buckets, count = self._buckets
-        return F.get(buckets, (F.crc32(token) % count).cast("int"))[token]
+        buckets, mask = self._buckets
+        return F.get(buckets, F.crc32(token).bitwiseAND(mask).cast("int"))[token]
 
     def _look_up_by_join(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
         """Resolve each different token list once, then hand the result to all the rows that hold it."""

@@ -11,11 +11,13 @@ from postpulse.operators.messages import decode_messages
 from postpulse.operators.report import report_rows
 from postpulse.plans import DEFAULT_ANCHOR
 from postpulse.schemas import REJECTS
+from postpulse.sources.database import DatabaseStore, embedded_database
 from postpulse.sources.logs import AppendLog
-from postpulse.sources.store import ParquetStore
+from postpulse.sources.store import ParquetStore, ResultStore
 from postpulse.sources.tables import Tables
-from postpulse.sources.workspace import new_folder
+from postpulse.sources.workspace import materialize, new_folder
 from postpulse.streaming.analyzer import Analyzer
+from postpulse.streaming.counts import LiveHourlySentiment
 from postpulse.streaming.drill import recovery_drill
 from postpulse.streaming.monitor import Monitor
 from postpulse.streaming.replay import Replay
@@ -23,8 +25,12 @@ from postpulse.streaming.replay import Replay
 _ROW_COUNTS = ("n_negative", "n_neutral", "n_positive", "n_hashtags", "n_terms")
 
 
-def _analyzer(tables: Tables) -> Analyzer:
-    return Analyzer(new_folder(tables.spark, "analyzer"), tables.lexicon(), tables.stop_words())
+def _analyzer(tables: Tables, store: ResultStore | None = None) -> Analyzer:
+    return Analyzer(new_folder(tables.spark, "analyzer"), tables.lexicon(), tables.stop_words(), store)
+
+
+def _replay(tables: Tables) -> Replay:
+    return Replay(tables.texts("messages"), "arrived_at")
 
 
 def _in_arrival_batches(messages: DataFrame) -> DataFrame:
@@ -35,6 +41,12 @@ def _per_batch(stored: ResultTables) -> DataFrame:
     return upkeep.tally(stored, F.col("process_time")).select("process_time", "status_count", *_ROW_COUNTS)
 
 
+def _per_hour(stored: ResultTables) -> DataFrame:
+    total = stored.summary.agg(F.sum("status_count")).scalar().alias("summary_total")
+    hours = upkeep.tally(stored, hour_key("status_time").alias("hour_ms")).where("n_statuses > 0")
+    return hours.select("hour_ms", "n_statuses", *_ROW_COUNTS, total)
+
+
 def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message, decoded and labelled."""
     tables = Tables(spark, data_dir)
@@ -70,7 +82,7 @@ def analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status, hashtag and term row that the analyzer stores for the stream of messages."""
     tables = Tables(spark, data_dir)
     analyzer = _analyzer(tables)
-    Replay(tables.texts("messages"), "arrived_at").play(analyzer)
+    _replay(tables).play(analyzer)
     rows = upkeep.stack_tables(analyzer.store.read()).where("table_name != 'summary'")
     return rows.selectExpr("table_name", "status_time", "coalesce(status, hashtag, term) AS content", "sentiment")
 
@@ -78,11 +90,30 @@ def analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly row counts of the store after the analyzer has failed between two writes and been restarted."""
     tables = Tables(spark, data_dir)
-    replay = Replay(tables.texts("messages"), "arrived_at")
-    stored = recovery_drill(replay, new_folder(spark, "analyzer"), tables.lexicon(), tables.stop_words()).read()
-    total = stored.summary.agg(F.sum("status_count")).scalar().alias("summary_total")
-    hours = upkeep.tally(stored, hour_key("status_time").alias("hour_ms")).where("n_statuses > 0")
-    return hours.select("hour_ms", "n_statuses", *_ROW_COUNTS, total)
+    folder = new_folder(spark, "analyzer")
+    return _per_hour(recovery_drill(_replay(tables), folder, tables.lexicon(), tables.stop_words()).read())
+
+
+def run_stream(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Hourly row counts of a database that the analyzer has streamed into. Without a ``url``, it is embedded."""
+    if url is None:
+        with embedded_database(spark) as embedded:
+            return materialize(run_stream(spark, data_dir, embedded))
+    tables = Tables(spark, data_dir)
+    analyzer = _analyzer(tables, DatabaseStore(spark, url))
+    _replay(tables).play(analyzer)
+    return _per_hour(analyzer.store.read())
+
+
+def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live hourly counts that follow the analyzer's store, while both jobs are stopped and resumed."""
+    tables = Tables(spark, data_dir)
+    replay, store = _replay(tables), ParquetStore(new_folder(spark, "store"))
+    analyzer, counts = _analyzer(tables, store), LiveHourlySentiment(new_folder(spark, "hourly"))
+    for deliveries in (1, None):
+        replay.play(analyzer, deliveries)
+        counts.run(store.follow_table("statuses"))
+    return counts.current()
 
 
 def analyze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,12 @@ SELECT {sql.hour("status_time")} AS hour_ms, count(*) AS n_statuses, {_ROW_COUNT
        (sum(count(*)) OVER ())::BIGINT AS summary_total
 FROM {SCORED_MESSAGES}, {STOP_LIST} GROUP BY 1"""
 
+RUN_STREAM = ANALYZE_RESUME
+
+RESUME_STREAM = f"""
+SELECT {sql.hour("status_time")} AS hour_ms, lower(sentiment) AS sentiment, count(*) AS n
+FROM {SCORED_MESSAGES} GROUP BY 1, 2"""
+
 FEED_TO_REPORT = f"""
 WITH sent AS (
     SELECT text, to_timestamp({sql.USABLE_MS} // 1000) AS status_time FROM {sql.CRAWLED}

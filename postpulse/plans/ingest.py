@@ -89,6 +89,12 @@ def posts_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.tracked_keywords(tables.english_posts().select("post_id", "text"), tables.topics())
 
 
+def filter_topic(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """The archive's rows that contain the anchor and one of its phrases."""
+    tables = Tables(spark, data_dir)
+    return topics.filter_topic(tables.texts("posts"), tables.topics().topic(anchor)).select("post_id", "text")
+
+
 def posts_on_topic(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
     """Each post on the topic once, with the number of phrases that it matches."""
     tables = Tables(spark, data_dir)

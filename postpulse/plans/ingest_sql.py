@@ -40,6 +40,9 @@ FROM {ENGLISH_POSTS} JOIN (SELECT DISTINCT anchor FROM topic_phrases)
     ON CASE WHEN contains(lower(text), anchor) THEN {names("text", "anchor")} END
 GROUP BY 1, 2"""
 
+FILTER_TOPIC = f"""
+SELECT post_id, text FROM posts WHERE post_id IN (SELECT post_id FROM {matches(POSTS)} WHERE anchor = 'acme')"""
+
 POSTS_ON_TOPIC = f"""
 SELECT post_id, timestamp_ms, text, count(*)::INT AS n_phrases
 FROM {matches(POSTS)} WHERE anchor = 'acme' AND timestamp_ms IS NOT NULL GROUP BY 1, 2, 3"""

@@ -26,6 +26,11 @@ def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_arrivals(Tables(spark, data_dir).read("messages"), backtest=True)
 
 
+def arrival_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of hourly message counts for the two days after the last arrival."""
+    return forecast.forecast_arrivals(Tables(spark, data_dir).read("messages"))
+
+
 def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the English posts, with their leading terms, size and label mix."""
     tables = Tables(spark, data_dir)

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with an odd offset, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postpulse.schemas import INPUT_TABLES, MESSAGES, POSTS
+from postpulse.operators.analysis import ResultTables
+from postpulse.schemas import INPUT_TABLES, MESSAGES, POSTS, RESULT_TABLES
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
@@ -49,6 +50,10 @@ def posts_frame(spark, *posts):
     return frame(spark, POSTS, *[{"post_id": i, **record} for i, record in enumerate(records, start=1)])
 
 
+def result_tables(spark, **rows_by_table):
+    return ResultTables(*[frame(spark, schema, *rows_by_table.get(name, [])) for name, schema in RESULT_TABLES.items()])
+
+
 def payload(seconds, text):
     return json.dumps([str(ms(seconds)), text])
 
