@@ -56,10 +56,10 @@ def masses(valences: str) -> Column:
     """)
 
 
-def thousandths(neg: str, neu: str, pos: str) -> list[Column]:
-    """Three masses, given as SQL, as whole thousandths of their total. Halves go up; no mass gives zeros."""
+def proportions(neg: str, neu: str, pos: str) -> list[Column]:
+    """Three masses, given as SQL, as shares of their total to three decimals. Halves go up; no mass gives 0."""
     total = f"greatest(({neg}) + ({neu}) + ({pos}), 1)"
-    return [F.expr(f"(2000 * ({mass}) + {total}) div (2 * {total})") for mass in (neg, neu, pos)]
+    return [F.expr(f"((2000 * ({mass}) + {total}) div (2 * {total})) / 1e3") for mass in (neg, neu, pos)]
 
 
 def compound(balance: str) -> Column:

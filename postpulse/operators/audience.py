@@ -7,6 +7,7 @@ from postpulse.functions.labels import NEUTRAL, OPINIONS, label_counts, sums
 from postpulse.functions.text import mention_set
 from postpulse.functions.times import HOUR_MS, epoch_ms, floor_to
 from postpulse.operators import graphs
+from postpulse.operators.frames import with_computed
 from postpulse.operators.ordering import BLOCK, range_blocks, top
 from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon
@@ -14,7 +15,7 @@ from postpulse.sources.workspace import materialize
 
 
 def _mentioning(posts: DataFrame) -> DataFrame:
-    return posts.where(F.col("text").contains("@")).withColumn("handles", mention_set("text"))
+    return with_computed(posts.where(F.col("text").contains("@")), handles=mention_set("text"))
 
 
 def mention_sentiment(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import polarity
 from postpulse.functions.polarity import BOOST, BOOST_WEIGHTS, MILLION, NEGATION_PERCENT
 from postpulse.operators.frames import with_computed
-from postpulse.operators.scoring import score_columns
+from postpulse.operators.scoring import SCORES, with_scores
 from postpulse.operators.words import Lexicon
 
 # The method's published constants and word lists.
@@ -124,10 +124,11 @@ def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon) -> Data
         _has_phrase=F.expr(f"exists(_words, word -> word IN {_PHRASE_KEYS})"),
     )
     scored = with_computed(with_computed(scored, _valences=_valences()), _mass=polarity.masses("_valences"))
-    scores = score_columns(
+    scored = with_scores(
+        scored,
         "_mass.neg + if(_mass.neg > _mass.pos, _emphasis, 0)",
         "_mass.neu",
         "_mass.pos + if(_mass.pos > _mass.neg, _emphasis, 0)",
         "_mass.balance + sign(_mass.balance) * _emphasis",
     )
-    return scored.select(*frame.columns, *scores)
+    return scored.select(*frame.columns, *SCORES, "sentiment")

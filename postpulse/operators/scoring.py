@@ -1,6 +1,6 @@
 """Sentiment scores and labels from a lexicon, with boosters, negation and contrast."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import polarity
@@ -10,6 +10,7 @@ from postpulse.functions.text import clean_tokens
 from postpulse.operators.frames import union_all, with_computed
 from postpulse.operators.words import Lexicon
 
+SCORES = ("neg", "neu", "pos", "compound")
 MIN_TOKEN_LENGTH = 2
 
 
@@ -22,16 +23,12 @@ def _with_masses(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     return with_computed(frame, _mass=polarity.masses("_valences"))
 
 
-def score_columns(neg_mass: str, neu_mass: str, pos_mass: str, balance: str) -> list[Column]:
-    """The four scores and the label, from SQL for a text's three masses and for the sum of its valences."""
-    neg, neu, pos = polarity.thousandths(neg_mass, neu_mass, pos_mass)
-    return [
-        (neg / 1000).alias("neg"),
-        (neu / 1000).alias("neu"),
-        (pos / 1000).alias("pos"),
-        polarity.compound(balance).alias("compound"),
-        F.when(F.isnotnull(neu), label_sentiment(neg, neu, pos)).alias("sentiment"),
-    ]
+def with_scores(frame: DataFrame, neg_mass: str, neu_mass: str, pos_mass: str, balance: str) -> DataFrame:
+    """Add the four scores and the label, from SQL for a text's three masses and for the sum of its valences."""
+    shares = polarity.proportions(neg_mass, neu_mass, pos_mass)
+    scored = with_computed(frame, **dict(zip(("neg", "neu", "pos"), shares)))
+    label = F.when(F.isnotnull("neu"), label_sentiment(F.col("neg"), F.col("neu"), F.col("pos")))
+    return scored.select("*", polarity.compound(balance).alias("compound"), label.alias("sentiment"))
 
 
 def score_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -40,8 +37,8 @@ def score_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     The text is cleaned first. The first three are the shares of unfavourable, other and favourable tokens,
     and the largest names the label. Every row is scored on its own and none is lost or merged.
     """
-    scores = score_columns("_mass.neg", "_mass.neu", "_mass.pos", "_mass.balance")
-    return _with_masses(frame, text, lexicon).select(*frame.columns, *scores)
+    scored = with_scores(_with_masses(frame, text, lexicon), "_mass.neg", "_mass.neu", "_mass.pos", "_mass.balance")
+    return scored.select(*frame.columns, *SCORES, "sentiment")
 
 
 def with_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -89,8 +86,8 @@ def word_impact(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.expr(f"sum(if(v > 0, {MILLION} + v, 0)) AS own_pos"),
         )
     )
-    label = label_sentiment(*polarity.thousandths(*totals))
-    label_without = label_sentiment(*polarity.thousandths("neg - own_neg", "neu + own_tokens", "pos - own_pos"))
+    label = label_sentiment(*polarity.proportions(*totals))
+    label_without = label_sentiment(*polarity.proportions("neg - own_neg", "neu + own_tokens", "pos - own_pos"))
     met = per_post.select(
         "word", "n_hits", F.lit(1).alias("n_posts"), (label != label_without).cast("int").alias("n_flips")
     )

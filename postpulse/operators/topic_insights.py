@@ -119,8 +119,8 @@ def sentiment_by_weighting(posts: DataFrame, topics: TopicTable, lexicon: Lexico
 def phrase_candidates(posts: DataFrame, topics: TopicTable, k: int = 10) -> DataFrame:
     """Per topic, the ``k`` hashtags that occur in caught posts and would bring in the most missed ones."""
     counts = (
-        topics.mentions(posts.where(F.col("text").contains("#")))
-        .select("post_id", "anchor", F.expr("size(phrases) > 0 AS caught"), hashtag_set("text").alias("tags"))
+        with_computed(topics.mentions(posts.where(F.col("text").contains("#"))), tags=hashtag_set("text"))
+        .selectExpr("post_id", "anchor", "size(phrases) > 0 AS caught", "tags")
         .distinct()
         .withColumn("hashtag", F.explode("tags"))
         .groupBy("anchor", "hashtag")

@@ -10,8 +10,6 @@ from postpulse.operators.messages import decode_messages
 from postpulse.sources.tables import Tables
 from postpulse.sources.word_lists import english_stop_words
 
-_SCORES = ("neg", "neu", "pos", "compound")
-
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).texts("posts").select("post_id", "text").where("text IS NOT NULL")
@@ -58,7 +56,7 @@ def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag occurrence in the posts, numbered within its post."""
     tagged = _texts(spark, data_dir).where(F.col("text").contains("#"))
-    lists = tagged.select("post_id", text.extract_hashtags("text").alias("hashtags")).distinct()
+    lists = with_computed(tagged, hashtags=text.extract_hashtags("text")).drop("text").distinct()
     return analysis.numbered(lists, "hashtags", "hashtag")
 
 
@@ -94,7 +92,7 @@ def _scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four scores of each valid message."""
-    return _scored_messages(spark, data_dir).select("message_id", *_SCORES)
+    return _scored_messages(spark, data_dir).select("message_id", *scoring.SCORES)
 
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

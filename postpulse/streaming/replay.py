@@ -3,7 +3,7 @@
 import math
 from collections import deque
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.session import overridden
@@ -12,6 +12,7 @@ from postpulse.sources.workspace import new_folder
 from postpulse.streaming.job import Runnable
 
 DELIVERIES = 3
+MIN_ROWS_PER_FILE = 20_000
 BYTES_PER_STATE_PARTITION = 1024 * 1024
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -19,23 +20,33 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class Replay:
     """The rows, cut along the column ``order`` into deliveries of about equal size.
 
-    Executors write each delivery as a folder of files. Moving one into the inbox makes it the stream's next
-    batch. With ``as_lines``, only the payloads are landed, as JSON-lines files.
+    Executors write each delivery as a folder with enough files for every core. Moving one into the inbox makes
+    it the stream's next batch. With ``as_lines``, only the payloads are landed, as JSON-lines files.
     """
 
     def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES, as_lines: bool = False):
-        self._spark = rows.sparkSession
-        folder = new_folder(self._spark, "replay")
+        self._spark = spark = rows.sparkSession
+        folder = new_folder(spark, "replay")
         self._held, self._inbox = folder / "held", (folder / "inbox").create()
-        delivery = _delivery_number(rows, order, deliveries).alias("delivery")
+
+        position = F.col(order).cast("double")
+        shares = [i / deliveries for i in range(1, deliveries + 1)]
+        count, bounds = rows.agg(F.count("*"), F.percentile_approx(position, shares, 30 * deliveries)).first()
+        passed = [(position > bound).cast("int") for bound in (bounds or [])[:-1]]
+        numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
         if as_lines:
-            feeds.as_lines(rows).select("payload", delivery).write.partitionBy("delivery").text(self._held.path)
-            self.stream = feeds.read_lines(self._spark, self._inbox.path, streaming=True)
+            writer = feeds.as_lines(numbered).select("payload", "delivery").write.format("text")
+            self.stream = feeds.read_lines(spark, self._inbox.path, streaming=True)
         else:
-            rows.select("*", delivery).write.partitionBy("delivery").parquet(self._held.path)
-            self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox.path, recursiveFileLookup=True)
+            writer = numbered.write.format("parquet")
+            self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox.path, recursiveFileLookup=True)
+        rows_per_file = max(MIN_ROWS_PER_FILE, count // (deliveries * 4 * spark.sparkContext.defaultParallelism))
+        writer.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").save(self._held.path)
+
         self._waiting = deque(sorted(int(name.partition("=")[2]) for name in self._held.names()))
-        self._size = self._held.size_in_bytes()
+        # Adaptive execution cannot merge a stream's state partitions, so a small input asks for few.
+        wanted = max(2, math.ceil(self._held.size_in_bytes() / BYTES_PER_STATE_PARTITION))
+        self._partitions = min(wanted, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
     def _deliver(self) -> None:
         number = self._waiting.popleft()
@@ -49,17 +60,18 @@ class Replay:
 
     def play(self, job: Runnable, deliveries: int | None = None) -> None:
         """Start the job, feed it the next deliveries (by default all), one per batch, and stop it."""
-        # Adaptive execution cannot merge a stream's state partitions, so a small input asks for few.
-        partitions = min(int(self._spark.conf.get(_SHUFFLE_PARTITIONS)), math.ceil(self._size / BYTES_PER_STATE_PARTITION))
-        with overridden(self._spark, {_SHUFFLE_PARTITIONS: str(max(partitions, 2))}):
+        with overridden(self._spark, {_SHUFFLE_PARTITIONS: str(self._partitions)}):
             queries = job.start(self.stream, interval="0 seconds")
+
+        def catch_up() -> None:
+            for query in queries:
+                query.processAllAvailable()
+
         try:
+            catch_up()
             for _ in list(self._waiting)[:deliveries]:
                 self._deliver()
-                for query in queries:
-                    query.processAllAvailable()
-            for query in queries:
-                query.processAllAvailable()
+                catch_up()
         finally:
             for query in queries:
                 query.stop()
@@ -68,10 +80,3 @@ class Replay:
         """Play the first delivery, stop the job, and let a new run take up the rest."""
         self.play(job, deliveries=1)
         self.play(job)
-
-
-def _delivery_number(rows: DataFrame, order: str, deliveries: int) -> Column:
-    position = F.col(order).cast("double")
-    shares = [i / deliveries for i in range(1, deliveries)]
-    bounds = rows.select(position.alias(order)).approxQuantile(order, shares, 0.1 / deliveries) if shares else []
-    return sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
