@@ -17,43 +17,52 @@ NEGATION_PERCENT = -74
 CONTRAST_WORD = "but"
 COMPOUND_ALPHA = 15
 
+# Every token starts as one unit of neutral mass. This is what a valence ``v`` other than 0 changes about that:
+# its token weighs its strength plus one on its own side instead. The balance is the plain sum of valences.
+MASS_CHANGES = {
+    "neg": f"if(v < 0, {MILLION} - v, 0)",
+    "neu": f"if(v != 0, -{MILLION}, 0)",
+    "pos": f"if(v > 0, {MILLION} + v, 0)",
+    "balance": "v",
+}
 
-def token_valences(entries: str, contrast_at: str) -> Column:
-    """Each token's valence in millionths, after boosters, dampeners, negators and contrast.
 
-    ``entries`` names the array of the tokens' lexicon entries (see ``Lexicon``), and ``contrast_at`` the
-    1-based place of the first contrast word, 0 if there is none.
-    """
-    steps = ", ".join(
-        f"named_struct('distance', {distance}, 'boost', {round(BOOST * weight * TRILLION)}L)"
-        for distance, weight in enumerate(BOOST_WEIGHTS, start=1)
-    )
-    earlier = f"get({entries}, i - step.distance)"
-    modified = f"""if({earlier}.push IS NULL, v,
-        (v + bigint(sign(v)) * {earlier}.push * step.boost) * {earlier}.percent div 100)"""
-    halves = f"CASE WHEN {contrast_at} IN (0, i + 1) THEN 2 WHEN i < {contrast_at} THEN 1 ELSE 3 END"
-    in_millionths = f"(v * {halves} + bigint(sign(v)) * {MILLION}) div {2 * MILLION}"
-    return F.expr(f"""
-        transform({entries}, (entry, i) -> if(entry.valence IS NULL, 0L,
-            aggregate(array({steps}), entry.valence * {MILLION}, (v, step) -> {modified}, v -> {in_millionths})))
-    """)
-
-
-def masses(valences: str) -> Column:
-    """What the named array of valences adds up to, in millionths: ``neg``, ``neu``, ``pos`` and ``balance``.
-
-    An opinion word weighs its strength plus one, and any other token weighs one. The balance is the plain sum.
+def boost_steps() -> list[tuple[int, int]]:
+    """How far back a modifier can stand, each distance with a booster's push from there in trillionths."""
+    return [(distance, round(BOOST * weight * TRILLION)) for distance, weight in enumerate(BOOST_WEIGHTS, 1)]
+
+
+def modified(modifier: str, boost: object) -> str:
+    """SQL for the valence ``v`` after a modifier has acted on it: a struct of ``push`` and ``percent``."""
+    pushed = f"v + bigint(sign(v)) * {modifier}.push * {boost}"
+    return f"if({modifier}.push IS NULL, v, ({pushed}) * {modifier}.percent div 100)"
+
+
+def settled(index: str, contrast_at: str) -> str:
+    """SQL for ``v`` in millionths, halved before the first contrast word and raised by half after it.
+
+    The token's index counts from 0. The contrast word's place counts from 1, and is 0 if there is none.
     """
-    return F.expr(f"""
-        aggregate(
-            array_remove({valences}, 0L),
-            named_struct('neg', 0L, 'neu', size({valences}) * {MILLION}L, 'pos', 0L, 'balance', 0L),
-            (mass, v) -> named_struct(
-                'neg', if(v < 0, mass.neg + {MILLION} - v, mass.neg),
-                'neu', mass.neu - {MILLION},
-                'pos', if(v > 0, mass.pos + {MILLION} + v, mass.pos),
-                'balance', mass.balance + v))
-    """)
+    halves = f"CASE WHEN {contrast_at} IN (0, {index} + 1) THEN 2 WHEN {index} < {contrast_at} THEN 1 ELSE 3 END"
+    return f"(v * {halves} + bigint(sign(v)) * {MILLION}) div {2 * MILLION}"
+
+
+def token_valences(entries: str, contrast_at: str) -> str:
+    """SQL for the settled valence of each token, from the array of their lexicon entries."""
+    steps = ", ".join(f"struct({distance} AS distance, {boost} AS boost)" for distance, boost in boost_steps())
+    return f"""transform({entries}, (entry, i) -> if(entry.valence IS NULL, 0L, aggregate(
+        array({steps}), entry.valence * {MILLION},
+        (v, step) -> {modified(f"get({entries}, i - step.distance)", "step.boost")},
+        v -> {settled("i", contrast_at)})))"""
+
+
+def masses(valences: str, n_tokens: str) -> str:
+    """SQL for the struct of masses that an array of settled valences adds up to."""
+    start = dict.fromkeys(MASS_CHANGES, "0L") | {"neu": f"{n_tokens} * {MILLION}L"}
+    return f"""aggregate(
+        array_remove({valences}, 0L),
+        struct({", ".join(f"{value} AS {name}" for name, value in start.items())}),
+        (mass, v) -> struct({", ".join(f"mass.{name} + {by} AS {name}" for name, by in MASS_CHANGES.items())}))"""
 
 
 def proportions(neg: str, neu: str, pos: str) -> list[Column]:

@@ -13,7 +13,9 @@ from postpulse.sources.workspace import materialize, materialize_and_measure
 # MLlib sends its weights to every task, so it fits at most this many words, and none rarer than the share.
 HEAD_WORDS = 1 << 18
 HEAD_SHARE = 1e-6
-TOLERANCE = 0.002
+
+# How far a weight may be from its value at the minimum.
+TOLERANCE = 0.003
 
 
 def learn_word_weights(
@@ -50,9 +52,10 @@ def learn_word_weights(
 def _fit_head(rows: DataFrame, head: CountVectorizerModel, penalty: float) -> LinearRegressionModel:
     # MLlib divides a ridge penalty by the target's standard deviation.
     deviation = rows.agg(F.stddev_samp("target")).first()[0] or 1.0
-    regression = LinearRegression(
-        labelCol="target", regParam=penalty * deviation, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-7
-    )
+    regression = LinearRegression(labelCol="target", solver="l-bfgs", standardization=False, maxIter=10_000)
+    # The solver stops at a gradient of at most a quarter of ``tol``, and no weight is further from its optimum
+    # than the gradient over the penalty.
+    regression.setRegParam(penalty * deviation).setTol(4 * TOLERANCE * penalty)
     return regression.fit(head.transform(rows))
 
 

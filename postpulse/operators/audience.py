@@ -9,7 +9,7 @@ from postpulse.functions.times import HOUR_MS, epoch_ms, floor_to
 from postpulse.operators import graphs
 from postpulse.operators.frames import with_computed
 from postpulse.operators.ordering import BLOCK, range_blocks, top
-from postpulse.operators.scoring import with_sentiment
+from postpulse.operators.scoring import SCORES, score_distinct
 from postpulse.operators.words import Lexicon
 from postpulse.sources.workspace import materialize
 
@@ -21,9 +21,7 @@ def _mentioning(posts: DataFrame) -> DataFrame:
 def mention_sentiment(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each mentioned account: the posts that mention it, their authors and their tone."""
     return (
-        with_sentiment(_mentioning(posts), "text", lexicon)
-        .select("post_id", "author_id", "sentiment", "handles")
-        .distinct()
+        score_distinct(_mentioning(posts).select("post_id", "author_id", "handles", "text"), "text", lexicon)
         .withColumn("handle", F.explode("handles"))
         .groupBy("handle")
         .agg(F.count("*").alias("n_posts"), F.count_distinct("author_id").alias("n_authors"), *label_counts(OPINIONS))
@@ -50,10 +48,8 @@ def author_sentiment(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     A prolific author's posts are cut into blocks of ids. Swings are counted inside each block, and then
     between the ends of neighbouring blocks.
     """
-    opinions = (
-        with_sentiment(posts.where("author_id IS NOT NULL AND text IS NOT NULL"), "text", lexicon)
-        .select("post_id", "author_id", F.nullif("sentiment", F.lit(NEUTRAL)).alias("sentiment"))
-        .distinct()
+    opinions = score_distinct(posts.select("post_id", "author_id", "text").dropna(), "text", lexicon).select(
+        "post_id", "author_id", F.nullif("sentiment", F.lit(NEUTRAL)).alias("sentiment")
     )
     earlier = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy("author_id", BLOCK).orderBy("post_id").rowsBetween(*earlier)
@@ -100,8 +96,8 @@ def viral_posts(posts: DataFrame, lexicon: Lexicon, k: int = 100) -> DataFrame:
         .groupBy("source_id")
         .agg(F.expr("min(struct(-count, hour_ms)).hour_ms AS peak_hour_ms"), F.max("count").alias("n_peak"))
     )
-    sources = posts.selectExpr("post_id AS source_id", "text").join(leaders, "source_id", "left_semi").distinct()
-    labels = with_sentiment(sources, "text", lexicon)
+    sources = posts.selectExpr("post_id AS source_id", "text").join(leaders, "source_id", "left_semi")
+    labels = score_distinct(sources, "text", lexicon)
     return (
         leaders.join(reach, "source_id")
         .join(peaks, "source_id", "left")
@@ -116,11 +112,8 @@ def reply_threads(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     A reply belongs to a conversation only if the post it answers is present and has a smaller id, which also
     rules out cycles.
     """
-    labelled = materialize(
-        with_sentiment(posts, "text", lexicon)
-        .selectExpr("post_id AS node", "reply_to_id AS parent", "author_id", "sentiment")
-        .distinct()
-    )
+    nodes = posts.selectExpr("post_id AS node", "reply_to_id AS parent", "author_id", "text")
+    labelled = materialize(score_distinct(nodes, "text", lexicon).drop(*SCORES))
     links = labelled.where("parent < node").join(labelled.selectExpr("node AS parent"), "parent", "left_semi")
     replies = graphs.forest_roots(links)
     roots = replies.selectExpr("root AS node", "root", "0 AS depth").distinct()

@@ -32,7 +32,7 @@ IDIOMS = {
 _NEGATION = f"{NEGATION_PERCENT / 100}D"
 
 # The longest word of each phrase. Only a text with one of them is searched for the phrases.
-_PHRASE_KEYS = tuple(max(phrase.split(), key=len) for phrase in (*DAMPENING_PHRASES, *IDIOMS))
+_PHRASE_KEYS = [max(phrase.split(), key=len) for phrase in (*DAMPENING_PHRASES, *IDIOMS)]
 
 
 def _word(offset: int) -> str:
@@ -51,7 +51,7 @@ def _shouted(offset: int) -> str:
 
 def _modifier_rule(distance: int) -> str:
     """What the token at a distance before does to the valence ``v``. An opinion word modifies nothing."""
-    entry = f"get(_entries, i - {distance})"
+    entry = f"get(entries, i - {distance})"
     boost = f"if({entry}.push != 0, {entry}.push * {BOOST}D + {_shouted(-distance)}, 0)"
     factor = f"if({entry}.percent < 0 OR endswith({_word(-distance)}, 'n\\'t'), {_NEGATION}, 1)"
     if distance in NEVER_SO_FACTORS:
@@ -81,15 +81,14 @@ def _rules() -> list[str]:
     ]
 
 
-def _valences() -> Column:
+def _valences() -> str:
+    """SQL for each token's valence in millionths, after all the rules."""
     rules = _rules()
     cases = " ".join(f"WHEN {number} THEN {rule}" for number, rule in enumerate(rules, start=1))
-    is_plain = f"entry.valence IS NULL OR entry.push != 0 OR {_phrase(0, 1)} IN {DAMPENING_PHRASES}"
-    return F.expr(f"""
-        transform(_entries, (entry, i) -> if({is_plain}, 0L, aggregate(
-            sequence(1, {len(rules)}), entry.valence / {MILLION},
-            (v, rule) -> CASE rule {cases} END, v -> bigint(rint(v * {MILLION})))))
-    """)
+    is_plain = f"entry.valence IS NULL OR entry.push != 0 OR _has_phrase AND {_phrase(0, 1)} IN {DAMPENING_PHRASES}"
+    return f"""transform(entries, (entry, i) -> if({is_plain}, 0L, aggregate(
+        sequence(1, {len(rules)}), entry.valence / {MILLION},
+        (v, rule) -> CASE rule {cases} END, v -> bigint(rint(v * {MILLION})))))"""
 
 
 def _tokens(text: str) -> Column:
@@ -115,15 +114,13 @@ def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon) -> Data
         _words=F.expr("transform(_tokens, token -> lower(token))"),
         _capitals=F.expr("transform(_tokens, token -> token != lower(token) AND token = upper(token))"),
     )
-    scored = lexicon.look_up(
+    scored = with_computed(
         scored,
-        "_words",
-        "_entries",
         _contrast=F.array_position("_words", polarity.CONTRAST_WORD),
         _mixed_case=F.array_contains("_capitals", False),
-        _has_phrase=F.expr(f"exists(_words, word -> word IN {_PHRASE_KEYS})"),
+        _has_phrase=F.arrays_overlap("_words", F.lit(_PHRASE_KEYS)),
     )
-    scored = with_computed(with_computed(scored, _valences=_valences()), _mass=polarity.masses("_valences"))
+    scored = lexicon.look_up(scored, "_words", "_mass", polarity.masses(_valences(), "size(entries)"))
     scored = with_scores(
         scored,
         "_mass.neg + if(_mass.neg > _mass.pos, _emphasis, 0)",

@@ -16,7 +16,7 @@ from postpulse.operators.analysis import with_terms
 from postpulse.operators.frames import with_computed
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.rankings import TOP_K, by_frequency
-from postpulse.operators.scoring import score_sentiment, with_sentiment
+from postpulse.operators.scoring import score_distinct
 from postpulse.operators.topics import TopicTable
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.sources.workspace import materialize
@@ -33,10 +33,9 @@ def topic_hourly_sentiment(posts: DataFrame, topics: TopicTable, lexicon: Lexico
     """Matches per topic, hour and label, with zeros for the labels that an hour lacks."""
     hour = floor_to(F.col("posted_ms"), HOUR_MS).alias("hour_ms")
     per_label = ", ".join(f"'{label}', sum(if(sentiment = '{label}', matches, 0))" for label in LABELS)
+    members = topics.members(timed_posts(posts)).withColumn("matches", F.size("phrases"))
     return (
-        with_sentiment(topics.members(timed_posts(posts)), "text", lexicon)
-        .select("post_id", "anchor", hour, "sentiment", F.size("phrases").alias("matches"))
-        .distinct()
+        score_distinct(members.select("post_id", "anchor", hour, "matches", "text"), "text", lexicon)
         .groupBy("anchor", "hour_ms")
         .agg(F.expr(f"map({per_label}) AS counts"))
         .select("anchor", "hour_ms", F.explode("counts").alias("sentiment", "n"))
@@ -64,10 +63,9 @@ def topic_top_lists(posts: DataFrame, topics: TopicTable, stop_words: StopWords,
 def phrase_sentiment_daily(posts: DataFrame, topics: TopicTable, lexicon: Lexicon) -> DataFrame:
     """Per phrase and day: the posts, their net sentiment, and those with the lowest and highest score."""
     day = day_of_ms(F.col("posted_ms")).alias("day")
+    members = topics.members(timed_posts(posts)).select("post_id", "anchor", "phrases", day, "text")
     return (
-        score_sentiment(topics.members(timed_posts(posts)), "text", lexicon)
-        .select("post_id", "anchor", "phrases", day, "sentiment", "compound")
-        .distinct()
+        score_distinct(members, "text", lexicon)
         .withColumn("phrase", F.explode("phrases"))
         .groupBy("anchor", "phrase", "day")
         .agg(
@@ -82,28 +80,29 @@ def phrase_sentiment_daily(posts: DataFrame, topics: TopicTable, lexicon: Lexico
 
 def sentiment_by_weighting(posts: DataFrame, topics: TopicTable, lexicon: Lexicon) -> DataFrame:
     """Each topic's label shares when weighing by match, by post, by original post and by author."""
-    weights = {"per_match": "matches", "per_post": "1", "originals": "int(is_original)"}
-
-    def label_weights(template: str) -> str:
-        return ", ".join(f"double({template.format(label=label)})" for label in LABELS)
-
-    per_author = [
-        f"struct('{name}', {label_weights(f'sum(if(sentiment = {{label!r}}, {weight}, 0))')})"
-        for name, weight in weights.items()
+    members = topics.members(posts).selectExpr(
+        "post_id", "anchor", "author_id", "size(phrases) AS matches", "repost_of_id IS NULL AS is_original", "text"
+    )
+    # What the posts of one author with one label weigh.
+    weights = {
+        "per_match": "sum(if({has_label}, matches, 0))",
+        "per_post": "count_if({has_label})",
+        "originals": "count_if({has_label} AND is_original)",
+        "per_author": "count_if({has_label} AND author_id IS NOT NULL) / count(*)",
+    }
+    rows = [
+        F.struct(
+            F.lit(weighting).alias("weighting"),
+            *[F.expr(f"double({weight.format(has_label=f'sentiment = {label!r}')}) AS {label}") for label in LABELS],
+        )
+        for weighting, weight in weights.items()
     ]
-    one_vote = "if(author_id IS NULL, 0, count_if(sentiment = {label!r}) / count(*))"
-    per_author.append(f"struct('per_author', {label_weights(one_vote)})")
     total = " + ".join(LABELS)
     return (
-        with_sentiment(topics.members(posts), "text", lexicon)
-        .selectExpr(
-            "post_id", "anchor", "author_id", "sentiment", "size(phrases) AS matches",
-            "repost_of_id IS NULL AS is_original",
-        )
-        .distinct()
+        score_distinct(members, "text", lexicon)
         .groupBy("anchor", "author_id")
-        .agg(F.expr(f"array({', '.join(per_author)}) AS weights"))
-        .select("anchor", F.inline("weights").alias("weighting", *LABELS))
+        .agg(F.array(*rows).alias("weights"))
+        .select("anchor", F.inline("weights"))
         .groupBy("anchor", "weighting")
         .agg(*sums(*LABELS))
         .where(f"{total} > 0")
@@ -141,9 +140,7 @@ def score_quantiles(
     """Each topic's quantiles of the compound score, from mergeable sketches with rank error ``1 / accuracy``."""
     sketch = F.percentile_approx("compound", [share / 100 for share in percents], accuracy)
     return (
-        score_sentiment(topics.members(posts), "text", lexicon)
-        .select("post_id", "anchor", "compound")
-        .distinct()
+        score_distinct(topics.members(posts).select("post_id", "anchor", "text"), "text", lexicon)
         .groupBy("anchor")
         .agg(F.count("*").alias("n"), sketch.alias("quantiles"))
         .selectExpr("anchor", "n", *[f"quantiles[{i}] AS p{share:02d}" for i, share in enumerate(percents)])

@@ -29,16 +29,19 @@ class WordTable:
     def _rows(self) -> list[Row] | None:
         return rows_if_few(self.table.select("word", *self._fields), self._inline_limit)
 
-    def look_up(self, frame: DataFrame, tokens: str, into: str, **also: Column) -> DataFrame:
-        """Add the array ``into``: each token's entry, or null for a token that isn't in the table.
+    def look_up(self, frame: DataFrame, tokens: str, into: str, result: str = "entries") -> DataFrame:
+        """Add the column ``into`` from the SQL ``result``, in which ``entries`` holds each token's entry.
 
-        With a small table this needs no shuffle and also works on streams. Further columns to compute once
-        per row can be passed along.
+        A token that isn't in the table has a null entry. With a small table this needs no shuffle and also
+        works on streams.
         """
         if self._rows is None:
-            joined = self._look_up_by_join(frame, tokens, into)
-            return with_computed(joined, **also) if also else joined
-        return with_computed(frame, **{into: F.transform(tokens, self._entry_of)}, **also)
+            found = self._look_up_by_join(frame, tokens, "_found")
+        else:
+            found = frame.withColumn("_found", F.transform(tokens, self._entry_of))
+        # The lambda binds the entries once, however often the result refers to them.
+        bound = found.withColumn("_found", F.expr(f"transform(array(_found), entries -> {result})"))
+        return bound.withColumn(into, F.explode_outer("_found")).drop("_found")
 
     @cached_property
     def _buckets(self) -> tuple[Column, int]:
@@ -85,13 +88,15 @@ class Lexicon(WordTable):
 
     def __init__(self, valences: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
         self.valences = valences
-        opinions = valences.selectExpr("word", f"bigint(try_cast(valence AS decimal(12, 6)) * {MILLION}) AS valence")
-        effects = modifiers.selectExpr(
+        self.opinions = valences.selectExpr(
+            "word", f"bigint(try_cast(valence AS decimal(12, 6)) * {MILLION}) AS valence"
+        )
+        self.modifiers = modifiers.selectExpr(
             "word",
             "CASE kind WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END AS push",
             f"if(kind = 'negator', {NEGATION_PERCENT}, 100) AS percent",
         )
-        super().__init__(union_all([opinions, effects]), inline_limit)
+        super().__init__(union_all([self.opinions, self.modifiers]), inline_limit)
 
 
 class StopWords(WordTable):
@@ -107,6 +112,5 @@ class StopWords(WordTable):
 
     def blank(self, frame: DataFrame, tokens: str) -> DataFrame:
         """Put a null in place of each stop word in an array of lower-case tokens."""
-        kept = F.expr(f"zip_with({tokens}, _stops, (token, stop) -> if(stop IS NULL, token, NULL))")
-        marked = with_computed(self.look_up(frame, tokens, "_stops"), _kept=kept)
-        return marked.drop(tokens, "_stops").withColumnRenamed("_kept", tokens)
+        kept = f"zip_with({tokens}, entries, (token, stop) -> if(stop IS NULL, token, NULL))"
+        return self.look_up(frame, tokens, "_kept", kept).drop(tokens).withColumnRenamed("_kept", tokens)

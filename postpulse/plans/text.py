@@ -73,8 +73,7 @@ def drop_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's four scores and its label."""
-    scored = scoring.score_sentiment(_texts(spark, data_dir), "text", Tables(spark, data_dir).lexicon())
-    return scored.drop("text").distinct()
+    return scoring.score_distinct(_texts(spark, data_dir), "text", Tables(spark, data_dir).lexicon())
 
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_the_archive_scan_is_pruned_and_its_texts_are_never_shuffled(tables):
     plan = physical_plan(topic_hourly_sentiment(tables.english_posts(), tables.topics(), tables.lexicon()))
     assert "EqualTo(lang,en)" in plan
     assert "ReadSchema: struct<post_id:bigint,timestamp_ms:string,text:string,lang:string>" in plan
-    assert plan.count("Exchange") == 2 and "text#" not in plan[: plan.rindex("Exchange")]
+    assert plan.count("hashpartitioning") == 2 and "text#" not in plan[: plan.rindex("hashpartitioning")]
 
 
 def test_top_lists_are_cut_before_they_are_gathered(spark, tables):

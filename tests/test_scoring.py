@@ -6,7 +6,7 @@ import random
 import pytest
 
 from postpulse.operators.full_rules import score_with_full_rules
-from postpulse.operators.scoring import score_sentiment
+from postpulse.operators.scoring import score_distinct, score_sentiment
 from postpulse.operators.words import Lexicon
 from postpulse.plans.text import sentiment_scores, sentiment_scores_full_rules
 from postpulse.sources.word_lists import read_lexicon
@@ -67,11 +67,22 @@ def test_worked_examples(spark, lexicon):
     assert_rows(score_sentiment(texts_frame(spark, [case[0] for case in WORKED]), "text", lexicon), WORKED)
 
 
-@pytest.mark.parametrize("inline_limit", [100, 0], ids=["inlined", "joined"])
-def test_scores_equal_exact_arithmetic(spark, lexicon_tables, inline_limit):
+def random_texts():
     rng = random.Random(3)
     words = [*plain.VALENCES, *plain.MODIFIERS, "but", "aa", "x", "RT"]
-    texts = [" ".join(rng.choices(words, k=length)) for length in [*range(12)] * 250 + [1500]]
+    return [" ".join(rng.choices(words, k=length)) for length in [*range(12)] * 250 + [1500]]
+
+
+def test_scoring_by_join_is_exact_and_merges_copies(spark, lexicon):
+    posts = list(enumerate(random_texts()))
+    repeated = frame(spark, "post_id bigint, text string", *posts, *posts[::3], *[posts[-1], (-1, None)] * 50)
+    expected = [(post_id, *plain.scores(text)) for post_id, text in posts] + [(-1, *[None] * 5)]
+    assert_rows(score_distinct(repeated, "text", lexicon), expected)
+
+
+@pytest.mark.parametrize("inline_limit", [100, 0], ids=["inlined", "joined"])
+def test_scores_equal_exact_arithmetic(spark, lexicon_tables, inline_limit):
+    texts = random_texts()
     scored = score_sentiment(texts_frame(spark, [*texts, None]), "text", Lexicon(*lexicon_tables, inline_limit))
     assert_rows(scored, [(text, *plain.scores(text)) for text in texts] + WORKED[-1:])
 
