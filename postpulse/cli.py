@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs.board import ReportBoard
 from postpulse.operators.feed import ENGLISH
+from postpulse.operators.report import report
 from postpulse.operators.topics import Topic
+from postpulse.operators.words import Lexicon, StopWords
 from postpulse.plans.catalog import named_queries
 from postpulse.schemas import QUEUE_ENTRIES
 from postpulse.session import build_session
@@ -17,7 +19,8 @@ from postpulse.sources import feeds
 from postpulse.sources.database import DatabaseStore
 from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore, ResultStore
-from postpulse.sources.word_lists import english_stop_words, read_lexicon
+from postpulse.sources.word_lists import english_stop_words, read_lexicon, starter_lexicon
+from postpulse.sources.workspace import release_working_storage
 from postpulse.streaming.analyzer import Analyzer
 from postpulse.streaming.ingest import Crawler, Relay
 from postpulse.streaming.job import LIVE_INTERVAL, Runnable
@@ -31,6 +34,14 @@ def _topic(args: argparse.Namespace) -> Topic:
     return Topic(args.anchor.lower(), tuple(phrase.lower() for phrase in args.phrases))
 
 
+def _words(spark: SparkSession, args: argparse.Namespace) -> tuple[Lexicon, StopWords]:
+    return read_lexicon(spark, args.lexicon) if args.lexicon else starter_lexicon(spark), english_stop_words(spark)
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return feeds.read_lines(spark, args.input, streaming=True, **dict(args.option))
+
+
 def _store(spark: SparkSession, location: str | None) -> ResultStore | None:
     if location is None:
         return None
@@ -40,18 +51,18 @@ def _store(spark: SparkSession, location: str | None) -> ResultStore | None:
     return DatabaseStore(spark, location, login)
 
 
-def _run(job: Runnable, stream: DataFrame, args: argparse.Namespace, report: Callable = lambda: None) -> None:
+def _run(job: Runnable, stream: DataFrame, args: argparse.Namespace, refresh: Callable = lambda: None) -> None:
     """Run until the input is used up or, with ``--live``, until a query fails or is stopped."""
     if not args.live:
         job.run(stream)
-        report()
+        refresh()
         return
     streams = stream.sparkSession.streams
     streams.resetTerminated()
     queries = job.start(stream, args.interval)
     try:
         while not streams.awaitAnyTermination(REPORT_EVERY_SECONDS):
-            report()
+            refresh()
     finally:
         for query in queries:
             query.stop()
@@ -59,34 +70,33 @@ def _run(job: Runnable, stream: DataFrame, args: argparse.Namespace, report: Cal
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """run crawler, relay, analyzer and report over a feed"""
-    words = read_lexicon(spark, args.lexicon), english_stop_words(spark)
-    monitor = Monitor(Folder(spark, args.out), _topic(args), *words, args.languages, _store(spark, args.store))
-    _run(monitor, feeds.read_lines(spark, args.input, streaming=True), args, monitor.refresh_report)
+    folder, store = Folder(spark, args.out), _store(spark, args.store)
+    monitor = Monitor(folder, _topic(args), *_words(spark, args), args.languages, store, args.keep_counts)
+    _run(monitor, _lines(spark, args), args, monitor.refresh_report)
     print(monitor.board.document())
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """log the messages on a topic from a folder of JSON-lines files"""
-    crawler = Crawler(Folder(spark, args.out), _topic(args), args.languages)
-    _run(crawler, feeds.read_lines(spark, args.input, streaming=True), args)
+    _run(Crawler(Folder(spark, args.out), _topic(args), args.languages), _lines(spark, args), args)
 
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """publish a Parquet folder of queue entries as one log per topic"""
-    _run(Relay(Folder(spark, args.out)), spark.readStream.schema(QUEUE_ENTRIES).parquet(args.input), args)
+    entries = spark.readStream.schema(QUEUE_ENTRIES).options(**dict(args.option)).parquet(args.input)
+    _run(Relay(Folder(spark, args.out)), entries, args)
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """label a log of messages and append the four result tables"""
-    words = read_lexicon(spark, args.lexicon), english_stop_words(spark)
-    analyzer = Analyzer(Folder(spark, args.out), *words, _store(spark, args.store))
-    _run(analyzer, feeds.read_messages(spark, "text", {"path": args.input}, streaming=True), args)
+    analyzer = Analyzer(Folder(spark, args.out), *_words(spark, args), _store(spark, args.store))
+    _run(analyzer, feeds.read_messages(spark, "text", dict(args.option, path=args.input), streaming=True), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """publish and print the dashboard's JSON report on a store"""
     board = ReportBoard(Folder(spark, args.out))
-    board.publish(_store(spark, args.store).read())
+    board.publish(report(_store(spark, args.store).read()))
     print(board.document())
 
 
@@ -115,26 +125,45 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("out", help="the folder for output and progress; reuse it to resume")
         command.add_argument("--live", action="store_true", help="keep running when the input is used up")
         command.add_argument("--interval", default=LIVE_INTERVAL, help="time between live batches")
+        command.add_argument(
+            "--option",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("KEY", "VALUE"),
+            help="an option of the file source, such as maxBytesPerTrigger 10g",
+        )
         if action in (_monitor, _crawl):
             command.add_argument("--anchor", required=True, help="the keyword that a post must name")
             command.add_argument("--phrases", required=True, nargs="+", help="a post must contain one of them")
             command.add_argument("--languages", default=ENGLISH, nargs="+", help="language tags to keep")
         if action in (_monitor, _analyze):
-            command.add_argument("--lexicon", required=True, help="a file of tab-separated words and valences")
+            command.add_argument("--lexicon", help="tab-separated words and valences; by default a small starter list")
             command.add_argument("--store", help=store_help)
+        if action is _monitor:
+            command.add_argument("--keep-counts", action="store_true", help="report from live counts, not by rescans")
 
     command = add(_report)
     command.add_argument("store", help=store_help)
     command.add_argument("out", help="the folder of numbered reports")
 
-    listing = "\n".join(f"  {name:28} {inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items())
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+    listing = "\n".join(f"  {name:28} {purpose}" for name, purpose in purposes.items())
     command = add(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    command.add_argument("name", choices=named_queries(), metavar="name")
+    command.add_argument("name", choices=purposes, metavar="name")
     command.add_argument("data_dir", help="the folder of input tables")
     command.add_argument("--out", help="write the result here as Parquet instead of showing it")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run a command, in the given session or else in one of its own that it cleans up after."""
     args = _parser().parse_args(argv)
-    args.action(spark or build_session(), args)
+    if spark is not None:
+        args.action(spark, args)
+        return
+    with build_session() as own:
+        try:
+            args.action(own, args)
+        finally:
+            release_working_storage(own)

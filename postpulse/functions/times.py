@@ -15,8 +15,8 @@ UNKNOWN_TIME = "1970-01-01 00:00:01"
 
 def epoch_ms(timestamp_ms: Column | str) -> Column:
     """The number written as 1 to 13 ASCII digits, or null for any other text."""
-    is_usable = F.rlike(timestamp_ms, F.lit(r"\A\d{1,13}\z"))
-    return F.when(is_usable, F.col(timestamp_ms) if isinstance(timestamp_ms, str) else timestamp_ms).cast("long")
+    text = F.col(timestamp_ms) if isinstance(timestamp_ms, str) else timestamp_ms
+    return F.when(text.rlike(r"\A\d{1,13}\z"), text.cast("long"))
 
 
 def floor_to(value: Column, step: int) -> Column:

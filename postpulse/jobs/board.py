@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from postpulse.operators.analysis import ResultTables
-from postpulse.operators.rankings import TOP_K
-from postpulse.operators.report import report, report_json
+from postpulse.operators.report import report_json
 from postpulse.sources.folders import Folder
 from postpulse.sources.logs import Versions
 
@@ -15,9 +13,8 @@ class ReportBoard:
     def __init__(self, folder: Folder):
         self._versions = Versions(folder)
 
-    def publish(self, tables: ResultTables, k: int = TOP_K) -> DataFrame:
-        """Write the report on the tables as the newest version, and return its one nested row."""
-        figures = report(tables, k)
+    def publish(self, figures: DataFrame) -> DataFrame:
+        """Write a report's one nested row as the newest version, and return it as written."""
         reader = figures.sparkSession.read.schema(figures.schema)
 
         def write(draft: Folder) -> None:

@@ -33,16 +33,17 @@ def relabel_history(statuses: DataFrame, lexicon: Lexicon, target: Folder) -> Da
 
 def read_day_folders(folder: Folder) -> ResultTables:
     """The tables that ``compact`` wrote. A filter on their ``day`` column skips the other days' folders."""
-    reader = folder.spark.read
-    return ResultTables(
-        **{name: reader.schema(f"{schema}, day date").parquet((folder / name).path) for name, schema in RESULT_TABLES.items()}
-    )
+
+    def read(name: str) -> DataFrame:
+        return folder.spark.read.schema(f"{RESULT_TABLES[name]}, day date").parquet((folder / name).path)
+
+    return ResultTables(*map(read, ResultTables._fields))
 
 
 def _check_row_counts(source: ResultTables, copy: Folder) -> None:
     def counts(tables: ResultTables) -> dict[str, int]:
         per_table = [f"count_if(table_name = '{name}') AS {name}" for name in RESULT_TABLES]
-        return upkeep.stack_tables(tables).selectExpr(*per_table).first().asDict()
+        return tables.stacked().selectExpr(*per_table).first().asDict()
 
     expected, found = in_parallel(copy.spark, [partial(counts, source), partial(counts, read_day_folders(copy))])
     if found != expected:

@@ -42,7 +42,8 @@ def split_by_time(statuses: DataFrame, holdout_hours: int = 168) -> tuple[DataFr
     is_early = F.unix_micros("process_time") < latest - holdout_hours * 3_600_000_000
     usable = labelled_statuses(statuses)
     training, later = (
-        usable.where(period).groupBy("status").agg(*label_counts(_LABELS, prefix="")) for period in (is_early, ~is_early)
+        usable.where(period).groupBy("status").agg(*label_counts(_LABELS, prefix=""))
+        for period in (is_early, ~is_early)
     )
     return training, later.join(training, "status", "left_anti")
 

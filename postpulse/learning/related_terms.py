@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.analysis import with_terms
-from postpulse.operators.frames import lookup_join
+from postpulse.operators.frames import lookup_join, spread_out
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.topics import TopicTable
 from postpulse.operators.words import StopWords
@@ -64,7 +64,7 @@ def nearest_terms(
         with_terms(topics.table.distinct(), "phrase", stop_words).withColumn("tracked", F.array_join("terms", " "))
     )
     texts = with_terms(posts.select("text"), "text", stop_words).select("terms").distinct()
-    vectors = _descriptions(_context_counts(texts, phrases, reach), min_count, min_lift)
+    vectors = _descriptions(_context_counts(spread_out(texts), phrases, reach), min_count, min_lift)
     norms = vectors.groupBy("unit").agg(F.expr("sqrt(sum(weight * weight))"))
     tracked = vectors.toDF("tracked", "context", "tracked_weight").join(phrases, "tracked", "left_semi")
     overlaps = (

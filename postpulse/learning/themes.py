@@ -4,7 +4,6 @@ A short post is about one thing, so the model is a mixture of unigrams (Nigam et
 fitted by expectation-maximization. Its parameters are a table with one row per term and one column per theme.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,14 +15,14 @@ from postpulse.operators.frames import lookup_join
 from postpulse.operators.ordering import top, top_per_group
 from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon, StopWords
-from postpulse.sources.workspace import materialize, materialize_and_measure
+from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
 
 SMOOTHING = 0.5
 
 
 def _subject_terms(texts: DataFrame, lexicon: Lexicon, min_texts: int, max_texts: float) -> DataFrame:
-    """Rows of ``text`` and ``term`` for the terms that are neither rare, nor everywhere, nor opinion words."""
-    uses = texts.selectExpr("text", "explode(terms) AS term").where("length(term) > 1")
+    """Rows of ``text_id`` and ``term`` for the terms that are neither rare, nor everywhere, nor opinion words."""
+    uses = texts.selectExpr("text_id", "explode(terms) AS term").where("length(term) > 1")
     vocabulary = (
         uses.groupBy("term")
         .count()
@@ -33,42 +32,46 @@ def _subject_terms(texts: DataFrame, lexicon: Lexicon, min_texts: int, max_texts
     return lookup_join(uses, vocabulary, "term", "left_semi")
 
 
-def _fits(uses: DataFrame, model: DataFrame, themes: Sequence[str]) -> DataFrame:
-    """Each text's log-likelihood under each theme, and the ``best`` of them."""
-    summed = uses.join(model, "term").groupBy("text").sum(*themes).toDF("text", *themes)
-    return summed.withColumn("best", F.expr(f"array_max(array({', '.join(themes)}))"))
+def _estimate(uses: DataFrame, shares: DataFrame, themes: Sequence[str], loop: Iterations) -> DataFrame:
+    """Each term's log-probability under each theme, given each text's share in the themes."""
+    counts, measured = loop.advance(
+        uses.join(shares.hint("shuffle_hash"), "text_id").groupBy("term").sum(*themes).toDF("term", *themes),
+        totals=F.expr("array(" + ", ".join(f"sum({theme} + {SMOOTHING})" for theme in themes) + ")"),
+    )
+    logs = [
+        f"ln(({theme} + {SMOOTHING}) / {total or 1}D) AS {theme}" for theme, total in zip(themes, measured["totals"])
+    ]
+    return counts.selectExpr("term", *logs)
 
 
-def _estimate(uses: DataFrame, odds: DataFrame, themes: Sequence[str]) -> DataFrame:
-    """Each term's log-probability under each theme, given each text's odds of belonging to it."""
-    shares = odds.withColumn("total", F.expr(" + ".join(themes))).selectExpr(
-        "text", *[f"{theme} / total AS {theme}" for theme in themes]
-    )
-    counts, totals = materialize_and_measure(
-        uses.join(shares.hint("shuffle_hash"), "text").groupBy("term").sum(*themes).toDF("term", *themes),
-        **{theme: F.expr(f"sum({theme} + {SMOOTHING})") for theme in themes},
+def _expect(uses: DataFrame, model: DataFrame, themes: Sequence[str]) -> DataFrame:
+    """Each text's share in the themes, in proportion to its likelihood under them."""
+    return (
+        uses.join(model, "term")
+        .groupBy("text_id")
+        .sum(*themes)
+        .toDF("text_id", *themes)
+        .selectExpr("*", f"array_max(array({', '.join(themes)})) AS best")
+        .selectExpr("text_id", *[f"exp({theme} - best) AS {theme}" for theme in themes])
+        .selectExpr("*", f"{' + '.join(themes)} AS total")
+        .selectExpr("text_id", *[f"{theme} / total AS {theme}" for theme in themes])
     )
-    logs = [f"ln({theme} + {SMOOTHING}) - {math.log(totals[theme] or 1)}D AS {theme}" for theme in themes]
-    return counts.selectExpr("term", *logs)
 
 
 def _assign(uses: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
     """The likeliest theme of each text, as its ``number``. The start is random, but a function of the seed."""
     themes = [f"theme_{number}" for number in range(k)]
-    odds = (
-        uses.select("text")
-        .distinct()
-        .selectExpr("text", *[f"double(pmod(xxhash64(text, {seed}), {k}) = {i}) AS {t}" for i, t in enumerate(themes)])
-    )
+    start = [f"double(pmod(xxhash64(text_id, {seed}), {k}) = {i}) AS {theme}" for i, theme in enumerate(themes)]
+    loop, shares = Iterations(), uses.select("text_id").distinct().selectExpr("text_id", *start)
     for _ in range(iterations):
-        fits = _fits(uses, _estimate(uses, odds, themes), themes)
-        odds = fits.selectExpr("text", *[f"exp({theme} - best) AS {theme}" for theme in themes])
-    return odds.selectExpr("text", f"array_position(array({', '.join(themes)}), 1D) AS number")
+        shares = _expect(uses, _estimate(uses, shares, themes, loop), themes)
+    listed = shares.select("text_id", F.array(*themes).alias("shares"))
+    return listed.selectExpr("text_id", "array_position(shares, array_max(shares)) AS number")
 
 
 def _leading_terms(uses: DataFrame, assigned: DataFrame, n_terms: int) -> DataFrame:
     """Each theme's terms by how often it uses them, times the share of their uses that are its own."""
-    counts = uses.join(assigned, "text").groupBy("number", "term").count()
+    counts = uses.join(assigned, "text_id").groupBy("number", "term").count()
     weighed = counts.withColumn("weight", F.expr("count * (count / sum(count) OVER (PARTITION BY term))"))
     return (
         top_per_group(weighed, ["number"], [F.desc("weight"), "term"], n_terms)
@@ -99,17 +102,17 @@ def discover_themes(
         .selectExpr("post_id", "sentiment", "sort_array(array_distinct(terms)) AS terms")
         .distinct()
         .groupBy("terms")
-        .agg(F.min("post_id").alias("text"), F.count("*").alias("n_posts"), *label_counts()),
+        .agg(F.min("post_id").alias("text_id"), F.count("*").alias("n_posts"), *label_counts()),
         n_posts=F.sum("n_posts"),
     )
     uses = materialize(_subject_terms(labelled, lexicon, min_texts, max_share * (measured["n_posts"] or 0)))
-    by_text = uses.repartition("text").persist()
+    by_text = uses.repartition("text_id").persist()
     try:
         assigned = materialize(_assign(by_text, k, iterations, seed))
     finally:
         by_text.unpersist()
-    counts = labelled.drop("terms", "text").columns
-    sizes = labelled.join(assigned, "text").groupBy("number").sum(*counts).toDF("number", *counts)
+    counts = labelled.drop("terms", "text_id").columns
+    sizes = labelled.join(assigned, "text_id").groupBy("number").sum(*counts).toDF("number", *counts)
     described = sizes.join(_leading_terms(uses, assigned, n_terms), "number")
     return top(described, [F.desc("n_posts"), "number"], k).select(
         F.col("place").alias("theme"), "top_terms", *counts, net_sentiment("n_posts").alias("net")

@@ -60,7 +60,8 @@ def _fit_head(rows: DataFrame, head: CountVectorizerModel, penalty: float) -> Li
 
 
 def _head_weights(rows: DataFrame, head: CountVectorizerModel, model: LinearRegressionModel) -> DataFrame:
-    return rows.sparkSession.createDataFrame(pa.table({"word": head.vocabulary, "weight": model.coefficients.toArray()}))
+    weights = pa.table({"word": head.vocabulary, "weight": model.coefficients.toArray()})
+    return rows.sparkSession.createDataFrame(weights)
 
 
 def _fit_in_turns(

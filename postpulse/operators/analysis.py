@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import clean_tokens, extract_hashtags
-from postpulse.operators.frames import with_computed
+from postpulse.operators.frames import union_all, with_computed
 from postpulse.operators.messages import decode_messages
 from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon, StopWords
@@ -26,6 +26,10 @@ class ResultTables(NamedTuple):
         """The tables with their names, in the order in which they are written."""
         return list(zip(self._fields, self))
 
+    def stacked(self) -> DataFrame:
+        """The rows of all four tables in one frame, each with its ``table_name``."""
+        return union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in self.items())
+
 
 def analyze(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The valid messages, decoded and labelled. Works on streams, and needs no shuffle."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import payloads
 from postpulse.functions.text import names_keyword
-from postpulse.functions.times import hour_key
+from postpulse.functions.times import epoch_ms, hour_key
 from postpulse.operators.frames import constant, with_computed
 from postpulse.operators.topics import Topic, match_phrases
 
@@ -53,6 +53,11 @@ def project_posts(posts: DataFrame, *keep: str) -> DataFrame:
     return posts.select(*keep, "timestamp_ms", "text").where("timestamp_ms IS NOT NULL AND text IS NOT NULL")
 
 
+def timed_posts(posts: DataFrame) -> DataFrame:
+    """Keep the posts with a usable ``timestamp_ms``, and add it as the number ``posted_ms``."""
+    return with_computed(posts, posted_ms=epoch_ms("timestamp_ms")).where("posted_ms IS NOT NULL")
+
+
 def filter_language(posts: DataFrame, languages: Sequence[str] = ENGLISH) -> DataFrame:
     """Keep the posts whose ``lang`` tag is exactly one of those given."""
     return posts.where(F.col("lang").isin(*languages))

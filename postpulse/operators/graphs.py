@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.frames import lookup_join, union_all
-from postpulse.sources.workspace import materialize, materialize_and_measure
+from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
 
 JUMPS_PER_ITERATION = 3
 
@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Their number grows with the logarithm of the component's size, not with the length of its chains.
     """
     links = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    fingerprint = None
+    loop, fingerprint = Iterations(), None
     while True:
-        links, measured = materialize_and_measure(
+        links, measured = loop.advance(
             _small_star(_large_star(links)), n=F.count("*"), checksum=F.expr("bit_xor(xxhash64(source, target))")
         )
         if measured == fingerprint:
@@ -79,8 +79,9 @@ def forest_roots(links: DataFrame) -> DataFrame:
     Pointers jump to their ancestors' pointers, so the iterations grow with the logarithm of the depth.
     """
     pointers = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS settled")
+    loop = Iterations()
     while True:
-        pointers, measured = materialize_and_measure(pointers, unsettled=F.expr("count_if(NOT settled)"))
+        pointers, measured = loop.advance(pointers, unsettled=F.expr("count_if(NOT settled)"))
         if measured["unsettled"] == 0:
             return pointers.drop("settled")
         ancestors = pointers.toDF("root", "next_root", "next_depth", "next_settled")
@@ -127,10 +128,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             "source", "target", f"{damping}D * weight / out_weight AS share"
         )
     )
-    equal_part = 1 / count
+    loop, equal_part = Iterations(), 1 / count
     received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
     for _ in range(iterations):
-        received, measured = materialize_and_measure(
+        received, measured = loop.advance(
             flows.join(received, "source", "left")
             .groupBy("target")
             .agg(F.expr(f"sum(share * ({equal_part!r}D + coalesce(received, 0)))"))

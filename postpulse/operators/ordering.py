@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.sources.folders import Folder
 from postpulse.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -20,9 +19,9 @@ def range_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def fixed_range_blocks(frame: DataFrame, order: Sequence[Column | str], within: Folder | None = None) -> DataFrame:
+def fixed_range_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``range_blocks`` for rows that are read more than once, as each run would sample other bounds."""
-    return materialize(range_blocks(frame, order), within)
+    return materialize(range_blocks(frame, order))
 
 
 def with_preceding(

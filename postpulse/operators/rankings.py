@@ -35,9 +35,8 @@ def _total(counts: DataFrame) -> Column:
     return counts.agg(F.sum("freq")).scalar()
 
 
-def top_items(rows: DataFrame, item: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most frequent items, with their share of all occurrences."""
-    counts = item_counts(rows, item)
+def top_items(counts: DataFrame, item: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most frequent of the ``item_counts``, with their share of all occurrences."""
     share = percent(F.col("freq"), _total(counts))
     return top(counts, by_frequency(item), k).select("place", item, "freq", share.alias("pct"))
 

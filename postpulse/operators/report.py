@@ -1,14 +1,13 @@
 """The dashboard's report, as one nested row, as flat rows and as a JSON document."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postpulse.functions.labels import REPORT_LABELS, label_counts
-from postpulse.functions.times import hour_key
+from postpulse.functions.labels import REPORT_LABELS, sums
 from postpulse.operators.analysis import ResultTables
 from postpulse.operators.batches import batch_statistics
 from postpulse.operators.frames import union_all
-from postpulse.operators.rankings import TOP_K, top_items
+from postpulse.operators.rankings import TOP_K, item_counts, top_items
+from postpulse.operators.sentiment import hourly_sentiment, pivot_hourly
 
 
 def _per_label(template: str) -> str:
@@ -16,19 +15,16 @@ def _per_label(template: str) -> str:
     return "struct(" + ", ".join(f"{template.format(label=label)} AS {label}" for label in REPORT_LABELS) + ")"
 
 
-def _status_figures(statuses: DataFrame) -> DataFrame:
-    hours = statuses.groupBy(hour_key("status_time").alias("hour_ms")).agg(
-        F.count("*").alias("n"), *label_counts(REPORT_LABELS, prefix="")
-    )
-    return hours.selectExpr(
+def _status_figures(hourly: DataFrame) -> DataFrame:
+    return pivot_hourly(hourly, *sums("n")).selectExpr(
         "coalesce(sum(n), 0) AS num_processed",
         _per_label("coalesce(100D * sum({label}) / sum(n), 0D)") + " AS sentiment",
         _per_label("sort_array(collect_list(struct(hour_ms, {label} AS n)))") + " AS hourly",
     )
 
 
-def _top_list(rows: DataFrame, item: str, k: int) -> DataFrame:
-    return top_items(rows, item, k).selectExpr(
+def _top_list(counts: DataFrame, item: str, k: int) -> DataFrame:
+    return top_items(counts, item, k).selectExpr(
         f"sort_array(collect_list(struct(place, struct({item}, freq, pct) AS entry))).entry AS {item}s"
     )
 
@@ -39,12 +35,20 @@ def report(tables: ResultTables, k: int = TOP_K) -> DataFrame:
     Each table is scanned once. The row's size depends on ``k`` and on the hours covered, not on the number
     of posts. Empty tables give zeros and empty lists.
     """
+    counts = item_counts(tables.hashtags, "hashtag"), item_counts(tables.terms, "term")
+    return report_from_counts(hourly_sentiment(tables.statuses), *counts, tables.summary, k)
+
+
+def report_from_counts(
+    hourly: DataFrame, hashtag_counts: DataFrame, term_counts: DataFrame, summary: DataFrame, k: int = TOP_K
+) -> DataFrame:
+    """The ``report`` from counts per hour and label, per hashtag and per term that are already at hand."""
     parts = union_all(
         [
-            _status_figures(tables.statuses),
-            batch_statistics(tables.summary),
-            _top_list(tables.hashtags, "hashtag", k),
-            _top_list(tables.terms, "term", k),
+            _status_figures(hourly),
+            batch_statistics(summary),
+            _top_list(hashtag_counts, "hashtag", k),
+            _top_list(term_counts, "term", k),
         ]
     )
     return parts.selectExpr(*[f"any_value({column}, true) AS {column}" for column in parts.columns]).selectExpr(

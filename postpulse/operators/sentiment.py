@@ -29,10 +29,11 @@ def hourly_sentiment(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy(_hour(), stored_label().alias("sentiment")).agg(F.count("*").alias("n"))
 
 
-def pivot_hourly(hourly: DataFrame) -> DataFrame:
+def pivot_hourly(hourly: DataFrame, *further_aggregates: Column) -> DataFrame:
     """Turn ``hourly_sentiment`` into one column per label. Other labels keep their hour but count nowhere."""
     return hourly.groupBy("hour_ms").agg(
-        *[F.expr(f"sum(if(sentiment = '{label}', n, 0)) AS {label}") for label in REPORT_LABELS]
+        *[F.expr(f"sum(if(sentiment = '{label}', n, 0)) AS {label}") for label in REPORT_LABELS],
+        *further_aggregates,
     )
 
 

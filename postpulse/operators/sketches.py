@@ -20,13 +20,16 @@ def daily_vocabulary_sketches(terms: DataFrame) -> DataFrame:
 
 
 def vocabulary_sizes(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """From the daily sketches alone: the different terms of each day and of the ``days`` that end with it."""
+    """From the daily sketches alone: the different terms of each day and of the ``days`` that end with it.
+
+    A day may have several sketches, so late terms only need sketching themselves.
+    """
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("day", "age").alias("day"))
         .agg(
             F.expr("sum(n_rows) FILTER (WHERE age = 0) AS n_rows"),
-            F.expr("sum(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0) AS terms_day"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age = 0)) AS terms_day"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS terms_week"),
         )
         .where("n_rows > 0")

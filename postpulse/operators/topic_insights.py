@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.labels import LABELS, OPINIONS, label_counts, net_sentiment, sums
 from postpulse.functions.text import extract_hashtags, hashtag_set
-from postpulse.functions.times import HOUR_MS, day_of_ms, epoch_ms, floor_to
+from postpulse.functions.times import HOUR_MS, day_of_ms, floor_to
 from postpulse.operators.analysis import with_terms
+from postpulse.operators.feed import timed_posts
 from postpulse.operators.frames import with_computed
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.rankings import TOP_K, by_frequency
@@ -24,11 +25,6 @@ from postpulse.sources.workspace import materialize
 QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
 
 
-def timed_posts(posts: DataFrame) -> DataFrame:
-    """The posts with a usable ``timestamp_ms``, which is added as the number ``posted_ms``."""
-    return with_computed(posts, posted_ms=epoch_ms("timestamp_ms")).where("posted_ms IS NOT NULL")
-
-
 def topic_hourly_sentiment(posts: DataFrame, topics: TopicTable, lexicon: Lexicon) -> DataFrame:
     """Matches per topic, hour and label, with zeros for the labels that an hour lacks."""
     hour = floor_to(F.col("posted_ms"), HOUR_MS).alias("hour_ms")

@@ -21,15 +21,10 @@ def own_time(table: str) -> str:
     return "process_time" if table == "summary" else "status_time"
 
 
-def stack_tables(tables: ResultTables) -> DataFrame:
-    """The rows of all four tables in one frame, each with its ``table_name``."""
-    return union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
-
-
 def tally(tables: ResultTables, key: Column) -> DataFrame:
     """Per key: each table's number of rows, the statuses by label, and the ``status_count`` claimed."""
     rows = [F.expr(f"count_if(table_name = '{name}') AS n_{name}") for name in ResultTables._fields]
-    return stack_tables(tables).groupBy(key).agg(*rows, *label_counts(), *sums("status_count"))
+    return tables.stacked().groupBy(key).agg(*rows, *label_counts(), *sums("status_count"))
 
 
 def reconcile(tables: ResultTables) -> DataFrame:

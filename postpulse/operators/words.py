@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.polarity import MILLION, NEGATION_PERCENT
-from postpulse.operators.frames import constant, lookup_join, rows_if_few, union_all, with_computed
+from postpulse.operators.frames import constant, lookup_join, rows_if_few, union_all
 
 # Up to this many words travel to the executors with the query plan. A larger table is joined.
 INLINE_WORDS = 50_000

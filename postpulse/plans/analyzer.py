@@ -83,7 +83,7 @@ def analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     analyzer = _analyzer(tables)
     _replay(tables).play(analyzer)
-    rows = upkeep.stack_tables(analyzer.store.read()).where("table_name != 'summary'")
+    rows = analyzer.store.read().stacked().where("table_name != 'summary'")
     return rows.selectExpr("table_name", "status_time", "coalesce(status, hashtag, term) AS content", "sentiment")
 
 
@@ -112,7 +112,7 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     analyzer, counts = _analyzer(tables, store), LiveHourlySentiment(new_folder(spark, "hourly"))
     for deliveries in (1, None):
         replay.play(analyzer, deliveries)
-        counts.run(store.follow_table("statuses"))
+        counts.run(store.follow().statuses)
     return counts.current()
 
 
@@ -131,6 +131,7 @@ def feed_to_report(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANC
     The two batch statistics depend on the clock and are left out here; the written report has them.
     """
     tables = Tables(spark, data_dir)
-    monitor = Monitor(new_folder(spark, "monitor"), tables.topics().topic(anchor), tables.lexicon(), tables.stop_words())
+    topic = tables.topics().topic(anchor)
+    monitor = Monitor(new_folder(spark, "monitor"), topic, tables.lexicon(), tables.stop_words())
     monitor.run(Replay(tables.texts("feed_lines"), "line_id", deliveries=1, as_lines=True).deliver_all())
     return report_rows(monitor.refresh_report()).where("section != 'stats' OR item = 'num_processed'")

@@ -16,7 +16,7 @@ def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report as JSON, and return the same figures as rows."""
-    return report_rows(ReportBoard(new_folder(spark, "reports")).publish(Tables(spark, data_dir).stored()))
+    return report_rows(ReportBoard(new_folder(spark, "reports")).publish(nested_report(spark, data_dir)))
 
 
 def nested_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +92,12 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent hashtags and their shares."""
-    return rankings.top_items(_stored(spark, data_dir, "hashtags"), "hashtag")
+    return rankings.top_items(hashtag_counts(spark, data_dir), "hashtag")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent terms and their shares."""
-    return rankings.top_items(_stored(spark, data_dir, "terms"), "term")
+    return rankings.top_items(term_counts(spark, data_dir), "term")
 
 
 def hashtag_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,9 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queues' bytes as text, read like any source of records with a ``value``."""
-    landed = new_folder(spark, "records")
-    Tables(spark, data_dir).read("queue_entries").selectExpr("payload AS value").write.parquet(landed.path)
-    return feeds.read_messages(spark, "parquet", {"path": landed.path})
+    """The bytes in the queues, as the text that a subscriber gets."""
+    queues = {"path": Tables(spark, data_dir).location("queue_entries").path}
+    return feeds.read_messages(spark, "parquet", queues, column="payload")
 
 
 def write_messages(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries that train a model and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.learning import classifier, forecast, themes, word_weights
 from postpulse.learning.related_terms import nearest_terms
@@ -17,8 +18,8 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written table of learned word weights, marking the words that the lexicon has."""
     tables = Tables(spark, data_dir)
     weights = word_weights.learn_word_weights(tables.texts("stored_statuses"))
-    compared = weights.join(tables.read("lexicon"), "word", "left")
-    return materialize(compared.selectExpr("word", "n_rows", "valence IS NOT NULL AS in_lexicon", "weight"))
+    compared = weights.join(tables.read("lexicon"), "word", "left").withColumn("in_lexicon", F.isnotnull("valence"))
+    return materialize(compared.select("word", "n_rows", "in_lexicon", "weight"), new_folder(spark, "word-weights"))
 
 
 def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.operators.report import report_rows
 from postpulse.plans import DEFAULT_ANCHOR
 from postpulse.sources.tables import Tables
 from postpulse.sources.workspace import new_folder
@@ -10,6 +11,7 @@ from postpulse.streaming.alerts import LiveNegativeAlerts
 from postpulse.streaming.arrivals import LiveDistinctMessages, LiveReplyPairs
 from postpulse.streaming.closed_hours import LiveClosedHours
 from postpulse.streaming.leaders import LiveHeavyTerms, LiveTopHashtags
+from postpulse.streaming.live_report import LiveReport
 from postpulse.streaming.replay import Replay
 
 
@@ -21,6 +23,14 @@ def _messages(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(Tables(spark, data_dir).texts("messages"), "arrived_at")
 
 
+def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures from hourly, hashtag and term counts that are kept current."""
+    stored = Tables(spark, data_dir).stored()
+    job = LiveReport(new_folder(spark, "report"))
+    Replay(stored.stacked().drop("status"), "process_time").play(job)
+    return report_rows(job.report(stored.summary))
+
+
 def live_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly label counts, kept current across a restart."""
     job = counts.LiveHourlySentiment(new_folder(spark, "hourly"))

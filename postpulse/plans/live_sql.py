@@ -1,7 +1,7 @@
 """What the queries of ``live`` end with, as DuckDB SQL."""
 
 from postpulse.plans import shared_sql as sql
-from postpulse.plans.dashboard_sql import HOURLY_SENTIMENT, top_five
+from postpulse.plans.dashboard_sql import DASHBOARD_REPORT, HOURLY_SENTIMENT, top_five
 from postpulse.plans.shared_sql import KNOWN_TIME, SCORED_MESSAGES, VALID_MESSAGES
 
 _TIMED_HASHTAGS = f"""(
@@ -15,6 +15,8 @@ def _item_counts(item: str) -> str:
     FROM stored_{item}s WHERE {item} != '' GROUP BY 1"""
 
 
+LIVE_COUNTS = DASHBOARD_REPORT
+
 LIVE_HOURLY_SENTIMENT = HOURLY_SENTIMENT
 
 LIVE_TERM_COUNTS = _item_counts("term")
@@ -35,7 +37,8 @@ FROM (SELECT *, unnest(range(4)) AS back FROM {_TIMED_HASHTAGS}) GROUP BY 1, 2 H
 
 LIVE_HASHTAG_BURSTS = f"""
 WITH paused AS (
-    SELECT *, epoch_us(status_time) - lag(epoch_us(status_time)) OVER (PARTITION BY hashtag ORDER BY status_time) AS pause
+    SELECT *,
+        epoch_us(status_time) - lag(epoch_us(status_time)) OVER (PARTITION BY hashtag ORDER BY status_time) AS pause
     FROM {_TIMED_HASHTAGS}),
 numbered AS (
     SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY hashtag ORDER BY status_time) AS burst

@@ -85,7 +85,8 @@ def _ranked(step: int) -> str:
     return f"""
     ranks_{step} AS MATERIALIZED (
         SELECT handle, is_sink, n_mentioners,
-               (0.15 + 0.85 * sum(if(is_sink, r.score, 0)) OVER ()) / count(*) OVER () + 0.85 * coalesce(got, 0) AS score
+               (0.15 + 0.85 * sum(if(is_sink, r.score, 0)) OVER ()) / count(*) OVER ()
+                   + 0.85 * coalesce(got, 0) AS score
         FROM ranks_{step - 1} r LEFT JOIN (
             SELECT target, sum(score * share) AS got FROM links JOIN ranks_{step - 1} ON source = handle GROUP BY 1
         ) ON target = handle)"""

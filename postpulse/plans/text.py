@@ -78,9 +78,8 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's scores under the whole rule set, once for the ``form`` 'raw' and once for 'clean'."""
-    forms = _texts(spark, data_dir).select(
-        "post_id", F.stack(F.lit(2), F.lit("raw"), "text", F.lit("clean"), text.clean_text("text")).alias("form", "text")
-    )
+    both = _texts(spark, data_dir).withColumn("clean", text.clean_text("text"))
+    forms = both.selectExpr("post_id", "stack(2, 'raw', text, 'clean', clean) AS (form, text)")
     return full_rules.score_with_full_rules(forms, "text", Tables(spark, data_dir).lexicon()).drop("text").distinct()
 
 

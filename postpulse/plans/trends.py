@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import sentiment, sketches, trends, wording
 from postpulse.sources.tables import Tables
-from postpulse.sources.workspace import materialize
+from postpulse.sources.workspace import materialize, new_folder
 
 
 def report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def term_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different terms are in use each day and week, from written daily sketches."""
-    daily = materialize(sketches.daily_vocabulary_sketches(Tables(spark, data_dir).read("stored_terms")))
-    return sketches.vocabulary_sizes(daily)
+    daily = sketches.daily_vocabulary_sketches(Tables(spark, data_dir).read("stored_terms"))
+    return sketches.vocabulary_sizes(materialize(daily, new_folder(spark, "daily-sketches")))

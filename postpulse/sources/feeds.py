@@ -16,13 +16,15 @@ def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStrea
     return spark.readStream if streaming else spark.read
 
 
-def read_messages(spark: SparkSession, source: str, options: Options, streaming: bool = False) -> DataFrame:
-    """The ``payload`` of each record of any Spark source with a ``value``, such as text files or Kafka.
+def read_messages(
+    spark: SparkSession, source: str, options: Options, streaming: bool = False, column: str = "value"
+) -> DataFrame:
+    """One column of any Spark source, such as text files or Kafka, as the ``payload`` of each message.
 
     Bytes that aren't UTF-8 are replaced, so they cannot stop a job.
     """
     records = _reader(spark, streaming).format(source).options(**options).load()
-    return records.select(decode_utf8(F.col("value")).alias("payload"))
+    return records.select(decode_utf8(F.col(column)).alias("payload"))
 
 
 def as_lines(rows: DataFrame) -> DataFrame:

@@ -84,6 +84,6 @@ class ParquetStore(ResultStore):
     def read_table(self, table: str) -> DataFrame:
         return self._logs[table].read()
 
-    def follow_table(self, table: str) -> DataFrame:
-        """A stream of the table's rows as they are appended."""
-        return self._logs[table].read(streaming=True)
+    def follow(self) -> ResultTables:
+        """Streams of the tables' rows as they are appended."""
+        return ResultTables(**{table: log.read(streaming=True) for table, log in self._logs.items()})

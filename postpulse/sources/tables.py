@@ -21,11 +21,11 @@ class Tables:
         self.spark = spark
         self._folder = Folder(spark, data_dir)
 
-    def _location(self, name: str) -> Folder:
+    def location(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name).path)
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name).path)
 
     def texts(self, name: str) -> DataFrame:
         """Read a table for costly work on its texts.
@@ -34,7 +34,7 @@ class Tables:
         scanned, so this adds no shuffle at scale.
         """
         rows = self.read(name)
-        size, cores = self._location(name).size_in_bytes(), self.spark.sparkContext.defaultParallelism
+        size, cores = self.location(name).size_in_bytes(), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // MIN_TASK_BYTES)
         if tasks < 2 or size >= cores * MIN_SPLIT_BYTES:
             return rows

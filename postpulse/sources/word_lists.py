@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.frames import constant
 from postpulse.operators.words import Lexicon, StopWords
+from postpulse.schemas import LEXICON, MODIFIER_WORDS, STOP_WORDS, column_types
 
 # The 153 common English stop words, with the stems that cleaning leaves of contractions, in alphabetical order.
 ENGLISH_STOP_WORDS = tuple(
@@ -29,20 +30,35 @@ BOOSTERS = tuple(
 DAMPENERS = ("almost", "barely", "hardly", "kinda", "mildly", "partly", "slightly", "somewhat", "sorta")
 NEGATORS = ("cannot", "cant", "dont", "isnt", "neither", "never", "no", "nor", "not", "without", "wont")
 
+# A starter lexicon of hand-picked words by valence. It is enough to try things out; real use needs a full one.
+STARTER_VALENCES = {
+    -3: "awful disaster disgusting dreadful furious hate horrible scam terrible worst",
+    -2: "angry annoyed bad broken disappointed fail failed poor rude sad unfair useless worse wrong",
+    -1: "boring confusing delay expensive late problem slow stuck",
+    1: "calm easy fair fast fine fixed okay",
+    2: "better enjoy friendly glad good happy helpful nice pleased reliable thanks win",
+    3: "amazing awesome best brilliant excellent fantastic great love perfect wonderful",
+}
 
-def _table(spark: SparkSession, rows: list[dict[str, str]]) -> DataFrame:
-    fields = ", ".join(f"{name}: string" for name in rows[0])
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+
+def _table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    records = [dict(zip(column_types(schema), row)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{schema}>>")))
 
 
 def english_stop_words(spark: SparkSession) -> StopWords:
-    return StopWords(_table(spark, [{"word": word} for word in ENGLISH_STOP_WORDS]))
+    return StopWords(_table(spark, STOP_WORDS, [(word,) for word in ENGLISH_STOP_WORDS]))
 
 
 def english_modifiers(spark: SparkSession) -> DataFrame:
     """The built-in modifiers as a table of ``word`` and ``kind``."""
     kinds = {"booster": BOOSTERS, "dampener": DAMPENERS, "negator": NEGATORS}
-    return _table(spark, [{"word": word, "kind": kind} for kind, words in kinds.items() for word in words])
+    return _table(spark, MODIFIER_WORDS, [(word, kind) for kind, words in kinds.items() for word in words])
+
+
+def starter_lexicon(spark: SparkSession) -> Lexicon:
+    valences = [(word, valence) for valence, words in STARTER_VALENCES.items() for word in words.split()]
+    return Lexicon(_table(spark, LEXICON, valences), english_modifiers(spark))
 
 
 def read_lexicon(spark: SparkSession, path: str) -> Lexicon:

@@ -10,6 +10,9 @@ from postpulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This process's own folder inside each shared folder that it has used.
+_own_folders: dict[tuple[str, str], Folder] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -28,9 +31,19 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def _own_folder(spark: SparkSession) -> Folder:
+    shared = shared_folder(spark)
+    return _own_folders.setdefault((spark.sparkContext.applicationId, shared.path), shared.new_child("postpulse"))
+
+
 def new_folder(spark: SparkSession, name: str) -> Folder:
     """An unused folder in this application's part of the shared folder."""
-    return (shared_folder(spark) / f"postpulse-{spark.sparkContext.applicationId}").new_child(name)
+    return Folder(spark, _own_folder(spark).path).new_child(name)
+
+
+def release_working_storage(spark: SparkSession) -> None:
+    """Remove every ``new_folder`` of this application. Results that still read from one become unusable."""
+    _own_folder(spark).discard()
 
 
 @contextmanager
@@ -43,20 +56,37 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
         folder.discard()
 
 
-def materialize(frame: DataFrame, within: Folder | None = None) -> DataFrame:
-    """Compute the frame once and return a scan of the written rows.
+def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute the frame once, into an unused folder, and return a scan of the written rows.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the rows' true size, so that
-    it broadcasts them only if they are small. A caller that wants to clean up names the parent folder.
+    it broadcasts them only if they are small.
     """
     spark = frame.sparkSession
-    folder = within.new_child("step") if within else new_folder(spark, "step")
+    folder = folder or new_folder(spark, "step")
     frame.write.parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
-def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    frame: DataFrame, folder: Folder | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, with global aggregates that are gathered during the write at no further cost."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return materialize(frame.observe(observation, *named), folder), observation.get
+
+
+class Iterations:
+    """The successive states of a loop. Each is removed as soon as the next one is safely written."""
+
+    def __init__(self) -> None:
+        self._folder: Folder | None = None
+
+    def advance(self, state: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Write and measure the next state, as ``materialize_and_measure`` does."""
+        previous, self._folder = self._folder, new_folder(state.sparkSession, "iteration")
+        written = materialize_and_measure(state, self._folder, **aggregates)
+        if previous:
+            previous.discard()
+        return written

@@ -103,17 +103,20 @@ class LiveNegativeAlerts(StreamJob):
         )
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"alerts": stream.writeStream.foreachBatch(self._advance)}
+
+    def _events(self, messages: DataFrame) -> DataFrame:
         phrases = constant(self._phrases, "array<string>")
-        events = (
-            analyze(stream, self._lexicon)
+        return (
+            analyze(messages, self._lexicon)
             .withColumn("negative", (F.col("sentiment") == NEGATIVE).cast("int"))
             .withColumn("phrase", F.explode(F.filter(phrases, lambda phrase: F.contains("status", phrase))))
+            .select(*_EVENT)
         )
-        return {"alerts": events.select(*_EVENT).writeStream.foreachBatch(self._advance)}
 
-    def _advance(self, events: DataFrame, batch_id: int) -> None:
+    def _advance(self, messages: DataFrame, batch_id: int) -> None:
         carried = self._trace.before(batch_id).where("is_tail").drop("turns", "is_tail")
-        events.persist()
+        events = self._events(messages).persist()
         try:
             self._trace.write(batch_id, trace_alerts(union_all([events, carried]), self._rule))
         finally:

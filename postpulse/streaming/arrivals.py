@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.labels import LABELS
 from postpulse.functions.times import HOUR_MS
+from postpulse.operators.feed import timed_posts
 from postpulse.operators.frames import lookup_join
 from postpulse.operators.messages import decode_messages
 from postpulse.operators.scoring import with_sentiment
-from postpulse.operators.topic_insights import timed_posts
 from postpulse.operators.words import Lexicon
 from postpulse.sources.folders import Folder
 from postpulse.sources.logs import AppendLog, batch_name

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.sources.folders import Folder
-from postpulse.sources.store import ParquetStore
+from postpulse.sources.store import ParquetStore, ResultStore
 from postpulse.streaming.analyzer import Analyzer
 from postpulse.streaming.replay import Replay
 
@@ -23,8 +23,11 @@ class _StoreWithOutage(ParquetStore):
         super()._append(table, batch, rows)
 
 
-def recovery_drill(replay: Replay, folder: Folder, lexicon: Lexicon, stop_words: StopWords) -> ParquetStore:
-    """Analyze the replay with an outage in the middle of the second batch, restart, and return the store."""
+def recovery_drill(replay: Replay, folder: Folder, lexicon: Lexicon, stop_words: StopWords) -> ResultStore:
+    """Analyze the replay with an outage in the middle of the second batch, restart, and return the store.
+
+    One more restart checks that a job with nothing to do writes nothing.
+    """
     store = _StoreWithOutage(folder / "store")
     replay.play(Analyzer(folder, lexicon, stop_words, store), deliveries=1)
     store.outage_due = True
@@ -33,5 +36,10 @@ def recovery_drill(replay: Replay, folder: Folder, lexicon: Lexicon, stop_words:
     except StreamingQueryException:
         if not store.has_failed:
             raise
-    replay.play(Analyzer(folder, lexicon, stop_words))
-    return ParquetStore(store.folder)
+    restarted = Analyzer(folder, lexicon, stop_words)
+    replay.play(restarted)
+    size = store.folder.size_in_bytes()
+    replay.play(restarted)
+    if store.folder.size_in_bytes() != size:
+        raise RuntimeError("a restart without new input wrote to the store")
+    return restarted.store

@@ -9,18 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.jobs.board import ReportBoard
 from postpulse.operators.feed import ENGLISH
 from postpulse.operators.frames import conform
+from postpulse.operators.report import report
 from postpulse.operators.topics import Topic
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.schemas import QUEUE_ENTRIES
 from postpulse.sources.folders import Folder
-from postpulse.sources.store import ResultStore
+from postpulse.sources.store import ParquetStore, ResultStore
 from postpulse.streaming.analyzer import Analyzer
 from postpulse.streaming.ingest import Crawler, Relay
 from postpulse.streaming.job import Runnable
+from postpulse.streaming.live_report import LiveReport
 
 
 class Monitor(Runnable):
-    """Follows one topic. The stages hand over through written logs, and each resumes from its own progress."""
+    """Follows one topic. The stages hand over through written logs, and each resumes from its own progress.
+
+    With ``keep_counts``, a further stage follows the store, which must be Parquet, and reports are made from
+    its counts instead of from a scan of all history.
+    """
 
     def __init__(
         self,
@@ -30,11 +36,15 @@ class Monitor(Runnable):
         stop_words: StopWords,
         languages: Sequence[str] = ENGLISH,
         store: ResultStore | None = None,
+        keep_counts: bool = False,
     ):
+        if keep_counts and not isinstance(store, ParquetStore | None):
+            raise ValueError("only a Parquet store can be followed as a stream")
         self._anchor = topic.anchor
         self.crawler = Crawler(folder / "crawler", topic, languages)
         self.relay = Relay(folder / "relay")
         self.analyzer = Analyzer(folder / "analyzer", lexicon, stop_words, store)
+        self.counts = LiveReport(folder / "counts") if keep_counts else None
         self.board = ReportBoard(folder / "reports")
 
     def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
@@ -43,7 +53,11 @@ class Monitor(Runnable):
         yield from self.relay.launch(queue, **trigger)
         published = self.relay.published(self._anchor, streaming=True)
         yield from self.analyzer.launch(published.selectExpr("message AS payload"), **trigger)
+        if self.counts:
+            yield from self.counts.launch(self.analyzer.store.follow().stacked(), **trigger)
 
     def refresh_report(self) -> DataFrame:
         """Publish a report on all that is stored so far, and return it."""
-        return self.board.publish(self.analyzer.store.read())
+        store = self.analyzer.store
+        figures = self.counts.report(store.read_table("summary")) if self.counts else report(store.read())
+        return self.board.publish(figures)

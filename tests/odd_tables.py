@@ -13,7 +13,8 @@ from tests.support import HOUR, UNKNOWN, arrow_table, at, ms
 WORDS = [
     *plain.VALENCES, *plain.MODIFIERS, *plain.STOP_WORDS,
     "Acme", "ACME's", "#acme", "acmecorp", "acme_fans", "refund", "Service Outage", "a++ plan", "50% off", "CAFÉ",
-    "but", "RT", "re", "don't", "&#39;", "İstanbul", "\N{KELVIN SIGN}ind", "😀", "\N{NO-BREAK SPACE}", "\t", "\n", "back\\slash", '"so"',
+    "but", "RT", "re", "don't", "&#39;", "İstanbul", "\N{KELVIN SIGN}ind", "😀",
+    "\N{NO-BREAK SPACE}", "\t", "\n", "back\\slash", '"so"',
     "@Ann", "@ann_b", "@bob@cat", "@@dan", "desk@mail.example", "http://x.example/p#frag", "@annhttp://x.example",
     "#refund", "#a", "#A", "#b", "#c", "#d", "#x#y", "##z", "#é", "#a #b #c #d", "#refund #p #q", "#q #r",
 ]

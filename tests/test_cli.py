@@ -29,7 +29,8 @@ def run(spark, tmp_path, capsys):
 
 def test_the_stages_one_by_one_give_the_monitors_report(spark, run, tmp_path):
     lexicon = ["--lexicon", tmp_path / "lexicon.tsv"]
-    report = json.loads(run("monitor", tmp_path / "feed", tmp_path / "all", *TOPIC, *lexicon))
+    paced = ["--option", "maxFilesPerTrigger", 1]
+    report = json.loads(run("monitor", tmp_path / "feed", tmp_path / "all", *TOPIC, *paced))
     assert report[1]["positive"] == 100 and [term for term, _, _ in report[4]] == ["acme", "love", "refund"]
     run("crawl", tmp_path / "feed", tmp_path / "crawler", *TOPIC)
     with embedded_database(spark) as url:

@@ -23,7 +23,7 @@ TARGETS = {"negative": -1, "neutral": 0, "positive": 1}
 
 
 def ridge_weights(labelled):
-    usable = [(text, label.lower()) for text, label in labelled if text is not None and (label or "").lower() in TARGETS]
+    usable = [(text, label.lower()) for text, label in labelled if text is not None and str(label).lower() in TARGETS]
     words = [{token for token in plain.tokens(text) if len(token) > 1} for text, _ in usable]
     vocabulary = [word for word, n in Counter(word for row in words for word in row).items() if n >= 5]
     design = np.array([[word in row for word in vocabulary] for row in words], float)
@@ -42,7 +42,8 @@ def test_the_classifier_beats_the_commonest_label_on_unseen_texts(spark):
 
 
 def test_the_classifier_learns_nothing_from_the_last_week(spark, folder):
-    early = [(at(-1), at(0), f"{word} x{i}", label) for i in range(4) for word, label in [("yay", "Positive"), ("ugh", "Negative")]]
+    cues = {"yay": "Positive", "ugh": "Negative"}
+    early = [(at(-1), at(0), f"{word} x{i}", label) for i in range(4) for word, label in cues.items()]
     late = [(at(0), at(0), "yay new", label) for label in ("Neutral", "NEGATIVE", "Mixed")]
     late += [(at(1), at(0), "ugh x0", "Negative"), (at(1), at(0), "", "Neutral"), (at(168 * HOUR), at(0), None, None)]
     verdicts = classifier.train_and_test(frame(spark, STATUSES, *early, *late), folder / "model")
@@ -68,7 +69,8 @@ def test_words_beyond_the_model_size_reach_the_same_minimum(spark):
 
 def test_the_forecast_beats_the_mean(spark):
     hours = sorted(learned.arrival_forecast(spark, data_dir("sf0.1")).collect())
-    counts = dict(sql_rows("SELECT epoch_ms(arrived_at) // 3600000, count(*) FROM messages GROUP BY 1", data_dir("sf0.1")))
+    per_hour = "SELECT epoch_ms(arrived_at) // 3600000, count(*) FROM messages GROUP BY 1"
+    counts = dict(sql_rows(per_hour, data_dir("sf0.1")))
     series = [counts.get(hour, 0) for hour in range(min(counts), max(counts) + 1)]
     assert [row.actual for row in hours] == series[-48:]
     naive_error = statistics.median(abs(n - statistics.mean(series[:-48])) for n in series[-48:])
@@ -90,9 +92,11 @@ def planted_posts():
     rng = random.Random(9)
 
     def texts(subject, count, *extra):
-        return [" ".join([*rng.sample([f"{subject}{i}" for i in range(12)], 3), rng.choice(extra)]) for _ in range(count)]
+        words = [f"{subject}{i}" for i in range(12)]
+        return [" ".join([*rng.sample(words, 3), rng.choice(extra)]) for _ in range(count)]
 
-    return texts("bill", 300, "refund", "payback") + texts("net", 200, "service outage", "blackout") + texts("fun", 100, "love")
+    complaints = texts("bill", 300, "refund", "payback") + texts("net", 200, "service outage", "blackout")
+    return complaints + texts("fun", 100, "love")
 
 
 def test_planted_themes_are_recovered(spark, stop_words, lexicon):
@@ -107,12 +111,12 @@ def test_a_term_used_in_a_phrases_place_is_nearest_to_it(spark, stop_words):
     topics = TopicTable(frame(spark, TOPIC_PHRASES, *phrases, phrases[0]))
     nearest = nearest_terms(posts_frame(spark, *planted_posts(), "", None), topics, stop_words, k=2)
     assert nearest.count() == nearest.select("phrase", "term").distinct().count() == 4
-    assert_rows(nearest.where("place = 1").select("phrase", "term"), [("refund", "payback"), ("service outage", "blackout")])
+    first = nearest.where("place = 1").select("phrase", "term")
+    assert_rows(first, [("refund", "payback"), ("service outage", "blackout")])
 
 
 @pytest.mark.parametrize(
-    "query",
-    [learned.sentiment_classifier, learned.learned_lexicon, learned.arrival_forecast, learned.theme_discovery, learned.related_terms],
+    "name", ["sentiment_classifier", "learned_lexicon", "arrival_forecast", "theme_discovery", "related_terms"]
 )
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_tables(tmp_path, {})).collect() == []
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert getattr(learned, name)(spark, write_tables(tmp_path, {})).collect() == []

@@ -37,7 +37,8 @@ def test_roots_are_found_however_deep(spark):
 
 
 def test_the_nearest_start_wins_and_ties_take_the_least(spark):
-    edges = graphs.both_ways(frame(spark, EDGES, *itertools.pairwise([9, 1, 2, 3, 5, 4, 3]), (7, 8)), "source", "target")
+    pairs = frame(spark, EDGES, *itertools.pairwise([9, 1, 2, 3, 5, 4, 3]), (7, 8))
+    edges = graphs.both_ways(pairs, "source", "target")
     reached = graphs.nearest_starts(edges, frame(spark, "node bigint", (9,), (5,), (6,)))
     assert_rows(reached, [(9, 0, 9), (5, 0, 5), (6, 0, 6), (1, 1, 9), (3, 1, 5), (4, 1, 5), (2, 2, 5)])
 

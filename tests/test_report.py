@@ -6,7 +6,7 @@ import pytest
 
 from postpulse.jobs.board import ReportBoard
 from postpulse.operators import batches, sentiment
-from postpulse.operators.report import report_rows
+from postpulse.operators.report import report, report_rows
 from postpulse.plans import dashboard, dashboard_sql
 from postpulse.schemas import STATUSES, SUMMARY
 from tests.support import HOUR, assert_matches_sql, assert_rows, at, data_dir, frame, ms, result_tables
@@ -21,7 +21,7 @@ def test_the_document_has_five_parts(spark, folder):
         summary=[(at(15), 1), (at(0), None), (at(5), 3)],
     )
     board = ReportBoard(folder)
-    board.publish(tables)
+    board.publish(report(tables))
     assert json.loads(board.document()) == [
         {"num_processed": 4, "num_batch": 3, "avg_time_window": 7},
         {"positive": 0, "negative": 0, "neutral": 75},
@@ -38,8 +38,8 @@ def test_the_document_has_five_parts(spark, folder):
 def test_the_newest_report_is_served_and_empty_tables_give_zeros(spark, folder):
     board = ReportBoard(folder)
     assert board.document() is None
-    board.publish(result_tables(spark, summary=[(at(0), 1)]))
-    board.publish(result_tables(spark))
+    board.publish(report(result_tables(spark, summary=[(at(0), 1)])))
+    board.publish(report(result_tables(spark)))
     assert json.loads(ReportBoard(folder).document()) == [
         {"num_processed": 0, "num_batch": 0, "avg_time_window": 0},
         {"positive": 0, "negative": 0, "neutral": 0},
@@ -56,7 +56,8 @@ def test_the_nested_report_holds_the_same_figures(spark):
 
 
 def test_the_partial_fill_gives_only_the_first_missing_label_a_zero(spark):
-    wide = sentiment.hourly_wide(frame(spark, STATUSES, (at(0), at(0), "", "Neutral"), (at(0), at(HOUR), "", "Positive")))
+    statuses = frame(spark, STATUSES, (at(0), at(0), "", "Neutral"), (at(0), at(HOUR), "", "Positive"))
+    wide = sentiment.hourly_wide(statuses)
     partial = [(ms(0), "positive", 0), (ms(0), "neutral", 1), (ms(HOUR), "positive", 1), (ms(HOUR), "negative", 0)]
     assert_rows(sentiment.fill_hourly(wide, "first"), partial)
     assert_rows(sentiment.fill_hourly(wide), [*partial, (ms(0), "negative", 0), (ms(HOUR), "neutral", 0)])

@@ -9,7 +9,7 @@ from postpulse.operators import analysis, audience, feed, rankings
 from postpulse.operators.frames import lookup_join, repeat_rows
 from postpulse.operators.messages import decode_messages
 from postpulse.operators.topic_insights import topic_hourly_sentiment
-from postpulse.plans import trends
+from postpulse.plans import dashboard, trends
 from postpulse.session import overridden
 from postpulse.sources.tables import Tables
 from tests.support import assert_rows, data_dir, physical_plan
@@ -47,15 +47,24 @@ def test_the_archive_scan_is_pruned_and_its_texts_are_never_shuffled(tables):
     assert plan.count("hashpartitioning") == 2 and "text#" not in plan[: plan.rindex("hashpartitioning")]
 
 
-def test_top_lists_are_cut_before_they_are_gathered(spark, tables):
-    assert "TakeOrderedAndProject(limit=5" in physical_plan(rankings.top_items(tables.read("stored_terms"), "term"))
+def test_top_lists_are_cut_before_they_are_gathered(spark):
+    assert "TakeOrderedAndProject(limit=5" in physical_plan(dashboard.top_terms(spark, data_dir("sf0.001")))
     assert "row_number(), 10, Partial" in physical_plan(trends.trending_terms(spark, data_dir("sf0.001")))
 
 
+def test_the_report_scans_each_table_once(spark):
+    report = dashboard.nested_report(spark, data_dir("sf0.001"))
+    report.collect()
+    final_plans = re.sub(r"(?m)^( *\W*)\+- == Initial Plan ==\n(\1 .*\n)*", "", physical_plan(report))
+    assert final_plans.count("FileScan") == 4
+
+
 def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
-    facts = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load")
+    ids = spark.range(200_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load")
     with overridden(spark, MANY_TASKS | SMALL_SKEW):
-        joined = lookup_join(facts, facts.groupBy("key").count(), "key").agg(F.count("*"), F.max("load"), F.max("count"))
+        sizes = facts.groupBy("key").count()
+        joined = lookup_join(facts, sizes, "key").selectExpr("count(*)", "max(load)", "max(count)")
         assert joined.collect()[0][0] == 200_000
     assert "skew=true" in physical_plan(joined)
 
@@ -76,8 +85,7 @@ def test_a_ranking_is_right_across_blocks_when_most_items_tie(spark):
 
 
 def test_swings_are_right_when_one_author_spans_all_blocks(spark, lexicon):
-    posts = spark.range(3000).selectExpr(
-        "id AS post_id", "1L AS author_id", "if(id BETWEEN 600 AND 2399, 'aa', array('good', 'bad', 'aa')[id % 3]) AS text"
-    )
+    text = "if(id BETWEEN 600 AND 2399, 'aa', array('good', 'bad', 'aa')[id % 3]) AS text"
+    posts = spark.range(3000).selectExpr("id AS post_id", "1L AS author_id", text)
     with overridden(spark, MANY_TASKS):
         assert_rows(audience.author_sentiment(posts, lexicon), [(1, 3000, 400, 400, 799, "Negative")])

@@ -61,7 +61,8 @@ def test_a_folder_that_was_handed_in_cannot_be_removed(folder):
 
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, monkeypatch):
-    assert workspace.shared_folder(spark).path.removeprefix("file:") in workspace.materialize(spark.range(1)).inputFiles()[0]
+    written = workspace.materialize(spark.range(1)).inputFiles()[0]
+    assert workspace.shared_folder(spark).path.removeprefix("file:") in written
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "postpulse.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
@@ -69,6 +70,17 @@ def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, monke
         workspace.shared_folder(spark)
 
 
+def test_working_storage_holds_only_the_last_iteration_and_can_be_released(spark, folder, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: folder)
+    (folder / "other-job").create()
+    loop, state = workspace.Iterations(), spark.range(3)
+    for _ in range(3):
+        state, measured = loop.advance(state.selectExpr("id * 2 AS id"), total=F.sum("id"))
+    assert measured == {"total": 24} and len((folder / folder.names()[1]).names()) == 1
+    workspace.release_working_storage(spark)
+    assert folder.names() == ["other-job"]
+
+
 def test_versions_remove_only_what_the_same_run_wrote(folder):
     Versions(folder).add(lambda draft: draft.create())
     versions = Versions(folder, keep=2)

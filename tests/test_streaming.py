@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postpulse.operators.report import report
 from postpulse.operators.topics import Topic
 from postpulse.operators.upkeep import reconcile
-from postpulse.schemas import HASHTAGS, MESSAGES, POSTS, QUEUE_ENTRIES, TERMS
+from postpulse.schemas import FEED_LINES, HASHTAGS, MESSAGES, POSTS, QUEUE_ENTRIES, TERMS
 from postpulse.session import overridden
 from postpulse.sources.feeds import read_lines
 from postpulse.sources.store import ParquetStore
@@ -24,7 +25,7 @@ from postpulse.streaming.ingest import Relay
 from postpulse.streaming.leaders import LiveHeavyTerms, LiveTopHashtags
 from postpulse.streaming.monitor import Monitor
 from postpulse.streaming.replay import Replay
-from tests.support import HOUR, UNKNOWN, arrow_table, assert_rows, at, messages_frame, ms, payload, rows
+from tests.support import HOUR, UNKNOWN, arrow_table, assert_rows, at, frame, messages_frame, ms, payload, rows
 
 
 class Feeder:
@@ -84,8 +85,9 @@ def test_a_batch_that_fails_between_writes_is_completed_under_its_own_time(folde
                 raise OSError("disk full")
             super()._append(table, batch, rows)
 
+    failing = Analyzer(folder, lexicon, stop_words, FailingStore(folder / "store"))
     with pytest.raises(StreamingQueryException, match="disk full"):
-        Feeder(Analyzer(folder, lexicon, stop_words, FailingStore(folder / "store")), MESSAGES).feed(message(1, "#go on"))
+        Feeder(failing, MESSAGES).feed(message(1, "#go on"))
     analyzer = Analyzer(folder, lexicon, stop_words)
     assert [table.count() for table in analyzer.store.read()] == [failing_table == "summary", 1, 2, 0]
     Feeder(analyzer, MESSAGES).restart()
@@ -121,6 +123,16 @@ def test_the_monitor_takes_up_only_new_lines(spark, folder, lexicon, stop_words)
         assert monitor.analyzer.rejects.read().count() == 2 * run
 
 
+def test_a_live_monitor_starts_on_an_empty_feed_and_reports_from_its_counts(spark, folder, lexicon, stop_words):
+    posts = [{"text": f"acme outage #n{i % 2}", "timestamp_ms": str(ms(i * HOUR)), "lang": "en"} for i in range(6)]
+    lines = frame(spark, FEED_LINES, *[(i, at(i), json.dumps(post)) for i, post in enumerate(posts)])
+    monitor = Monitor(folder, Topic("acme", ("outage",)), lexicon, stop_words, keep_counts=True)
+    Replay(lines, "line_id", deliveries=2, as_lines=True).play(monitor)
+    counted = monitor.refresh_report().first()
+    assert (counted.stats.num_processed, counted.stats.num_batch) == (6, 2)
+    assert counted == report(monitor.analyzer.store.read()).first()
+
+
 def test_the_relay_keeps_a_log_for_any_topic_name(folder):
     names = ["a/b c", "a_b_c", "", "007", "é" * 300]
     relay = Relay(folder)
@@ -235,9 +247,10 @@ def alerts_one_by_one(phrase, messages):
 
 def test_alerts_equal_a_message_by_message_run_however_batches_and_blocks_are_cut(spark, folder, lexicon):
     rng = random.Random(5)
-    texts = [f"{rng.choice(['hot'] * 9 + ['hot cold'])} {rng.choice(['bad', 'good', 'good', 'good'])}" for _ in range(900)]
-    messages = [message(number % 50, text, arrived=number // 50) for number, text in enumerate(texts)]
-    messages = [(number - 100 * (i // 50), arrived, content) for i, (number, arrived, content) in enumerate(messages)]
+    subjects, tones = ["hot"] * 9 + ["hot cold"], ["bad", "good", "good", "good"]
+    texts = [f"{rng.choice(subjects)} {rng.choice(tones)}" for _ in range(900)]
+    # Fifty messages share each arrival time, and later times have smaller ids.
+    messages = [message(i % 50 - 100 * (i // 50), text, arrived=i // 50) for i, text in enumerate(texts)]
     job = LiveNegativeAlerts(folder, Topic("acme", ("hot", "cold", "unused")), lexicon)
     feeder = Feeder(job, MESSAGES)
     many_blocks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
