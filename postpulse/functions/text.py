@@ -39,7 +39,9 @@ def _fold_for_extraction(text: Column | str) -> Column:
 
 def strip_markup(text: Column | str) -> Column:
     """Put a space for each mention, link and character other than an ASCII letter, digit, space or tab."""
-    return F.regexp_replace(text, rf"{_MENTION}|[^\p{{Alnum}} \t]|(?<!\p{{Alnum}}){_LINK}", " ")
+    # A mention first shrinks to its sign, which doesn't interrupt a link that runs through it.
+    unlinked = F.regexp_replace(F.regexp_replace(text, _MENTION, "@"), rf"(?<!\w)(_*+){_LINK}", "$1 ")
+    return F.regexp_replace(unlinked, r"[^\p{Alnum} \t]", " ")
 
 
 def tokenize(text: Column | str) -> Column:

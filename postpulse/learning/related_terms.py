@@ -16,21 +16,24 @@ from postpulse.operators.words import StopWords
 from postpulse.sources.workspace import materialize, materialize_and_measure
 
 
-def _context_counts(texts: DataFrame, phrases: DataFrame, reach: int) -> DataFrame:
+def _context_counts(texts: DataFrame, phrases: DataFrame, longest: int, reach: int) -> DataFrame:
     """How often each ``context`` term stands within ``reach`` of each ``unit``: a term, or a phrase's terms."""
     longer = (
         phrases.where("size(terms) > 1")
         .groupBy(F.expr("terms[0] AS term"))
         .agg(F.collect_set("terms").alias("longer"))
     )
-    starting_here = "filter(longer, phrase -> phrase = slice(terms, place + 1, size(phrase)))"
-    neighbours = [f"get(terms, place - {step})" for step in range(1, reach + 1)]
-    neighbours += [f"get(terms, place + size(words) + {step})" for step in range(reach)]
+    places = texts.selectExpr("terms", "posexplode(terms) AS (place, term)").selectExpr(
+        "term",
+        f"slice(terms, greatest(place - {reach}, 0) + 1, least(place, {reach})) AS behind",
+        f"slice(terms, place + 1, {longest + reach}) AS ahead",
+    )
     return (
-        lookup_join(texts.selectExpr("terms", "posexplode(terms) AS (place, term)"), longer, "term", "left")
-        .selectExpr("*", f"explode(concat(array(array(term)), coalesce({starting_here}, array()))) AS words")
-        .selectExpr("array_join(words, ' ') AS unit", f"stack({len(neighbours)}, {', '.join(neighbours)}) AS context")
-        .where("context IS NOT NULL")
+        lookup_join(places, longer, "term", "left")
+        .selectExpr("*", "explode(concat(array(array(term)), coalesce(longer, array()))) AS words")
+        .where("words = slice(ahead, 1, size(words))")
+        .selectExpr("array_join(words, ' ') AS unit", f"concat(behind, slice(ahead, size(words) + 1, {reach})) AS near")
+        .selectExpr("unit", "explode(near) AS context")
         .groupBy("unit", "context")
         .agg(F.count("*").alias("n"))
     )
@@ -60,11 +63,13 @@ def nearest_terms(
     Each different text is read once, so reposts add no weight. Words that the topic tracks already are passed
     over. ``n_contexts`` counts the shared neighbours on which a similarity rests.
     """
-    phrases = materialize(
-        with_terms(topics.table.distinct(), "phrase", stop_words).withColumn("tracked", F.array_join("terms", " "))
+    phrases, measured = materialize_and_measure(
+        with_terms(topics.table.distinct(), "phrase", stop_words).withColumn("tracked", F.array_join("terms", " ")),
+        longest=F.expr("greatest(max(size(terms)), 1)"),
     )
     texts = with_terms(posts.select("text"), "text", stop_words).select("terms").distinct()
-    vectors = _descriptions(_context_counts(spread_out(texts), phrases, reach), min_count, min_lift)
+    counts = _context_counts(spread_out(texts), phrases, measured["longest"], reach)
+    vectors = _descriptions(counts, min_count, min_lift)
     norms = vectors.groupBy("unit").agg(F.expr("sqrt(sum(weight * weight))"))
     tracked = vectors.toDF("tracked", "context", "tracked_weight").join(phrases, "tracked", "left_semi")
     overlaps = (

@@ -94,8 +94,9 @@ def _valences() -> str:
 def _tokens(text: str) -> Column:
     """Words without the punctuation around them, and emoticons whole. Single characters are left out."""
     word = r"[^\s\p{Punct}]\S*[^\s\p{Punct}]"
+    token = rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S{{2,}})\p{{Punct}}*+"
     plain = F.replace(F.replace(text, F.lit("’"), F.lit("'")), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
-    return F.regexp_extract_all(plain, F.lit(rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S{{2,}})"), 1)
+    return F.regexp_extract_all(plain, F.lit(token), 1)
 
 
 def _emphasis(text: str) -> Column:

@@ -91,7 +91,7 @@ def _summed_masses() -> dict[str, str]:
 def score_distinct(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     """One row per different row, with the columns of ``score_sentiment`` in place of the text.
 
-    The other columns must identify the text, as a post's id does.
+    The other columns must identify the text, as a post's id does. They go with every hit, so keep them small.
     """
     kept = frame.drop(text).columns
     aggregates = [F.expr(f"{total} AS {name}") for name, total in _summed_masses().items()]

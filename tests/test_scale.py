@@ -1,6 +1,7 @@
 """The shapes of plan that the jobs rely on at scale: few shuffles, pruned scans and split hot keys."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from postpulse.operators.topic_insights import topic_hourly_sentiment
 from postpulse.plans import dashboard, trends
 from postpulse.session import overridden
 from postpulse.sources.tables import Tables
-from tests.support import assert_rows, data_dir, physical_plan
+from tests.support import assert_rows, data_dir, physical_plan, posts_frame
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW = {
@@ -75,6 +76,13 @@ def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
     assert sum(per_task) == 100_001 and max(per_task) < 30_000
 
 
+def test_a_huge_post_is_read_whole_in_linear_time(spark, lexicon):
+    posts = posts_frame(spark, " ".join(f"@u{i} good" for i in range(60_000)))
+    started = time.perf_counter()
+    assert_rows(audience.mention_sentiment(posts, lexicon).selectExpr("sum(n_positive)"), [(60_000,)])
+    assert time.perf_counter() - started < 60
+
+
 def test_a_ranking_is_right_across_blocks_when_most_items_tie(spark):
     terms = spark.range(1100).selectExpr("format_string('t%04d', id % 1000) AS term")
     with overridden(spark, MANY_TASKS):

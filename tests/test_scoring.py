@@ -111,6 +111,11 @@ def test_emphasis_goes_to_the_stronger_side(spark, lexicon):
     assert_rows(scored, [("good aa bb cc!", 0.0, 0.477, 0.523, 0.5093, "Positive"), WORKED[1], WORKED[-1]])
 
 
+def test_punctuation_around_a_word_is_no_token_of_its_own(spark, lexicon):
+    scored = score_with_full_rules(texts_frame(spark, ['(("good"))...', "good ..."]), "text", lexicon)
+    assert_rows(scored.select("text", "neu"), [('(("good"))...', 0.0), ("good ...", 0.25)])
+
+
 def test_full_rules_mostly_agree_with_the_basic_ones_on_clean_text(spark):
     basic = dict(rows(sentiment_scores(spark, data_dir("sf0.01")).select("post_id", "compound")))
     full = sentiment_scores_full_rules(spark, data_dir("sf0.01")).collect()

@@ -77,7 +77,8 @@ def test_no_character_outside_ascii_becomes_a_token(spark):
 def test_a_huge_word_is_cleaned_whole_and_in_linear_time(spark):
     texts = texts_frame(spark, ["x" * 1_000_000, "x_" * 500_000])
     started = time.perf_counter()
-    assert_rows(texts.select(F.length(text.clean_text("text"))), [(1_000_000,), (999_999,)])
+    lengths = texts.select(F.length(text.clean_text("text")), F.length(text.strip_markup("text")))
+    assert_rows(lengths, [(1_000_000, 1_000_000), (999_999, 1_000_000)])
     assert time.perf_counter() - started < 60
 
 
