@@ -3,7 +3,10 @@
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,21 +54,39 @@ def _store(spark: SparkSession, location: str | None) -> ResultStore | None:
     return DatabaseStore(spark, location, login)
 
 
-def _run(job: Runnable, stream: DataFrame, args: argparse.Namespace, refresh: Callable = lambda: None) -> None:
-    """Run until the input is used up or, with ``--live``, until a query fails or is stopped."""
-    if not args.live:
-        job.run(stream)
-        refresh()
-        return
-    streams = stream.sparkSession.streams
-    streams.resetTerminated()
-    queries = job.start(stream, args.interval)
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """An event that an interrupt or a termination signal sets, instead of breaking into a running call."""
+    requested = threading.Event()
+    before = {number: signal.signal(number, lambda *_: requested.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        while not streams.awaitAnyTermination(REPORT_EVERY_SECONDS):
-            refresh()
+        yield requested
     finally:
-        for query in queries:
-            query.stop()
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
+def _run_live(job: Runnable, stream: DataFrame, interval: str, refresh: Callable) -> None:
+    with _stop_requests() as stop_requested:
+        queries = job.start(stream, interval)
+        try:
+            while not stop_requested.wait(REPORT_EVERY_SECONDS):
+                # This raises the error of a query that has failed.
+                if any(query.awaitTermination(0.01) for query in queries):
+                    break
+                refresh()
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def _run(job: Runnable, stream: DataFrame, args: argparse.Namespace, refresh: Callable = lambda: None) -> None:
+    """Run until the input is used up or, with ``--live``, until a query fails or the process is told to stop."""
+    if args.live:
+        _run_live(job, stream, args.interval, refresh)
+    else:
+        job.run(stream)
+    refresh()
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.labels import label_counts, net_sentiment
 from postpulse.operators.analysis import with_terms
-from postpulse.operators.frames import lookup_join
+from postpulse.operators.frames import lookup_join, spread_out
 from postpulse.operators.ordering import top, top_per_group
 from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon, StopWords
@@ -106,7 +106,7 @@ def discover_themes(
         n_posts=F.sum("n_posts"),
     )
     uses = materialize(_subject_terms(labelled, lexicon, min_texts, max_share * (measured["n_posts"] or 0)))
-    by_text = uses.repartition("text_id").persist()
+    by_text = spread_out(uses, "text_id").persist()
     try:
         assigned = materialize(_assign(by_text, k, iterations, seed))
     finally:
@@ -114,6 +114,6 @@ def discover_themes(
     counts = labelled.drop("terms", "text_id").columns
     sizes = labelled.join(assigned, "text_id").groupBy("number").sum(*counts).toDF("number", *counts)
     described = sizes.join(_leading_terms(uses, assigned, n_terms), "number")
-    return top(described, [F.desc("n_posts"), "number"], k).select(
+    return top(described, "n_posts", "number", k).select(
         F.col("place").alias("theme"), "top_terms", *counts, net_sentiment("n_posts").alias("net")
     )

@@ -62,8 +62,7 @@ def term_rows(frame: DataFrame, text: str, stop_words: StopWords) -> DataFrame:
 
 def with_terms(frame: DataFrame, text: str, stop_words: StopWords) -> DataFrame:
     """Add the array ``terms``, in the order of the text."""
-    blanked = stop_words.blank(with_computed(frame, _words=clean_tokens(text)), "_words")
-    return with_computed(blanked, terms=F.array_compact("_words")).drop("_words")
+    return stop_words.sift(with_computed(frame, _words=clean_tokens(text)), "_words", "terms").drop("_words")
 
 
 def numbered(frame: DataFrame, items: str, item: str) -> DataFrame:

@@ -88,7 +88,7 @@ def viral_posts(posts: DataFrame, lexicon: Lexicon, k: int = 100) -> DataFrame:
         .distinct()
     )
     sizes = reposts.groupBy("source_id").agg(F.count("*").alias("n_reposts"))
-    leaders = materialize(top(sizes, [F.desc("n_reposts"), "source_id"], k))
+    leaders = materialize(top(sizes, "n_reposts", "source_id", k))
     spreading = reposts.join(leaders, "source_id", "left_semi")
     reach = spreading.groupBy("source_id").agg(F.count_distinct("author_id").alias("n_authors"))
     peaks = (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import column_types
+from postpulse.session import fixed_partitions
 
 COPIES_PER_CHUNK = 10_000
 
@@ -50,7 +51,7 @@ def constant(value: object, data_type: str) -> Column:
 
 def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply over all tasks. Adaptive execution would pack them into few."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(fixed_partitions(frame.sparkSession), *keys)
 
 
 def repeat_rows(frame: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -63,6 +63,12 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column |
     return frame.withColumn("place", place).where(F.col("place") <= k)
 
 
-def top(frame: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows, with their ``place``. Each task hands on only its own first ``k``."""
-    return frame.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def top(frame: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest measure, with their ``place``. Each task hands on only its own best ``k``."""
+    best = frame.orderBy(F.desc(measure), tie_break).limit(k)
+    in_order = f"sort_array(collect_list(struct(-{measure}, {tie_break}, struct(*) AS row))).row"
+    return (
+        best.selectExpr(f"{in_order} AS rows")
+        .selectExpr("posexplode(rows) AS (index, row)")
+        .selectExpr("index + 1 AS place", "row.*")
+    )

@@ -38,7 +38,7 @@ def _total(counts: DataFrame) -> Column:
 def top_items(counts: DataFrame, item: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent of the ``item_counts``, with their share of all occurrences."""
     share = percent(F.col("freq"), _total(counts))
-    return top(counts, by_frequency(item), k).select("place", item, "freq", share.alias("pct"))
+    return top(counts, "freq", item, k).select("place", item, "freq", share.alias("pct"))
 
 
 def full_ranking(rows: DataFrame, item: str) -> DataFrame:

@@ -58,11 +58,12 @@ def merge_frequent(summary: DataFrame, counts: DataFrame, item: str, counters: i
     stay, and each is undercounted by no more than the total over ``counters + 1``.
     """
     merged = summary.unionByName(counts).groupBy(item).agg(F.sum("freq").alias("freq"))
-    kept = counters + 2
+    ranks = counters + 2
     return (
         merged.orderBy(*by_frequency(item))
-        .limit(kept)
-        .withColumn("cut", F.expr(f"if(count(*) OVER () = {kept}, min(freq) OVER (), 0)"))
+        .limit(ranks)
+        .selectExpr(f"collect_list(struct({item}, freq)) AS leaders", f"if(count(*) = {ranks}, min(freq), 0) AS cut")
+        .selectExpr("inline(leaders)", "cut")
         .selectExpr(item, f"if({item} IS NULL, freq, freq - cut) AS freq")
         .where("freq > 0")
     )

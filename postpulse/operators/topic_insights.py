@@ -1,18 +1,17 @@
 """Figures for all tracked topics at once, straight from the post archive.
 
 The archive repeats some posts. Each operator first reduces a post to the few values it needs and removes the
-repeats after that, so that texts never cross the network.
+repeats after that, so that little crosses the network.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.labels import LABELS, OPINIONS, label_counts, net_sentiment, sums
-from postpulse.functions.text import extract_hashtags, hashtag_set
+from postpulse.functions.labels import LABELS, OPINIONS, has_label, label_counts, net_sentiment, percent, sums
+from postpulse.functions.text import clean_tokens, extract_hashtags, hashtag_set
 from postpulse.functions.times import HOUR_MS, day_of_ms, floor_to
-from postpulse.operators.analysis import with_terms
 from postpulse.operators.feed import timed_posts
 from postpulse.operators.frames import with_computed
 from postpulse.operators.ordering import top_per_group
@@ -40,12 +39,15 @@ def topic_hourly_sentiment(posts: DataFrame, topics: TopicTable, lexicon: Lexico
 
 def topic_top_lists(posts: DataFrame, topics: TopicTable, stop_words: StopWords, k: int = TOP_K) -> DataFrame:
     """Each topic's top ``k`` hashtags and terms. A post counts once per phrase that it matches."""
+    items = F.create_map(F.lit("hashtag"), extract_hashtags("text"), F.lit("term"), clean_tokens("text"))
+    is_stop_word = F.expr("kind = 'term' AND item = word")
     counts = materialize(
-        with_terms(topics.members(timed_posts(posts)), "text", stop_words)
-        .select("post_id", "anchor", F.size("phrases").alias("freq"), extract_hashtags("text").alias("tags"), "terms")
+        topics.members(timed_posts(posts))
+        .select("post_id", "anchor", F.size("phrases").alias("freq"), "text")
         .distinct()
-        .selectExpr("anchor", "freq", "explode(map('hashtag', tags, 'term', terms)) AS (kind, items)")
-        .selectExpr("anchor", "freq", "kind", "explode(items) AS item")
+        .select("anchor", "freq", F.explode(items).alias("kind", "items"))
+        .select("anchor", "freq", "kind", F.explode("items").alias("item"))
+        .join(stop_words.table, is_stop_word, "left_anti")
         .groupBy("anchor", "kind", "item")
         .agg(*sums("freq"))
     )
@@ -79,35 +81,26 @@ def sentiment_by_weighting(posts: DataFrame, topics: TopicTable, lexicon: Lexico
     members = topics.members(posts).selectExpr(
         "post_id", "anchor", "author_id", "size(phrases) AS matches", "repost_of_id IS NULL AS is_original", "text"
     )
-    # What the posts of one author with one label weigh.
-    weights = {
-        "per_match": "sum(if({has_label}, matches, 0))",
-        "per_post": "count_if({has_label})",
-        "originals": "count_if({has_label} AND is_original)",
-        "per_author": "count_if({has_label} AND author_id IS NOT NULL) / count(*)",
-    }
-    rows = [
-        F.struct(
-            F.lit(weighting).alias("weighting"),
-            *[F.expr(f"double({weight.format(has_label=f'sentiment = {label!r}')}) AS {label}") for label in LABELS],
+    by_author = (
+        score_distinct(members, "text", lexicon)
+        .groupBy("anchor", "author_id", "sentiment")
+        .agg(
+            F.sum("matches").alias("per_match"),
+            F.count("*").alias("per_post"),
+            F.count_if("is_original").alias("originals"),
         )
-        for weighting, weight in weights.items()
+    )
+    one_vote = F.col("per_post") / F.sum("per_post").over(Window.partitionBy("anchor", "author_id"))
+    shares = [
+        percent(F.sum(F.when(has_label(label), F.col("weight"))), F.sum("weight")).alias(f"pct_{label.lower()}")
+        for label in LABELS
     ]
-    total = " + ".join(LABELS)
     return (
-        score_distinct(members, "text", lexicon)
-        .groupBy("anchor", "author_id")
-        .agg(F.array(*rows).alias("weights"))
-        .select("anchor", F.inline("weights"))
+        by_author.withColumn("per_author", F.when(F.isnotnull("author_id"), one_vote))
+        .unpivot(["anchor", "sentiment"], ["per_match", "per_post", "originals", "per_author"], "weighting", "weight")
         .groupBy("anchor", "weighting")
-        .agg(*sums(*LABELS))
-        .where(f"{total} > 0")
-        .selectExpr(
-            "anchor",
-            "weighting",
-            f"{total} AS total_weight",
-            *[f"100 * {label} / ({total}) AS pct_{label.lower()}" for label in LABELS],
-        )
+        .agg(F.sum("weight").alias("total_weight"), *shares)
+        .where("total_weight > 0")
     )
 
 

@@ -40,7 +40,7 @@ def distinctive_terms(statuses: DataFrame, stop_words: StopWords, k: int = 25, m
 
 def collocations(statuses: DataFrame, stop_words: StopWords, min_freq: int = 5) -> DataFrame:
     """Pairs of neighbouring terms, and how much more often they meet than chance would have it."""
-    tokens = stop_words.blank(with_computed(statuses.select("status"), tokens=clean_tokens("status")), "tokens")
+    tokens = stop_words.blank(with_computed(statuses, words=clean_tokens("status")), "words", "tokens")
     pairs, measured = materialize_and_measure(
         tokens.selectExpr("tokens", "posexplode(tokens) AS (place, first_term)")
         .selectExpr("first_term", "get(tokens, place + 1) AS second_term")

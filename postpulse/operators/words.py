@@ -110,7 +110,11 @@ class StopWords(WordTable):
         frame = frame.where(F.col(column) != "")
         return frame.join(self.table.selectExpr("word AS _stop"), F.lower(column) == F.col("_stop"), "left_anti")
 
-    def blank(self, frame: DataFrame, tokens: str) -> DataFrame:
-        """Put a null in place of each stop word in an array of lower-case tokens."""
-        kept = f"zip_with({tokens}, entries, (token, stop) -> if(stop IS NULL, token, NULL))"
-        return self.look_up(frame, tokens, "_kept", kept).drop(tokens).withColumnRenamed("_kept", tokens)
+    def sift(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
+        """Add the array ``into``: those of an array of lower-case tokens that are no stop words."""
+        return self.look_up(frame, tokens, into, f"filter({tokens}, (token, i) -> entries[i] IS NULL)")
+
+    def blank(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
+        """Like ``sift``, but leave a null where a stop word stood."""
+        blanked = f"transform({tokens}, (token, i) -> if(entries[i] IS NULL, token, NULL))"
+        return self.look_up(frame, tokens, into, blanked)

@@ -62,8 +62,8 @@ def hashtag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term occurrence in the posts, numbered within its post."""
-    lists = analysis.with_terms(_texts(spark, data_dir), "text", Tables(spark, data_dir).stop_words())
-    return analysis.numbered(lists.select("post_id", "terms").distinct(), "terms", "term")
+    lists = analysis.with_terms(_texts(spark, data_dir).distinct(), "text", Tables(spark, data_dir).stop_words())
+    return analysis.numbered(lists.drop("text"), "terms", "term")
 
 
 def drop_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:

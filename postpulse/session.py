@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +39,17 @@ def build_session(name: str = "postpulse", settings: Mapping[str, str] | None =
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot merge them. One process needs one per core."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a block. A stream started inside it keeps them for its whole run."""

@@ -82,7 +82,10 @@ class ParquetStore(ResultStore):
             self._logs[table].append(batch, rows)
 
     def read_table(self, table: str) -> DataFrame:
-        return self._logs[table].read()
+        log = self._logs[table]
+        if not log.folder.exists():
+            raise FileNotFoundError(f"there is no table at {log.folder}")
+        return log.read()
 
     def follow(self) -> ResultTables:
         """Streams of the tables' rows as they are appended."""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postpulse.session import is_local
 from postpulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,11 +15,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[tuple[str, str], Folder] = {}
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext

@@ -44,18 +44,27 @@ class AlertRule:
 def _condense(events: DataFrame, rule: AlertRule) -> DataFrame:
     """Cut each phrase's messages into blocks, and keep of a block only its two ends and its changes of signal.
 
-    The ends are what the counts across a block boundary need. A busy phrase thus spreads over many tasks.
+    What lies between two calm moments of a block depends on nothing outside it, and gets a ``lane`` of its
+    own. Only the few other rows must meet those of the other blocks, so a busy phrase never fills one task.
     """
-    block = f"PARTITION BY phrase, {BLOCK} {_IN_ORDER}"
+    whole_block = f"PARTITION BY phrase, {BLOCK}"
+    block = f"{whole_block} {_IN_ORDER}"
+    calm_place = "if(signal OR signal IS NULL OR is_tail, NULL, place)"
+    is_enclosed = f"place > min({calm_place}) OVER ({whole_block}) AND place <= max({calm_place}) OVER ({whole_block})"
     return (
         range_blocks(events, _EVENT[:3])
         .selectExpr(
             "*",
             f"{rule.signal(block)} AS signal",
-            f"row_number() OVER ({block}) < {rule.span} AS is_head",
+            f"row_number() OVER ({block}) AS place",
             f"{rule.is_last(block)} AS is_tail",
         )
-        .withColumn("previous", F.expr(f"last(signal, true) OVER ({block} {_BEFORE})"))
+        .selectExpr(
+            "*",
+            f"place < {rule.span} AS is_head",
+            f"last(signal, true) OVER ({block} {_BEFORE}) AS previous",
+            f"if({is_enclosed}, {BLOCK}, NULL) AS lane",
+        )
         .where("is_head OR is_tail OR signal IS NOT NULL AND NOT signal <=> previous")
     )
 
@@ -64,20 +73,21 @@ def trace_alerts(events: DataFrame, rule: AlertRule) -> DataFrame:
     """The messages that raise or clear an alert, and each phrase's last ones, with the alert they stand in.
 
     The events may begin with the last messages of an earlier trace, which bring ``is_open`` and their alert.
+    A block's first messages get their signal here, where they follow the last ones of the block before.
     """
-    phrase = f"PARTITION BY phrase {_IN_ORDER}"
+    lane = f"PARTITION BY phrase, lane {_IN_ORDER}"
     return (
         _condense(events, rule)
-        .withColumn("signal", F.expr(f"coalesce(is_open, if(is_head, {rule.signal(phrase)}, signal))"))
-        .withColumn("was_open", F.expr(f"coalesce(last(signal, true) OVER ({phrase} {_BEFORE}), false)"))
+        .withColumn("signal", F.expr(f"coalesce(is_open, if(is_head, {rule.signal(lane)}, signal))"))
+        .withColumn("was_open", F.expr(f"coalesce(last(signal, true) OVER ({lane} {_BEFORE}), false)"))
         .withColumn("turns", F.expr("is_open IS NULL AND signal <=> (NOT was_open)"))
         .selectExpr(
             *_EVENT,
-            f"last(if(turns AND signal, message_id, raised_id), true) OVER ({phrase}) AS raised_id",
-            f"last(if(turns AND signal, arrived_at, raised_at), true) OVER ({phrase}) AS raised_at",
+            f"last(if(turns AND signal, message_id, raised_id), true) OVER ({lane}) AS raised_id",
+            f"last(if(turns AND signal, arrived_at, raised_at), true) OVER ({lane}) AS raised_at",
             "coalesce(signal, was_open) AS is_open",
             "turns",
-            f"{rule.is_last(phrase)} AS is_tail",
+            f"lane IS NULL AND {rule.is_last(lane)} AS is_tail",
         )
         .where("turns OR is_tail")
     )

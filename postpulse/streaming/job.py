@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postpulse.operators.analysis import BATCH_SECONDS
-from postpulse.session import overridden
+from postpulse.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
 from postpulse.sources.folders import Folder
 
 LIVE_INTERVAL = f"{BATCH_SECONDS} seconds"
@@ -43,8 +43,9 @@ class StreamJob(Runnable):
         """The job's outputs by name."""
 
     def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
+        settings = {SHUFFLE_PARTITIONS: str(fixed_partitions(stream.sparkSession)), **self.settings}
         for name, writer in self._writers(stream).items():
             progress = self.folder / f"progress/{name}"
-            with overridden(stream.sparkSession, self.settings):
+            with overridden(stream.sparkSession, settings):
                 query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
             yield query

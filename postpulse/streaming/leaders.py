@@ -1,11 +1,12 @@
 """The most frequent items of a stream: exactly, or with state of a fixed size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.operators.analysis import hashtag_rows
 from postpulse.operators.messages import decode_messages
+from postpulse.operators.ordering import top
 from postpulse.operators.rankings import TOP_K, by_frequency, occurrences
 from postpulse.operators.sketches import merge_frequent, with_total_rows
 from postpulse.sources.folders import Folder
@@ -19,7 +20,7 @@ def _counts_and_total(rows: DataFrame, item: str) -> DataFrame:
 
 def _beside_total(snapshot: DataFrame, item: str) -> DataFrame:
     """Move a snapshot's total from its own row to the column ``total``."""
-    return snapshot.withColumn("total", F.expr("max(freq) OVER ()")).where(F.isnotnull(item))
+    return snapshot.withColumn("total", snapshot.agg(F.max("freq")).scalar()).where(F.isnotnull(item))
 
 
 class LiveTopHashtags(StreamJob):
@@ -44,10 +45,8 @@ class LiveTopHashtags(StreamJob):
         self._leaders.write(batch_id, newest.orderBy(*by_frequency("hashtag")).limit(self._k + 1))
 
     def current(self) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(*by_frequency("hashtag")))
-        return _beside_total(self._leaders.read(), "hashtag").select(
-            place.alias("place"), "hashtag", "freq", F.expr("100D * freq / total AS pct")
-        )
+        leaders = top(_beside_total(self._leaders.read(), "hashtag"), "freq", "hashtag", self._k)
+        return leaders.selectExpr("place", "hashtag", "freq", "100D * freq / total AS pct")
 
 
 class LiveHeavyTerms(StreamJob):

@@ -6,7 +6,7 @@ from collections import deque
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import overridden
+from postpulse.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
 from postpulse.sources import feeds
 from postpulse.sources.workspace import new_folder
 from postpulse.streaming.job import Runnable
@@ -14,7 +14,6 @@ from postpulse.streaming.job import Runnable
 DELIVERIES = 3
 MIN_ROWS_PER_FILE = 20_000
 BYTES_PER_STATE_PARTITION = 1024 * 1024
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
@@ -46,7 +45,7 @@ class Replay:
         self._waiting = deque(sorted(int(name.partition("=")[2]) for name in self._held.names()))
         # Adaptive execution cannot merge a stream's state partitions, so a small input asks for few.
         wanted = max(2, math.ceil(self._held.size_in_bytes() / BYTES_PER_STATE_PARTITION))
-        self._partitions = min(wanted, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        self._partitions = min(wanted, fixed_partitions(spark))
 
     def _deliver(self) -> None:
         number = self._waiting.popleft()
@@ -60,7 +59,7 @@ class Replay:
 
     def play(self, job: Runnable, deliveries: int | None = None) -> None:
         """Start the job, feed it the next deliveries (by default all), one per batch, and stop it."""
-        with overridden(self._spark, {_SHUFFLE_PARTITIONS: str(self._partitions)}):
+        with overridden(self._spark, {SHUFFLE_PARTITIONS: str(self._partitions)}):
             queries = job.start(self.stream, interval="0 seconds")
 
         def catch_up() -> None:

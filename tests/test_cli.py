@@ -1,13 +1,15 @@
 """The command line, from feed files to the printed report. The posts are made up."""
 
 import json
+import signal
 
 import pyarrow.parquet as pq
 import pytest
 
-from postpulse.cli import main
+from postpulse import cli
 from postpulse.schemas import QUEUE_ENTRIES
 from postpulse.sources.database import embedded_database
+from postpulse.streaming.monitor import Monitor
 from tests.support import arrow_table, data_dir, ms, rows
 
 TOPIC = ["--anchor", "Acme", "--phrases", "Refund", "outage"]
@@ -21,7 +23,7 @@ def run(spark, tmp_path, capsys):
     (tmp_path / "lexicon.tsv").write_text("love\t3.2\n")
 
     def run_command(*words):
-        main([str(word) for word in words], spark)
+        cli.main([str(word) for word in words], spark)
         return capsys.readouterr().out
 
     return run_command
@@ -38,6 +40,24 @@ def test_the_stages_one_by_one_give_the_monitors_report(spark, run, tmp_path):
         assert json.loads(run("report", url, tmp_path / "reports")) == report
 
 
+def test_a_live_run_ends_in_good_order_on_a_signal(spark, run, tmp_path, monkeypatch):
+    refresh = Monitor.refresh_report
+
+    def stop_once_the_post_is_in(monitor):
+        if refresh(monitor).first().stats.num_batch and spark.streams.active:
+            signal.raise_signal(signal.SIGTERM)
+
+    monkeypatch.setattr(cli, "REPORT_EVERY_SECONDS", 0.1)
+    monkeypatch.setattr(Monitor, "refresh_report", stop_once_the_post_is_in)
+    printed = run("monitor", tmp_path / "feed", tmp_path / "out", *TOPIC, "--live", "--interval", "1 second")
+    assert json.loads(printed)[0]["num_processed"] == 1 and not spark.streams.active
+
+
+def test_a_report_on_a_mistyped_store_fails(run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("report", tmp_path / "no-store", tmp_path / "reports")
+
+
 def test_relay(spark, run, tmp_path):
     (tmp_path / "queues").mkdir()
     pq.write_table(arrow_table(QUEUE_ENTRIES, [(1, "main", b"x")]), tmp_path / "queues/1.parquet")
