@@ -17,13 +17,13 @@ NEGATION_PERCENT = -74
 CONTRAST_WORD = "but"
 COMPOUND_ALPHA = 15
 
-# Every token starts as one unit of neutral mass. This is what a valence ``v`` other than 0 changes about that:
+# Every token starts as one unit of neutral mass. This is what a valence ``_v`` other than 0 changes about that:
 # its token weighs its strength plus one on its own side instead. The balance is the plain sum of valences.
 MASS_CHANGES = {
-    "neg": f"if(v < 0, {MILLION} - v, 0)",
-    "neu": f"if(v != 0, -{MILLION}, 0)",
-    "pos": f"if(v > 0, {MILLION} + v, 0)",
-    "balance": "v",
+    "neg": f"if(_v < 0, {MILLION} - _v, 0)",
+    "neu": f"if(_v != 0, -{MILLION}, 0)",
+    "pos": f"if(_v > 0, {MILLION} + _v, 0)",
+    "balance": "_v",
 }
 
 
@@ -32,19 +32,19 @@ def boost_steps() -> list[tuple[int, int]]:
     return [(distance, round(BOOST * weight * TRILLION)) for distance, weight in enumerate(BOOST_WEIGHTS, 1)]
 
 
-def modified(modifier: str, boost: object) -> str:
-    """SQL for the valence ``v`` after a modifier has acted on it: a struct of ``push`` and ``percent``."""
-    pushed = f"v + bigint(sign(v)) * {modifier}.push * {boost}"
-    return f"if({modifier}.push IS NULL, v, ({pushed}) * {modifier}.percent div 100)"
+def modified(modifier: str, boost: int | str) -> str:
+    """SQL for the valence ``_v`` after a modifier has acted on it: a struct of ``push`` and ``percent``."""
+    pushed = f"_v + bigint(sign(_v)) * {modifier}.push * {boost}"
+    return f"if({modifier}.push IS NULL, _v, ({pushed}) * {modifier}.percent div 100)"
 
 
 def settled(index: str, contrast_at: str) -> str:
-    """SQL for ``v`` in millionths, halved before the first contrast word and raised by half after it.
+    """SQL for ``_v`` in millionths, halved before the first contrast word and raised by half after it.
 
     The token's index counts from 0. The contrast word's place counts from 1, and is 0 if there is none.
     """
     halves = f"CASE WHEN {contrast_at} IN (0, {index} + 1) THEN 2 WHEN {index} < {contrast_at} THEN 1 ELSE 3 END"
-    return f"(v * {halves} + bigint(sign(v)) * {MILLION}) div {2 * MILLION}"
+    return f"(_v * {halves} + bigint(sign(_v)) * {MILLION}) div {2 * MILLION}"
 
 
 def token_valences(entries: str, contrast_at: str) -> str:
@@ -52,8 +52,8 @@ def token_valences(entries: str, contrast_at: str) -> str:
     steps = ", ".join(f"struct({distance} AS distance, {boost} AS boost)" for distance, boost in boost_steps())
     return f"""transform({entries}, (entry, i) -> if(entry.valence IS NULL, 0L, aggregate(
         array({steps}), entry.valence * {MILLION},
-        (v, step) -> {modified(f"get({entries}, i - step.distance)", "step.boost")},
-        v -> {settled("i", contrast_at)})))"""
+        (_v, step) -> {modified(f"get({entries}, i - step.distance)", "step.boost")},
+        _v -> {settled("i", contrast_at)})))"""
 
 
 def masses(valences: str, n_tokens: str) -> str:
@@ -62,7 +62,7 @@ def masses(valences: str, n_tokens: str) -> str:
     return f"""aggregate(
         array_remove({valences}, 0L),
         struct({", ".join(f"{value} AS {name}" for name, value in start.items())}),
-        (mass, v) -> struct({", ".join(f"mass.{name} + {by} AS {name}" for name, by in MASS_CHANGES.items())}))"""
+        (mass, _v) -> struct({", ".join(f"mass.{name} + {by} AS {name}" for name, by in MASS_CHANGES.items())}))"""
 
 
 def proportions(neg: str, neu: str, pos: str) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import REPORT_LABELS, sums
 from postpulse.functions.times import hour_key
 from postpulse.operators.analysis import analyze
-from postpulse.operators.frames import conform, union_all
+from postpulse.operators.frames import broadcast_if_few, conform, union_all
 from postpulse.operators.sentiment import hourly_sentiment
 from postpulse.operators.words import Lexicon
 from postpulse.sources.folders import Folder
@@ -41,9 +41,9 @@ class KeptCounts:
     def merge(self, messages: DataFrame, lexicon: Lexicon) -> None:
         """Add whole deliveries of messages, each named in ``delivery``. One merged before is passed over."""
         kept = self._rows()
-        fresh = messages.withColumn("delivery", F.col("delivery").cast("string")).join(
-            kept.select("delivery").dropna(), "delivery", "left_anti"
-        )
+        merged_before = broadcast_if_few(kept.select("delivery").dropna())
+        named = messages.withColumn("delivery", F.col("delivery").cast("string"))
+        fresh = named.join(merged_before, "delivery", "left_anti")
         added = (
             analyze(fresh, lexicon)
             .withColumn("hour_ms", hour_key("status_time"))

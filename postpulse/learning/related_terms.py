@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.analysis import with_terms
-from postpulse.operators.frames import lookup_join, spread_out
+from postpulse.operators.frames import broadcast_if_few, lookup_join, spread_out
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.topics import TopicTable
 from postpulse.operators.words import StopWords
@@ -29,7 +29,7 @@ def _context_counts(texts: DataFrame, phrases: DataFrame, longest: int, reach: i
         f"slice(terms, place + 1, {longest + reach}) AS ahead",
     )
     return (
-        lookup_join(places, longer, "term", "left")
+        lookup_join(places, broadcast_if_few(longer), "term", "left")
         .selectExpr("*", "explode(concat(array(array(term)), coalesce(longer, array()))) AS words")
         .where("words = slice(ahead, 1, size(words))")
         .selectExpr("array_join(words, ' ') AS unit", f"concat(behind, slice(ahead, size(words) + 1, {reach})) AS near")

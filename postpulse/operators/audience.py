@@ -88,7 +88,7 @@ def viral_posts(posts: DataFrame, lexicon: Lexicon, k: int = 100) -> DataFrame:
         .distinct()
     )
     sizes = reposts.groupBy("source_id").agg(F.count("*").alias("n_reposts"))
-    leaders = materialize(top(sizes, "n_reposts", "source_id", k))
+    leaders = F.broadcast(materialize(top(sizes, "n_reposts", "source_id", k)))
     spreading = reposts.join(leaders, "source_id", "left_semi")
     reach = spreading.groupBy("source_id").agg(F.count_distinct("author_id").alias("n_authors"))
     peaks = (
@@ -101,7 +101,7 @@ def viral_posts(posts: DataFrame, lexicon: Lexicon, k: int = 100) -> DataFrame:
     sources = posts.selectExpr("post_id AS source_id", "text").join(leaders, "source_id", "left_semi")
     labels = score_distinct(sources, "text", lexicon)
     return (
-        leaders.join(reach, "source_id")
+        reach.join(leaders, "source_id")
         .join(peaks, "source_id", "left")
         .join(labels, "source_id", "left")
         .select("place", "source_id", "n_reposts", "n_authors", "peak_hour_ms", "n_peak", "sentiment")

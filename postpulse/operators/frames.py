@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from postpulse.schemas import column_types
 from postpulse.session import fixed_partitions
 
+BROADCAST_ROWS = 100_000
 COPIES_PER_CHUNK = 10_000
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated exactly once per row.
+    """Add or replace columns that are evaluated exactly once per row.
 
     With ``withColumn``, the optimizer copies a column's expression into each filter and lambda that uses it,
     so that a JSON parse or a regex scan runs many times. It cannot do so across a one-row generator.
     """
     fields = [column.alias(name) for name, column in columns.items()]
-    return frame.select("*", F.inline(F.array(F.struct(*fields))))
+    replaced = [frame[name] for name in columns if name in frame.columns]
+    extended = frame.select("*", F.inline(F.array(F.struct(*fields))))
+    return extended.drop(*replaced) if replaced else extended
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +47,11 @@ def rows_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def broadcast_if_few(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark the frame for a broadcast join if it has at most ``limit`` rows, and else leave the join to Spark."""
+    return F.broadcast(frame) if frame.coalesce(1).limit(limit + 1).count() <= limit else frame
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested literal. It crosses to the JVM as one JSON text, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
@@ -63,6 +71,12 @@ def repeat_rows(frame: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) ->
     return spread_out(chunks, *chunks.columns).withColumn("_copy", F.explode(copies)).drop(count, "_from", "_copy")
 
 
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few fixed rows. Unlike ``createDataFrame``, this starts no Python workers."""
+    records = [dict(zip(column_types(schema), row)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{schema}>>")))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) WHERE false")

@@ -5,33 +5,30 @@ must be kept, and never shuffles. ``score_distinct`` joins tokens to the lexicon
 takes about a third less processor time, and its shuffle is the one that removes repeated posts anyway.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import polarity
-from postpulse.functions.labels import LABELS, label_compound, label_sentiment, percent, sums
+from postpulse.functions.labels import label_sentiment
 from postpulse.functions.polarity import MASS_CHANGES, MILLION
 from postpulse.functions.text import clean_tokens
-from postpulse.operators.frames import union_all, with_computed
+from postpulse.operators.frames import with_computed
 from postpulse.operators.words import Lexicon
 
 SCORES = ("neg", "neu", "pos", "compound")
 MIN_TOKEN_LENGTH = 2
 
-_MASSES = [f"_mass.{name}" for name in MASS_CHANGES]
-
 
 def _tokenized(frame: DataFrame, text: str) -> DataFrame:
     frame = with_computed(frame, _tokens=clean_tokens(text, min_length=MIN_TOKEN_LENGTH))
     return with_computed(frame, _contrast=F.array_position("_tokens", polarity.CONTRAST_WORD))
 
 
-def with_scores(frame: DataFrame, neg_mass: str, neu_mass: str, pos_mass: str, balance: str) -> DataFrame:
+def with_scores(frame: DataFrame, neg: str, neu: str, pos: str, balance: str) -> DataFrame:
     """Add the four scores and the label, from SQL for a text's three masses and for the sum of its valences."""
-    shares = polarity.proportions(neg_mass, neu_mass, pos_mass)
-    scored = with_computed(frame, **dict(zip(("neg", "neu", "pos"), shares)))
+    scored = with_computed(frame, **dict(zip(SCORES, polarity.proportions(neg, neu, pos))))
     label = F.when(F.isnotnull("neu"), label_sentiment(F.col("neg"), F.col("neu"), F.col("pos")))
-    return scored.select("*", polarity.compound(balance).alias("compound"), label.alias("sentiment"))
+    return scored.withColumns({"compound": polarity.compound(balance), "sentiment": label})
 
 
 def score_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -42,50 +39,47 @@ def score_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     """
     masses = polarity.masses(polarity.token_valences("entries", "_contrast"), "size(entries)")
     weighed = lexicon.look_up(_tokenized(frame, text), "_tokens", "_mass", masses)
-    return with_scores(weighed, *_MASSES).select(*frame.columns, *SCORES, "sentiment")
+    scored = with_scores(weighed, **{name: f"_mass.{name}" for name in MASS_CHANGES})
+    return scored.drop("_tokens", "_contrast", "_mass")
 
 
 def with_sentiment(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     """Add only the label of ``score_sentiment``."""
-    return score_sentiment(frame, text, lexicon).select(*frame.columns, "sentiment")
+    return score_sentiment(frame, text, lexicon).drop(*SCORES)
 
 
-def _hits(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
-    """Replace each text by a row per lexicon ``_word`` in it, with its valence ``v`` after the rules.
+def lexicon_hits(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
+    """Replace each text by a row per lexicon ``_word`` in it, with its valence ``_v`` after the rules.
 
     Every text also has a row at ``_index`` 0, whose word is null unless it is a hit.
     """
-    kept = frame.drop(text).columns
     steps = polarity.boost_steps()
+    context = {f"_before_{distance}": F.expr(f"get(_tokens, _index - {distance})") for distance, _ in steps}
+    opinions = lexicon.joinable(lexicon.opinions.selectExpr("word AS _word", "valence AS _v"))
+    modifiers = lexicon.joinable(lexicon.modifiers.selectExpr("word AS _modifier", "struct(push, percent) AS _effect"))
     hits = (
         _tokenized(frame, text)
-        .selectExpr("*", "posexplode_outer(_tokens) AS (_place, _token)")
-        .selectExpr(
-            *kept,
-            "_token",
-            "_contrast",
-            "coalesce(_place, 0) AS _index",
-            "array_size(_tokens) AS _n_tokens",
-            *[f"get(_tokens, _place - {distance}) AS _before_{distance}" for distance, _ in steps],
-        )
-        .join(lexicon.opinions.selectExpr("word AS _word", "valence AS v"), F.expr("_word = _token"), "left")
+        .selectExpr("*", "array_size(_tokens) AS _n_tokens", "posexplode_outer(_tokens) AS (_index, _token)")
+        .withColumns({"_index": F.expr("coalesce(_index, 0)"), **context})
+        .drop(text, "_tokens")
+        .join(opinions, F.expr("_word = _token"), "left")
         .where("_word IS NOT NULL OR _index = 0")
-        .withColumn("v", F.expr(f"coalesce(v, 0) * {MILLION}"))
+        .withColumn("_v", F.expr(f"coalesce(_v, 0) * {MILLION}"))
     )
-    modifiers = lexicon.modifiers.selectExpr("word AS _modifier", "struct(push, percent) AS _effect")
     for distance, boost in steps:
         hits = (
             hits.join(modifiers, F.expr(f"_modifier = _before_{distance}"), "left")
-            .withColumn("v", F.expr(polarity.modified("_effect", boost)))
+            .withColumn("_v", F.expr(polarity.modified("_effect", boost)))
             .drop("_modifier", "_effect")
         )
-    return hits.selectExpr(*kept, "_word", "_index", "_n_tokens", f"{polarity.settled('_index', '_contrast')} AS v")
+    return hits.withColumn("_v", F.expr(polarity.settled("_index", "_contrast")))
 
 
-def _summed_masses() -> dict[str, str]:
-    """SQL aggregates of ``_hits``: each mass, and the number of copies of the text that they add up."""
+def hit_sums() -> list[Column]:
+    """Aggregates of ``lexicon_hits``: the masses ``_neg`` and so on, and how many ``_copies`` they add up."""
     changes = MASS_CHANGES | {"neu": f"{MASS_CHANGES['neu']} + if(_index = 0, _n_tokens * {MILLION}L, 0)"}
-    return {f"_{name}": f"sum({change})" for name, change in changes.items()} | {"_copies": "count_if(_index = 0)"}
+    masses = [F.expr(f"sum({change}) AS _{name}") for name, change in changes.items()]
+    return [*masses, F.expr("count_if(_index = 0) AS _copies")]
 
 
 def score_distinct(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -94,54 +88,6 @@ def score_distinct(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     The other columns must identify the text, as a post's id does. They go with every hit, so keep them small.
     """
     kept = frame.drop(text).columns
-    aggregates = [F.expr(f"{total} AS {name}") for name, total in _summed_masses().items()]
-    summed = _hits(frame, text, lexicon).groupBy(*kept).agg(*aggregates)
-    scored = with_scores(summed, *[f"if(_neu IS NULL, NULL, _{name} div _copies)" for name in MASS_CHANGES])
-    return scored.select(*kept, *SCORES, "sentiment")
-
-
-def compare_label_rules(scored: DataFrame) -> DataFrame:
-    """Count the rows for all nine pairs of largest-share label and compound label."""
-    pairs = [(label, other) for label in LABELS for other in LABELS]
-    cells = ", ".join(
-        f"struct('{label}' AS sentiment, '{other}' AS compound_label, "
-        f"count_if(sentiment = '{label}' AND compound_label = '{other}') AS n)"
-        for label, other in pairs
-    )
-    return (
-        with_computed(scored, compound_label=label_compound(F.col("compound")))
-        .selectExpr(f"array({cells}) AS cells", "count(*) AS total")
-        .select(F.inline("cells"), "total")
-        .select("sentiment", "compound_label", "n", percent(F.col("n"), F.col("total")).alias("pct"))
-    )
-
-
-def word_impact(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """For each lexicon word: its hits, the posts that hold it, and the labels that would change without it.
-
-    A word's valence never bears on another token's, so leaving it out only moves its own mass to neutral.
-    Each post is therefore scored once, not once per word.
-    """
-    aggregates = [F.expr(f"{total} AS {name}") for name, total in _summed_masses().items()]
-    of_post = "OVER (PARTITION BY post_id)"
-    per_post = (
-        _hits(posts.select("post_id", "text"), "text", lexicon)
-        .groupBy("post_id", "_word")
-        .agg(*aggregates, F.expr("count(*) AS hits"), F.expr(f"count_if(v != 0) * {MILLION} AS _freed"))
-        .selectExpr("*", *[f"sum(_{name}) {of_post} AS {name}" for name in ("neg", "neu", "pos", "copies")])
-    )
-    label, label_without = (
-        label_sentiment(*polarity.proportions(*[f"({mass}) div copies" for mass in masses]))
-        for masses in [("neg", "neu", "pos"), ("neg - _neg", "neu + _freed", "pos - _pos")]
-    )
-    met = per_post.where("_word IS NOT NULL").select(
-        F.col("_word").alias("word"),
-        F.expr("hits div copies AS n_hits"),
-        F.lit(1).alias("n_posts"),
-        (label != label_without).cast("int").alias("n_flips"),
-    )
-    return (
-        union_all([lexicon.valences, met])
-        .groupBy("word")
-        .agg(F.max("valence").alias("valence"), *sums("n_hits", "n_posts", "n_flips"))
-    )
+    summed = lexicon_hits(frame, text, lexicon).groupBy(*kept).agg(*hit_sums())
+    per_copy = {name: f"if(_neu IS NULL, NULL, _{name} div _copies)" for name in MASS_CHANGES}
+    return with_scores(summed, **per_copy).select(*kept, *SCORES, "sentiment")

@@ -79,9 +79,7 @@ def total_processed(statuses: DataFrame) -> DataFrame:
 
 def sentiment_counts(statuses: DataFrame) -> DataFrame:
     """The number of statuses per label. The three expected labels always appear."""
-    zeros = statuses.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(REPORT_LABELS))).alias("sentiment"), F.lit(0).alias("n")
-    )
+    zeros = literal_rows(statuses.sparkSession, "sentiment string, n int", [(label, 0) for label in REPORT_LABELS])
     ones = statuses.select(stored_label().alias("sentiment"), F.lit(1).alias("n"))
     return union_all([ones, zeros]).groupBy("sentiment").agg(*sums("n"))
 

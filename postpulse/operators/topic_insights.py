@@ -47,7 +47,7 @@ def topic_top_lists(posts: DataFrame, topics: TopicTable, stop_words: StopWords,
         .distinct()
         .select("anchor", "freq", F.explode(items).alias("kind", "items"))
         .select("anchor", "freq", "kind", F.explode("items").alias("item"))
-        .join(stop_words.table, is_stop_word, "left_anti")
+        .join(stop_words.joinable(stop_words.table), is_stop_word, "left_anti")
         .groupBy("anchor", "kind", "item")
         .agg(*sums("freq"))
     )

@@ -29,6 +29,10 @@ class WordTable:
     def _rows(self) -> list[Row] | None:
         return rows_if_few(self.table.select("word", *self._fields), self._inline_limit)
 
+    def joinable(self, part: DataFrame) -> DataFrame:
+        """Rows of this table, marked for a broadcast join if the table is small."""
+        return part if self._rows is None else F.broadcast(part)
+
     def look_up(self, frame: DataFrame, tokens: str, into: str, result: str = "entries") -> DataFrame:
         """Add the column ``into`` from the SQL ``result``, in which ``entries`` holds each token's entry.
 
@@ -107,8 +111,8 @@ class StopWords(WordTable):
 
     def drop(self, frame: DataFrame, column: str) -> DataFrame:
         """Remove the rows whose token is null, empty or, in any case, a stop word."""
-        frame = frame.where(F.col(column) != "")
-        return frame.join(self.table.selectExpr("word AS _stop"), F.lower(column) == F.col("_stop"), "left_anti")
+        listed = self.joinable(self.table.selectExpr("word AS _stop"))
+        return frame.where(F.col(column) != "").join(listed, F.lower(column) == F.col("_stop"), "left_anti")
 
     def sift(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
         """Add the array ``into``: those of an array of lower-case tokens that are no stop words."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text, times
-from postpulse.operators import analysis, full_rules, scoring
+from postpulse.operators import analysis, full_rules, scoring, scoring_audits
 from postpulse.operators.frames import with_computed
 from postpulse.operators.messages import decode_messages
 from postpulse.sources.tables import Tables
@@ -100,10 +100,10 @@ def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages' labels against those that their compound scores would give."""
-    return scoring.compare_label_rules(_scored_messages(spark, data_dir))
+    return scoring_audits.compare_label_rules(_scored_messages(spark, data_dir))
 
 
 def lexicon_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the English posts meet each lexicon word, and how many of their labels hang on it."""
     tables = Tables(spark, data_dir)
-    return scoring.word_impact(tables.english_posts(), tables.lexicon())
+    return scoring_audits.word_impact(tables.english_posts(), tables.lexicon())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import constant
+from postpulse.operators.frames import literal_rows
 from postpulse.operators.words import Lexicon, StopWords
-from postpulse.schemas import LEXICON, MODIFIER_WORDS, STOP_WORDS, column_types
+from postpulse.schemas import LEXICON, MODIFIER_WORDS, STOP_WORDS
 
 # The 153 common English stop words, with the stems that cleaning leaves of contractions, in alphabetical order.
 ENGLISH_STOP_WORDS = tuple(
@@ -41,24 +41,19 @@ STARTER_VALENCES = {
 }
 
 
-def _table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    records = [dict(zip(column_types(schema), row)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{schema}>>")))
-
-
 def english_stop_words(spark: SparkSession) -> StopWords:
-    return StopWords(_table(spark, STOP_WORDS, [(word,) for word in ENGLISH_STOP_WORDS]))
+    return StopWords(literal_rows(spark, STOP_WORDS, [(word,) for word in ENGLISH_STOP_WORDS]))
 
 
 def english_modifiers(spark: SparkSession) -> DataFrame:
     """The built-in modifiers as a table of ``word`` and ``kind``."""
     kinds = {"booster": BOOSTERS, "dampener": DAMPENERS, "negator": NEGATORS}
-    return _table(spark, MODIFIER_WORDS, [(word, kind) for kind, words in kinds.items() for word in words])
+    return literal_rows(spark, MODIFIER_WORDS, [(word, kind) for kind, words in kinds.items() for word in words])
 
 
 def starter_lexicon(spark: SparkSession) -> Lexicon:
     valences = [(word, valence) for valence, words in STARTER_VALENCES.items() for word in words.split()]
-    return Lexicon(_table(spark, LEXICON, valences), english_modifiers(spark))
+    return Lexicon(literal_rows(spark, LEXICON, valences), english_modifiers(spark))
 
 
 def read_lexicon(spark: SparkSession, path: str) -> Lexicon:

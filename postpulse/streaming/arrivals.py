@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from postpulse.functions.labels import LABELS
 from postpulse.functions.times import HOUR_MS
 from postpulse.operators.feed import timed_posts
-from postpulse.operators.frames import lookup_join
 from postpulse.operators.messages import decode_messages
 from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon
 from postpulse.sources.folders import Folder
 from postpulse.sources.logs import AppendLog, batch_name
+from postpulse.sources.workspace import materialize_and_measure, scratch_folder
 from postpulse.streaming.job import StreamJob
 
 
@@ -82,29 +82,32 @@ class LiveReplyPairs(StreamJob):
             *_arrival_times("ms IS NOT NULL"),
         )
         touched = known.where("ms IS NOT NULL").withColumn("is_new", _is_new())
-        return {"pairs": touched.writeStream.outputMode("update").foreachBatch(self._pair_up)}
-
-    def _pair_up(self, touched: DataFrame, batch_id: int) -> None:
-        touched.persist()
-        try:
-            parents = touched.selectExpr("id AS parent_id", "ms AS parent_ms", "label AS parent_label", "is_new")
-            replies = touched.where("is_new AND answers IS NOT NULL").selectExpr(
-                "id AS reply_id",
-                "answers AS parent_id",
-                "ms AS reply_ms",
-                "label AS reply_label",
-                "unix_millis(first_arrival) AS since",
-            )
-            pairs = lookup_join(replies, parents, "parent_id")
-            awaited = touched.where("is_new AND first_touch != unix_millis(first_arrival)")
-            awaited_since = awaited.agg(F.min("first_touch")).first()[0]
-            if awaited_since is not None:
-                waiting = self._waiting.read().where(F.col("since") >= awaited_since)
-                pairs = pairs.unionByName(lookup_join(waiting, parents.where("is_new"), "parent_id"))
-            self.log.append(batch_name(batch_id), self._quick(pairs))
-            self._waiting.append(batch_name(batch_id), lookup_join(replies, parents, "parent_id", "left_anti"))
-        finally:
-            touched.unpersist()
+        return {"pairs": touched.writeStream.outputMode("update").foreachBatch(self._write_batch)}
+
+    def _write_batch(self, touched: DataFrame, batch_id: int) -> None:
+        spark = self.folder.spark
+        awaited_since = F.expr("min(if(is_new AND first_touch != unix_millis(first_arrival), first_touch, NULL))")
+        with scratch_folder(spark) as scratch:
+            _, measured = materialize_and_measure(touched, scratch, awaited_since=awaited_since)
+            # A stateful stream's own session has no adaptive execution, which the joins need to split hot parents.
+            written = spark.read.schema(touched.schema).parquet(scratch.path)
+            self._pair_up(written, measured["awaited_since"], batch_name(batch_id))
+
+    def _pair_up(self, touched: DataFrame, awaited_since: int | None, batch: str) -> None:
+        parents = touched.selectExpr("id AS parent_id", "ms AS parent_ms", "label AS parent_label", "is_new")
+        replies = touched.where("is_new AND answers IS NOT NULL").selectExpr(
+            "id AS reply_id",
+            "answers AS parent_id",
+            "ms AS reply_ms",
+            "label AS reply_label",
+            "unix_millis(first_arrival) AS since",
+        )
+        pairs = replies.join(parents, "parent_id")
+        if awaited_since is not None:
+            waiting = self._waiting.read().where(F.col("since") >= awaited_since)
+            pairs = pairs.unionByName(waiting.join(parents.where("is_new"), "parent_id"))
+        self.log.append(batch, self._quick(pairs))
+        self._waiting.append(batch, replies.join(parents, "parent_id", "left_anti"))
 
     def _quick(self, pairs: DataFrame) -> DataFrame:
         labels = F.lit(list(LABELS))

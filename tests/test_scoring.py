@@ -67,6 +67,12 @@ def test_worked_examples(spark, lexicon):
     assert_rows(score_sentiment(texts_frame(spark, [case[0] for case in WORKED]), "text", lexicon), WORKED)
 
 
+def test_scoring_keeps_other_columns_and_replaces_its_own(spark, lexicon):
+    stored = frame(spark, "`the.id` int, entries int, sentiment string, text string", (1, 2, "Mixed", "good"))
+    rescored = score_sentiment(score_sentiment(stored, "text", lexicon), "text", lexicon)
+    assert rows(rescored.select("`the.id`", "entries", "sentiment", "pos")) == [(1, 2, "Positive", 1.0)]
+
+
 def random_texts():
     rng = random.Random(3)
     words = [*plain.VALENCES, *plain.MODIFIERS, "but", "aa", "x", "RT"]
