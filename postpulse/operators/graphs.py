@@ -7,10 +7,11 @@ edges are never gathered in one place: aggregates combine them per task, and joi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import lookup_join, union_all
+from postpulse.operators.frames import lookup_join, spread_out, union_all
 from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
 
 JUMPS_PER_ITERATION = 3
+EDGES_PER_LANE = 100_000
 
 
 def both_ways(pairs: DataFrame, left: str, right: str, *keep: str) -> DataFrame:
@@ -109,36 +110,57 @@ def smooth_over_neighbours(nodes: DataFrame, edges: DataFrame, iterations: int,
     return nodes.join(scores.toDF("node", "score"), "node", "left").withColumn("score", F.coalesce("score", "own"))
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the ``share`` of its source's score that it carries, and the source's ``lane`` it is in."""
+    return (
+        edges.join(nodes.selectExpr("node AS source", "out_weight", "lanes AS source_lanes"), "source")
+        .join(nodes.selectExpr("node AS target", "lanes"), "target")
+        .selectExpr(
+            "source",
+            "int(pmod(xxhash64(target), source_lanes)) AS lane",
+            "target AS node",
+            "lanes",
+            f"{damping}D * weight / out_weight AS share",
+        )
+    )
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float, lane_edges: int = EDGES_PER_LANE) -> DataFrame:
     """Weighted PageRank as ``score``, and the ``in_degree``, of each ``node`` of the directed edges.
 
-    Scores add up to one, so whatever doesn't arrive over an edge is shared out equally. That covers both the
-    random jump and the nodes without outgoing edges, and it is a single number per iteration.
+    The edges are partitioned once, with those of a hub dealt over several lanes, and only scores move after
+    that. Scores add up to one, so whatever doesn't arrive over an edge is shared out equally. That covers both
+    the random jump and the nodes without outgoing edges, and it is a single number per iteration.
     """
     edges = materialize(edges)
     nodes, measured = materialize_and_measure(
-        edges.selectExpr("stack(2, source, weight, 0, target, 0L, 1) AS (node, out_weight, in_degree)")
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, out_weight)")
         .groupBy("node")
-        .agg(F.expr("sum(out_weight) AS out_weight"), F.expr("sum(in_degree) AS in_degree")),
+        .agg(
+            F.expr("sum(out_weight) AS out_weight"),
+            F.expr(f"int(ceil(count(out_weight) / {lane_edges})) AS lanes"),
+            F.expr("count_if(out_weight IS NULL) AS in_degree"),
+        ),
         n=F.count("*"),
     )
     count = max(measured["n"], 1)
-    flows = materialize(
-        edges.join(nodes.selectExpr("node AS source", "out_weight"), "source").selectExpr(
-            "source", "target", f"{damping}D * weight / out_weight AS share"
-        )
-    )
     loop, equal_part = Iterations(), 1 / count
-    received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
-    for _ in range(iterations):
-        received, measured = loop.advance(
-            flows.join(received, "source", "left")
-            .groupBy("target")
-            .agg(F.expr(f"sum(share * ({equal_part!r}D + coalesce(received, 0)))"))
-            .toDF("source", "received"),
-            total=F.expr("coalesce(sum(received), 0)"),
-        )
-        equal_part = (1 - measured["total"]) / count
-    return nodes.join(received.toDF("node", "received"), "node", "left").selectExpr(
+    received = nodes.selectExpr("node", "lanes", "0D AS received").limit(0)
+    flows = spread_out(_flows(edges, nodes, damping), "source", "lane").persist()
+    try:
+        for _ in range(iterations):
+            senders = received.where("lanes > 0").selectExpr(
+                "node AS source", "explode(sequence(0, lanes - 1)) AS lane", "received"
+            )
+            received, measured = loop.advance(
+                flows.join(senders, ["source", "lane"], "left")
+                .groupBy("node", "lanes")
+                .agg(F.expr(f"sum(share * ({equal_part!r}D + coalesce(received, 0))) AS received")),
+                total=F.expr("coalesce(sum(received), 0)"),
+            )
+            equal_part = (1 - measured["total"]) / count
+    finally:
+        flows.unpersist()
+    return nodes.join(received, "node", "left").selectExpr(
         "node", f"{equal_part!r}D + coalesce(received, 0) AS score", "in_degree"
     )

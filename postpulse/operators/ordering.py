@@ -9,19 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.sources.workspace import materialize
-
 BLOCK = "_block"
 
 
 def range_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the blocks of about equal size into which sampled bounds cut the order."""
-    return frame.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
-
+    """Number the blocks of about equal size into which sampled bounds cut the order.
 
-def fixed_range_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``range_blocks`` for rows that are read more than once, as each run would sample other bounds."""
-    return materialize(range_blocks(frame, order))
+    Each run samples other bounds, so the result must be materialized if it is read more than once.
+    """
+    return frame.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
 def with_preceding(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import percent
 from postpulse.functions.text import normalize_key
 from postpulse.functions.times import has_known_time, utc_day
-from postpulse.operators.ordering import fixed_range_blocks, top, with_preceding
+from postpulse.operators.ordering import range_blocks, top, with_preceding
+from postpulse.sources.workspace import materialize_and_measure
 
 TOP_K = 5
 
@@ -31,22 +32,18 @@ def item_counts(rows: DataFrame, item: str) -> DataFrame:
     return occurrences(rows, item).groupBy(item).agg(F.count("*").alias("freq"))
 
 
-def _total(counts: DataFrame) -> Column:
-    return counts.agg(F.sum("freq")).scalar()
-
-
 def top_items(counts: DataFrame, item: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent of the ``item_counts``, with their share of all occurrences."""
-    share = percent(F.col("freq"), _total(counts))
+    share = percent(F.col("freq"), counts.agg(F.sum("freq")).scalar())
     return top(counts, "freq", item, k).select("place", item, "freq", share.alias("pct"))
 
 
 def full_ranking(rows: DataFrame, item: str) -> DataFrame:
     """Every item with its share, its place, and the share that it covers together with those before it."""
     order = by_frequency(item)
-    counts = fixed_range_blocks(item_counts(rows, item), order)
+    counts, measured = materialize_and_measure(range_blocks(item_counts(rows, item), order), total=F.sum("freq"))
     ranked = with_preceding(counts, order, sums={"items_before": F.lit(1), "freq_before": F.col("freq")})
-    return ranked.withColumn("total", _total(counts)).selectExpr(
+    return ranked.withColumn("total", F.lit(measured["total"])).selectExpr(
         item,
         "freq",
         "100D * freq / total AS pct",

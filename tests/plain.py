@@ -32,7 +32,9 @@ MODIFIERS = {
 STOP_WORDS = ("a", "the", "is", "not")
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_MARKUP = (r"@[a-z0-9]+", r"[^a-z0-9 \t]", r"\w+://\S+")
+
+# What cleaning removes: a mention, any other sign, or a link.
+_MARKUP = r"@[a-z0-9]+|[^a-z0-9 \t]|\w+://\S+"
 
 
 def fold(text):
@@ -40,7 +42,7 @@ def fold(text):
 
 
 def tokens(text):
-    spaced = re.sub("|".join(_MARKUP), " ", fold(text), flags=re.ASCII)
+    spaced = re.sub(_MARKUP, " ", fold(text), flags=re.ASCII)
     return [token for token in spaced.split() if token not in {"re", "rt"}]
 
 

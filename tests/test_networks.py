@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
+
 from postpulse.operators import cooccurrence, graphs
 from tests.support import assert_rows, frame, posts_frame
 
@@ -43,6 +45,18 @@ def test_the_nearest_start_wins_and_ties_take_the_least(spark):
     assert_rows(reached, [(9, 0, 9), (5, 0, 5), (6, 0, 6), (1, 1, 9), (3, 1, 5), (4, 1, 5), (2, 2, 5)])
 
 
+def test_page_rank_equals_the_matrix_form_when_hubs_are_split_into_lanes(spark):
+    weights = np.random.default_rng(8).integers(-2, 4, (12, 12)).clip(0)
+    weights[0], weights[1], weights[:, 2] = 1, 0, 0
+    moves = np.where(weights.any(axis=1, keepdims=True), weights, 1)
+    scores = np.full(12, 1 / 12)
+    for _ in range(4):
+        scores = 0.15 / 12 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
+    edges = [(source, target, int(weight)) for (source, target), weight in np.ndenumerate(weights) if weight]
+    ranks = graphs.page_rank(frame(spark, f"{EDGES}, weight bigint", *edges), 4, 0.85, lane_edges=3)
+    assert_rows(ranks, zip(range(12), scores.tolist(), np.count_nonzero(weights, axis=0).tolist()))
+
+
 def test_pairs_are_exact_when_wide_posts_take_the_pruned_route(spark):
     pairs = cooccurrence.hashtag_pairs(tagged_posts(spark, tag_sets()), narrow_items=3)
     expected = [(*pair, n) for pair, n in subset_counts(tag_sets(), 2).items() if n >= 2]
