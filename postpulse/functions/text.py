@@ -3,9 +3,11 @@
 The character classes ``\\w``, ``\\S`` and ``\\p{Alnum}`` are ASCII-only on the JVM, which the rules rely on.
 """
 
+import itertools
+import os.path
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 # The reply and repost markers that cleaning drops.
 MARKERS = ("re", "rt")
 
-_MENTION = r"@\p{Alnum}++"
-_LINK = r"\p{Alnum}\w*+://\S++"
+_MENTION = r"@\p{Alnum}+"
+_LINK = r"\p{Alnum}(?>\w*)://\S+"
 
 # A link is only looked for at the start of a word or after a mention, which keeps the scan linear.
 _MENTION_OR_LINK = rf"{_MENTION}(?:_++{_LINK})?|(?<!\w)_*+{_LINK}"
@@ -23,18 +25,20 @@ _MENTION_OR_LINK = rf"{_MENTION}(?:_++{_LINK})?|(?<!\w)_*+{_LINK}"
 _LOWER_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 
+def _fold_by_character(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def fold_case(text: Column | str) -> Column:
     """Lower-case A to Z and keep every other character, accented capitals included."""
     is_ascii = F.octet_length(text) == F.length(text)
-    by_character = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(by_character)
+    return F.when(is_ascii, F.lower(text)).otherwise(_fold_by_character(text))
 
 
 def _fold_for_extraction(text: Column | str) -> Column:
     """A faster ``fold_case`` for callers that go on to read the ASCII characters only."""
-    for character in _LOWER_INTO_ASCII:
-        text = F.replace(text, F.lit(character), F.lit("?"))
-    return F.lower(text)
+    dotted_i, kelvin = (F.contains(text, F.lit(character)) for character in _LOWER_INTO_ASCII)
+    return F.when(dotted_i | kelvin, _fold_by_character(text)).otherwise(F.lower(text))
 
 
 def strip_markup(text: Column | str) -> Column:
@@ -52,14 +56,18 @@ def tokenize(text: Column | str) -> Column:
 def clean_tokens(text: Column | str, drop: Sequence[str] = MARKERS, min_length: int = 1) -> Column:
     """The tokens left after folding case, stripping markup and dropping markers and short tokens.
 
-    One scan does it all. Every alternative consumes a whole word, and only the last one captures it.
+    One scan does it all: the first alternatives consume what is unwanted, and the last one captures a token.
+    Most texts hold no link, and get a cheaper pattern that doesn't look for one.
     """
-    unwanted = [re.escape(word) for word in drop]
-    if min_length > 1:
-        unwanted.append(rf"\p{{Alnum}}{{1,{min_length - 1}}}+")
-    skipped = [_MENTION_OR_LINK] + [rf"{word}(?!\p{{Alnum}})" for word in unwanted]
-    pattern = "|".join([*skipped, r"(\p{Alnum}++)"])
-    return F.array_remove(F.regexp_extract_all(_fold_for_extraction(text), F.lit(pattern), 1), "")
+    markers = [rf"{re.escape(word)}(?!\p{{Alnum}})" for word in drop]
+    folded = _fold_for_extraction(text)
+
+    def scan(markup: str) -> Column:
+        pattern = "|".join([markup, *markers, rf"(\p{{Alnum}}{{{min_length},}}) ?"])
+        return F.regexp_extract_all(folded, F.lit(pattern), 1)
+
+    has_link = F.contains(text, F.lit("://"))
+    return F.array_remove(F.when(has_link, scan(_MENTION_OR_LINK)).otherwise(scan(_MENTION)), "")
 
 
 def clean_text(text: Column | str, drop: Sequence[str] = MARKERS) -> Column:
@@ -89,6 +97,27 @@ def names_keyword(lowered: Column, keyword: Column) -> Column:
     return lowered.contains(keyword) & (F.regexp_instr(lowered, pattern) > 0)
 
 
+def _longest_of(words: Collection[str]) -> str:
+    """A pattern for the longest of the words that starts at a position, with shared beginnings written once."""
+    stem = os.path.commonprefix(list(words))
+    if len(words) == 1:
+        return re.escape(stem)
+    # In descending order an empty ending comes last, so longer words are tried first.
+    endings = sorted((word.removeprefix(stem) for word in words), reverse=True)
+    branches = [_longest_of(list(alike)) for _, alike in itertools.groupby(endings, key=lambda ending: ending[:1])]
+    return f"{re.escape(stem)}(?:{'|'.join(branches)})"
+
+
+def longest_substrings(text: Column | str, words: Collection[str]) -> Column:
+    """The different words that are, at some position of the text, the longest of those given to start there.
+
+    It takes one scan, however many words there are. A test of the first few letters rules out most positions.
+    """
+    opening = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*words))
+    pattern = f"(?={opening})(?=({_longest_of(set(words))}))" if words else "(?!)()"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
 def normalize_key(value: Column | str) -> Column:
     """The form in which stored labels, hashtags and terms are grouped: lower-cased, not trimmed."""
     return F.lower(value)

@@ -47,9 +47,14 @@ def rows_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def has_few_rows(frame: DataFrame, limit: int) -> bool:
+    """Whether there are at most ``limit`` rows. Never reads more than one beyond it."""
+    return frame.coalesce(1).limit(limit + 1).count() <= limit
+
+
 def broadcast_if_few(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark the frame for a broadcast join if it has at most ``limit`` rows, and else leave the join to Spark."""
-    return F.broadcast(frame) if frame.coalesce(1).limit(limit + 1).count() <= limit else frame
+    return F.broadcast(frame) if has_few_rows(frame, limit) else frame
 
 
 def constant(value: object, data_type: str) -> Column:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import names_keyword
+from postpulse.functions.text import longest_substrings, names_keyword
 from postpulse.operators.frames import constant, rows_if_few, with_computed
 
 # Up to this many phrases travel to the executors with the query plan. A larger table is joined.
@@ -19,6 +19,8 @@ INLINE_PHRASES = 5_000
 # A large table is joined on this many leading characters of each anchor.
 JOIN_KEY_LENGTH = 4
 
+_LISTS_BY_ANCHOR = "map<string, array<string>>"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -74,14 +76,17 @@ class TopicTable:
         return self.mentions(posts).select(*posts.columns, "anchor", F.explode("phrases").alias("phrase"))
 
     def _anchors_inline(self, lowered: DataFrame) -> DataFrame:
+        """One scan finds the longest anchor at each position, and that brings along those it begins with."""
         listed: dict[str, list[str]] = {}
         for anchor, phrase in sorted(set(self._rows)):
             listed.setdefault(anchor, []).append(phrase)
-        topics = constant(
-            [{"anchor": anchor, "_listed": phrases} for anchor, phrases in listed.items()],
-            "array<struct<anchor: string, _listed: array<string>>>",
+        beginnings = constant(
+            {anchor: [anchor[:end] for end in range(len(anchor) + 1) if anchor[:end] in listed] for anchor in listed},
+            _LISTS_BY_ANCHOR,
         )
-        return lowered.select("*", F.inline(F.filter(topics, lambda topic: F.contains("_lowered", topic.anchor))))
+        found = F.transform(longest_substrings("_lowered", listed), lambda anchor: beginnings[anchor])
+        anchored = lowered.withColumn("anchor", F.explode(F.array_distinct(F.flatten(found))))
+        return anchored.withColumn("_listed", constant(listed, _LISTS_BY_ANCHOR)[F.col("anchor")])
 
     def _anchors_by_join(self, lowered: DataFrame) -> DataFrame:
         """An anchor can only occur where its first characters do, which makes the search an equi-join."""

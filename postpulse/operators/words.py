@@ -1,6 +1,7 @@
 """Word tables (the lexicon and the stop words) and how tokens are looked up in them."""
 
 import zlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.polarity import MILLION, NEGATION_PERCENT
-from postpulse.operators.frames import constant, lookup_join, rows_if_few, union_all
+from postpulse.operators.frames import constant, has_few_rows, lookup_join, rows_if_few, union_all
 
 # Up to this many words travel to the executors with the query plan. A larger table is joined.
 INLINE_WORDS = 50_000
 
+# Spark searches a map key by key, so the words are dealt over many maps of about this size.
+WORDS_PER_MAP = 6
+
 
 class WordTable:
     """A table of ``word`` and further columns, which make up the word's entry.
@@ -29,9 +33,13 @@ class WordTable:
     def _rows(self) -> list[Row] | None:
         return rows_if_few(self.table.select("word", *self._fields), self._inline_limit)
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return has_few_rows(self.table, self._inline_limit)
+
     def joinable(self, part: DataFrame) -> DataFrame:
         """Rows of this table, marked for a broadcast join if the table is small."""
-        return part if self._rows is None else F.broadcast(part)
+        return F.broadcast(part) if self._is_small else part
 
     def look_up(self, frame: DataFrame, tokens: str, into: str, result: str = "entries") -> DataFrame:
         """Add the column ``into`` from the SQL ``result``, in which ``entries`` holds each token's entry.
@@ -47,22 +55,26 @@ class WordTable:
         bound = found.withColumn("_found", F.expr(f"transform(array(_found), entries -> {result})"))
         return bound.withColumn(into, F.explode_outer("_found")).drop("_found")
 
-    @cached_property
-    def _buckets(self) -> tuple[Column, int]:
-        """The entries in many tiny maps, chosen by checksum, because Spark searches a map key by key."""
-        mask = 2 ** (len(self._rows) // 4).bit_length() - 1
-        buckets = [{} for _ in range(mask + 1)]
+    def _entries(self) -> dict[str, tuple]:
+        """Each word's entry, merged from the rows that share the word."""
+        entries: dict[str, tuple] = {}
         for word, *values in self._rows:
-            entry = buckets[zlib.crc32(word.encode()) & mask].setdefault(word, {})
-            for field, value in zip(self._fields, values):
-                if value is not None:
-                    entry[field] = value
-        entry_type = StructType([self.table.schema[field] for field in self._fields]).simpleString()
-        return constant(buckets, f"array<map<string, {entry_type}>>"), mask
+            known = entries.get(word, values)
+            entries[word] = tuple(old if new is None else new for old, new in zip(known, values))
+        return entries
 
-    def _entry_of(self, token: Column) -> Column:
-        buckets, mask = self._buckets
-        return F.get(buckets, F.crc32(token).bitwiseAND(mask).cast("int"))[token]
+    @cached_property
+    def _entry_of(self) -> Callable[[Column], Column]:
+        """A function from a token to its entry. Words share equal entries, which keeps every task's plan small."""
+        entries = self._entries()
+        numbers = {entry: number for number, entry in enumerate(dict.fromkeys(entries.values()))}
+        maps = [{} for _ in range(len(entries) // WORDS_PER_MAP + 1)]
+        for word, entry in entries.items():
+            maps[zlib.crc32(word.encode()) % len(maps)][word] = numbers[entry]
+        entry_type = StructType([self.table.schema[field] for field in self._fields]).simpleString()
+        by_number = constant([dict(zip(self._fields, entry)) for entry in numbers], f"array<{entry_type}>")
+        by_checksum = constant(maps, "array<map<string, int>>")
+        return lambda token: F.get(by_number, F.get(by_checksum, (F.crc32(token) % len(maps)).cast("int"))[token])
 
     def _look_up_by_join(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
         """Resolve each different token list once, then hand the result to all the rows that hold it."""

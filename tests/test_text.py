@@ -1,5 +1,6 @@
 """Cleaning and extraction. The texts are made up."""
 
+import random
 import time
 
 import pytest
@@ -96,6 +97,22 @@ def test_keywords_are_literal_whole_words(spark, keyword, named, not_named):
     assert_rows(found, [(value,) for value in named])
 
 
+@pytest.mark.parametrize(
+    "words",
+    [[], [""], ["ab"], ["a", "ab", "abb", "b-", "ba"], ["^a", "]b", "\\.", "&&", "a-", "😀\n", "😀 ", "|("]],
+)
+def test_the_longest_word_at_each_position_is_found_in_one_scan(spark, words):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices([*words, *"ab-.😀"], k=rng.randrange(6))) for _ in range(500)]
+
+    def longest(value):
+        starting = ([word for word in words if value.startswith(word, i)] for i in range(len(value) + 1))
+        return sorted({max(found, key=len) for found in starting if found})
+
+    result = texts_frame(spark, texts).select("text", F.sort_array(text.longest_substrings("text", words)))
+    assert_rows(result, [(value, longest(value)) for value in texts])
+
+
 @pytest.mark.parametrize("inline_limit", [100, 0])
 def test_terms_keep_order_and_repeats_whether_stop_words_are_inlined_or_joined(spark, inline_limit):
     stop_words = StopWords(frame(spark, "word string", ("the",), ("is",)), inline_limit)
