@@ -2,7 +2,9 @@
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,16 @@ def learn_word_weights(
     ``penalty`` times the sum of the squared weights. MLlib fits the frequent words. Any others stay in a table
     and are fitted by joins, in turns with the frequent ones, until both settle at the joint minimum.
     """
-    rows, sizes = materialize_and_measure(
-        labelled_statuses(statuses).select(
-            F.monotonically_increasing_id().alias("row"),
-            F.expr("CASE sentiment WHEN 'negative' THEN -1D WHEN 'positive' THEN 1D ELSE 0D END AS target"),
-            F.array_distinct(clean_tokens("status", min_length=2)).alias("words"),
-        ),
-        n=F.count("*"),
+    rows, sizes = materialize_and_measure(_examples(statuses), n=F.sum("copies"))
+    counted = rows.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("copies").alias("n_rows"))
+    vocabulary, listed = materialize_and_measure(
+        counted.where(F.col("n_rows") >= min_rows), n=F.count("*"), most_rows=F.max("n_rows")
     )
-    head_rows = max(min_rows, int(sizes["n"] * HEAD_SHARE))
-    counted = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_rows"))
-    vocabulary, listed = materialize_and_measure(counted.where(F.col("n_rows") >= min_rows), n=F.count("*"))
     if listed["n"] == 0:
         return vocabulary.withColumn("weight", F.lit(0.0))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=head_rows, vocabSize=head_words)
-    head = vectorizer.fit(rows)
+    frequent = vocabulary.where(F.col("n_rows") >= min(sizes["n"] * HEAD_SHARE, listed["most_rows"]))
+    chosen = frequent.orderBy(F.desc("n_rows"), "word").limit(head_words).select(F.array("word").alias("words"))
+    head = CountVectorizer(inputCol="words", outputCol="features", vocabSize=head_words).fit(chosen)
     if len(head.vocabulary) == listed["n"]:
         weights = _head_weights(rows, head, _fit_head(rows, head, penalty))
     else:
@@ -49,10 +46,21 @@ def learn_word_weights(
     return vocabulary.join(weights, "word")
 
 
+def _examples(statuses: DataFrame) -> DataFrame:
+    """A numbered ``row`` per ``target`` and set of ``words``. Reposts merge, and weigh their number of ``copies``."""
+    target = F.expr("CASE sentiment WHEN 'negative' THEN -1D WHEN 'positive' THEN 1D ELSE 0D END AS target")
+    words = F.sort_array(F.array_distinct(clean_tokens("status", min_length=2))).alias("words")
+    merged = labelled_statuses(statuses).groupBy(target, words).agg(F.count("*").alias("copies"))
+    return merged.withColumn("row", F.monotonically_increasing_id())
+
+
 def _fit_head(rows: DataFrame, head: CountVectorizerModel, penalty: float) -> LinearRegressionModel:
     # MLlib divides a ridge penalty by the target's standard deviation.
-    deviation = rows.agg(F.stddev_samp("target")).first()[0] or 1.0
-    regression = LinearRegression(labelCol="target", solver="l-bfgs", standardization=False, maxIter=10_000)
+    spread = Summarizer.std(array_to_vector(F.array("target")), F.col("copies"))
+    deviation = float(rows.select(spread).first()[0][0]) or 1.0
+    regression = LinearRegression(
+        labelCol="target", weightCol="copies", solver="l-bfgs", standardization=False, maxIter=10_000
+    )
     # The solver stops at a gradient of at most a quarter of ``tol``, and no weight is further from its optimum
     # than the gradient over the penalty.
     regression.setRegParam(penalty * deviation).setTol(4 * TOLERANCE * penalty)
@@ -79,7 +87,9 @@ def _fit_in_turns(
     uses = materialize(rows.select("row", F.explode("words").alias("word")).join(tail, "word", "left_semi"))
     remaining = _without_tail(rows, uses, tail)
     while True:
-        errors = model.transform(head.transform(remaining)).selectExpr("row", "target - prediction AS error", "n_tail")
+        errors = model.transform(head.transform(remaining)).selectExpr(
+            "row", "copies * (target - prediction) AS error", "copies * n_tail AS n_tail"
+        )
         shrinkage = f"{penalty * n_rows}D"
         tail, measured = materialize_and_measure(
             uses.join(errors, "row")

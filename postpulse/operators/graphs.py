@@ -152,13 +152,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, lane_edges: int
             senders = received.where("lanes > 0").selectExpr(
                 "node AS source", "explode(sequence(0, lanes - 1)) AS lane", "received"
             )
-            received, measured = loop.advance(
+            # The equal part is applied afterwards, so the work on the edges is the same compiled code every time.
+            arrived, totals = loop.advance(
                 flows.join(senders, ["source", "lane"], "left")
                 .groupBy("node", "lanes")
-                .agg(F.expr(f"sum(share * ({equal_part!r}D + coalesce(received, 0))) AS received")),
-                total=F.expr("coalesce(sum(received), 0)"),
+                .agg(F.expr("coalesce(sum(share * received), 0) AS passed_on"), F.expr("sum(share) AS shares")),
+                passed_on=F.expr("coalesce(sum(passed_on), 0)"),
+                shares=F.expr("coalesce(sum(shares), 0)"),
             )
-            equal_part = (1 - measured["total"]) / count
+            received = arrived.withColumn("received", F.expr(f"passed_on + {equal_part!r}D * shares"))
+            equal_part = (1 - totals["passed_on"] - equal_part * totals["shares"]) / count
     finally:
         flows.unpersist()
     return nodes.join(received, "node", "left").selectExpr(

@@ -29,6 +29,11 @@ class Folder:
         system, location = self._resolve()
         return system.exists(location)
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a disk or network mount of the machine, and not in a storage service."""
+        system, _ = self._resolve()
+        return system.getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         """Make the folder and its parents if they are absent."""
         system, location = self._resolve()

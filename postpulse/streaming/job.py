@@ -12,6 +12,13 @@ from postpulse.sources.folders import Folder
 
 LIVE_INTERVAL = f"{BATCH_SECONDS} seconds"
 
+# On a mounted file system, Spark's default way to record progress starts several processes for each small file.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Runnable(ABC):
     """One or more streaming queries over one input stream."""
@@ -44,6 +51,8 @@ class StreamJob(Runnable):
 
     def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
         settings = {SHUFFLE_PARTITIONS: str(fixed_partitions(stream.sparkSession)), **self.settings}
+        if self.folder.is_mounted():
+            settings |= MOUNTED_FOLDER_SETTINGS
         for name, writer in self._writers(stream).items():
             progress = self.folder / f"progress/{name}"
             with overridden(stream.sparkSession, settings):
