@@ -3,6 +3,8 @@
 Everything is arithmetic on the epoch, so results are in UTC whatever the session's time zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def utc_day(time: Column | str) -> Column:
     return day_of_ms(F.unix_millis(time))
 
 
+def midnight(day: date) -> Column:
+    """The instant at which a date begins."""
+    return F.expr(f"TIMESTAMP_LTZ '{day.isoformat()} 00:00:00Z'")
+
+
 def slot_end(time: Column | str, seconds: int) -> Column:
     """The end of the slot that holds the timestamp, with slots counted from the epoch."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(time), seconds) + seconds)

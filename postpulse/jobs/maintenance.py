@@ -15,13 +15,16 @@ from postpulse.sources.store import ResultStore
 from postpulse.sources.workspace import materialize
 
 ROWS_PER_FILE = 10_000_000
+REPAIR_BATCH = "repair"
 
 
 def repair(tables: ResultTables, stop_words: StopWords, target: ResultStore) -> DataFrame:
     """Copy the tables to ``target`` with the rows that interrupted batches never wrote, and list those."""
-    missing = materialize(upkeep.missing_rows(tables, stop_words))
     target.create_tables()
-    target.append_all("repair", upkeep.repaired(tables, missing))
+    if not target.holds_only(REPAIR_BATCH):
+        raise ValueError("a repair writes a whole copy, so it needs a target of its own")
+    missing = materialize(upkeep.missing_rows(tables, stop_words))
+    target.append_all(REPAIR_BATCH, upkeep.repaired(tables, missing))
     return missing
 
 

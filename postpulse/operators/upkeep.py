@@ -1,10 +1,12 @@
 """Audits and corrections of the four stored tables."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import label_counts, stored_label, sums
-from postpulse.functions.times import utc_day
+from postpulse.functions.times import midnight, utc_day
 from postpulse.operators.analysis import ResultTables, batch_summary, hashtag_rows, term_rows
 from postpulse.operators.frames import repeat_rows, union_all
 from postpulse.operators.rankings import occurrences
@@ -21,6 +23,18 @@ def own_time(table: str) -> str:
     return "process_time" if table == "summary" else "status_time"
 
 
+def within_days(tables: ResultTables, first: date, last: date) -> ResultTables:
+    """The rows dated from the first day to the last. The scan skips the folders, or the files, of other days."""
+
+    def cut(name: str, rows: DataFrame) -> DataFrame:
+        if "day" in rows.columns:
+            return rows.where(F.col("day").between(first, last))
+        time = F.col(own_time(name))
+        return rows.where((time >= midnight(first)) & (time < midnight(last + timedelta(days=1))))
+
+    return ResultTables(*[cut(name, rows) for name, rows in tables.items()])
+
+
 def tally(tables: ResultTables, key: Column) -> DataFrame:
     """Per key: each table's number of rows, the statuses by label, and the ``status_count`` claimed."""
     rows = [F.expr(f"count_if(table_name = '{name}') AS n_{name}") for name in ResultTables._fields]

@@ -29,6 +29,10 @@ class ResultStore(ABC):
     def read_table(self, table: str) -> DataFrame:
         """All rows of one table."""
 
+    @abstractmethod
+    def holds_only(self, batch: str) -> bool:
+        """Whether no batch but this one has added statuses."""
+
     @abstractmethod
     def _append(self, table: str, batch: str, rows: DataFrame) -> None:
         """Add rows of the declared schema, all or none, unless the table has the batch already."""
@@ -77,6 +81,9 @@ class ParquetStore(ResultStore):
                 args={"name": prefix + table},
             )
 
+    def holds_only(self, batch: str) -> bool:
+        return set(self._logs["statuses"].folder.names()) <= {batch}
+
     def _append(self, table: str, batch: str, rows: DataFrame) -> None:
         if not self._logs[table].has(batch):
             self._logs[table].append(batch, rows)

@@ -1,4 +1,4 @@
-"""Built-in English word lists, and a loader for lexicon files."""
+"""Built-in English word lists, and loaders for lists in files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +66,8 @@ def read_lexicon(spark: SparkSession, path: str) -> Lexicon:
     )
     valences = lines.dropna().groupBy("word").agg(F.avg("valence").alias("valence"))
     return Lexicon(valences, english_modifiers(spark))
+
+
+def read_stop_words(spark: SparkSession, path: str) -> StopWords:
+    """Stop words from a file with one on each line, in any case."""
+    return StopWords(spark.read.text(path).selectExpr("lower(trim(value)) AS word"))

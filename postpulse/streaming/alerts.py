@@ -29,6 +29,10 @@ class AlertRule:
     raise_at: int = 4
     clear_at: int = 1
 
+    def __post_init__(self) -> None:
+        if self.span < 2 or not 0 <= self.clear_at < self.raise_at <= self.span:
+            raise ValueError(f"{self} needs a span of at least 2, and 0 <= clear_at < raise_at <= span")
+
     def signal(self, window: str) -> str:
         """SQL that is true where the count calls for an alert, false where it clears one, and else null."""
         recent = f"OVER ({window} ROWS {self.span - 1} PRECEDING)"
@@ -145,3 +149,7 @@ class LiveNegativeAlerts(StreamJob):
     def current(self) -> DataFrame:
         """One row per alert so far. An open one has no ``cleared_id``."""
         return self._alerts.read()
+
+    def still_open(self) -> DataFrame:
+        """The alerts that haven't been cleared, of which a phrase has one at most."""
+        return self.current().where("cleared_id IS NULL").drop("cleared_id", "cleared_at")

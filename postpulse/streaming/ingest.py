@@ -5,9 +5,9 @@ Both write through Spark's file sink, whose commit log makes each message appear
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from postpulse.operators.feed import ENGLISH, crawl, relay_entries
 from postpulse.operators.topics import Topic
@@ -48,11 +48,17 @@ class Relay(StreamJob):
         writer = entries.writeStream.format("parquet").partitionBy("log")
         return {"topics": writer.option("path", (self.folder / "topics").path)}
 
-    def published(self, topic: str | None = None, streaming: bool = False) -> DataFrame:
-        """The messages of one topic or of all. ``entry_id`` gives their order."""
-        spark = self.folder.spark
-        reader = (spark.readStream if streaming else spark.read).schema(f"{self._SCHEMA}, log string")
-        entries = reader.parquet((self.folder / "topics").path)
+    def _entries(self, reader: DataFrameReader | DataStreamReader, topic: str | None) -> DataFrame:
+        entries = reader.schema(f"{self._SCHEMA}, log string").parquet((self.folder / "topics").path)
         if topic is not None:
             entries = entries.where((F.col("log") == _log_name(F.lit(topic))) & (F.col("topic") == topic))
         return entries.drop("log")
+
+    def published(self, topic: str | None = None) -> DataFrame:
+        """The messages of one topic or of all. ``entry_id`` gives their order."""
+        return self._entries(self.folder.spark.read, topic)
+
+    def subscribe(self, topic: str, **options: str) -> DataFrame:
+        """A stream of one topic's messages, in the form that the analyzer takes. Options go to the file source."""
+        entries = self._entries(self.folder.spark.readStream.options(**options), topic)
+        return entries.selectExpr("entry_id AS message_id", "message AS payload")

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,7 +30,13 @@ class Runnable(ABC):
 
     def start(self, stream: DataFrame, interval: str = LIVE_INTERVAL) -> list[StreamingQuery]:
         """Run in the background, with a batch every ``interval``, until the queries are stopped."""
-        return list(self.launch(stream, processingTime=interval))
+        started = []
+        with ExitStack() as unless_all_start:
+            for query in self.launch(stream, processingTime=interval):
+                unless_all_start.callback(query.stop)
+                started.append(query)
+            unless_all_start.pop_all()
+        return started
 
     def run(self, stream: DataFrame) -> None:
         """Work off all the input that is there now, and return."""

@@ -51,8 +51,7 @@ class Monitor(Runnable):
         yield from self.crawler.launch(stream, **trigger)
         queue = conform(self.crawler.messages(streaming=True), QUEUE_ENTRIES, {"queue_name": F.lit(self._anchor)})
         yield from self.relay.launch(queue, **trigger)
-        published = self.relay.published(self._anchor, streaming=True)
-        yield from self.analyzer.launch(published.selectExpr("message AS payload"), **trigger)
+        yield from self.analyzer.launch(self.relay.subscribe(self._anchor), **trigger)
         if self.counts:
             yield from self.counts.launch(self.analyzer.store.follow().stacked(), **trigger)
 

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from postpulse import cli
-from postpulse.schemas import QUEUE_ENTRIES
+from postpulse.schemas import MESSAGES, QUEUE_ENTRIES, STATUSES
 from postpulse.sources.database import embedded_database
+from postpulse.sources.store import ParquetStore
 from postpulse.streaming.monitor import Monitor
-from tests.support import arrow_table, data_dir, ms, rows
+from tests.support import HOUR, arrow_table, at, data_dir, frame, ms, payload, rows
 
 TOPIC = ["--anchor", "Acme", "--phrases", "Refund", "outage"]
 
@@ -47,7 +48,7 @@ def test_a_live_run_ends_in_good_order_on_a_signal(spark, run, tmp_path, monkeyp
         if refresh(monitor).first().stats.num_batch and spark.streams.active:
             signal.raise_signal(signal.SIGTERM)
 
-    monkeypatch.setattr(cli, "REPORT_EVERY_SECONDS", 0.1)
+    monkeypatch.setattr(cli.streams, "REPORT_EVERY_SECONDS", 0.1)
     monkeypatch.setattr(Monitor, "refresh_report", stop_once_the_post_is_in)
     printed = run("monitor", tmp_path / "feed", tmp_path / "out", *TOPIC, "--live", "--interval", "1 second")
     assert json.loads(printed)[0]["num_processed"] == 1 and not spark.streams.active
@@ -58,11 +59,58 @@ def test_a_report_on_a_mistyped_store_fails(run, tmp_path):
         run("report", tmp_path / "no-store", tmp_path / "reports")
 
 
-def test_relay(spark, run, tmp_path):
-    (tmp_path / "queues").mkdir()
-    pq.write_table(arrow_table(QUEUE_ENTRIES, [(1, "main", b"x")]), tmp_path / "queues/1.parquet")
-    run("relay", tmp_path / "queues", tmp_path / "relay")
-    assert rows(spark.read.parquet(str(tmp_path / "relay/topics")).drop("log")) == [(1, "main", "x", False)]
+def land(folder, schema, *values):
+    folder.mkdir()
+    pq.write_table(arrow_table(schema, values), folder / "1.parquet")
+    return folder
+
+
+def test_the_analyzer_subscribes_to_one_topic_of_the_relay(spark, run, tmp_path):
+    entries = [(1, "main", b"x"), (2, "main", payload(0, "Go on").encode()), (3, "other", payload(0, "no").encode())]
+    (tmp_path / "stop.txt").write_text("GO\n")
+    run("relay", land(tmp_path / "queues", QUEUE_ENTRIES, *entries), tmp_path / "relay")
+    published = spark.read.parquet(str(tmp_path / "relay/topics")).drop("log")
+    assert rows(published) == [(number, name, content.decode(), False) for number, name, content in entries]
+    run("analyze", tmp_path / "relay", tmp_path / "out", "--topic", "main", "--stop-words", tmp_path / "stop.txt")
+    assert json.loads(run("report", tmp_path / "out/store", tmp_path / "reports"))[4] == [["on", 1, 100]]
+    rejects = spark.read.parquet(str(tmp_path / "out/rejects/*")).where("arrived_at IS NOT NULL")
+    assert rows(rejects.select("message_id", "reason")) == [(1, "not_a_pair")]
+
+
+def test_open_alerts_are_printed(run, tmp_path):
+    texts = ["awful refund", "awful refund", "awful outage", "great outage"]
+    messages = land(tmp_path / "messages", MESSAGES, *[(i, at(i), payload(i, text)) for i, text in enumerate(texts)])
+    printed = run("alert", messages, tmp_path / "out", *TOPIC, "--span", 2, "--raise-at", 2)
+    assert "refund" in printed and "outage" not in printed
+    with pytest.raises(ValueError, match="clear_at < raise_at"):
+        run("alert", messages, tmp_path / "other", *TOPIC, "--clear-at", 4)
+
+
+def test_a_store_is_rebuilt_checked_mended_compacted_and_relabelled(spark, run, folder, tmp_path):
+    sent = [(day, at(24 * HOUR * day), payload(24 * HOUR * day, f"love #day{day}")) for day in range(3)]
+    run("backfill", land(tmp_path / "messages", MESSAGES, *sent), tmp_path)
+    assert "agree" in run("reconcile", tmp_path / "store")
+    ParquetStore(folder / "store").append("statuses", "cut", frame(spark, STATUSES, (at(9), at(0), "#cut", "Mixed")))
+    with pytest.raises(SystemExit, match="disagree: 1"):
+        run("reconcile", tmp_path / "store")
+    run("repair", tmp_path / "store", tmp_path / "mended")
+    assert "agree" in run("reconcile", tmp_path / "mended")
+
+    run("compact", tmp_path / "mended", tmp_path / "days")
+    one_day = [tmp_path / "reports", "--days", "2024-03-05", "2024-03-05"]
+    report = json.loads(run("report", tmp_path / "days", *one_day, "--compacted"))
+    assert report == json.loads(run("report", tmp_path / "mended", *one_day))
+    assert report[0]["num_batch"] == 1 and report[3] == [["day1", 1, 100]]
+
+    assert "mixed" in run("relabel", tmp_path / "mended", tmp_path / "new", "--lexicon", tmp_path / "lexicon.tsv")
+    labels = spark.read.parquet(str(tmp_path / "new")).groupBy("sentiment").count()
+    assert rows(labels) == [("Neutral", 1), ("Positive", 3)]
+
+
+def test_a_single_topic_query_takes_another_anchor(run):
+    assert "acme" not in run("query", "posts_on_topic", data_dir("sf0.001"), "--anchor", "unheard").lower()
+    with pytest.raises(SystemExit, match="takes no --anchor"):
+        run("query", "top_terms", data_dir("sf0.001"), "--anchor", "acme")
 
 
 def test_a_named_query_is_shown_or_written(spark, run, tmp_path):

@@ -169,6 +169,16 @@ def test_repair_adds_only_what_is_missing_and_then_nothing(spark, folder, stop_w
     assert_holds(again.read(), stored)
 
 
+def test_a_repair_can_be_repeated_but_never_doubles_the_rows_of_a_used_store(spark, store, stop_words):
+    tables = result_tables(spark, statuses=[(at(5), at(0), "go", "Neutral")])
+    for _ in range(2):
+        maintenance.repair(tables, stop_words, store)
+    store.append("statuses", "live", tables.statuses)
+    with pytest.raises(ValueError, match="target of its own"):
+        maintenance.repair(store.read(), stop_words, store)
+    assert [table.count() for table in store.read()] == [2, 0, 1, 1]
+
+
 def test_compaction_keeps_every_row_in_bounded_files_that_a_day_filter_skips(spark, folder):
     tables = result_tables(spark, **ODD_ROWS)
     for _ in range(2):
