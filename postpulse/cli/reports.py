@@ -43,6 +43,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=80)
 
 
+def describe(_: SparkSession, args: Namespace) -> None:
+    """Say what a named query is for, and which columns it returns."""
+    print(inspect.getdoc(named_queries()[args.name]))
+
+
 def add_commands(commands: Commands) -> None:
     command = commands.add(report)
     command.add_argument("store", help=arguments.STORE_HELP)
@@ -58,3 +63,4 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("data_dir", help="the folder of input tables")
     command.add_argument("--anchor", help="the topic, for a query that follows a single one")
     command.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    commands.add(describe).add_argument("name", choices=purposes, metavar="name")

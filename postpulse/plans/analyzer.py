@@ -48,30 +48,45 @@ def _per_hour(stored: ResultTables) -> DataFrame:
 
 
 def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid message, decoded and labelled."""
+    """Each valid message, decoded and labelled.
+
+    Columns: message_id, status_time, status, sentiment
+    """
     tables = Tables(spark, data_dir)
     labelled = analysis.analyze(tables.texts("messages"), tables.lexicon())
     return labelled.select("message_id", "status_time", "status", "sentiment")
 
 
 def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message with the time of the five-second batch in which it arrived."""
+    """Each message with the time of the five-second batch in which it arrived.
+
+    Columns: message_id, process_time
+    """
     return _in_arrival_batches(Tables(spark, data_dir).read("messages")).select("message_id", "process_time")
 
 
 def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the messages give the statuses table."""
+    """The rows that the messages give the statuses table.
+
+    Columns: process_time, status_time, status, sentiment
+    """
     tables = Tables(spark, data_dir)
     return analysis.status_rows(analysis.analyze(_in_arrival_batches(tables.texts("messages")), tables.lexicon()))
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the messages give the summary table."""
+    """The rows that the messages give the summary table.
+
+    Columns: process_time, status_count
+    """
     return analysis.batch_summary(decode_messages(_in_arrival_batches(Tables(spark, data_dir).texts("messages"))))
 
 
 def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one call of the analyzer's batch step stores for all messages, stamped by their day of arrival."""
+    """What one call of the analyzer's batch step stores for all messages, stamped by their day of arrival.
+
+    Columns: process_time, status_count, n_negative, n_neutral, n_positive, n_hashtags, n_terms
+    """
     tables = Tables(spark, data_dir)
     analyzer = _analyzer(tables)
     analyzer.fan_out(analysis.stamp_batch(tables.texts("messages"), slot_end("arrived_at", 86_400)), "retained")
@@ -79,7 +94,13 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every status, hashtag and term row that the analyzer stores for the stream of messages."""
+    """Every status, hashtag and term row that the analyzer stores for the stream of messages.
+
+    Each batch appends statuses, hashtags and terms, and then its summary row. Invalid messages are set aside and
+    cost no other message its rows.
+
+    Columns: table_name, status_time, content, sentiment
+    """
     tables = Tables(spark, data_dir)
     analyzer = _analyzer(tables)
     _replay(tables).play(analyzer)
@@ -88,14 +109,22 @@ def analyze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly row counts of the store after the analyzer has failed between two writes and been restarted."""
+    """Hourly row counts of the store after the analyzer has failed between two writes and been restarted.
+
+    The figures must equal those of an undisturbed run, so this proves that a file system supports recovery.
+
+    Columns: hour_ms, n_statuses, n_negative, n_neutral, n_positive, n_hashtags, n_terms, summary_total
+    """
     tables = Tables(spark, data_dir)
     folder = new_folder(spark, "analyzer")
     return _per_hour(recovery_drill(_replay(tables), folder, tables.lexicon(), tables.stop_words()).read())
 
 
 def run_stream(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Hourly row counts of a database that the analyzer has streamed into. Without a ``url``, it is embedded."""
+    """Hourly row counts of a database that the analyzer has streamed into. Without a ``url``, it is embedded.
+
+    Columns: hour_ms, n_statuses, n_negative, n_neutral, n_positive, n_hashtags, n_terms, summary_total
+    """
     if url is None:
         with embedded_database(spark) as embedded:
             return materialize(run_stream(spark, data_dir, embedded))
@@ -106,7 +135,10 @@ def run_stream(spark: SparkSession, data_dir: str, url: str | None = None) -> Da
 
 
 def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live hourly counts that follow the analyzer's store, while both jobs are stopped and resumed."""
+    """Live hourly counts that follow the analyzer's store, while both jobs are stopped and resumed.
+
+    Columns: hour_ms, sentiment, n
+    """
     tables = Tables(spark, data_dir)
     replay, store = _replay(tables), ParquetStore(new_folder(spark, "store"))
     analyzer, counts = _analyzer(tables, store), LiveHourlySentiment(new_folder(spark, "hourly"))
@@ -117,7 +149,12 @@ def resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts per five-second batch of a store that is rebuilt from the retained messages."""
+    """Row counts per five-second batch of a store that is rebuilt from the retained messages.
+
+    One batch job does the work, so a lost store can be rebuilt without playing the log as a stream.
+
+    Columns: process_time, status_count, n_negative, n_neutral, n_positive, n_hashtags, n_terms
+    """
     tables = Tables(spark, data_dir)
     folder = new_folder(spark, "backfill")
     store, rejects = ParquetStore(folder / "store"), AppendLog(folder / "rejects", REJECTS)
@@ -129,6 +166,8 @@ def feed_to_report(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANC
     """The report's figures after crawler, relay and analyzer have worked through the raw feed.
 
     The two batch statistics depend on the clock and are left out here; the written report has them.
+
+    Columns: section, item, place, hour_ms, n, pct
     """
     tables = Tables(spark, data_dir)
     topic = tables.topics().topic(anchor)

@@ -15,121 +15,213 @@ def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the report as JSON, and return the same figures as rows."""
+    """Publish the report as JSON, and return the same figures as rows.
+
+    The sections are 'stats', 'sentiment', 'hourly', 'hashtag' and 'term'. Percentages are of all rows, not of the
+    top five.
+
+    Columns: section, item, place, hour_ms, n, pct
+    """
     return report_rows(ReportBoard(new_folder(spark, "reports")).publish(nested_report(spark, data_dir)))
 
 
 def nested_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as one nested row."""
+    """The report as one nested row.
+
+    Columns: stats, sentiment, hourly, hashtags, terms
+    """
     return report(Tables(spark, data_dir).stored())
 
 
 def hour_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status's time beside the hour that it is counted in."""
+    """Each status's time beside the hour that it is counted in.
+
+    Columns: status_time, hour_ms
+    """
     return _stored(spark, data_dir, "statuses").select("status_time", times.hour_key("status_time").alias("hour_ms"))
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored spelling of a hashtag beside the key that it is counted under."""
+    """Each stored spelling of a hashtag beside the key that it is counted under.
+
+    Columns: hashtag, key
+    """
     spellings = _stored(spark, data_dir, "hashtags").select("hashtag").distinct()
     return spellings.withColumn("key", text.normalize_key("hashtag"))
 
 
 def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that hold any status."""
+    """The hours that hold any status.
+
+    Columns: hour_ms
+    """
     return sentiment.observed_hours(_stored(spark, data_dir, "statuses"))
 
 
 def hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses per hour and label."""
+    """Statuses per hour and label.
+
+    Columns: hour_ms, sentiment, n
+    """
     return sentiment.hourly_sentiment(_stored(spark, data_dir, "statuses"))
 
 
 def pivot_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts per hour and label, turned into one column per label."""
+    """The counts per hour and label, turned into one column per label.
+
+    Columns: hour_ms, positive, negative, neutral
+    """
     return sentiment.pivot_hourly(hourly_sentiment(spark, data_dir))
 
 
 def hourly_sentiment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly label counts side by side, ready for a chart."""
+    """Hourly label counts side by side, ready for a chart.
+
+    A late status counts in the hour of its posting. Hours without any status are absent.
+
+    Columns: hour_ms, positive, negative, neutral
+    """
     return sentiment.hourly_wide(_stored(spark, data_dir, "statuses"))
 
 
 def fill_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three labels for every observed hour, with zeros where one is missing."""
+    """All three labels for every observed hour, with zeros where one is missing.
+
+    Columns: hour_ms, sentiment, n
+    """
     return sentiment.fill_hourly(hourly_sentiment_wide(spark, data_dir))
 
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label's hourly points, where only an hour's first missing label gets a zero."""
+    """Each label's hourly points, where only an hour's first missing label gets a zero.
+
+    The order is positive, negative, neutral. This is for charts that expect such a partial fill; the report fills
+    all three.
+
+    Columns: sentiment, points
+    """
     return sentiment.hourly_series(hourly_sentiment_wide(spark, data_dir), fill="first")
 
 
 def total_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored statuses."""
+    """The number of stored statuses.
+
+    Columns: num_processed
+    """
     return sentiment.total_processed(_stored(spark, data_dir, "statuses"))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses per label."""
+    """Statuses per label.
+
+    Columns: sentiment, n
+    """
     return sentiment.sentiment_counts(_stored(spark, data_dir, "statuses"))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and percent of every stored label, unexpected ones included."""
+    """Count and percent of every stored label, unexpected ones included.
+
+    Null and empty labels count as 'unknown', so that faults of an earlier scorer show up.
+
+    Columns: sentiment, n, pct
+    """
     return sentiment.sentiment_share(_stored(spark, data_dir, "statuses"))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences per hashtag."""
+    """Occurrences per hashtag.
+
+    Columns: hashtag, freq
+    """
     return rankings.item_counts(_stored(spark, data_dir, "hashtags"), "hashtag")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences per term."""
+    """Occurrences per term.
+
+    Columns: term, freq
+    """
     return rankings.item_counts(_stored(spark, data_dir, "terms"), "term")
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent hashtags and their shares."""
+    """The five most frequent hashtags and their shares.
+
+    Columns: place, hashtag, freq, pct
+    """
     return rankings.top_items(hashtag_counts(spark, data_dir), "hashtag")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent terms and their shares."""
+    """The five most frequent terms and their shares.
+
+    Columns: place, term, freq, pct
+    """
     return rankings.top_items(term_counts(spark, data_dir), "term")
 
 
 def hashtag_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All hashtags, ranked, with their shares."""
+    """All hashtags, ranked, with their shares.
+
+    Occurrences count, not posts. Case is ignored, and ties go in code point order.
+
+    Columns: hashtag, freq, pct, place
+    """
     return rankings.full_ranking(_stored(spark, data_dir, "hashtags"), "hashtag").drop("covered_pct")
 
 
 def term_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All terms, ranked, with their shares and the share covered down to each."""
+    """All terms, ranked, with their shares and the share covered down to each.
+
+    The covered share tells how large a vocabulary must be to hold a given part of all use.
+
+    Columns: term, freq, pct, place, covered_pct
+    """
     return rankings.full_ranking(_stored(spark, data_dir, "terms"), "term")
 
 
 def batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of finished batches."""
+    """The number of finished batches.
+
+    Columns: num_batch
+    """
     return batches.batch_statistics(_stored(spark, data_dir, "batches")).select("num_batch")
 
 
 def avg_batch_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean time between batches, in whole seconds."""
+    """The mean time between batches, in whole seconds.
+
+    Columns: avg_time_window
+    """
     return batches.batch_statistics(_stored(spark, data_dir, "batches")).select("avg_time_window")
 
 
 def batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds from each batch to the next."""
+    """The seconds from each batch to the next.
+
+    A gap well above the trigger interval means that the analyzer fell behind, stood still or had no input.
+
+    Columns: process_time, gap_s
+    """
     return batches.batch_gaps(_stored(spark, data_dir, "batches"))
 
 
 def analyzer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which the analyzer kept delivering, and the pauses between them."""
+    """The stretches in which the analyzer kept delivering, and the pauses between them.
+
+    A pause of more than a minute ends a run.
+
+    Columns: run_start, run_end, n_batches, n_statuses, largest_batch, pause_s
+    """
     return batches.analyzer_runs(_stored(spark, data_dir, "batches"))
 
 
 def processing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of the delay from posting to processing."""
+    """Daily percentiles of the delay from posting to processing.
+
+    The percentiles are exact. A late status is one that changed the count of an hour which was already over.
+
+    Columns: day, n, p50_s, p95_s, p99_s, max_s, n_late
+    """
     return batches.processing_lag(_stored(spark, data_dir, "statuses"))

@@ -22,7 +22,12 @@ def _with_pair(logged: DataFrame) -> DataFrame:
 
 
 def crawl_feed(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The messages that the crawler logs for the raw feed, across a restart."""
+    """The messages that the crawler logs for the raw feed, across a restart.
+
+    An English post that names the anchor as a whole word is logged once for each phrase that it contains.
+
+    Columns: timestamp_ms, text, payload
+    """
     tables = Tables(spark, data_dir)
     crawler = Crawler(new_folder(spark, "crawler"), tables.topics().topic(anchor))
     Replay(tables.texts("feed_lines"), "line_id", as_lines=True).play_with_restart(crawler)
@@ -30,115 +35,190 @@ def crawl_feed(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR)
 
 
 def relay_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every queue entry as the relay publishes it, across a restart."""
+    """Every queue entry as the relay publishes it, across a restart.
+
+    Bytes that aren't UTF-8 become U+FFFD, so that no subscriber has to deal with them.
+
+    Columns: entry_id, topic, message, repaired
+    """
     relay = Relay(new_folder(spark, "relay"))
     Replay(Tables(spark, data_dir).read("queue_entries"), "entry_id").play_with_restart(relay)
     return relay.published()
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each feed line turns out to be, and the fields of those that are posts."""
+    """What each feed line turns out to be, and the fields of those that are posts.
+
+    The outcome is 'post', 'blank' for a keep-alive, 'malformed' for a broken line, or 'other' for a notice.
+
+    Columns: line_id, outcome, timestamp_ms, text, lang
+    """
     return feed.parse_feed(Tables(spark, data_dir).texts("feed_lines").select("line_id", "payload"))
 
 
 def feed_funnel(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Hour by hour, how much of the feed gets past each of the crawler's filters."""
+    """Hour by hour, how much of the feed gets past each of the crawler's filters.
+
+    When messages dry up, this shows whether the provider, the language filter or the phrase list is the cause.
+
+    Columns: hour_ms, n_lines, n_malformed, n_posts, n_english, n_tracked, n_on_topic, n_messages
+    """
     tables = Tables(spark, data_dir)
     return feed.funnel(tables.texts("feed_lines"), tables.topics().topic(anchor))
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts of the feed, read from JSON-lines files."""
+    """The posts of the feed, read from JSON-lines files.
+
+    Columns: timestamp_ms, text, lang
+    """
     landed = new_folder(spark, "feed")
     feeds.as_lines(Tables(spark, data_dir).texts("feed_lines").select("payload")).write.text(landed.path)
     return feeds.read_posts(spark, landed.path)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes in the queues, as the text that a subscriber gets."""
+    """The bytes in the queues, as the text that a subscriber gets.
+
+    Columns: payload
+    """
     queues = {"path": Tables(spark, data_dir).location("queue_entries").path}
     return feeds.read_messages(spark, "parquet", queues, column="payload")
 
 
 def write_messages(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The archive's posts on the topic, appended to a message log and decoded from it again."""
+    """The archive's posts on the topic, appended to a message log and decoded from it again.
+
+    Columns: timestamp_ms, text
+    """
     log = {"path": new_folder(spark, "messages").path}
     feeds.write_messages(feed.encode_messages(posts_on_topic(spark, data_dir, anchor)), "text", log)
     return _with_pair(feeds.read_messages(spark, "text", log)).drop("payload")
 
 
 def project_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's rows that have both a time and a text."""
+    """The archive's rows that have both a time and a text.
+
+    Columns: post_id, timestamp_ms, text
+    """
     return feed.project_posts(Tables(spark, data_dir).read("posts"), "post_id")
 
 
 def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's rows that are tagged as English."""
+    """The archive's rows that are tagged as English.
+
+    Columns: post_id, timestamp_ms, text, lang, author_id, author_handle, reply_to_id, repost_of_id
+    """
     return feed.filter_language(Tables(spark, data_dir).read("posts"))
 
 
 def filter_track(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The archive's rows that name the anchor as a whole word."""
+    """The archive's rows that name the anchor as a whole word.
+
+    Columns: post_id, text
+    """
     return feed.filter_track(Tables(spark, data_dir).texts("posts").select("post_id", "text"), [anchor])
 
 
 def posts_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English posts that name tracked keywords as whole words, with those keywords."""
+    """The English posts that name tracked keywords as whole words, with those keywords.
+
+    The keywords are the anchors of all topics. '#Acme' names acme, and 'acmecorp' doesn't.
+
+    Columns: post_id, text, keywords
+    """
     tables = Tables(spark, data_dir)
     return topics.tracked_keywords(tables.english_posts().select("post_id", "text"), tables.topics())
 
 
 def filter_topic(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The archive's rows that contain the anchor and one of its phrases."""
+    """The archive's rows that contain the anchor and one of its phrases.
+
+    Columns: post_id, text
+    """
     tables = Tables(spark, data_dir)
     return topics.filter_topic(tables.texts("posts"), tables.topics().topic(anchor)).select("post_id", "text")
 
 
 def posts_on_topic(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Each post on the topic once, with the number of phrases that it matches."""
+    """Each post on the topic once, with the number of phrases that it matches.
+
+    Use it where the crawler's copy per phrase would overcount. Language doesn't matter here.
+
+    Columns: post_id, timestamp_ms, text, n_phrases
+    """
     tables = Tables(spark, data_dir)
     posts = feed.project_posts(tables.texts("posts"), "post_id")
     return topics.filter_topic(posts, tables.topics().topic(anchor)).distinct()
 
 
 def match_phrases(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Each row of the archive once per phrase of the topic that it matches, as the crawler would send it."""
+    """Each row of the archive once per phrase of the topic that it matches, as the crawler would send it.
+
+    Columns: post_id, phrase
+    """
     tables = Tables(spark, data_dir)
     return topics.match_phrases(tables.texts("posts"), tables.topics().topic(anchor)).select("post_id", "phrase")
 
 
 def phrase_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post against the phrases of all topics."""
+    """Every post against the phrases of all topics.
+
+    A match needs the anchor and the phrase as plain substrings of the lower-cased text. A repeated post counts
+    once.
+
+    Columns: post_id, anchor, phrase
+    """
     tables = Tables(spark, data_dir)
     return tables.topics().matches(tables.texts("posts")).select("post_id", "anchor", "phrase").distinct()
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message that each complete row of the archive would travel as."""
+    """The message that each complete row of the archive would travel as.
+
+    Columns: post_id, payload
+    """
     return feed.encode_messages(feed.project_posts(Tables(spark, data_dir).texts("posts"), "post_id"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and text of each valid message, as they were sent."""
+    """The time and text of each valid message, as they were sent.
+
+    Columns: message_id, posted_ms, text
+    """
     decoded = messages.decode_messages(Tables(spark, data_dir).texts("messages"))
     return decoded.select("message_id", "posted_ms", "text")
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and text of each valid message, as they are stored."""
+    """The time and text of each valid message, as they are stored.
+
+    The time is cut to the second, and only A to Z are lower-cased.
+
+    Columns: message_id, status_time, status
+    """
     decoded = messages.decode_messages(Tables(spark, data_dir).texts("messages"))
     return decoded.select("message_id", "status_time", "status")
 
 
 def split_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of arrival, how many messages are valid and how many are rejected for each reason."""
+    """Per day of arrival, how many messages are valid and how many are rejected for each reason.
+
+    Columns: day, outcome, n
+    """
     checked = messages.check_messages(Tables(spark, data_dir).texts("messages"))
     outcome = F.coalesce("reason", F.lit("valid")).alias("outcome")
     return checked.groupBy(times.utc_day("arrived_at").alias("day"), outcome).agg(F.count("*").alias("n"))
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that cannot be analyzed, with their reason, read back from a quarantine table."""
+    """The messages that cannot be analyzed, with their reason, read back from a quarantine table.
+
+    The reason is 'not_a_pair', 'bad_time' or 'bad_text'. The payload is kept as it came, to be mended and sent
+    again.
+
+    Columns: message_id, arrived_at, payload, reason
+    """
     _, rejected = messages.split_invalid(messages.check_messages(Tables(spark, data_dir).texts("messages")))
     quarantine = AppendLog(new_folder(spark, "rejects"), REJECTS)
     quarantine.append("retained", rejected)

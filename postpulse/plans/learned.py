@@ -10,12 +10,22 @@ from postpulse.sources.workspace import materialize, new_folder
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels predicted for the last week's new texts, by a model of the weeks before."""
+    """The labels predicted for the last week's new texts, by a model of the weeks before.
+
+    With it, new posts can be labelled like the history when the earlier scorer is gone.
+
+    Columns: status, actual, predicted, confidence
+    """
     return classifier.train_and_test(Tables(spark, data_dir).read("stored_statuses"), new_folder(spark, "classifier"))
 
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A written table of learned word weights, marking the words that the lexicon has."""
+    """A written table of learned word weights, marking the words that the lexicon has.
+
+    A large weight for a word that the lexicon lacks points to slang worth adding.
+
+    Columns: word, n_rows, in_lexicon, weight
+    """
     tables = Tables(spark, data_dir)
     weights = word_weights.learn_word_weights(tables.texts("stored_statuses"))
     compared = weights.join(tables.read("lexicon"), "word", "left").withColumn("in_lexicon", F.isnotnull("valence"))
@@ -23,22 +33,40 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last two days' hourly message counts, beside their forecast from the days before."""
+    """The last two days' hourly message counts, beside their forecast from the days before.
+
+    The error on these held-out hours tells how far to trust ``arrival_outlook`` when sizing the analyzer.
+
+    Columns: hour_ms, actual, predicted
+    """
     return forecast.forecast_arrivals(Tables(spark, data_dir).read("messages"), backtest=True)
 
 
 def arrival_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast of hourly message counts for the two days after the last arrival."""
+    """The forecast of hourly message counts for the two days after the last arrival.
+
+    Columns: hour_ms, predicted
+    """
     return forecast.forecast_arrivals(Tables(spark, data_dir).read("messages"))
 
 
 def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of the English posts, with their leading terms, size and label mix."""
+    """The themes of the English posts, with their leading terms, size and label mix.
+
+    It shows what people talk about beyond the tracked phrases, and which of those subjects are sore ones.
+
+    Columns: theme, top_terms, n_posts, n_negative, n_neutral, n_positive, net
+    """
     tables = Tables(spark, data_dir)
     return themes.discover_themes(tables.english_posts(), tables.stop_words(), tables.lexicon())
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tracked phrase's nearest terms in the English posts."""
+    """Each tracked phrase's nearest terms in the English posts.
+
+    Terms are near if they have the same neighbours, which makes them candidates for tracking.
+
+    Columns: anchor, phrase, place, term, similarity, n_contexts
+    """
     tables = Tables(spark, data_dir)
     return nearest_terms(tables.english_posts(), tables.topics(), tables.stop_words())

@@ -16,7 +16,7 @@ from postpulse.streaming.replay import Replay
 
 
 def _history(spark: SparkSession, data_dir: str, table: str) -> Replay:
-    return Replay(Tables(spark, data_dir).read(f"stored_{table}"), "process_time")
+    return Replay(Tables(spark, data_dir).read(f"stored_{table}").drop("status"), "process_time")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Replay:
@@ -24,7 +24,10 @@ def _messages(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's figures from hourly, hashtag and term counts that are kept current."""
+    """The dashboard's figures from hourly, hashtag and term counts that are kept current.
+
+    Columns: section, item, place, hour_ms, n, pct
+    """
     stored = Tables(spark, data_dir).stored()
     job = LiveReport(new_folder(spark, "report"))
     Replay(stored.stacked().drop("status"), "process_time").play(job)
@@ -32,28 +35,46 @@ def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly label counts, kept current across a restart."""
+    """Hourly label counts, kept current across a restart.
+
+    No status is too late to count in its own hour.
+
+    Columns: hour_ms, sentiment, n
+    """
     job = counts.LiveHourlySentiment(new_folder(spark, "hourly"))
     _history(spark, data_dir, "statuses").play_with_restart(job)
     return job.current()
 
 
 def live_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time term counts with first and last use, upserted across a restart."""
+    """All-time term counts with first and last use, upserted across a restart.
+
+    A batch writes only the terms that it changed, and one that is repeated after a failure counts once.
+
+    Columns: term, freq, first_seen, last_seen
+    """
     job = counts.LiveItemCounts(new_folder(spark, "terms"), "term")
     _history(spark, data_dir, "terms").play_with_restart(job)
     return job.current()
 
 
 def live_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time hashtag counts with first and last use."""
+    """All-time hashtag counts with first and last use.
+
+    Columns: hashtag, freq, first_seen, last_seen
+    """
     job = counts.LiveItemCounts(new_folder(spark, "hashtags"), "hashtag")
     _history(spark, data_dir, "hashtags").play(job)
     return job.current()
 
 
 def live_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic's label shares, straight from the raw feed."""
+    """Every topic's label shares, straight from the raw feed.
+
+    An English post counts once per topic that it matches. A topic without posts has zeros.
+
+    Columns: anchor, n, pct_negative, pct_neutral, pct_positive
+    """
     tables = Tables(spark, data_dir)
     job = counts.LiveTopicSentiment(new_folder(spark, "topics"), tables.topics(), tables.lexicon())
     Replay(tables.texts("feed_lines"), "line_id").play(job)
@@ -61,42 +82,73 @@ def live_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_sliding_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashtags that are busy in each hour, with a window starting every quarter of an hour."""
+    """The hashtags that are busy in each hour, with a window starting every quarter of an hour.
+
+    Busy means at least three occurrences. Late rows still count in their own windows.
+
+    Columns: window_ms, hashtag, freq
+    """
     job = counts.LiveSlidingHashtags(new_folder(spark, "sliding"))
     _history(spark, data_dir, "hashtags").play(job)
     return job.current()
 
 
 def live_hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag's bursts of activity."""
+    """Each hashtag's bursts of activity.
+
+    A burst has at least five uses and no pause of more than half an hour. A late row can join two bursts.
+
+    Columns: hashtag, first_time, last_time, freq
+    """
     job = counts.LiveHashtagBursts(new_folder(spark, "bursts"))
     _history(spark, data_dir, "hashtags").play(job)
     return job.current()
 
 
 def live_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time top five hashtags of the message stream."""
+    """The all-time top five hashtags of the message stream.
+
+    The counts are exact, and the list is published after every batch.
+
+    Columns: place, hashtag, freq, pct
+    """
     job = LiveTopHashtags(new_folder(spark, "leaders"))
     _messages(spark, data_dir).play(job)
     return job.current()
 
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent terms, followed with a fixed number of counters."""
+    """The most frequent terms, followed with a fixed number of counters.
+
+    Every term with a 500th of all rows is listed, and none with less than a 1000th.
+
+    Columns: term, freq, total
+    """
     job = LiveHeavyTerms(new_folder(spark, "heavy"))
     _history(spark, data_dir, "terms").play(job)
     return job.current()
 
 
 def live_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post of the message stream once, across a restart."""
+    """Each post of the message stream once, across a restart.
+
+    It undoes the crawler's copies per phrase and the broker's redeliveries, however long after the first a copy
+    comes.
+
+    Columns: posted_ms, text
+    """
     job = LiveDistinctMessages(new_folder(spark, "distinct"))
     _messages(spark, data_dir).play_with_restart(job)
     return job.log.read()
 
 
 def live_negative_alerts(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The alerts raised and cleared for the topic's phrases, across a restart."""
+    """The alerts raised and cleared for the topic's phrases, across a restart.
+
+    Four Negative among a phrase's last ten messages raise an alert, and one or none clears it.
+
+    Columns: phrase, raised_id, raised_at, cleared_id, cleared_at
+    """
     tables = Tables(spark, data_dir)
     job = LiveNegativeAlerts(new_folder(spark, "alerts"), tables.topics().topic(anchor), tables.lexicon())
     _messages(spark, data_dir).play_with_restart(job)
@@ -104,7 +156,12 @@ def live_negative_alerts(spark: SparkSession, data_dir: str, anchor: str = DEFAU
 
 
 def live_reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replies within the hour, beside the posts that they answer."""
+    """Replies within the hour, beside the posts that they answer.
+
+    A pair is logged as soon as both posts have arrived, in either order.
+
+    Columns: reply_id, parent_id, delay_ms, reply_sentiment, parent_sentiment
+    """
     tables = Tables(spark, data_dir)
     job = LiveReplyPairs(new_folder(spark, "replies"), tables.lexicon())
     Replay(tables.texts("posts").select("post_id", "timestamp_ms", "text", "reply_to_id"), "post_id").play(job)
@@ -112,7 +169,12 @@ def live_reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's final label counts, published two hours after its end."""
+    """Each hour's final label counts, published two hours after its end.
+
+    Published hours never change and leave no state behind. Messages that come later go to a table of their own.
+
+    Columns: hour_ms, n_negative, n_neutral, n_positive
+    """
     job = LiveClosedHours(new_folder(spark, "closed"), Tables(spark, data_dir).lexicon())
     _messages(spark, data_dir).play(job)
     return job.closed()

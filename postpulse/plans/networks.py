@@ -8,61 +8,118 @@ from postpulse.sources.tables import Tables
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashtags that are used together, and how much more often than by chance."""
+    """The hashtags that are used together, and how much more often than by chance.
+
+    A pair must share two posts. Order, case and repeats within a post don't matter.
+
+    Columns: hashtag_a, hashtag_b, n_both, n_a, n_b, jaccard, lift
+    """
     return cooccurrence.hashtag_pairs(Tables(spark, data_dir).texts("posts"))
 
 
 def hashtag_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of hashtags that original posts use again and again."""
+    """The sets of hashtags that original posts use again and again.
+
+    Such sets of two to four hashtags are the mark of a campaign. The number of authors tells a crowd from one busy
+    account.
+
+    Columns: bundle, n_hashtags, n_posts, n_authors
+    """
     return cooccurrence.hashtag_bundles(Tables(spark, data_dir).texts("posts").where("repost_of_id IS NULL"))
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtags grouped into conversations by strong links of joint use."""
+    """Hashtags grouped into conversations by strong links of joint use.
+
+    A link is a pair with a Jaccard index of at least 1/20. A community is named by its first hashtag.
+
+    Columns: hashtag, community, n_members, n_links
+    """
     return cooccurrence.hashtag_communities(Tables(spark, data_dir).texts("posts"))
 
 
 def topic_expansion(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """The hashtags that the topic's phrases lead to, and how far out each lies."""
+    """The hashtags that the topic's phrases lead to, and how far out each lies.
+
+    The search starts at the phrases that are used as hashtags, and follows pairs with a lift of at least 2.
+
+    Columns: hashtag, hops, start_hashtag
+    """
     tables = Tables(spark, data_dir)
     return cooccurrence.topic_expansion(tables.texts("posts"), tables.topics().topic(anchor))
 
 
 def hashtag_negativity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How negative each hashtag's use is, with rare hashtags borrowing from their partners."""
+    """How negative each hashtag's use is, with rare hashtags borrowing from their partners.
+
+    A share from two or three posts means little. The score is half the hashtag's own share and half its partners'
+    scores.
+
+    Columns: hashtag, own, score
+    """
     tables = Tables(spark, data_dir)
     return cooccurrence.negativity_spread(tables.texts("posts"), tables.lexicon())
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different people use each hashtag."""
+    """About how many different people use each hashtag.
+
+    Counting occurrences overrates a few busy accounts.
+
+    Columns: hashtag, reach
+    """
     return sketches.hashtag_reach(Tables(spark, data_dir).texts("posts"))
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which accounts the English posts talk about, and in what tone."""
+    """Which accounts the English posts talk about, and in what tone.
+
+    A post counts once for each account that it mentions.
+
+    Columns: handle, n_posts, n_authors, n_negative, n_positive
+    """
     tables = Tables(spark, data_dir)
     return audience.mention_sentiment(tables.english_posts(), tables.lexicon())
 
 
 def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts by their influence in the network of mentions."""
+    """Accounts by their influence in the network of mentions.
+
+    The score is weighted PageRank after 20 iterations, and the scores add up to one.
+
+    Columns: handle, score, n_mentioners
+    """
     return audience.mention_rank(Tables(spark, data_dir).texts("posts"))
 
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's tone in English posts, and how often it swings."""
+    """Each author's tone in English posts, and how often it swings.
+
+    A swing is a change between Negative and Positive in the order of post ids, passing over Neutral posts.
+
+    Columns: author_id, n_posts, n_negative, n_positive, n_swings, last_opinion
+    """
     tables = Tables(spark, data_dir)
     return audience.author_sentiment(tables.english_posts(), tables.lexicon())
 
 
 def viral_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most reposted posts, with their reach, speed and tone."""
+    """The hundred most reposted posts, with their reach, speed and tone.
+
+    A few such posts dominate every count. The label is null if the original isn't in the archive.
+
+    Columns: place, source_id, n_reposts, n_authors, peak_hour_ms, n_peak, sentiment
+    """
     tables = Tables(spark, data_dir)
     return audience.viral_posts(tables.read("posts"), tables.lexicon())
 
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole conversations, with their size, depth and tone."""
+    """Whole conversations, with their size, depth and tone.
+
+    A conversation is a post with all the replies that lead back to it, however deep.
+
+    Columns: root_id, n_posts, depth, n_authors, n_negative, n_positive
+    """
     tables = Tables(spark, data_dir)
     return audience.reply_threads(tables.texts("posts"), tables.lexicon())

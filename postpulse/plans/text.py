@@ -16,68 +16,115 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with A to Z lower-cased."""
+    """Each text with A to Z lower-cased.
+
+    Columns: post_id, status
+    """
     return _texts(spark, data_dir).select("post_id", text.fold_case("text").alias("status"))
 
 
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with spaces for its mentions, links and punctuation."""
+    """Each text with spaces for its mentions, links and punctuation.
+
+    Columns: post_id, stripped
+    """
     return _texts(spark, data_dir).select("post_id", text.strip_markup("text").alias("stripped"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text, split on white space."""
+    """Each text, split on white space.
+
+    Columns: post_id, tokens
+    """
     return _texts(spark, data_dir).select("post_id", text.tokenize("text").alias("tokens"))
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of hashtags in each text."""
+    """The list of hashtags in each text.
+
+    Columns: post_id, hashtags
+    """
     return _texts(spark, data_dir).select("post_id", text.extract_hashtags("text").alias("hashtags"))
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's time in whole seconds, null where it is unusable."""
+    """Each post's time in whole seconds, null where it is unusable.
+
+    Columns: post_id, status_time
+    """
     posts = Tables(spark, data_dir).read("posts")
     return posts.select("post_id", times.event_time(times.epoch_ms("timestamp_ms")).alias("status_time"))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean text of each valid message."""
+    """The clean text of each valid message.
+
+    Columns: message_id, clean
+    """
     decoded = decode_messages(Tables(spark, data_dir).texts("messages"))
     return decoded.select("message_id", text.clean_text("text").alias("clean"))
 
 
 def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean text of each post, and its number of tokens."""
+    """The clean text of each post, and its number of tokens.
+
+    Mentions, links, punctuation and the markers 're' and 'rt' go. Terms and scores are both made from what is left.
+
+    Columns: post_id, clean, n_tokens
+    """
     cleaned = with_computed(_texts(spark, data_dir), tokens=text.clean_tokens("text"))
     return cleaned.selectExpr("post_id", "array_join(tokens, ' ') AS clean", "size(tokens) AS n_tokens").distinct()
 
 
 def hashtag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hashtag occurrence in the posts, numbered within its post."""
+    """Every hashtag occurrence in the posts, numbered within its post.
+
+    Hashtags come from the uncleaned text, so the fragment of a link counts too.
+
+    Columns: post_id, place, hashtag
+    """
     tagged = _texts(spark, data_dir).where(F.col("text").contains("#"))
     lists = with_computed(tagged, hashtags=text.extract_hashtags("text")).drop("text").distinct()
     return analysis.numbered(lists, "hashtags", "hashtag")
 
 
 def term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every term occurrence in the posts, numbered within its post."""
+    """Every term occurrence in the posts, numbered within its post.
+
+    A term is a clean token that is no stop word. Numbers and repeats stay, and nothing is stemmed.
+
+    Columns: post_id, place, term
+    """
     lists = analysis.with_terms(_texts(spark, data_dir).distinct(), "text", Tables(spark, data_dir).stop_words())
     return analysis.numbered(lists.drop("text"), "terms", "term")
 
 
 def drop_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored term rows that the built-in English stop words leave."""
+    """The stored term rows that the built-in English stop words leave.
+
+    Columns: process_time, status_time, term
+    """
     return english_stop_words(spark).drop(Tables(spark, data_dir).read("stored_terms"), "term")
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's four scores and its label."""
+    """Each post's four scores and its label.
+
+    The first three are the shares of unfavourable, other and favourable tokens, and the largest names the label.
+    The fourth squashes the sum of the valences into -1 to 1.
+
+    Columns: post_id, neg, neu, pos, compound, sentiment
+    """
     return scoring.score_distinct(_texts(spark, data_dir), "text", Tables(spark, data_dir).lexicon())
 
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's scores under the whole rule set, once for the ``form`` 'raw' and once for 'clean'."""
+    """Each post's scores under the whole rule set, once for the ``form`` 'raw' and once for 'clean'.
+
+    Comparing the two forms shows how much opinion cleaning throws away with capitals, emoticons and punctuation.
+
+    Columns: post_id, form, neg, neu, pos, compound, sentiment
+    """
     both = _texts(spark, data_dir).withColumn("clean", text.clean_text("text"))
     forms = both.selectExpr("post_id", "stack(2, 'raw', text, 'clean', clean) AS (form, text)")
     return full_rules.score_with_full_rules(forms, "text", Tables(spark, data_dir).lexicon()).drop("text").distinct()
@@ -89,21 +136,38 @@ def _scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four scores of each valid message."""
+    """The four scores of each valid message.
+
+    Columns: message_id, neg, neu, pos, compound
+    """
     return _scored_messages(spark, data_dir).select("message_id", *scoring.SCORES)
 
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label of each valid message."""
+    """The label of each valid message.
+
+    Columns: message_id, sentiment
+    """
     return _scored_messages(spark, data_dir).select("message_id", "sentiment")
 
 
 def label_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages' labels against those that their compound scores would give."""
+    """The messages' labels against those that their compound scores would give.
+
+    Few texts consist mostly of opinion words, so much opinion hides under Neutral. All nine pairs of labels appear.
+
+    Columns: sentiment, compound_label, n, pct
+    """
     return scoring_audits.compare_label_rules(_scored_messages(spark, data_dir))
 
 
 def lexicon_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the English posts meet each lexicon word, and how many of their labels hang on it."""
+    """How often the English posts meet each lexicon word, and how many of their labels hang on it.
+
+    A flip is a post whose label would change if that one word had no valence. Words with many flips deserve a
+    second look.
+
+    Columns: word, valence, n_hits, n_posts, n_flips
+    """
     tables = Tables(spark, data_dir)
     return scoring_audits.word_impact(tables.english_posts(), tables.lexicon())

@@ -7,36 +7,68 @@ from postpulse.sources.tables import Tables
 
 
 def topic_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly label counts for every topic."""
+    """Hourly label counts for every topic.
+
+    A post counts once per phrase that it matches, as it would through the crawler. An hour with a match has all
+    three labels.
+
+    Columns: anchor, hour_ms, sentiment, n
+    """
     tables = Tables(spark, data_dir)
     return topic_insights.topic_hourly_sentiment(tables.english_posts(), tables.topics(), tables.lexicon())
 
 
 def topic_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five hashtags and terms of every topic."""
+    """The top five hashtags and terms of every topic.
+
+    These are the lists that a dashboard for each topic would show, without running a crawler for each.
+
+    Columns: anchor, kind, place, item, freq, pct
+    """
     tables = Tables(spark, data_dir)
     return topic_insights.topic_top_lists(tables.english_posts(), tables.topics(), tables.stop_words())
 
 
 def phrase_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which phrases draw anger or praise, day by day."""
+    """Which phrases draw anger or praise, day by day.
+
+    The posts with the lowest and the highest compound score are named as examples.
+
+    Columns: anchor, phrase, day, n_posts, n_negative, n_positive, net, worst_post_id, best_post_id
+    """
     tables = Tables(spark, data_dir)
     return topic_insights.phrase_sentiment_daily(tables.english_posts(), tables.topics(), tables.lexicon())
 
 
 def sentiment_by_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How double counting, reposts and prolific accounts bend each topic's label shares."""
+    """How double counting, reposts and prolific accounts bend each topic's label shares.
+
+    The weightings are 'per_match', 'per_post', 'originals' without reposts, and 'per_author' with one vote each.
+
+    Columns: anchor, weighting, total_weight, pct_negative, pct_neutral, pct_positive
+    """
     tables = Tables(spark, data_dir)
     return topic_insights.sentiment_by_weighting(tables.english_posts(), tables.topics(), tables.lexicon())
 
 
 def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtags worth adding to each topic's phrases."""
+    """Hashtags worth adding to each topic's phrases.
+
+    A candidate occurs in posts that the phrases catch, and also in posts that name the anchor but are missed. The
+    ten with the most misses are listed.
+
+    Columns: anchor, place, hashtag, n_missed, n_caught
+    """
     tables = Tables(spark, data_dir)
     return topic_insights.phrase_candidates(tables.english_posts(), tables.topics())
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of compound scores in each topic."""
+    """The spread of compound scores in each topic.
+
+    A polarized audience and an indifferent one can have the same mean, but not the same quantiles.
+
+    Columns: anchor, n, p05, p25, p50, p75, p95
+    """
     tables = Tables(spark, data_dir)
     return topic_insights.score_quantiles(tables.english_posts(), tables.topics(), tables.lexicon())

@@ -8,54 +8,106 @@ from postpulse.sources.workspace import materialize, new_folder
 
 
 def report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures as they stood at the end of each processing day."""
+    """The headline figures as they stood at the end of each processing day.
+
+    It goes by the time of processing, so a late post doesn't change what the dashboard showed on an earlier day.
+
+    Columns: day, num_processed, pct_positive, pct_negative, pct_neutral, top_hashtags, top_terms
+    """
     return trends.report_as_of(Tables(spark, data_dir).stored())
 
 
 def sentiment_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net sentiment over a moving day, beside the day before."""
+    """Net sentiment over a moving day, beside the day before.
+
+    Net sentiment is positive less negative statuses, in percent of all. A whole day evens out the daily rhythm.
+
+    Columns: hour_ms, n, n_24h, net_24h, net_before
+    """
     return sentiment.rolling_sentiment(Tables(spark, data_dir).read("stored_statuses"))
 
 
 def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label counts by day, week, weekday and clock hour, and in total."""
+    """Label counts by day, week, weekday and clock hour, and in total.
+
+    Weeks start on Monday. Statuses of unknown time are left out, and every level adds up to the same total.
+
+    Columns: level, bucket, n, n_negative, n_neutral, n_positive
+    """
     return sentiment.sentiment_rollup(Tables(spark, data_dir).read("stored_statuses"))
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label mix behind each hashtag."""
+    """The label mix behind each hashtag.
+
+    The hashtag table holds no labels, so hashtags are taken from the statuses again, once per status.
+
+    Columns: hashtag, n_statuses, n_negative, n_neutral, n_positive, net
+    """
     return sentiment.hashtag_sentiment(Tables(spark, data_dir).read("stored_statuses"))
 
 
 def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's top five hashtags, and where they stood the day before."""
+    """Each day's top five hashtags, and where they stood the day before.
+
+    The earlier place is null for a hashtag that nobody used that day.
+
+    Columns: day, place, hashtag, freq, pct, place_before
+    """
     return trends.daily_top_hashtags(Tables(spark, data_dir).read("stored_hashtags"))
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten terms that rise most each day against the week before."""
+    """The ten terms that rise most each day against the week before.
+
+    The rise is the ratio of a term's shares in the two periods, with each count raised by one so that a new term
+    has one too.
+
+    Columns: day, place, term, freq, freq_before, rise
+    """
     return trends.trending_terms(Tables(spark, data_dir).read("stored_terms"))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which the topic flared up, and the hashtag that led each."""
+    """The hours in which the topic flared up, and the hashtag that led each.
+
+    A spike has at least ten statuses, and lies more than three deviations above the mean of the 24 hours before.
+
+    Columns: hour_ms, n, base_mean, base_sd, n_negative, top_hashtag
+    """
     tables = Tables(spark, data_dir)
     return trends.volume_spikes(tables.read("stored_statuses"), tables.read("stored_hashtags"))
 
 
 def distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that set each label's statuses apart."""
+    """The terms that set each label's statuses apart.
+
+    They explain what people are pleased or unhappy about. Each label gets its 25 best among those used five times
+    or more.
+
+    Columns: sentiment, place, term, freq, freq_other, ratio
+    """
     tables = Tables(spark, data_dir)
     return wording.distinctive_terms(tables.texts("stored_statuses"), tables.stop_words())
 
 
 def term_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-word phrases that single-word counts split apart."""
+    """The two-word phrases that single-word counts split apart.
+
+    The two terms stand side by side at least five times. The lift says how much more often that is than by chance.
+
+    Columns: first_term, second_term, freq, lift
+    """
     tables = Tables(spark, data_dir)
     return wording.collocations(tables.texts("stored_statuses"), tables.stop_words())
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different terms are in use each day and week, from written daily sketches."""
+    """About how many different terms are in use each day and week, from written daily sketches.
+
+    A week is the union of seven small sketches, so the terms are read only once.
+
+    Columns: day, n_rows, terms_day, terms_week
+    """
     daily = sketches.daily_vocabulary_sketches(Tables(spark, data_dir).read("stored_terms"))
     return sketches.vocabulary_sizes(materialize(daily, new_folder(spark, "daily-sketches")))

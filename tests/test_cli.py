@@ -115,5 +115,6 @@ def test_a_single_topic_query_takes_another_anchor(run):
 
 def test_a_named_query_is_shown_or_written(spark, run, tmp_path):
     assert "acme" in run("query", "top_terms", data_dir("sf0.001"))
+    assert "place, term, freq, pct" in run("describe", "top_terms")
     run("query", "top_terms", data_dir("sf0.001"), "--out", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5

@@ -19,6 +19,10 @@ STATEMENTS = {
 STATED = [name for name, statement in STATEMENTS.items() if statement]
 
 
+def documented_columns(name):
+    return QUERIES[name].__doc__.partition("Columns:")[2].replace(",", " ").split()
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, tmp_path_factory):
     """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
@@ -30,6 +34,7 @@ def comparisons(request, spark, tmp_path_factory):
 
     def compare(name, tables):
         result = QUERIES[name](spark.newSession(), folders[tables])
+        assert result.columns == documented_columns(name)
         return assert_matches_sql(result, STATEMENTS[name], folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
