@@ -109,13 +109,13 @@ def _longest_of(words: Collection[str]) -> str:
 
 
 def longest_substrings(text: Column | str, words: Collection[str]) -> Column:
-    """The different words that are, at some position of the text, the longest of those given to start there.
+    """For each position of the text at which one of the words starts, the longest that does.
 
     It takes one scan, however many words there are. A test of the first few letters rules out most positions.
     """
     opening = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*words))
     pattern = f"(?={opening})(?=({_longest_of(set(words))}))" if words else "(?!)()"
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
 def normalize_key(value: Column | str) -> Column:

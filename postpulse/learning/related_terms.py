@@ -10,27 +10,35 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.analysis import with_terms
 from postpulse.operators.frames import broadcast_if_few, lookup_join, spread_out
+from postpulse.operators.graphs import both_ways
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.topics import TopicTable
 from postpulse.operators.words import StopWords
 from postpulse.sources.workspace import materialize, materialize_and_measure
 
 
-def _context_counts(texts: DataFrame, phrases: DataFrame, longest: int, reach: int) -> DataFrame:
-    """How often each ``context`` term stands within ``reach`` of each ``unit``: a term, or a phrase's terms."""
-    longer = (
-        phrases.where("size(terms) > 1")
-        .groupBy(F.expr("terms[0] AS term"))
-        .agg(F.collect_set("terms").alias("longer"))
+def _term_contexts(places: DataFrame, reach: int) -> DataFrame:
+    """How often each other term stands within ``reach`` of each term. A pair is counted once, then mirrored."""
+    following = ", ".join(f"get(terms, place + {distance})" for distance in range(1, reach + 1))
+    pairs = (
+        places.selectExpr("term", f"stack({reach}, {following}) AS later")
+        .where("later != term")
+        .groupBy(F.least("term", "later").alias("first"), F.greatest("term", "later").alias("second"))
+        .count()
     )
-    places = texts.selectExpr("terms", "posexplode(terms) AS (place, term)").selectExpr(
+    return both_ways(pairs, "first", "second", "count").toDF("unit", "context", "n")
+
+
+def _phrase_contexts(places: DataFrame, phrases: DataFrame, longest: int, reach: int) -> DataFrame:
+    """How often each term stands within ``reach`` of each phrase of several terms."""
+    longer = phrases.where("size(terms) > 1").selectExpr("terms[0] AS term", "terms AS words").distinct()
+    surroundings = places.selectExpr(
         "term",
         f"slice(terms, greatest(place - {reach}, 0) + 1, least(place, {reach})) AS behind",
         f"slice(terms, place + 1, {longest + reach}) AS ahead",
     )
     return (
-        lookup_join(places, broadcast_if_few(longer), "term", "left")
-        .selectExpr("*", "explode(concat(array(array(term)), coalesce(longer, array()))) AS words")
+        surroundings.join(broadcast_if_few(longer), "term")
         .where("words = slice(ahead, 1, size(words))")
         .selectExpr("array_join(words, ' ') AS unit", f"concat(behind, slice(ahead, size(words) + 1, {reach})) AS near")
         .selectExpr("unit", "explode(near) AS context")
@@ -40,15 +48,31 @@ def _context_counts(texts: DataFrame, phrases: DataFrame, longest: int, reach: i
 
 
 def _descriptions(context_counts: DataFrame, min_count: int, min_lift: float) -> DataFrame:
-    """Each unit's contexts that occur clearly more often than by chance, with a ``weight``."""
+    """For each ``unit``, a term or a phrase: its contexts that occur clearly more often than by chance."""
     counts, measured = materialize_and_measure(context_counts, total=F.sum("n"))
+    sizes = materialize(counts.groupBy("unit").agg(F.sum("n").alias("n")))
     described = counts.where(F.col("n") >= min_count)
     for side in ("unit", "context"):
-        described = lookup_join(described, counts.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), side)
+        described = described.join(sizes.toDF(side, f"n_{side}"), side)
     weight = f"ln(double(n) * {measured['total'] or 0} / n_unit / n_context / {min_lift})"
     return materialize(described.selectExpr("unit", "context", f"{weight} AS weight").where("weight > 0"))
 
 
+def _similarities(vectors: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The cosine of each ``tracked`` phrase and each ``term`` with which it shares a context."""
+    norms = vectors.groupBy("unit").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    directions = materialize(
+        lookup_join(vectors, norms, "unit").selectExpr("unit", "context", "weight / norm AS weight")
+    )
+    tracked = directions.toDF("tracked", "context", "tracked_weight").join(phrases, "tracked", "left_semi")
+    return (
+        spread_out(directions.where("NOT contains(unit, ' ')"), "unit")
+        .join(tracked, "context")
+        .groupBy("tracked", F.col("unit").alias("term"))
+        .agg(F.expr("rint(1e9 * sum(weight * tracked_weight)) / 1e9 AS similarity"), F.count("*").alias("n_contexts"))
+    )
+
+
 def nearest_terms(
     posts: DataFrame,
     topics: TopicTable,
@@ -67,23 +91,18 @@ def nearest_terms(
         with_terms(topics.table.distinct(), "phrase", stop_words).withColumn("tracked", F.array_join("terms", " ")),
         longest=F.expr("greatest(max(size(terms)), 1)"),
     )
-    texts = with_terms(posts.select("text"), "text", stop_words).select("terms").distinct()
-    counts = _context_counts(spread_out(texts), phrases, measured["longest"], reach)
-    vectors = _descriptions(counts, min_count, min_lift)
-    norms = vectors.groupBy("unit").agg(F.expr("sqrt(sum(weight * weight))"))
-    tracked = vectors.toDF("tracked", "context", "tracked_weight").join(phrases, "tracked", "left_semi")
-    overlaps = (
-        vectors.where("NOT contains(unit, ' ')")
-        .join(tracked, "context")
-        .groupBy("tracked", F.col("unit").alias("term"))
-        .agg(F.expr("sum(weight * tracked_weight) AS overlap"), F.count("*").alias("n_contexts"))
-    )
-    known = phrases.selectExpr("anchor", "explode(array_append(terms, anchor)) AS term")
+    texts = materialize(with_terms(posts.select("text"), "text", stop_words).select("terms").distinct())
+    places = texts.selectExpr("terms", "posexplode(terms) AS (place, term)")
+    counts = _term_contexts(places, reach).unionByName(_phrase_contexts(places, phrases, measured["longest"], reach))
+    similar = _similarities(_descriptions(counts, min_count, min_lift), phrases)
+
+    # A topic passes over no more terms than it tracks, so that many beyond ``k`` are all that a phrase needs.
+    known = phrases.selectExpr("anchor", "explode(array_append(terms, anchor)) AS term").distinct()
+    most_known = known.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0
     candidates = (
-        overlaps.join(norms.toDF("term", "term_norm"), "term")
-        .join(phrases.join(norms.toDF("tracked", "tracked_norm"), "tracked"), "tracked")
+        top_per_group(similar, ["tracked"], [F.desc("similarity"), "term"], k + most_known)
+        .join(phrases, "tracked")
         .join(known, ["anchor", "term"], "left_anti")
-        .withColumn("similarity", F.expr("rint(1e9 * overlap / term_norm / tracked_norm) / 1e9"))
     )
     nearest = top_per_group(candidates, ["anchor", "phrase"], [F.desc("similarity"), "term"], k)
     return nearest.select("anchor", "phrase", "place", "term", "similarity", "n_contexts")

@@ -1,10 +1,9 @@
 """A polarity weight for every common word, by ridge regression of the stored labels on the words."""
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,11 @@ from postpulse.functions.text import clean_tokens
 from postpulse.operators.wording import labelled_statuses
 from postpulse.sources.workspace import materialize, materialize_and_measure
 
-# MLlib sends its weights to every task, so it fits at most this many words, and none rarer than the share.
+# MLlib sends its weights to every task, so it fits at most this many words.
 HEAD_WORDS = 1 << 18
-HEAD_SHARE = 1e-6
+
+# A penalty row holds its word this often. Beside that the intercept counts for nothing, and so stays free.
+PENALTY_SCALE = 1e6
 
 # How far a weight may be from its value at the minimum.
 TOLERANCE = 0.003
@@ -31,13 +32,10 @@ def learn_word_weights(
     """
     rows, sizes = materialize_and_measure(_examples(statuses), n=F.sum("copies"))
     counted = rows.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("copies").alias("n_rows"))
-    vocabulary, listed = materialize_and_measure(
-        counted.where(F.col("n_rows") >= min_rows), n=F.count("*"), most_rows=F.max("n_rows")
-    )
+    vocabulary, listed = materialize_and_measure(counted.where(F.col("n_rows") >= min_rows), n=F.count("*"))
     if listed["n"] == 0:
         return vocabulary.withColumn("weight", F.lit(0.0))
-    frequent = vocabulary.where(F.col("n_rows") >= min(sizes["n"] * HEAD_SHARE, listed["most_rows"]))
-    chosen = frequent.orderBy(F.desc("n_rows"), "word").limit(head_words).select(F.array("word").alias("words"))
+    chosen = vocabulary.orderBy(F.desc("n_rows"), "word").limit(head_words).select(F.array("word").alias("words"))
     head = CountVectorizer(inputCol="words", outputCol="features", vocabSize=head_words).fit(chosen)
     if len(head.vocabulary) == listed["n"]:
         weights = _head_weights(rows, head, _fit_head(rows, head, penalty))
@@ -55,16 +53,25 @@ def _examples(statuses: DataFrame) -> DataFrame:
 
 
 def _fit_head(rows: DataFrame, head: CountVectorizerModel, penalty: float) -> LinearRegressionModel:
-    # MLlib divides a ridge penalty by the target's standard deviation.
-    spread = Summarizer.std(array_to_vector(F.array("target")), F.col("copies"))
-    deviation = float(rows.select(spread).first()[0][0]) or 1.0
-    regression = LinearRegression(
-        labelCol="target", weightCol="copies", solver="l-bfgs", standardization=False, maxIter=10_000
+    """Ridge regression as plain least squares, with one further row per word that pulls its weight to zero.
+
+    MLlib scales each word by its spread. With MLlib's own penalty, that makes the number of passes grow with
+    the rarity of the words, and so with the data. A penalty in rows is part of the spread, and doesn't.
+    """
+    n_rows, mean = rows.selectExpr("sum(copies)", "sum(copies * target) / sum(copies)").first()
+    words = pa.table({"words": [[word] for word in head.vocabulary]})
+    repeat = ElementwiseProduct(
+        scalingVec=Vectors.dense([PENALTY_SCALE] * words.num_rows), inputCol="features", outputCol="repeated"
+    )
+    pulls = repeat.transform(head.transform(rows.sparkSession.createDataFrame(words).coalesce(1))).selectExpr(
+        "repeated AS features", f"{mean!r}D AS target", f"{penalty * n_rows / PENALTY_SCALE**2!r}D AS copies"
     )
-    # The solver stops at a gradient of at most a quarter of ``tol``, and no weight is further from its optimum
+    # The solver stops at a gradient of about a quarter of ``tol``, and no weight is further from its optimum
     # than the gradient over the penalty.
-    regression.setRegParam(penalty * deviation).setTol(4 * TOLERANCE * penalty)
-    return regression.fit(head.transform(rows))
+    regression = LinearRegression(
+        labelCol="target", weightCol="copies", solver="l-bfgs", tol=4 * TOLERANCE * penalty, maxIter=10_000
+    )
+    return regression.fit(head.transform(rows).select(*pulls.columns).unionByName(pulls))
 
 
 def _head_weights(rows: DataFrame, head: CountVectorizerModel, model: LinearRegressionModel) -> DataFrame:

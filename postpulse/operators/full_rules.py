@@ -44,9 +44,13 @@ def _phrase(first: int, last: int) -> str:
     return "concat(" + ", ' ', ".join(_word(offset) for offset in range(first, last + 1)) + ")"
 
 
+def _in_capitals(token: str) -> str:
+    return f"({token} != lower({token}) AND {token} = upper({token}))"
+
+
 def _shouted(offset: int) -> str:
     """SQL for the extra strength of a token in capitals, in a text that isn't all capitals."""
-    return f"if(get(_capitals, i + {offset}) AND _mixed_case, {CAPITALS_BOOST}D, 0)"
+    return f"if({_in_capitals(f'get(_tokens, i + {offset})')} AND _mixed_case, {CAPITALS_BOOST}D, 0)"
 
 
 def _modifier_rule(distance: int) -> str:
@@ -94,7 +98,7 @@ def _valences() -> str:
 def _tokens(text: str) -> Column:
     """Words without the punctuation around them, and emoticons whole. Single characters are left out."""
     word = r"[^\s\p{Punct}]\S*[^\s\p{Punct}]"
-    token = rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S{{2,}})\p{{Punct}}*+"
+    token = rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S{{2,}})\p{{Punct}}* ?"
     plain = F.replace(F.replace(text, F.lit("’"), F.lit("'")), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
     return F.regexp_extract_all(plain, F.lit(token), 1)
 
@@ -104,7 +108,8 @@ def _emphasis(text: str) -> Column:
     exclamations = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
     questions = F.regexp_count(text, F.lit(r"\?"))
     doubt = F.when(questions > 3, MANY_QUESTIONS_BOOST).when(questions > 1, questions * QUESTION_BOOST).otherwise(0)
-    return F.rint((exclamations * EXCLAMATION_BOOST + doubt) * MILLION).cast("long")
+    strength = F.rint((exclamations * EXCLAMATION_BOOST + doubt) * MILLION).cast("long")
+    return F.when(F.col(text).contains("!") | F.col(text).contains("?"), strength).otherwise(0)
 
 
 def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -113,12 +118,11 @@ def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon) -> Data
     scored = with_computed(
         scored,
         _words=F.expr("transform(_tokens, token -> lower(token))"),
-        _capitals=F.expr("transform(_tokens, token -> token != lower(token) AND token = upper(token))"),
+        _mixed_case=F.expr(f"exists(_tokens, token -> NOT {_in_capitals('token')})"),
     )
     scored = with_computed(
         scored,
         _contrast=F.array_position("_words", polarity.CONTRAST_WORD),
-        _mixed_case=F.array_contains("_capitals", False),
         _has_phrase=F.arrays_overlap("_words", F.lit(_PHRASE_KEYS)),
     )
     scored = lexicon.look_up(scored, "_words", "_mass", polarity.masses(_valences(), "size(entries)"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.polarity import MILLION, NEGATION_PERCENT
-from postpulse.operators.frames import constant, has_few_rows, lookup_join, rows_if_few, union_all
+from postpulse.operators.frames import constant, has_few_rows, lookup_join, rows_if_few, union_all, with_computed
 
 # Up to this many words travel to the executors with the query plan. A larger table is joined.
 INLINE_WORDS = 50_000
@@ -128,7 +128,9 @@ class StopWords(WordTable):
 
     def sift(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
         """Add the array ``into``: those of an array of lower-case tokens that are no stop words."""
-        return self.look_up(frame, tokens, into, f"filter({tokens}, (token, i) -> entries[i] IS NULL)")
+        if self._rows is None:
+            return self.look_up(frame, tokens, into, f"filter({tokens}, (token, i) -> entries[i] IS NULL)")
+        return with_computed(frame, **{into: F.filter(tokens, lambda token: self._entry_of(token).isNull())})
 
     def blank(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
         """Like ``sift``, but leave a null where a stop word stood."""

@@ -17,25 +17,36 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These apply unless the deployment sets them.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# Unlike Spark's default, this type of timestamp has statistics by which a scan can skip files.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# A stream's state can outgrow the executors' heaps.
+STATE_ON_DISK_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These apply unless the deployment sets them.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **PARQUET_SETTINGS,
+    **STATE_ON_DISK_SETTINGS,
+}
+
+
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value but Spark's default."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
 
 def build_session(name: str = "postpulse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that splits skewed joins and keeps stream state on disk. The deployment names the master."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not deployed.contains(key):
-            spark.conf.set(key, value)
+    for key, value in left_open(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -4,11 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postpulse import session
 from postpulse.operators.analysis import BATCH_SECONDS
-from postpulse.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
 from postpulse.sources.folders import Folder
 
 LIVE_INTERVAL = f"{BATCH_SECONDS} seconds"
@@ -56,12 +56,20 @@ class StreamJob(Runnable):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs by name."""
 
-    def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
-        settings = {SHUFFLE_PARTITIONS: str(fixed_partitions(stream.sparkSession)), **self.settings}
+    def _settings_in(self, spark: SparkSession) -> dict[str, str]:
+        """What the job needs, and what suits it where the session has made no choice of its own."""
+        suitable = dict(session.PARQUET_SETTINGS)
+        if not session.is_local(spark):
+            suitable |= session.STATE_ON_DISK_SETTINGS
         if self.folder.is_mounted():
-            settings |= MOUNTED_FOLDER_SETTINGS
+            suitable |= MOUNTED_FOLDER_SETTINGS
+        partitions = {session.SHUFFLE_PARTITIONS: str(session.fixed_partitions(spark))}
+        return {**session.left_open(spark, suitable), **partitions, **self.settings}
+
+    def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
+        settings = self._settings_in(stream.sparkSession)
         for name, writer in self._writers(stream).items():
             progress = self.folder / f"progress/{name}"
-            with overridden(stream.sparkSession, settings):
+            with session.overridden(stream.sparkSession, settings):
                 query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
             yield query

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from postpulse.operators.report import report
@@ -15,6 +16,7 @@ from postpulse.operators.upkeep import reconcile
 from postpulse.schemas import FEED_LINES, HASHTAGS, MESSAGES, POSTS, QUEUE_ENTRIES, TERMS
 from postpulse.session import overridden
 from postpulse.sources.feeds import read_lines
+from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore
 from postpulse.streaming.alerts import LiveNegativeAlerts
 from postpulse.streaming.analyzer import Analyzer
@@ -94,6 +96,24 @@ def test_a_batch_that_fails_between_writes_is_completed_under_its_own_time(folde
     assert rows(reconcile(analyzer.store.read()).drop("process_time")) == [(1, 1, 2, 1, 1, "ok")]
 
 
+def test_on_a_cluster_a_job_keeps_its_state_on_disk_in_any_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    job = LiveItemCounts(Folder(spark.newSession(), str(tmp_path)), "term")
+    feeder = Feeder(job, TERMS)
+    feeder.land((at(0), at(0), "go"))
+    (query,) = job.launch(feeder.stream, availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_job_that_cannot_start_all_its_queries_leaves_none_running(spark, folder, lexicon):
+    job = LiveClosedHours(folder, lexicon)
+    (folder / "progress/late/metadata").write_text("not a record of progress")
+    with pytest.raises(Py4JJavaError):
+        job.start(Feeder(job, MESSAGES).stream)
+    assert not spark.streams.active
+
+
 def test_two_analyzers_can_share_a_store(folder, lexicon, stop_words):
     store = ParquetStore(folder / "store")
     for name in ("east", "west"):

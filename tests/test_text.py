@@ -107,9 +107,9 @@ def test_the_longest_word_at_each_position_is_found_in_one_scan(spark, words):
 
     def longest(value):
         starting = ([word for word in words if value.startswith(word, i)] for i in range(len(value) + 1))
-        return sorted({max(found, key=len) for found in starting if found})
+        return [max(found, key=len) for found in starting if found]
 
-    result = texts_frame(spark, texts).select("text", F.sort_array(text.longest_substrings("text", words)))
+    result = texts_frame(spark, texts).select("text", text.longest_substrings("text", words))
     assert_rows(result, [(value, longest(value)) for value in texts])
 
 
