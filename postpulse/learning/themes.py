@@ -59,10 +59,14 @@ def _expect(uses: DataFrame, model: DataFrame, themes: Sequence[str]) -> DataFra
 
 
 def _assign(uses: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
-    """The likeliest theme of each text, as its ``number``. The start is random, but a function of the seed."""
+    """The likeliest theme of each text, as its ``number``.
+
+    To start, the seed deals the terms out to the themes, and a text takes its shares from its terms. Dealing out
+    the texts would not do: the more there are, the more alike the themes would begin, and the later they would part.
+    """
     themes = [f"theme_{number}" for number in range(k)]
-    start = [f"double(pmod(xxhash64(text_id, {seed}), {k}) = {i}) AS {theme}" for i, theme in enumerate(themes)]
-    loop, shares = Iterations(), uses.select("text_id").distinct().selectExpr("text_id", *start)
+    start = [F.expr(f"avg(int(pmod(xxhash64(term, {seed}), {k}) = {i})) AS {theme}") for i, theme in enumerate(themes)]
+    loop, shares = Iterations(), uses.groupBy("text_id").agg(*start)
     for _ in range(iterations):
         shares = _expect(uses, _estimate(uses, shares, themes, loop), themes)
     listed = shares.select("text_id", F.array(*themes).alias("shares"))

@@ -34,12 +34,13 @@ class WordTable:
         return rows_if_few(self.table.select("word", *self._fields), self._inline_limit)
 
     @cached_property
-    def _is_small(self) -> bool:
+    def is_small(self) -> bool:
+        """Whether the table may be sent whole to every executor."""
         return has_few_rows(self.table, self._inline_limit)
 
     def joinable(self, part: DataFrame) -> DataFrame:
         """Rows of this table, marked for a broadcast join if the table is small."""
-        return F.broadcast(part) if self._is_small else part
+        return F.broadcast(part) if self.is_small else part
 
     def look_up(self, frame: DataFrame, tokens: str, into: str, result: str = "entries") -> DataFrame:
         """Add the column ``into`` from the SQL ``result``, in which ``entries`` holds each token's entry.

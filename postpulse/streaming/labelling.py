@@ -1,0 +1,62 @@
+"""Sentiment labels for jobs that keep state, with a lexicon of any size."""
+
+from abc import abstractmethod
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from postpulse.operators.scoring import with_sentiment
+from postpulse.operators.words import Lexicon
+from postpulse.sources.folders import Folder
+from postpulse.sources.logs import AppendLog, batch_name
+from postpulse.streaming.job import StreamJob
+
+
+class _Labeller(StreamJob):
+    """Appends the rows of a stream to a log, each with the ``sentiment`` of its ``text``."""
+
+    def __init__(self, folder: Folder, lexicon: Lexicon, columns: list[tuple[str, str]]):
+        super().__init__(folder)
+        self._lexicon = lexicon
+        self.log = AppendLog(folder / "rows", ", ".join(map(" ".join, [*columns, ("sentiment", "string")])))
+
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"rows": stream.writeStream.foreachBatch(self._write_batch)}
+
+    def _write_batch(self, texts: DataFrame, batch_id: int) -> None:
+        self.log.append(batch_name(batch_id), with_sentiment(texts, "text", self._lexicon))
+
+
+class LabellingJob(StreamJob):
+    """A job that labels texts before it aggregates them. Its writers call ``_texts`` and ``_labelled``.
+
+    A small lexicon is applied inside the stream. A large one has to be joined, which only a batch can do, so a
+    first stage labels each batch into a log and the job follows that log instead of its input.
+    """
+
+    def __init__(self, folder: Folder, lexicon: Lexicon):
+        super().__init__(folder)
+        self._lexicon = lexicon
+        self._stage = folder / "labeller"
+        self._is_staged = self._stage.exists() or not lexicon.is_small
+
+    @abstractmethod
+    def _parse(self, stream: DataFrame) -> DataFrame:
+        """The rows and plain columns that the job needs of its input, with the ``text`` to label."""
+
+    def _texts(self, stream: DataFrame) -> DataFrame:
+        return stream if self._is_staged else self._parse(stream)
+
+    def _labelled(self, texts: DataFrame) -> DataFrame:
+        return texts if self._is_staged else with_sentiment(texts, "text", self._lexicon)
+
+    def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
+        if self._is_staged:
+            if self.has_progress() and not self._stage.exists():
+                raise ValueError(f"{self.folder} was started with a small lexicon; raise inline_limit to resume it")
+            texts = self._parse(stream)
+            labeller = _Labeller(self._stage, self._lexicon, texts.dtypes)
+            yield from labeller.launch(texts, **trigger)
+            stream = labeller.log.read(streaming=True)
+        yield from super().launch(stream, **trigger)

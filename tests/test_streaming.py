@@ -13,11 +13,14 @@ from pyspark.errors import StreamingQueryException
 from postpulse.operators.report import report
 from postpulse.operators.topics import Topic
 from postpulse.operators.upkeep import reconcile
+from postpulse.operators.words import Lexicon
+from postpulse.plans import live, live_sql
 from postpulse.schemas import FEED_LINES, HASHTAGS, MESSAGES, POSTS, QUEUE_ENTRIES, TERMS
 from postpulse.session import overridden
 from postpulse.sources.feeds import read_lines
 from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore
+from postpulse.sources.tables import Tables
 from postpulse.streaming.alerts import LiveNegativeAlerts
 from postpulse.streaming.analyzer import Analyzer
 from postpulse.streaming.arrivals import LiveDistinctMessages, LiveReplyPairs
@@ -27,7 +30,20 @@ from postpulse.streaming.ingest import Relay
 from postpulse.streaming.leaders import LiveHeavyTerms, LiveTopHashtags
 from postpulse.streaming.monitor import Monitor
 from postpulse.streaming.replay import Replay
-from tests.support import HOUR, UNKNOWN, arrow_table, assert_rows, at, frame, messages_frame, ms, payload, rows
+from tests.odd_tables import odd_rows, write_tables
+from tests.support import (
+    HOUR,
+    UNKNOWN,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    messages_frame,
+    ms,
+    payload,
+    rows,
+)
 
 
 class Feeder:
@@ -252,6 +268,21 @@ def test_hours_close_by_arrival_time_alone_and_leave_no_state(folder, lexicon):
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+@pytest.mark.parametrize("name", ["live_topic_sentiment", "live_reply_sentiment", "live_closed_hours"])
+def test_a_lexicon_too_large_to_inline_is_joined_in_a_stage_of_its_own(
+    spark, lexicon_tables, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(Tables, "lexicon", lambda _: Lexicon(*lexicon_tables, inline_limit=0))
+    tables = write_tables(tmp_path, odd_rows())
+    assert assert_matches_sql(getattr(live, name)(spark, tables), getattr(live_sql, name.upper()), tables)
+
+
+def test_progress_is_never_applied_to_another_source_when_the_lexicon_grows(folder, lexicon, lexicon_tables):
+    Feeder(LiveReplyPairs(folder, lexicon), POSTS).restart()
+    with pytest.raises(ValueError, match="inline_limit"):
+        Feeder(LiveReplyPairs(folder, Lexicon(*lexicon_tables, inline_limit=0)), POSTS).restart()
+
+
 def alerts_one_by_one(phrase, messages):
     alerts, recent = [], []
     for number, arrived, content in messages:
