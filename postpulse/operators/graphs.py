@@ -1,16 +1,20 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every iteration is written to the shared folder, so a lost executor costs one iteration at most. A node's
-edges are never gathered in one place: aggregates combine them per task, and joins split hot nodes.
+The state is written to the shared folder as they go, so a lost executor costs a few iterations at most. A
+node's edges are never gathered in one place: aggregates combine them per task, and joins split hot nodes.
 """
 
+import itertools
+from collections import deque
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.frames import lookup_join, spread_out, union_all
-from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
+from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure, new_folder
 
 JUMPS_PER_ITERATION = 3
+BLENDS_PER_WRITE = 4
 EDGES_PER_LANE = 100_000
 
 
@@ -59,18 +63,19 @@ def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Gives each reachable ``node`` its ``hops`` and its nearest ``start``, the least one if several tie. In an
     undirected graph a level only touches the one before it, so older levels are never read again.
     """
-    levels = []
+    spark = edges.sparkSession
+    levels, latest = new_folder(spark, "levels"), deque(maxlen=2)
     frontier = starts.selectExpr("node", "0 AS hops", "node AS start")
-    while True:
-        frontier, measured = materialize_and_measure(frontier, n=F.count("*"))
-        levels.append(frontier)
+    for hops in itertools.count():
+        frontier, measured = materialize_and_measure(frontier, levels / f"level-{hops}", n=F.count("*"))
+        latest.append(frontier)
         if measured["n"] == 0:
-            return union_all(levels)
+            return spark.read.schema(frontier.schema).parquet(levels.path, recursiveFileLookup=True)
         frontier = (
             edges.join(frontier.selectExpr("node AS source", "hops", "start"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(start) AS start"))
-            .join(union_all(levels[-2:]), "node", "left_anti")
+            .join(union_all(latest), "node", "left_anti")
         )
 
 
@@ -104,9 +109,11 @@ def smooth_over_neighbours(nodes: DataFrame, edges: DataFrame, iterations: int,
     """
     edges = materialize(edges.join(nodes.selectExpr("node AS target", "own"), "target"))
     blend = F.expr(f"{own_weight}D * max(own) + {1 - own_weight}D * sum(weight * score) / sum(weight) AS score")
-    scores = nodes.selectExpr("node AS source", "own AS score")
-    for _ in range(iterations):
+    loop, scores = Iterations(), nodes.selectExpr("node AS source", "own AS score")
+    for done in range(1, iterations + 1):
         scores = lookup_join(edges, scores, "source").groupBy("target").agg(blend).toDF("source", "score")
+        if done % BLENDS_PER_WRITE == 0:
+            scores, _ = loop.advance(scores)
     return nodes.join(scores.toDF("node", "score"), "node", "left").withColumn("score", F.coalesce("score", "own"))
 
 

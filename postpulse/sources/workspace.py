@@ -68,6 +68,8 @@ def materialize_and_measure(
     frame: DataFrame, folder: Folder | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """``materialize``, with global aggregates that are gathered during the write at no further cost."""
+    if not aggregates:
+        return materialize(frame, folder), {}
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(frame.observe(observation, *named), folder), observation.get
