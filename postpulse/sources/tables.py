@@ -30,15 +30,15 @@ class Tables:
     def texts(self, name: str) -> DataFrame:
         """Read a table for costly work on its texts.
 
-        A table too small to give every core a split is dealt out by its first column. A larger one is only
-        scanned, so this adds no shuffle at scale.
+        A table too small to give every core a split is dealt out in turn, which also parts the copies of a hot
+        row. A larger one is only scanned, so this adds no shuffle at scale.
         """
         rows = self.read(name)
         size, cores = self.location(name).size_in_bytes(), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // MIN_TASK_BYTES)
         if tasks < 2 or size >= cores * MIN_SPLIT_BYTES:
             return rows
-        return rows.repartition(tasks, rows.columns[0])
+        return rows.repartition(tasks)
 
     def english_posts(self) -> DataFrame:
         return filter_language(self.texts("posts"))

@@ -76,6 +76,14 @@ def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
     assert sum(per_task) == 100_001 and max(per_task) < 30_000
 
 
+def test_a_small_table_is_dealt_out_evenly_although_half_of_it_is_one_post(spark, tmp_path):
+    posts = spark.range(40_000, numPartitions=1).selectExpr("id * (id % 2) AS post_id", "sha(string(post_id)) AS text")
+    posts.write.parquet(str(tmp_path / "posts.parquet"))
+    per_task = Tables(spark, str(tmp_path)).texts("posts").groupBy(F.spark_partition_id()).count()
+    fewest, most = per_task.selectExpr("min(count)", "max(count)").first()
+    assert most <= min(fewest + 1, 20_000)
+
+
 def test_a_huge_post_is_read_whole_in_linear_time(spark, lexicon):
     posts = posts_frame(spark, " ".join(f"@u{i} good" for i in range(60_000)))
     started = time.perf_counter()
