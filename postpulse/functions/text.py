@@ -114,7 +114,7 @@ def longest_substrings(text: Column | str, words: Collection[str]) -> Column:
     It takes one scan, however many words there are. A test of the first few letters rules out most positions.
     """
     opening = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*words))
-    pattern = f"(?={opening})(?=({_longest_of(set(words))}))" if words else "(?!)()"
+    pattern = f"(?={opening})(?=({_longest_of(set(words))}))(?s:.?)" if words else "(?!)()"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
