@@ -52,11 +52,14 @@ class Folder:
         system, location = self._resolve()
         return system.getContentSummary(location).getLength()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Make a small file at this path, which must be unused."""
         system, location = self._resolve()
         with closing(system.create(location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     def read_text(self) -> str:
         """The content of the small file at this path."""
