@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Pieces up to such a share of the capacity open no sequence of exact complements, and are left to best fit.
+HAND_OVER_SHARES = (0, 3 / 8, 1 / 2, 5 / 8, 3 / 4)
+
 
 class Pattern(NamedTuple):
     lengths: tuple[int, ...]
@@ -21,7 +24,7 @@ class Stock:
     """The pieces that are still to place, with an index from a sum to the pairs and triples that make it.
 
     The entries for a sum are made when it is first asked for. Pieces only ever run out, so an entry that has
-    failed once is dropped for good. Even combinations come first, which saves short pieces for narrow gaps.
+    failed once is dropped for good.
     """
 
     def __init__(self, counts: Mapping[int, int], capacity: int):
@@ -52,7 +55,7 @@ class Stock:
 
     def _combinations(self, total: int):
         yield (total,)
-        for longer in self._pairs_of(total).tolist():
+        for longer in self._pairs_of(total)[::-1].tolist():
             yield longer, total - longer
         # The index keeps the least length that may still be the longest of a triple with this sum.
         first = self._triples.get(total, -(-total // 3))
@@ -74,27 +77,30 @@ class Stock:
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up exactly the given number of pieces of each length.
 
-    From the longest piece down, each gap is filled exactly if one, two or three pieces can do so. What finds no
-    complement is placed by best fit.
+    From the longest piece down, each gap is filled exactly if one, two or three pieces can do so, and the residue
+    is placed by best fit. Exact fills can leave an awkward residue, so several points of handing over are tried.
     """
+    plans = (_plan(counts, capacity, int(share * capacity)) for share in HAND_OVER_SHARES)
+    return min(plans, key=lambda plan: sum(pattern.copies for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, hand_over: int) -> list[Pattern]:
     stock, plan = Stock(counts, capacity), []
-    for length in range(capacity, 0, -1):
+    for length in range(capacity, hand_over, -1):
         while stock.counts[length] and (lengths := _sequence_from(length, stock, capacity)):
             plan.append(stock.take(lengths))
     return plan + best_fit({length: int(n) for length, n in enumerate(stock.counts) if n}, capacity)
 
 
 def _sequence_from(length: int, stock: Stock, capacity: int) -> tuple[int, ...] | None:
+    """Complete a sequence. A gap without a complement takes the longest piece that fits, and is tried again."""
     lengths = (length,)
     while gap := capacity - sum(lengths):
         if complement := stock.complement(gap, lengths):
             return lengths + complement
-        # A piece of over half the capacity opens a sequence in any case. It gets its best fit right away,
-        # before wider gaps use up the short pieces. Any other piece waits for the end.
-        if 2 * length <= capacity:
-            return None
         if not (filler := stock.longest(gap, lengths)):
-            break
+            # A piece of over half the capacity needs a sequence in any case. Others may yet fill someone's gap.
+            return lengths if 2 * length > capacity else None
         lengths += (filler,)
     return lengths
 
