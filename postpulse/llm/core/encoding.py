@@ -74,13 +74,10 @@ class Encoder:
 
     def chunks(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """The chunks of all texts as rows of bytes, and the offsets of each text's chunks among them."""
-        data = texts.values
-        is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(np.logical_or.reduce([data[:-1] == blank for blank in CUT_BEFORE]))
-        is_cut[blanks] = self._is_visible[data[blanks + 1]]
+        is_cut = self._is_cut(texts.values)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return Ragged(data, cuts), np.searchsorted(cuts, texts.offsets)
+        return Ragged(texts.values, cuts), np.searchsorted(cuts, texts.offsets)
 
     def look_up(self, chunks: Ragged) -> tuple[np.ndarray, Ragged]:
         """For each chunk a row number, and the table of ids that these point into."""
@@ -88,7 +85,8 @@ class Encoder:
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
         unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(unknown, self._encode_chunks([distinct[number] for number in unknown])):
+        new_chunks = Ragged.of_binary(numbered.dictionary.take(np.array(unknown, np.int64)))
+        for number, ids in zip(unknown, self._encode_chunks(new_chunks)):
             packed[number] = self._known[distinct[number]] = ids
         # Frequent chunks are met early, so it is the latest that are forgotten.
         if len(self._known) > REMEMBERED_CHUNKS:
@@ -102,17 +100,23 @@ class Encoder:
         numbers, ids = self.look_up(chunks)
         return Ragged(numbers, offsets).expand(ids)
 
-    def _encode_chunks(self, chunks: list[bytes]) -> np.ndarray:
-        words = list(map(bytes.decode, chunks))
-        calls = ([words[first : first + CHUNKS_PER_CALL]] for first in range(0, len(words), CHUNKS_PER_CALL))
-        encoded = (
-            self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
-            for call in calls
-        )
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+    def _encode_chunks(self, chunks: Ragged) -> np.ndarray:
+        """Each chunk's packed ids. Chunks that begin with a cut are strung together, which saves calls."""
+        firsts = chunks.offsets[:-1]
+        starts_text = (chunks.lengths < 2) | ~self._is_cut(chunks.values)[firsts]
+        starts_text[::CHUNKS_PER_CALL] = True
+        texts = Ragged(chunks.values, np.append(firsts[starts_text], len(chunks.values))).to_binary().cast(pa.string())
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts.to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), "<u4")
         # Tokens cover the bytes exactly, so the two running lengths meet wherever a chunk ends.
-        ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, chunks))), side="right")
-        return Ragged(ids, np.append(0, ends)).to_binary().to_numpy(zero_copy_only=False)
+        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), chunks.offsets, side="right")
+        return Ragged(ids, offsets).to_binary().to_numpy(zero_copy_only=False)
+
+    def _is_cut(self, data: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        blanks = np.flatnonzero(np.logical_or.reduce([data[:-1] == blank for blank in CUT_BEFORE]))
+        is_cut[blanks] = self._is_visible[data[blanks + 1]]
+        return is_cut
 
 
 @lru_cache(maxsize=1)
