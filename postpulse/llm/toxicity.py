@@ -38,7 +38,8 @@ class Training:
     max_examples: int = 40_000  # Labelled documents, of which each label gets up to half.
     max_entries: int = 8_000_000  # Their expected distinct buckets with a vector, in total. Beyond it, fewer are used.
     max_buckets: int = 50_000  # Buckets with a vector.
-    min_evidence: float = 12.0  # The G statistic, of presence against label, that earns a bucket its vector.
+    min_evidence: float = 20.0  # The G statistic, of presence against label, that a bucket needs for a vector.
+    min_odds_ratio: float = 4.0  # The factor by which its presence must also change the odds, either way.
     dimensions: int = 8
     steps: int = 400
     batch_size: int = 1024
@@ -165,7 +166,7 @@ def _distinct_buckets(column: pa.Array) -> Ragged:
 
 
 def _telling_buckets(examples: DataFrame, totals: dict[str, int], training: Training) -> DataFrame:
-    """The buckets whose presence in a document depends most clearly on its label."""
+    """The buckets whose presence in a document depends clearly and strongly on its label."""
 
     def x_log_x(*counts: str | int) -> str:
         return "(" + " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts) + ")"
@@ -173,10 +174,11 @@ def _telling_buckets(examples: DataFrame, totals: dict[str, int], training: Trai
     n_clean, n_toxic, n_all = totals["clean"], totals["toxic"], sum(totals.values())
     cells = x_log_x("clean", "toxic", f"{n_clean} - clean", f"{n_toxic} - toxic", n_all)
     margins = x_log_x("uses", f"{n_all} - uses", n_clean, n_toxic)
+    odds_ratio = f"(toxic + 0.5D) / ({n_toxic} - toxic + 0.5D) * ({n_clean} - clean + 0.5D) / (clean + 0.5D)"
     return (
         count_keys(examples, _distinct_buckets, clean=0, toxic=1)
         .withColumn("evidence", F.expr(f"2 * ({cells} - {margins})"))
-        .where(F.col("evidence") >= training.min_evidence)
+        .where(f"evidence >= {training.min_evidence} AND abs(ln({odds_ratio})) >= ln({training.min_odds_ratio})")
         .orderBy(F.desc("evidence"), "key")
         .limit(training.max_buckets)
     )
