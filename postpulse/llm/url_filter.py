@@ -4,6 +4,8 @@ The rules' own verdicts, and any further examples, split the URLs into accepted
 variable-order Markov model with Witten-Bell smoothing, in which a context defers to the next shorter one the more
 varied its continuations are. A URL's *ratio* is the difference of its two log-likelihoods per character. A fifth of
 the examples is kept out of training, and calibrates the ratio into a probability by Platt's method.
+
+The models read A to Z as lower case, and a character outside ASCII as its UTF-8 bytes, as percent-encoding does.
 """
 
 from functools import partial
