@@ -32,7 +32,7 @@ class ResultTables(NamedTuple):
 
 
 def analyze(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The valid messages, decoded and labelled. Works on streams, and needs no shuffle."""
+    """The valid messages, decoded and labelled. Works on streams, and needs no shuffle with a small lexicon."""
     return with_sentiment(decode_messages(messages), "text", lexicon)
 
 

@@ -1,8 +1,8 @@
 """Sentiment scores and labels from a lexicon, with boosters, negation and contrast.
 
 The same rules run in two forms. ``score_sentiment`` works inside each row, so it suits streams and texts that
-must be kept, and never shuffles. ``score_distinct`` joins tokens to the lexicon and sums them up again. That
-takes about a third less processor time, and its shuffle is the one that removes repeated posts anyway.
+must be kept, and only shuffles for a very large lexicon. ``score_distinct`` joins tokens to the lexicon and sums them
+up again. That takes about a third less processor time, and its shuffle is the one that removes repeated posts anyway.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,36 +7,73 @@ both the anchor and the phrase as plain substrings.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import longest_substrings, names_keyword
-from postpulse.operators.frames import constant, rows_if_few, with_computed
+from postpulse.operators.frames import constant, literal_rows, rows_if_few, with_computed
+from postpulse.operators.lookups import with_entries
 
 # Up to this many phrases travel to the executors with the query plan. A larger table is joined.
 INLINE_PHRASES = 5_000
 
-# A large table is joined on this many leading characters of each anchor.
-JOIN_KEY_LENGTH = 4
+# A word can only occur where its first characters do, which makes the search an equi-join. These are tried in turn.
+JOIN_KEY_LENGTHS = (8, 4, 2, 1, 0)
 
 _LISTS_BY_ANCHOR = "map<string, array<string>>"
 
 
+def _join_key(word: str) -> Column:
+    length = " ".join(f"WHEN length({word}) >= {length} THEN {length}" for length in JOIN_KEY_LENGTHS)
+    return F.expr(f"left({word}, CASE {length} END)")
+
+
+def _possible_keys(lowered: str, table: DataFrame, word: str) -> Column:
+    """The different pieces of a text that are as long as the join key of some word in the table."""
+    lengths = table.agg(F.collect_set(F.length(_join_key(word)))).first()[0] or JOIN_KEY_LENGTHS[:1]
+    pieces = [F.regexp_extract_all(lowered, F.lit(f"(?s)(?=(.{{{length}}})).?"), 1) for length in lengths]
+    return F.array_distinct(F.concat(*pieces))
+
+
+def _with_joined_phrases(rows: DataFrame, lowered: str, table: DataFrame, *alike: str) -> DataFrame:
+    """Add the ``phrases`` that a text contains, of those rows of the table that agree with it in ``alike``."""
+    keys = F.transform(_possible_keys(lowered, table, "phrase"), lambda piece: F.xxhash64(*alike, piece))
+    entries = table.select(F.xxhash64(*alike, _join_key("phrase")).alias("key"), F.col("phrase").alias("entry"))
+    found = with_entries(with_computed(rows, _keys=keys), "_keys", entries.distinct(), "_listed")
+    return with_computed(found, phrases=F.sort_array(_contained("_listed", lowered))).drop("_keys", "_listed")
+
+
+def _contained(phrases: Column | str, lowered: str) -> Column:
+    return F.filter(phrases, lambda phrase: F.contains(lowered, phrase))
+
+
 @dataclass(frozen=True)
 class Topic:
-    """One topic, given as parameters in lower case."""
+    """One topic in lower case. Its phrases are a list, or a table of any size with the column ``phrase``."""
 
     anchor: str
-    phrases: tuple[str, ...]
+    phrases: tuple[str, ...] | DataFrame
+
+    def phrase_table(self, spark: SparkSession) -> DataFrame:
+        if isinstance(self.phrases, DataFrame):
+            return self.phrases.select("phrase")
+        return literal_rows(spark, "phrase string", zip(self.phrases))
 
     def is_named(self, lowered: Column) -> Column:
         """Whether the anchor stands in the text as a whole word."""
         return names_keyword(lowered, F.lit(self.anchor))
 
-    def phrases_in(self, lowered: Column) -> Column:
-        """The different phrases that the text matches; null unless it contains the anchor."""
-        phrases = constant(sorted(set(self.phrases)), "array<string>")
-        return F.when(lowered.contains(self.anchor), F.filter(phrases, lambda phrase: lowered.contains(phrase)))
+    def with_phrases(self, rows: DataFrame, lowered: str) -> DataFrame:
+        """Add the different ``phrases`` in a lower-cased text, null for a null text. It works on streams."""
+        if isinstance(self.phrases, DataFrame):
+            return _with_joined_phrases(rows, lowered, self.phrases)
+        listed = constant(sorted(set(self.phrases)), "array<string>")
+        return with_computed(rows, phrases=F.when(F.isnotnull(lowered), _contained(listed, lowered)))
+
+    def mentions(self, posts: DataFrame) -> DataFrame:
+        """The posts whose ``text`` contains the anchor, with the possibly empty array of matching ``phrases``."""
+        anchored = with_computed(posts, _lowered=F.lower("text")).where(F.col("_lowered").contains(self.anchor))
+        return self.with_phrases(anchored, "_lowered").drop("_lowered")
 
 
 class TopicTable:
@@ -52,10 +89,9 @@ class TopicTable:
 
     def topic(self, anchor: str) -> Topic:
         """One of the topics, for the jobs that follow a single one."""
-        rows = rows_if_few(self.table.where(F.col("anchor") == anchor), self._inline_limit)
-        if rows is None:
-            raise ValueError(f"topic {anchor!r} has over {self._inline_limit} phrases; match it as a table")
-        return Topic(anchor, tuple(sorted({row.phrase for row in rows})))
+        phrases = self.table.where(F.col("anchor") == anchor).select("phrase")
+        rows = rows_if_few(phrases, self._inline_limit)
+        return Topic(anchor, phrases if rows is None else tuple(sorted({row.phrase for row in rows})))
 
     def mentions(self, posts: DataFrame) -> DataFrame:
         """One row per post and anchor in its ``text``, with the possibly empty array of matching ``phrases``.
@@ -63,9 +99,11 @@ class TopicTable:
         It keeps no state, so it also works on streams.
         """
         lowered = with_computed(posts, _lowered=F.lower("text"))
-        found = self._anchors_by_join(lowered) if self._rows is None else self._anchors_inline(lowered)
-        matching = F.expr("filter(_listed, phrase -> contains(_lowered, phrase))")
-        return with_computed(found, phrases=matching).select(*posts.columns, "anchor", "phrases")
+        if self._rows is None:
+            found = _with_joined_phrases(self._anchors_by_join(lowered), "_lowered", self.table, "anchor")
+        else:
+            found = with_computed(self._anchors_inline(lowered), phrases=_contained("_listed", "_lowered"))
+        return found.select(*posts.columns, "anchor", "phrases")
 
     def members(self, posts: DataFrame) -> DataFrame:
         """The rows of ``mentions`` that match at least one phrase."""
@@ -89,29 +127,19 @@ class TopicTable:
         return anchored.withColumn("_listed", constant(listed, _LISTS_BY_ANCHOR)[F.col("anchor")])
 
     def _anchors_by_join(self, lowered: DataFrame) -> DataFrame:
-        """An anchor can only occur where its first characters do, which makes the search an equi-join."""
-        topics = (
-            self.table.groupBy("anchor")
-            .agg(F.sort_array(F.collect_set("phrase")).alias("_listed"))
-            .withColumn("_start", F.substring("anchor", 1, JOIN_KEY_LENGTH))
-        )
-        lengths = topics.agg(F.collect_set(F.length("_start"))).first()[0]
-        pieces = [F.regexp_extract_all("_lowered", F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths]
-        starts = lowered.withColumn("_start", F.explode(F.array_distinct(F.concat(*pieces))))
-        return starts.join(topics, "_start").where(F.contains("_lowered", "anchor"))
+        anchors = self.table.select("anchor", _join_key("anchor").alias("_start")).distinct()
+        starts = lowered.withColumn("_start", F.explode(_possible_keys("_lowered", self.table, "anchor")))
+        return starts.join(anchors, "_start").where(F.contains("_lowered", "anchor"))
 
 
 def filter_topic(posts: DataFrame, topic: Topic) -> DataFrame:
     """Keep each post that matches the topic once, with the number of phrases it matches as ``n_phrases``."""
-    lowered = with_computed(posts, _lowered=F.lower("text"))
-    counted = with_computed(lowered, n_phrases=F.size(topic.phrases_in(F.col("_lowered"))))
-    return counted.where("n_phrases > 0").drop("_lowered")
+    return topic.mentions(posts).withColumn("n_phrases", F.size("phrases")).where("n_phrases > 0").drop("phrases")
 
 
 def match_phrases(posts: DataFrame, topic: Topic) -> DataFrame:
     """Give a post once for each ``phrase`` of the topic that it matches."""
-    lowered = with_computed(posts, _lowered=F.lower("text"))
-    return lowered.withColumn("phrase", F.explode(topic.phrases_in(F.col("_lowered")))).drop("_lowered")
+    return topic.mentions(posts).withColumn("phrase", F.explode("phrases")).drop("phrases")
 
 
 def tracked_keywords(posts: DataFrame, topics: TopicTable) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Word tables (the lexicon and the stop words) and how tokens are looked up in them."""
+"""Word tables (lexicon, idioms and stop words) and how tokens are looked up in them."""
 
 import zlib
 from collections.abc import Callable
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.polarity import MILLION, NEGATION_PERCENT
-from postpulse.operators.frames import constant, has_few_rows, lookup_join, rows_if_few, union_all, with_computed
+from postpulse.operators.frames import constant, has_few_rows, rows_if_few, union_all, with_computed
+from postpulse.operators.lookups import with_entries
 
 # Up to this many words travel to the executors with the query plan. A larger table is joined.
 INLINE_WORDS = 50_000
@@ -17,6 +18,8 @@ INLINE_WORDS = 50_000
 # Spark searches a map key by key, so the words are dealt over many maps of about this size.
 WORDS_PER_MAP = 6
 
+_IN_MILLIONTHS = f"bigint(try_cast(valence AS decimal(12, 6)) * {MILLION}) AS valence"
+
 
 class WordTable:
     """A table of ``word`` and further columns, which make up the word's entry.
@@ -45,11 +48,11 @@ class WordTable:
     def look_up(self, frame: DataFrame, tokens: str, into: str, result: str = "entries") -> DataFrame:
         """Add the column ``into`` from the SQL ``result``, in which ``entries`` holds each token's entry.
 
-        A token that isn't in the table has a null entry. With a small table this needs no shuffle and also
-        works on streams.
+        A token that isn't in the table has a null entry. This keeps no state, and so works on streams. With a
+        small table it also needs no shuffle.
         """
         if self._rows is None:
-            found = self._look_up_by_join(frame, tokens, "_found")
+            found = with_entries(frame, tokens, self._entry_table(), "_found")
         else:
             found = frame.withColumn("_found", F.transform(tokens, self._entry_of))
         # The lambda binds the entries once, however often the result refers to them.
@@ -77,22 +80,9 @@ class WordTable:
         by_checksum = constant(maps, "array<map<string, int>>")
         return lambda token: F.get(by_number, F.get(by_checksum, (F.crc32(token) % len(maps)).cast("int"))[token])
 
-    def _look_up_by_join(self, frame: DataFrame, tokens: str, into: str) -> DataFrame:
-        """Resolve each different token list once, then hand the result to all the rows that hold it."""
-        if frame.isStreaming:
-            raise ValueError("this word table is too large for a stream; apply it inside foreachBatch")
-        keyed = frame.withColumn("_list", F.sha2(F.to_json(tokens), 256))
-        entries = self.table.groupBy("word").agg(
-            F.struct(*[F.max(field).alias(field) for field in self._fields]).alias("entry")
-        )
-        words = keyed.select("_list", tokens).distinct().select("_list", F.posexplode_outer(tokens))
-        resolved = (
-            lookup_join(words.toDF("_list", "place", "word"), entries, "word", "left")
-            .groupBy("_list")
-            .agg(F.expr("collect_list(struct(place, entry)) FILTER (WHERE place IS NOT NULL)").alias(into))
-            .withColumn(into, F.sort_array(into)["entry"])
-        )
-        return lookup_join(keyed, resolved, "_list", "left").drop("_list")
+    def _entry_table(self) -> DataFrame:
+        entry = F.struct(*[F.max(field).alias(field) for field in self._fields])
+        return self.table.groupBy(F.col("word").alias("key")).agg(entry.alias("entry"))
 
 
 class Lexicon(WordTable):
@@ -105,9 +95,7 @@ class Lexicon(WordTable):
 
     def __init__(self, valences: DataFrame, modifiers: DataFrame, inline_limit: int = INLINE_WORDS):
         self.valences = valences
-        self.opinions = valences.selectExpr(
-            "word", f"bigint(try_cast(valence AS decimal(12, 6)) * {MILLION}) AS valence"
-        )
+        self.opinions = valences.selectExpr("word", _IN_MILLIONTHS)
         self.modifiers = modifiers.selectExpr(
             "word",
             "CASE kind WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END AS push",
@@ -116,6 +104,35 @@ class Lexicon(WordTable):
         super().__init__(union_all([self.opinions, self.modifiers]), inline_limit)
 
 
+class Idioms(WordTable):
+    """Phrases whose meaning isn't that of their words, from a table of lower-case ``phrase`` and ``valence``.
+
+    A phrase's entry holds its valence in millionths. That of its first word holds the most words that follow.
+    """
+
+    def __init__(self, idioms: DataFrame, inline_limit: int = INLINE_WORDS):
+        phrases = idioms.selectExpr("phrase AS word", _IN_MILLIONTHS)
+        first_word = F.substring_index("phrase", " ", 1).alias("word")
+        openings = idioms.groupBy(first_word).agg(F.expr("max(size(split(phrase, ' '))) AS longest"))
+        super().__init__(union_all([phrases, openings]), inline_limit)
+
+    def find(self, frame: DataFrame, words: str, into: str) -> DataFrame:
+        """Add an array with the ``start``, ``end`` and ``valence`` of the idioms in an array of lower-case words.
+
+        Of idioms that overlap, the one that starts first counts, and then the longest.
+        """
+        spans = """flatten(transform(entries, (entry, start) -> if(entry.longest IS NULL, array(),
+            transform(sequence(start + entry.longest, start + 1), end -> struct(start AS start, end AS end)))))"""
+        spelled = f"transform(_spans, span -> array_join(slice({words}, span.start + 1, span.end - span.start), ' '))"
+        chosen = """aggregate(
+            zip_with(_spans, entries, (span, entry) -> struct(span.start, span.end, entry.valence)),
+            cast(array() AS array<struct<start: int, end: int, valence: bigint>>),
+            (found, next) -> if(next.valence IS NULL OR next.start < try_element_at(found, -1).end,
+                found, array_append(found, next)))"""
+        opened = with_computed(self.look_up(frame, words, "_spans", spans), _spelled=F.expr(spelled))
+        return self.look_up(opened, "_spelled", into, chosen).drop("_spans", "_spelled")
+
+
 class StopWords(WordTable):
     """The words that are never terms, from a table with the column ``word``."""
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.labels import NEGATIVE
 from postpulse.operators.analysis import analyze
-from postpulse.operators.frames import constant, union_all
+from postpulse.operators.frames import union_all
 from postpulse.operators.ordering import BLOCK, range_blocks
 from postpulse.operators.topics import Topic
 from postpulse.operators.words import Lexicon
@@ -102,7 +102,7 @@ class LiveNegativeAlerts(StreamJob):
 
     def __init__(self, folder: Folder, topic: Topic, lexicon: Lexicon, rule: AlertRule = AlertRule()):
         super().__init__(folder)
-        self._phrases = sorted(set(topic.phrases))
+        self._topic = topic
         self._lexicon = lexicon
         self._rule = rule
         self._trace = Snapshots(
@@ -120,11 +120,10 @@ class LiveNegativeAlerts(StreamJob):
         return {"alerts": stream.writeStream.foreachBatch(self._advance)}
 
     def _events(self, messages: DataFrame) -> DataFrame:
-        phrases = constant(self._phrases, "array<string>")
         return (
-            analyze(messages, self._lexicon)
+            self._topic.with_phrases(analyze(messages, self._lexicon), "status")
             .withColumn("negative", (F.col("sentiment") == NEGATIVE).cast("int"))
-            .withColumn("phrase", F.explode(F.filter(phrases, lambda phrase: F.contains("status", phrase))))
+            .withColumn("phrase", F.explode("phrases"))
             .select(*_EVENT)
         )
 
@@ -136,7 +135,7 @@ class LiveNegativeAlerts(StreamJob):
         finally:
             events.unpersist()
         changed = (
-            self._trace.read()
+            self._trace.before(batch_id + 1)
             .where("turns")
             .groupBy("phrase", "raised_id", "raised_at")
             .agg(

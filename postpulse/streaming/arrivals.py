@@ -12,12 +12,12 @@ from postpulse.functions.labels import LABELS
 from postpulse.functions.times import HOUR_MS
 from postpulse.operators.feed import timed_posts
 from postpulse.operators.messages import decode_messages
+from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon
 from postpulse.sources.folders import Folder
 from postpulse.sources.logs import AppendLog, batch_name
 from postpulse.sources.workspace import materialize_and_measure, scratch_folder
 from postpulse.streaming.job import StreamJob
-from postpulse.streaming.labelling import LabellingJob
 
 
 def _clocked(stream: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class LiveDistinctMessages(StreamJob):
         return {"posts": writer.foreachBatch(lambda rows, batch_id: self.log.append(batch_name(batch_id), rows))}
 
 
-class LiveReplyPairs(LabellingJob):
+class LiveReplyPairs(StreamJob):
     """Logs each quick reply with the post that it answers, as soon as both have arrived, in either order.
 
     The state has one row per post id. A reply touches its parent's row, which brings that row into the batch.
@@ -56,7 +56,8 @@ class LiveReplyPairs(LabellingJob):
     """
 
     def __init__(self, folder: Folder, lexicon: Lexicon, max_delay_ms: int = HOUR_MS):
-        super().__init__(folder, lexicon)
+        super().__init__(folder)
+        self._lexicon = lexicon
         self._max_delay_ms = max_delay_ms
         self._waiting = AppendLog(
             folder / "waiting", "reply_id bigint, parent_id bigint, reply_ms bigint, reply_label int, since bigint"
@@ -66,12 +67,10 @@ class LiveReplyPairs(LabellingJob):
             "reply_id bigint, parent_id bigint, delay_ms bigint, reply_sentiment string, parent_sentiment string",
         )
 
-    def _parse(self, stream: DataFrame) -> DataFrame:
-        return timed_posts(stream.where("text IS NOT NULL")).select("post_id", "reply_to_id", "posted_ms", "text")
-
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        posts = timed_posts(stream.where("text IS NOT NULL")).select("post_id", "reply_to_id", "posted_ms", "text")
         touches = (
-            self._labelled(self._texts(stream))
+            with_sentiment(posts, "text", self._lexicon)
             .withColumn("answers", F.nullif("reply_to_id", "post_id"))
             .withColumn("label", F.array_position(F.lit(list(LABELS)), F.col("sentiment")).cast("int"))
             .selectExpr("stack(2, post_id, posted_ms, label, answers, answers, NULL, NULL, NULL)")

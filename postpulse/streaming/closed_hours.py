@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.labels import label_counts
-from postpulse.functions.text import fold_case
 from postpulse.functions.times import HOUR_MS, hour_key
 from postpulse.operators.frames import union_all
-from postpulse.operators.messages import check_messages
+from postpulse.operators.messages import decode_messages
+from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.words import Lexicon
 from postpulse.schemas import column_types
 from postpulse.sources.folders import Folder
-from postpulse.streaming.labelling import LabellingJob
+from postpulse.streaming.job import StreamJob
 
 # Longer than the span from 1970 to the latest time that a message can state.
 _NEVER = "365000 days"
 
 
-class LiveClosedHours(LabellingJob):
+class LiveClosedHours(StreamJob):
     """Counts the messages that arrive before their hour's deadline, and logs the others as late.
 
     Batches must come in order of ``arrived_at``, which alone drives the watermark. The counted rows join the
@@ -32,20 +32,17 @@ class LiveClosedHours(LabellingJob):
     }
 
     def __init__(self, folder: Folder, lexicon: Lexicon, wait_hours: int = 2):
-        super().__init__(folder, lexicon)
+        super().__init__(folder)
+        self._lexicon = lexicon
         self._wait_ms = wait_hours * HOUR_MS
 
-    def _parse(self, stream: DataFrame) -> DataFrame:
-        """Invalid messages stay, without a ``status_time``, because their arrival also closes hours."""
-        return check_messages(stream).select("message_id", "arrived_at", "status_time", "text")
-
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         last_open_hour = hour_key("status_time") + self._wait_ms
         is_late = hour_key("arrived_at") > last_open_hour
-        texts = self._texts(stream)
-        on_time = self._labelled(texts.where(~is_late))
-        late = texts.where(is_late).withColumn("status", fold_case("text"))
+        decoded = decode_messages(stream)
+        on_time = with_sentiment(decoded.where(~is_late).select("status_time", "text"), "text", self._lexicon)
         counted = on_time.select(F.timestamp_millis(last_open_hour).alias("time"), "sentiment")
+        # The arrival of an invalid message also closes hours.
         clock = stream.selectExpr("arrived_at AS time")
         hours = (
             union_all([clock.withWatermark("time", "0 seconds"), counted.withWatermark("time", _NEVER)])
@@ -54,7 +51,7 @@ class LiveClosedHours(LabellingJob):
             .where("n_negative + n_neutral + n_positive > 0")
             .withColumn("hour_ms", F.unix_millis("window.start") - self._wait_ms)
         )
-        return {"hours": self._sink("hours", hours), "late": self._sink("late", late)}
+        return {"hours": self._sink("hours", hours), "late": self._sink("late", decoded.where(is_late))}
 
     def _sink(self, name: str, rows: DataFrame) -> DataStreamWriter:
         writer = rows.select(*column_types(self._SCHEMAS[name])).writeStream

@@ -16,6 +16,7 @@ from postpulse.functions.times import HOUR_MS, floor_to, has_known_time
 from postpulse.operators.feed import ENGLISH, feed_posts, filter_language
 from postpulse.operators.frames import union_all
 from postpulse.operators.rankings import occurrences
+from postpulse.operators.scoring import with_sentiment
 from postpulse.operators.sentiment import hourly_sentiment
 from postpulse.operators.topics import TopicTable
 from postpulse.operators.words import Lexicon
@@ -23,7 +24,6 @@ from postpulse.schemas import column_types
 from postpulse.sources.folders import Folder
 from postpulse.sources.logs import UpsertTable
 from postpulse.streaming.job import StreamJob
-from postpulse.streaming.labelling import LabellingJob
 
 
 class LiveCounts(StreamJob):
@@ -78,22 +78,22 @@ class LiveItemCounts(LiveCounts):
         )
 
 
-class LiveTopicSentiment(LabellingJob, LiveCounts):
+class LiveTopicSentiment(LiveCounts):
     """Every topic's label shares, straight from feed lines. A post counts once per topic that it matches."""
 
     keys = "anchor string"
     values = "n bigint, n_negative bigint, n_neutral bigint, n_positive bigint"
 
     def __init__(self, folder: Folder, topics: TopicTable, lexicon: Lexicon, languages: Sequence[str] = ENGLISH):
-        super().__init__(folder, lexicon)
+        super().__init__(folder)
+        self._lexicon = lexicon
         self._topics = topics
         self._languages = languages
 
-    def _parse(self, stream: DataFrame) -> DataFrame:
-        return self._topics.members(filter_language(feed_posts(stream), self._languages)).select("anchor", "text")
-
     def _aggregate(self, stream: DataFrame) -> DataFrame:
-        return self._labelled(self._texts(stream)).groupBy("anchor").agg(F.count("*").alias("n"), *label_counts())
+        members = self._topics.members(filter_language(feed_posts(stream), self._languages).select("text"))
+        labelled = with_sentiment(members.drop("phrases"), "text", self._lexicon)
+        return labelled.groupBy("anchor").agg(F.count("*").alias("n"), *label_counts())
 
     def current(self) -> DataFrame:
         shares = [percent(F.col(f"n_{label}"), F.col("n")).alias(f"pct_{label}") for label in map(str.lower, LABELS)]

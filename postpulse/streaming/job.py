@@ -56,10 +56,6 @@ class StreamJob(Runnable):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs by name."""
 
-    def has_progress(self) -> bool:
-        """Whether the job has been started in its folder before."""
-        return (self.folder / "progress").exists()
-
     def _settings_in(self, spark: SparkSession) -> dict[str, str]:
         """What the job needs, and what suits it where the session has made no choice of its own."""
         suitable = dict(session.PARQUET_SETTINGS)

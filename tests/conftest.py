@@ -51,6 +51,13 @@ def lexicon(lexicon_tables):
     return Lexicon(*lexicon_tables)
 
 
+@pytest.fixture(scope="session")
+def large_lexicon(spark, lexicon_tables):
+    """The same lexicon with 60,000 further words, from slang0 on, which are all favourable."""
+    valences, modifiers = lexicon_tables
+    return Lexicon(valences.union(spark.range(60_000).selectExpr("'slang' || id", "3D")), modifiers)
+
+
 @pytest.fixture(scope="session")
 def stop_words(spark):
     return StopWords(frame(spark, "word string", *[(word,) for word in plain.STOP_WORDS]))

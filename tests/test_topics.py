@@ -1,11 +1,16 @@
 """Topic matching. The posts are made up."""
 
+import importlib
+
 import pytest
 
 from postpulse.operators.topics import Topic, TopicTable, filter_topic, match_phrases
+from postpulse.plans.catalog import named_queries
+from postpulse.plans.ingest import crawl_feed
+from postpulse.plans.ingest_sql import CRAWLED_POSTS
 from postpulse.schemas import POSTS, TOPIC_PHRASES
-from tests.odd_tables import TOPICS, odd_rows
-from tests.support import assert_rows, frame, posts_frame
+from tests.odd_tables import TOPICS, WORDS, odd_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, posts_frame, sql_rows
 
 TOPIC = Topic("acme", ("outage", "service outage", "refund", "refund"))
 
@@ -31,8 +36,33 @@ def test_a_topic_table_matches_like_nested_loops(spark, inline_limit):
     assert_rows(topics.matches(frame(spark, POSTS, *posts)).select("post_id", "anchor", "phrase"), expected)
 
 
-def test_a_single_topic_is_never_cut_short(spark):
-    topics = TopicTable(frame(spark, TOPIC_PHRASES, *TOPICS), inline_limit=2)
-    assert topics.topic("acmecorp") == Topic("acmecorp", ("a++ plan", "refund"))
-    with pytest.raises(ValueError, match="match it as a table"):
-        topics.topic("acme")
+@pytest.fixture(scope="module")
+def large_topic(tmp_path_factory):
+    """The odd tables with 6,000 further phrases, most of which begin like a text's words and then differ."""
+    tables = odd_rows()
+    more = [("acme", f"{WORDS[number % len(WORDS)].lower()} {number}") for number in range(6000)]
+    tables["topic_phrases"] += [*more, ("acme", "😀"), ("acme", "#a"), ("acme", "bad")]
+    return write_tables(tmp_path_factory.mktemp("large-topic"), tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "feed_funnel",
+        "feed_to_report",
+        "filter_topic",
+        "live_negative_alerts",
+        "match_phrases",
+        "posts_on_topic",
+        "topic_expansion",
+        "write_messages",
+    ],
+)
+def test_a_topic_of_six_thousand_phrases_gives_what_a_nested_loop_does(spark, large_topic, name):
+    query = named_queries()[name]
+    statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+    assert assert_matches_sql(query(spark, large_topic), statement, large_topic)
+
+
+def test_a_topic_of_six_thousand_phrases_is_crawled(spark, large_topic):
+    assert_rows(crawl_feed(spark, large_topic).drop("payload"), sql_rows(CRAWLED_POSTS, large_topic))
