@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from postpulse.functions.times import slot_end
+from postpulse.jobs.digests import content_sum, digest
 from postpulse.operators.analysis import BATCH_SECONDS, result_tables, stamp_batch
 from postpulse.operators.messages import check_for_storage, split_invalid
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.session import in_parallel
 from postpulse.sources.logs import AppendLog
 from postpulse.sources.store import ResultStore
-from postpulse.sources.workspace import materialize, scratch_folder
+from postpulse.sources.workspace import materialize_and_measure, scratch_folder
 
 
 def backfill(
@@ -25,13 +26,20 @@ def backfill(
 ) -> None:
     """Analyze all messages as if each had been processed at the end of the slot in which it arrived.
 
-    The rows are stored under ``name``. A second run of that name adds only the tables that the first did not
-    finish, so another stretch of the log needs another name.
+    The store records which messages and word tables ``name`` was used for. A second run with the same ones adds
+    only what the first did not finish. A run with others is refused, since it might repeat some of the messages:
+    a further stretch of the log needs a name of its own.
     """
     spark = messages.sparkSession
     store.create_tables()
     with scratch_folder(spark) as scratch:
-        stamped = stamp_batch(messages, slot_end("arrived_at", batch_seconds))
-        valid, rejected = split_invalid(materialize(check_for_storage(stamped), scratch))
+        checked = check_for_storage(stamp_batch(messages, slot_end("arrived_at", batch_seconds)))
+        checked, measured = materialize_and_measure(checked, scratch, content=content_sum(checked))
+        batch = f"{name}~{digest(lexicon.table, stop_words.table, measured=measured['content'])}"
+        if not store.holds_only(batch, among=f"{name}~"):
+            raise ValueError(f"the store has a backfill {name!r} of other messages or word tables; use another name")
+        valid, rejected = split_invalid(checked)
         tables = result_tables(valid, lexicon, stop_words)
-        in_parallel(spark, [partial(rejects.append, name, rejected), partial(store.append_all, name, tables)])
+        in_parallel(
+            spark, [partial(rejects.append, batch, rejected), partial(store.append_all, batch, tables, bulk=True)]
+        )

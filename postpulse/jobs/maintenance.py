@@ -1,72 +1,74 @@
-"""Jobs that write a better copy of the stored tables. None of them touches its input."""
+"""Jobs that write a better copy of the stored tables.
+
+None of them touches its input. Each can be run again after a failure, and refuses a target that was made from
+anything else.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from postpulse.functions.times import utc_day
+from postpulse.jobs.digests import digest
 from postpulse.operators import upkeep
 from postpulse.operators.analysis import ResultTables
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.schemas import RESULT_TABLES, STATUSES
 from postpulse.session import in_parallel
 from postpulse.sources.folders import Folder
-from postpulse.sources.store import ResultStore
+from postpulse.sources.logs import ROWS_PER_FILE
+from postpulse.sources.store import ParquetStore, ResultStore
 from postpulse.sources.workspace import materialize
 
-ROWS_PER_FILE = 10_000_000
-REPAIR_BATCH = "repair"
-
 
 def repair(tables: ResultTables, stop_words: StopWords, target: ResultStore) -> DataFrame:
     """Copy the tables to ``target`` with the rows that interrupted batches never wrote, and list those."""
     target.create_tables()
-    if not target.holds_only(REPAIR_BATCH):
+    batch = f"repair-{digest(*tables, stop_words.table)}"
+    if not target.holds_only(batch):
         raise ValueError("a repair writes a whole copy, so it needs a target of its own")
     missing = materialize(upkeep.missing_rows(tables, stop_words))
-    target.append_all(REPAIR_BATCH, upkeep.repaired(tables, missing))
+    target.append_all(batch, upkeep.repaired(tables, missing), bulk=True)
     return missing
 
 
 def relabel_history(statuses: DataFrame, lexicon: Lexicon, target: Folder) -> DataFrame:
     """Write the statuses with new labels, keeping each ``old_label`` beside them, and return that table."""
-    target.publish(lambda draft: upkeep.relabel(statuses, lexicon).write.parquet(draft.path))
-    return target.spark.read.schema(f"{STATUSES}, old_label string").parquet(target.path)
-
+    made_from = digest(statuses, lexicon.table)
 
-def read_day_folders(folder: Folder) -> ResultTables:
-    """The tables that ``compact`` wrote. A filter on their ``day`` column skips the other days' folders."""
-
-    def read(name: str) -> DataFrame:
-        return folder.spark.read.schema(f"{RESULT_TABLES[name]}, day date").parquet((folder / name).path)
+    def write(draft: Folder) -> None:
+        upkeep.relabel(statuses, lexicon).write.parquet(draft.path)
+        (draft / "_made_from").write_text(made_from)
 
-    return ResultTables(*map(read, ResultTables._fields))
+    target.publish(write)
+    if not (target / "_made_from").exists() or (target / "_made_from").read_text() != made_from:
+        raise ValueError(f"{target} wasn't made from these statuses and this lexicon; choose a new folder")
+    return target.spark.read.schema(f"{STATUSES}, old_label string").parquet(target.path)
 
 
-def _check_row_counts(source: ResultTables, copy: Folder) -> None:
+def _check_row_counts(source: ResultTables, copy: ParquetStore) -> None:
     def counts(tables: ResultTables) -> dict[str, int]:
         per_table = [f"count_if(table_name = '{name}') AS {name}" for name in RESULT_TABLES]
         return tables.stacked().selectExpr(*per_table).first().asDict()
 
-    expected, found = in_parallel(copy.spark, [partial(counts, source), partial(counts, read_day_folders(copy))])
+    expected, found = in_parallel(copy.folder.spark, [partial(counts, source), partial(counts, copy.read())])
     if found != expected:
-        raise RuntimeError(f"{copy} holds {found} rows, but its source holds {expected}")
+        raise RuntimeError(f"{copy.folder} holds {found} rows, but its source holds {expected}")
 
 
-def compact(tables: ResultTables, target: Folder, rows_per_file: int = ROWS_PER_FILE) -> ResultTables:
-    """Rewrite the tables as day folders with few files each. The copy appears only once its counts are right.
+def compact(tables: ResultTables, target: Folder, rows_per_file: int = ROWS_PER_FILE, prefix: str = "") -> ParquetStore:
+    """Rewrite the tables as a new store with one folder of few files per day, which an analyzer can go on with.
 
-    Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+    The copy appears only once its counts are right.
     """
 
-    def write_table(name: str, rows: DataFrame, draft: Folder) -> None:
-        days = rows.withColumn("day", utc_day(upkeep.own_time(name))).hint("rebalance", "day")
-        days.write.option("maxRecordsPerFile", rows_per_file).partitionBy("day").parquet((draft / name).path)
-
     def write(draft: Folder) -> None:
-        in_parallel(target.spark, [partial(write_table, name, rows, draft) for name, rows in tables.items()])
-        _check_row_counts(tables, draft)
+        copy = ParquetStore(draft, prefix, rows_per_file)
+        copy.create_tables()
+        loads = [partial(copy.append, name, "compacted", rows, bulk=True) for name, rows in tables.items()]
+        in_parallel(target.spark, loads)
+        _check_row_counts(tables, copy)
 
+    store = ParquetStore(target, prefix)
     if not target.publish(write):
-        _check_row_counts(tables, target)
-    return read_day_folders(target)
+        _check_row_counts(tables, store)
+    return store

@@ -28,7 +28,7 @@ def within_days(tables: ResultTables, first: date, last: date) -> ResultTables:
 
     def cut(name: str, rows: DataFrame) -> DataFrame:
         if "day" in rows.columns:
-            return rows.where(F.col("day").between(first, last))
+            rows = rows.where(F.col("day").between(first, last) | F.isnull("day")).drop("day")
         time = F.col(own_time(name))
         return rows.where((time >= midnight(first)) & (time < midnight(last + timedelta(days=1))))
 

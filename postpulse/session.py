@@ -12,6 +12,9 @@ T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A micro-batch takes at most this much of a file source for each core, so a failure repeats no more than that.
+BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -61,6 +64,18 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def paced(spark: SparkSession, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The options of a stream of files, with a bound on the size of its batches unless they have one."""
+    options = dict(options or {})
+    if {"maxbytespertrigger", "maxfilespertrigger"}.isdisjoint(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = str(batch_bytes(spark))
+    return options
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a block. A stream started inside it keeps them for its whole run."""

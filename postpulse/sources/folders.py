@@ -45,8 +45,12 @@ class Folder:
         system, location = self._resolve()
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The listing crosses from the JVM as one text, since a call for each entry would take far longer.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def size_in_bytes(self) -> int:
         system, location = self._resolve()
@@ -67,10 +71,18 @@ class Folder:
         with closing(system.open(location)) as stream:
             return stream.readAllBytes().decode()
 
-    def move_to(self, target: "Folder") -> None:
+    def move_if_free(self, target: "Folder") -> bool:
+        """Rename the folder, unless something has the new name already."""
         system, location = self._resolve()
-        if target.exists() or not system.rename(location, target._resolve()[1]):
+        if target.exists():
+            return False
+        if not system.rename(location, target._resolve()[1]):
             raise OSError(f"cannot move {self} to {target}")
+        return True
+
+    def move_to(self, target: "Folder") -> None:
+        if not self.move_if_free(target):
+            raise FileExistsError(f"cannot move {self} to {target}")
 
     def new_child(self, prefix: str) -> "Folder":
         """A folder inside this one under a name that nobody has used."""
@@ -89,12 +101,11 @@ class Folder:
         draft = Folder(self.spark, self.path.rpartition("/")[0] or ".").new_child("_draft")
         try:
             write(draft)
-            draft.move_to(self)
-        except Exception:
-            draft.discard()
-            raise
-        self._made_here = True
-        return True
+            self._made_here = draft.move_if_free(self)
+        finally:
+            if not self._made_here:
+                draft.discard()
+        return self._made_here
 
     def discard(self) -> None:
         """Remove the folder. Only one that this very object named or published can be removed."""

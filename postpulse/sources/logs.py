@@ -1,76 +1,208 @@
 """Parquet tables that micro-batches write, where a batch that runs twice has the effect of one.
 
-Each batch publishes one folder under its own name, and a folder that exists is never written again.
+Each batch publishes one folder under its own name, and a folder that exists is never written again. A table removes
+the superseded folders that the same object wrote. Those of earlier runs are left alone, and ``superseded`` lists them.
 """
 
+import json
 from collections import deque
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.times import utc_day
 from postpulse.operators.frames import no_rows
 from postpulse.schemas import column_types
+from postpulse.session import paced
 from postpulse.sources.folders import Folder
 
+ROWS_PER_FILE = 10_000_000
+
+# A log is folded when so many batches have come, which takes 100 seconds of live running.
+FOLD_EVERY = 20
+
+# A folded part of this size is worth opening, and is never rewritten.
+SETTLED_BYTES = 256 * 1024 * 1024
+
+# So many superseded parts stay for the readers that may still be using them.
+GRACE_PARTS = 16
+
 
 def _consume(rows: DataFrame) -> None:
     """Compute rows that an earlier attempt has written, because a stream's state only advances when they are."""
     rows.write.format("noop").mode("append").save()
 
 
-class _Parts:
-    """A folder of Parquet folders with one declared schema."""
+def batch_name(batch_id: int) -> str:
+    """A folder name that sorts like the batch's number."""
+    return f"batch-{batch_id:012d}"
 
-    def __init__(self, folder: Folder, schema: str):
-        self.folder = folder
-        self.schema = schema
 
-    def _writer(self, rows: DataFrame) -> Callable[[Folder], None]:
-        return lambda draft: rows.selectExpr(*column_types(self.schema)).write.parquet(draft.path)
+class _Contents(NamedTuple):
+    """What a log consists of after so many ``folds``: older ``parts``, and the batches that are still ``recent``."""
 
-    def _read(self, parts: Sequence[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not parts:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+    folds: int
+    parts: list[str]
+    recent: list[str]
+    folded: list[str]
 
 
-def batch_name(batch_id: int) -> str:
-    """A folder name that sorts like the batch's number."""
-    return f"batch-{batch_id:012d}"
+class AppendLog:
+    """A table to which each batch adds its rows, and which stays cheap to read however many batches there were.
+
+    All files lie at ``tier=<tier>/part=<name>/day=<date>``, so one scan reads them and a filter on days skips folders.
+    The tier ``batch`` is a journal of what was appended, which streams follow. From time to time, the recent batches
+    and the smaller of the folded parts are rewritten as one new part of the tier ``folded``, with a list of all parts
+    that count from then on. A reader opens a number of parts that grows with the bytes and not with the batches.
+
+    ``dated_by`` names the timestamp that gives a row its day. ``sift`` can drop rows whenever they are rewritten.
+    """
 
+    # Spark reads this as a null. It holds a small batch's rows of any day in one go.
+    _ANY_DAY = "day=__HIVE_DEFAULT_PARTITION__"
+    _JOURNAL, _FOLDED = "tier=batch", "tier=folded"
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        dated_by: str | None = None,
+        sift: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
+        self.folder = folder
+        self.schema = schema
+        self.journal = folder / self._JOURNAL
+        self._dated_by = dated_by
+        self._sift = sift
+        self._rows_per_file = rows_per_file
+        # Each batch has an empty marker in one of these two, so nobody has to list the journal.
+        self._recent, self._done = folder / "_recent", folder / "_folded"
+        self._written: dict[str, Folder] = {}
 
-class AppendLog(_Parts):
-    """A table to which each batch adds its rows."""
+    @staticmethod
+    def _part_name(batch: str) -> str:
+        return f"part={quote(batch, safe='')}"
 
     def has(self, batch: str) -> bool:
-        return (self.folder / batch).exists()
+        return any((place / self._part_name(batch)).exists() for place in (self.journal, self._done))
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        if not (self.folder / batch).publish(self._writer(rows)):
+    def batches(self) -> set[str]:
+        """The names of all batches that were ever appended."""
+        return {unquote(name.removeprefix("part=")) for name in self.journal.names() + self._done.names()}
+
+    def append(self, batch: str, rows: DataFrame, by_day: bool = False) -> None:
+        """Add a batch. A large one should come ``by_day``, which costs a shuffle now and saves a rewrite later."""
+        if self.has(batch):
             _consume(rows)
+            return
+        (self._recent / self._part_name(batch)).create()
+        (self.journal / self._part_name(batch)).publish(lambda draft: self._write(rows, draft, by_day))
+        if len(self._recent.names()) >= FOLD_EVERY:
+            self.fold()
+
+    def _write(self, rows: DataFrame, part: Folder, by_day: bool) -> None:
+        rows = rows.selectExpr(*column_types(self.schema))
+        if by_day and self._dated_by:
+            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+            writer = rows.withColumn("day", utc_day(self._dated_by)).hint("rebalance", "day").write.partitionBy("day")
+        else:
+            writer, part = (rows.hint("rebalance") if by_day else rows).write, part / self._ANY_DAY
+        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(part.path)
+
+    def _fold_name(self, number: int) -> str:
+        return f"{self._FOLDED}/part={number:012d}"
+
+    def _folds(self) -> int:
+        return max((int(name.removeprefix("part=")) for name in (self.folder / self._FOLDED).names()), default=0)
+
+    def _contents(self) -> _Contents:
+        folds, marked = self._folds(), self._recent.names()
+        if self._folds() != folds:
+            return self._contents()
+        listed = {"parts": [], "batches": []}
+        if folds:
+            listed = json.loads((self.folder / self._fold_name(folds) / "_contents.json").read_text())
+        recent = [name for name in marked if name not in listed["batches"] and (self.journal / name).exists()]
+        return _Contents(folds, listed["parts"], recent, [name for name in marked if name in listed["batches"]])
+
+    def fold(self) -> None:
+        """Rewrite the recent batches by day. If two writers do so at once, one fold counts and nothing is lost."""
+        before = self._contents()
+        if before.recent:
+            name = self._fold_name(before.folds + 1)
+            kept, rewritten = self._choose(before)
+            listing = json.dumps({"parts": [*kept, name], "batches": before.folded + before.recent})
+
+            def write(draft: Folder) -> None:
+                self._write(self._sift(self._scan(rewritten).drop("day")), draft, by_day=True)
+                (draft / "_contents.json").write_text(listing)
+
+            if (part := self.folder / name).publish(write):
+                self._written[name] = part
+        after = self._contents()
+        for marker in after.folded:
+            (self._recent / marker).move_if_free(self._done.create() / marker)
+        for name in [name for name in self._written if name not in after.parts][:-GRACE_PARTS]:
+            self._written.pop(name).discard()
+
+    def _choose(self, contents: _Contents) -> tuple[list[str], list[str]]:
+        """The parts to keep and to rewrite. One is rewritten only with half its size in new rows, and so rarely."""
+        kept, rewritten, total = list(contents.parts), [], 0
+        for name in contents.recent:
+            size = (self.journal / name).size_in_bytes()
+            if size >= SETTLED_BYTES and not (self.journal / name / self._ANY_DAY).exists():
+                kept.insert(0, f"{self._JOURNAL}/{name}")
+            else:
+                rewritten.append(f"{self._JOURNAL}/{name}")
+                total += size
+        while kept and (size := (self.folder / kept[-1]).size_in_bytes()) < min(2 * total, SETTLED_BYTES):
+            rewritten.append(kept.pop())
+            total += size
+        return kept, rewritten
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, tier string, part string, day date"
+        if not parts:
+            return no_rows(spark, schema).drop("tier", "part")
+        paths = [(self.folder / part).path for part in parts]
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).drop("tier", "part")
+
+    def read_with_days(self) -> DataFrame:
+        """All rows with the ``day`` of their folder, which is null for those of small, recent batches."""
+        contents = self._contents()
+        return self._scan(contents.parts + [f"{self._JOURNAL}/{name}" for name in contents.recent])
 
     def read(self, streaming: bool = False) -> DataFrame:
         """All rows, or a stream of them as they are appended."""
-        spark = self.folder.spark
-        if streaming:
-            self.folder.create()
-        elif not self.folder.exists():
-            return no_rows(spark, self.schema)
-        reader = spark.readStream if streaming else spark.read
-        return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.path)
+        if not streaming:
+            return self.read_with_days().drop("day")
+        reader = self.folder.spark.readStream.schema(self.schema).options(**paced(self.folder.spark))
+        return reader.parquet(self.journal.create().path, recursiveFileLookup=True)
+
+    def superseded(self) -> list[Folder]:
+        """The folded parts that have been folded again, and that no new reader will open."""
+        contents = self._contents()
+        names = [f"{self._FOLDED}/{name}" for name in (self.folder / self._FOLDED).names()]
+        newest = self._fold_name(contents.folds)
+        return [self.folder / name for name in names if name < newest and name not in contents.parts]
 
 
 class Versions:
     """Numbered folders of which the newest counts. Of those that this object wrote, the last ``keep`` stay."""
 
-    def __init__(self, folder: Folder, keep: int = 100):
+    def __init__(self, folder: Folder, keep: int = GRACE_PARTS):
         self._folder = folder
         self._keep = max(keep, 2)
         self._written: deque[Folder] = deque()
 
     def newest(self, before: int | None = None) -> Folder | None:
+        # A batch nearly always follows the one before it, and then finds that without listing the folder.
+        if before and (previous := self._folder / batch_name(before - 1)).exists():
+            return previous
         names = [name for name in self._folder.names() if before is None or name < batch_name(before)]
         return self._folder / names[-1] if names else None
 
@@ -86,6 +218,27 @@ class Versions:
             self._written.popleft().discard()
         return version
 
+    def superseded(self) -> list[Folder]:
+        """All but the last ``keep`` versions, whoever wrote them."""
+        return [self._folder / name for name in self._folder.names()[: -self._keep]]
+
+
+class _Parts:
+    """A folder of Parquet folders with one declared schema."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.folder = folder
+        self.schema = schema
+
+    def _writer(self, rows: DataFrame) -> Callable[[Folder], None]:
+        return lambda draft: rows.selectExpr(*column_types(self.schema)).write.parquet(draft.path)
+
+    def _read(self, parts: Sequence[Folder]) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+
 
 class Snapshots(_Parts):
     """A small table that each batch replaces whole."""
@@ -106,6 +259,9 @@ class Snapshots(_Parts):
     def read(self) -> DataFrame:
         return self.before(None)
 
+    def superseded(self) -> list[Folder]:
+        return self._versions.superseded()
+
 
 class UpsertTable(_Parts):
     """A keyed table of any size. A batch writes only the rows it changed, and the newest row of a key wins.
@@ -151,3 +307,8 @@ class UpsertTable(_Parts):
         values = [column for column in rows.columns if column not in self._keys]
         newest = [F.max_by(column, "_batch").alias(column) for column in values]
         return rows.withColumn("_batch", batch).groupBy(*self._keys).agg(*newest).select(*rows.columns)
+
+    def superseded(self) -> list[Folder]:
+        """The parts before the newest full copy."""
+        current = self._current_parts()
+        return [self.folder / name for name in self.folder.names() if current and name < current[0]]

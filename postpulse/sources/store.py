@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame
 from postpulse.functions.times import UNKNOWN_TIME, unknown_time
 from postpulse.operators.analysis import ResultTables
 from postpulse.operators.frames import conform
+from postpulse.operators.upkeep import own_time
 from postpulse.schemas import RESULT_TABLES
 from postpulse.session import in_parallel
 from postpulse.sources.folders import Folder
-from postpulse.sources.logs import AppendLog
+from postpulse.sources.logs import ROWS_PER_FILE, AppendLog
+
+
+def checked_prefix(prefix: str) -> str:
+    """The start of a store's table names, by which several topics can share a folder or a database."""
+    if not f"{prefix}table".isidentifier() or prefix.startswith("_"):
+        raise ValueError(f"{prefix!r} cannot start a table name")
+    return prefix
 
 
 class ResultStore(ABC):
     """The append-only tables statuses, hashtags, terms and summary.
 
     Rows are appended under a batch name. Appending a batch to a table again changes nothing, so a job that
-    failed between two writes is simply repeated.
+    failed between two writes is simply repeated. A ``bulk`` batch is one that may span much of history.
     """
 
     @abstractmethod
@@ -30,40 +38,51 @@ class ResultStore(ABC):
         """All rows of one table."""
 
     @abstractmethod
-    def holds_only(self, batch: str) -> bool:
-        """Whether no batch but this one has added statuses."""
+    def holds_only(self, batch: str, among: str = "") -> bool:
+        """Whether no other batch has added rows, of those whose names start with ``among``."""
 
     @abstractmethod
-    def _append(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Add rows of the declared schema, all or none, unless the table has the batch already."""
+    def _append(self, table: str, batch: str, rows: DataFrame, bulk: bool) -> None:
+        """Add rows of the declared schema, unless the table has the batch already."""
 
-    def append(self, table: str, batch: str, rows: DataFrame) -> None:
+    def append(self, table: str, batch: str, rows: DataFrame, bulk: bool = False) -> None:
         """Add a batch's rows to one table. Without a ``status_time`` column they get the unknown time."""
-        self._append(table, batch, conform(rows, RESULT_TABLES[table], {"status_time": unknown_time()}))
+        self._append(table, batch, conform(rows, RESULT_TABLES[table], {"status_time": unknown_time()}), bulk)
 
-    def append_all(self, batch: str, tables: ResultTables) -> None:
+    def append_all(self, batch: str, tables: ResultTables, bulk: bool = False) -> None:
         """Add a batch to all four tables. The summary comes last, and so marks the batch as complete."""
-        *details, summary = [partial(self.append, name, batch, rows) for name, rows in tables.items()]
+        *details, summary = [partial(self.append, name, batch, rows, bulk) for name, rows in tables.items()]
         in_parallel(tables.summary.sparkSession, details)
         summary()
 
     def read(self) -> ResultTables:
         return ResultTables(**{table: self.read_table(table) for table in RESULT_TABLES})
 
+    def read_with_days(self) -> ResultTables:
+        """The tables for ``within_days``. A store that keeps day folders adds the column by which it skips them."""
+        return self.read()
+
 
 class ParquetStore(ResultStore):
-    """The result tables as Parquet, with one folder per table and batch."""
+    """The result tables as folding logs with day folders, named ``<prefix>statuses`` and so on."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, prefix: str = "", rows_per_file: int = ROWS_PER_FILE):
         self.folder = folder
-        self._logs = {table: AppendLog(folder / table, schema) for table, schema in RESULT_TABLES.items()}
+        prefix = checked_prefix(prefix)
+        self._logs = {
+            table: AppendLog(folder / f"{prefix}{table}", schema, own_time(table), rows_per_file=rows_per_file)
+            for table, schema in RESULT_TABLES.items()
+        }
 
     def create_tables(self) -> None:
         for table, log in self._logs.items():
+            if log.folder.names() and not log.journal.exists():
+                raise ValueError(f"{log.folder} holds something other than a result table")
             declaration = log.folder / "_columns.sql"
             declaration.publish(lambda draft: draft.write_text(self._columns(table)))
             if declaration.read_text() != self._columns(table):
                 raise ValueError(f"{log.folder} holds a table with other columns")
+            log.journal.create()
 
     @staticmethod
     def _columns(table: str) -> str:
@@ -71,29 +90,39 @@ class ParquetStore(ResultStore):
         return RESULT_TABLES[table].replace(column, f"{column} DEFAULT TIMESTAMP '{UNKNOWN_TIME}Z'")
 
     def register(self, prefix: str) -> None:
-        """Enter the tables in the session's catalog, as ``<prefix>statuses`` and so on, for use from SQL."""
+        """Enter the tables' journals in the session's catalog, as ``<prefix>statuses`` and so on, for use from SQL."""
         self.create_tables()
         for table, log in self._logs.items():
-            location = log.folder.path.replace("\\", "\\\\").replace("'", "\\'")
+            location = log.journal.path.replace("\\", "\\\\").replace("'", "\\'")
             self.folder.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._columns(table)})
                     USING parquet OPTIONS (recursiveFileLookup true) LOCATION '{location}'""",
                 args={"name": prefix + table},
             )
 
-    def holds_only(self, batch: str) -> bool:
-        return set(self._logs["statuses"].folder.names()) <= {batch}
+    def holds_only(self, batch: str, among: str = "") -> bool:
+        return all(name == batch for log in self._logs.values() for name in log.batches() if name.startswith(among))
 
-    def _append(self, table: str, batch: str, rows: DataFrame) -> None:
+    def _append(self, table: str, batch: str, rows: DataFrame, bulk: bool) -> None:
         if not self._logs[table].has(batch):
-            self._logs[table].append(batch, rows)
+            self._logs[table].append(batch, rows, by_day=bulk)
 
-    def read_table(self, table: str) -> DataFrame:
+    def _existing(self, table: str) -> AppendLog:
         log = self._logs[table]
-        if not log.folder.exists():
+        if not log.journal.exists():
             raise FileNotFoundError(f"there is no table at {log.folder}")
-        return log.read()
+        return log
+
+    def read_table(self, table: str) -> DataFrame:
+        return self._existing(table).read()
+
+    def read_with_days(self) -> ResultTables:
+        return ResultTables(**{table: self._existing(table).read_with_days() for table in RESULT_TABLES})
 
     def follow(self) -> ResultTables:
-        """Streams of the tables' rows as they are appended."""
+        """Streams of the tables' rows as they are appended. Folding never shows a row again."""
         return ResultTables(**{table: log.read(streaming=True) for table, log in self._logs.items()})
+
+    def superseded(self) -> list[Folder]:
+        """The folders that earlier runs have left and that nobody needs any more."""
+        return [part for log in self._logs.values() for part in log.superseded()]

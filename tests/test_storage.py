@@ -1,5 +1,6 @@
 """Folders, logs, stores and the jobs that maintain them. The stored rows are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,12 +9,28 @@ from pyspark.sql import functions as F
 from postpulse.jobs import maintenance
 from postpulse.jobs.backfill import backfill
 from postpulse.jobs.kept_counts import KeptCounts
+from postpulse.operators.upkeep import within_days
 from postpulse.schemas import REJECTS, STATUSES, TERMS
-from postpulse.sources import database, workspace
+from postpulse.sources import database, logs, workspace
 from postpulse.sources.database import DatabaseStore, embedded_database
+from postpulse.sources.folders import Folder
 from postpulse.sources.logs import AppendLog, Snapshots, UpsertTable, Versions
 from postpulse.sources.store import ParquetStore
-from tests.support import HOUR, UNKNOWN, assert_rows, at, frame, messages_frame, ms, payload, result_tables, rows
+from postpulse.sources.word_lists import starter_lexicon
+from postpulse.streaming.counts import LiveItemCounts
+from tests.support import (
+    HOUR,
+    UNKNOWN,
+    assert_rows,
+    at,
+    frame,
+    messages_frame,
+    ms,
+    payload,
+    physical_plan,
+    result_tables,
+    rows,
+)
 
 ODD_ROWS = {
     "statuses": [
@@ -38,7 +55,7 @@ def store(request, spark, folder):
 
 def assert_holds(tables, expected):
     for name, found in tables.items():
-        assert_rows(found.drop("day"), expected.get(name, []))
+        assert_rows(found, expected.get(name, []))
 
 
 def test_a_failed_write_leaves_nothing_and_a_second_one_changes_nothing(folder, tmp_path):
@@ -87,6 +104,54 @@ def test_versions_remove_only_what_the_same_run_wrote(folder):
     for _ in range(4):
         versions.add(lambda draft: draft.create())
     assert [int(name[-1]) for name in folder.names()] == [0, 3, 4]
+    assert [version.path[-1] for version in versions.superseded()] == ["0"]
+
+
+def term_of(spark, number):
+    return frame(spark, TERMS, (at(number), at(number % 2 * 24 * HOUR), f"t{number}")).coalesce(1)
+
+
+def test_a_log_stays_a_few_parts_and_shows_each_row_once_across_folds_and_restarts(spark, folder, monkeypatch):
+    monkeypatch.setattr(logs, "FOLD_EVERY", 3)
+    monkeypatch.setattr(logs, "GRACE_PARTS", 1)
+    follower = LiveItemCounts(folder / "follower", "term")
+    for run in (range(7), range(19)):
+        log = AppendLog(folder / "terms", TERMS, "status_time")
+        for number in run:
+            log.append(f"batch [{number}]", term_of(spark, number))
+        follower.run(log.read(streaming=True))
+        assert_rows(follower.current().select("term", "freq"), [(f"t{number}", 1) for number in run])
+        assert_rows(log.read().select("term"), [(f"t{number}",) for number in run])
+    assert len(log.read().inputFiles()) <= 5 and log.batches() == {f"batch [{number}]" for number in run}
+    assert_rows(log.read_with_days().groupBy("day").count(), [(None, 1), (date(2024, 3, 4), 9), (date(2024, 3, 5), 9)])
+    assert len(log.superseded()) == 3
+
+
+def test_a_fold_that_is_cut_short_neither_loses_nor_doubles_a_row(spark, folder, monkeypatch):
+    log, move = AppendLog(folder, TERMS, "status_time"), Folder.move_if_free
+
+    def fail_on_markers(source, target):
+        if "_recent" in source.path:
+            raise OSError("disk full")
+        return move(source, target)
+
+    for number in range(3):
+        log.append(f"batch {number}", term_of(spark, number))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+            patch.setattr(Folder, "move_if_free", fail_on_markers)
+            log.fold()
+        assert log.read().count() == number + 1
+    log.fold()
+    assert log.read().count() == 3 and not (folder / "_recent").names()
+
+
+def test_a_large_batch_that_came_by_day_is_never_rewritten(spark, folder, monkeypatch):
+    monkeypatch.setattr(logs, "SETTLED_BYTES", 1)
+    log = AppendLog(folder, TERMS, "status_time")
+    for number in range(2):
+        log.append(f"batch {number}", term_of(spark, number), by_day=number == 0)
+        log.fold()
+    assert sorted("tier=batch" in file for file in log.read().inputFiles()) == [False, True]
 
 
 def test_a_repeated_batch_finds_the_snapshot_it_found_before(spark, folder):
@@ -142,14 +207,40 @@ def test_rows_that_a_retried_task_doubled_never_reach_the_database_table(spark,
         assert_rows(store.read_table("terms"), ODD_ROWS["terms"])
 
 
-def test_a_second_backfill_leaves_the_same_rows(spark, folder, lexicon, stop_words):
+def test_a_large_load_is_computed_at_full_width_and_resumes_between_its_chunks(spark, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_LOAD", 25)
+    terms = spark.range(60, numPartitions=6).selectExpr("string(spark_partition_id()) AS term")
+    with embedded_database(spark) as url:
+        store = DatabaseStore(spark, url, connections=1)
+        store.create_tables()
+        insert, turns = store._insert, iter([True, False, True, True])
+
+        def insert_unless_it_is_the_second(chunk, table):
+            if not next(turns):
+                raise OSError("connection lost")
+            insert(chunk, table)
+
+        monkeypatch.setattr(store, "_insert", insert_unless_it_is_the_second)
+        with pytest.raises(OSError, match="connection lost"):
+            store.append("terms", "large", terms)
+        for _ in range(2):
+            store.append("terms", "large", terms)
+        assert_rows(store.read_table("terms").groupBy("term").count(), [(str(task), 10) for task in range(6)])
+
+
+def test_a_backfill_takes_the_same_log_once_and_never_skips_another(spark, store, folder, lexicon, stop_words):
     messages = messages_frame(spark, payload(-9, "The #Go"), "ping", *[payload(0, "")] * 4)
-    store, rejects = ParquetStore(folder / "store"), AppendLog(folder / "rejects", REJECTS)
-    for _ in range(2):
-        backfill(messages, lexicon, stop_words, store, rejects)
+    rejects = AppendLog(folder / "rejects", REJECTS)
+    for partitions in (1, 3):
+        backfill(messages.repartition(partitions), lexicon, stop_words, store, rejects)
     assert_rows(store.read_table("summary"), [(at(5), 4), (at(10), 1)])
-    assert_rows(store.read_table("terms"), [(at(5), at(-9), "go")])
     assert_rows(rejects.read(), [(1, at(1), "ping", "not_a_pair")])
+    others = messages_frame(spark, payload(0, "on"))
+    for log, words in [(others, lexicon), (messages, starter_lexicon(spark))]:
+        with pytest.raises(ValueError, match="use another name"):
+            backfill(log, words, stop_words, store, rejects)
+    backfill(others, lexicon, stop_words, store, rejects, name="back_ill")
+    assert_rows(store.read_table("terms"), [(at(5), at(-9), "go"), (at(5), at(0), "on")])
 
 
 def test_repair_adds_only_what_is_missing_and_then_nothing(spark, folder, stop_words):
@@ -179,24 +270,30 @@ def test_a_repair_can_be_repeated_but_never_doubles_the_rows_of_a_used_store(spa
     assert [table.count() for table in store.read()] == [2, 0, 1, 1]
 
 
-def test_compaction_keeps_every_row_in_bounded_files_that_a_day_filter_skips(spark, folder):
+def test_compaction_keeps_every_row_in_bounded_files_of_a_store_that_takes_more(spark, folder):
     tables = result_tables(spark, **ODD_ROWS)
     for _ in range(2):
         compacted = maintenance.compact(tables, folder / "days", rows_per_file=1)
-    assert_holds(compacted, ODD_ROWS)
-    assert (folder / "days/statuses").names() == ["day=1970-01-01", "day=2024-03-02", "day=2024-03-04"]
-    assert len((folder / "days/statuses/day=2024-03-02").names()) == 2
-    assert compacted.statuses.where(F.col("day") == date(2024, 3, 2)).count() == 2
+    assert_holds(compacted.read(), ODD_ROWS)
+    days = Counter(file.split("/")[-2] for file in compacted.read_table("statuses").inputFiles())
+    assert days == {"day=1970-01-01": 1, "day=2024-03-02": 2, "day=2024-03-04": 1}
     with pytest.raises(RuntimeError, match="its source holds"):
         maintenance.compact(result_tables(spark), folder / "days")
+    compacted.append_all("live", tables)
+    one_day = within_days(compacted.read_with_days(), date(2024, 3, 2), date(2024, 3, 2)).statuses
+    assert one_day.count() == 4 and "PartitionFilters: [(((day" in physical_plan(one_day)
 
 
-def test_relabelling_keeps_rows_times_and_texts(spark, folder, lexicon):
+def test_relabelling_keeps_rows_times_and_texts_and_never_returns_another_runs_labels(spark, folder, lexicon):
     statuses = frame(spark, STATUSES, *[(at(5), at(0), "good", None)] * 2, (at(5), at(0), None, "Mixed"))
-    assert_rows(
-        maintenance.relabel_history(statuses, lexicon, folder / "new"),
-        [(at(5), at(0), "good", "Positive", "unknown")] * 2 + [(at(5), at(0), None, "Mixed", "mixed")],
-    )
+    for _ in range(2):
+        assert_rows(
+            maintenance.relabel_history(statuses, lexicon, folder / "new"),
+            [(at(5), at(0), "good", "Positive", "unknown")] * 2 + [(at(5), at(0), None, "Mixed", "mixed")],
+        )
+    for history, words in [(statuses, starter_lexicon(spark)), (statuses.distinct(), lexicon)]:
+        with pytest.raises(ValueError, match="choose a new folder"):
+            maintenance.relabel_history(history, words, folder / "new")
 
 
 def test_a_delivery_offered_twice_is_merged_once(spark, folder, lexicon):
