@@ -20,7 +20,7 @@ def _history(spark: SparkSession, data_dir: str, table: str) -> Replay:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Tables(spark, data_dir).texts("messages"), "arrived_at")
+    return Replay(Tables(spark, data_dir).read("messages"), "arrived_at", "message_id")
 
 
 def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def live_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = counts.LiveTopicSentiment(new_folder(spark, "topics"), tables.topics(), tables.lexicon())
-    Replay(tables.texts("feed_lines"), "line_id").play(job)
+    Replay(tables.read("feed_lines"), "line_id").play(job)
     return job.current()
 
 
@@ -164,7 +164,7 @@ def live_reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = LiveReplyPairs(new_folder(spark, "replies"), tables.lexicon())
-    Replay(tables.texts("posts").select("post_id", "timestamp_ms", "text", "reply_to_id"), "post_id").play(job)
+    Replay(tables.read("posts").select("post_id", "timestamp_ms", "text", "reply_to_id"), "post_id").play(job)
     return job.log.read()
 
 

@@ -1,41 +1,75 @@
 """Feeds of posts and logs of messages, as tables or as streams."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.payloads import decode_utf8
 from postpulse.operators.feed import feed_posts
+from postpulse.session import paced
+from postpulse.sources.folders import Folder
 
 Options = Mapping[str, str]
 
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text")
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
-    return spark.readStream if streaming else spark.read
+
+@dataclass(frozen=True)
+class Channel:
+    """How messages travel between two jobs: a Spark format, with the options of its sink and of its source."""
+
+    format: str
+    publishing: Options = field(default_factory=dict)
+    subscribing: Options = field(default_factory=dict)
+
+    @property
+    def is_files(self) -> bool:
+        return self.format in FILE_FORMATS
+
+    def defaulting_to(self, folder: Folder) -> "Channel":
+        """The same channel with both ends at one path, if it is one of files. That is the folder, unless it has one."""
+        if not self.is_files:
+            return self
+        path = {"path": self.publishing.get("path") or self.subscribing.get("path") or folder.path}
+        return Channel(self.format, {**path, **self.publishing}, {**path, **self.subscribing})
+
+
+def read_source(spark: SparkSession, source: str, options: Options, schema: str, streaming: bool = False) -> DataFrame:
+    """The records of any Spark source. Files are read with the schema, and as a stream in batches of bounded size."""
+    reader = (spark.readStream if streaming else spark.read).format(source)
+    if source not in FILE_FORMATS:
+        return reader.options(**options).load()
+    return reader.schema(schema).options(**(paced(spark, options) if streaming else options)).load()
 
 
 def read_messages(
-    spark: SparkSession, source: str, options: Options, streaming: bool = False, column: str = "value"
+    spark: SparkSession, source: str, options: Options, streaming: bool = False, column: str = "value string"
 ) -> DataFrame:
     """One column of any Spark source, such as text files or Kafka, as the ``payload`` of each message.
 
-    Bytes that aren't UTF-8 are replaced, so they cannot stop a job.
+    The column is given with the type that it has in files. Bytes that aren't UTF-8 are replaced, so they cannot
+    stop a job.
     """
-    records = _reader(spark, streaming).format(source).options(**options).load()
-    return records.select(decode_utf8(F.col(column)).alias("payload"))
+    records = read_source(spark, source, options, column, streaming)
+    return records.select(decode_utf8(F.col(column.split()[0])).alias("payload"))
 
 
 def as_lines(rows: DataFrame) -> DataFrame:
-    """Make each ``payload`` fit on one line. JSON treats a line feed and a carriage return alike."""
-    return rows.withColumn("payload", F.replace("payload", F.lit("\n"), F.lit("\r")))
+    """Make each ``payload`` a line that reads the same wherever it stands in a file.
+
+    JSON treats a line feed and a carriage return alike, and ignores a space in front. That space keeps the reader
+    from taking a leading U+FEFF for the file's byte order mark.
+    """
+    return rows.withColumn("payload", F.concat(F.lit(" "), F.replace("payload", F.lit("\n"), F.lit("\r"))))
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False, **options: str) -> DataFrame:
     """Each line of the JSON-lines files under a folder as a ``payload``, however broken it is."""
-    reader = _reader(spark, streaming).schema("payload string").options(**options)
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return read_source(spark, "text", {"path": path, **LINE_OPTIONS, **options}, "payload string", streaming)
 
 
 def read_posts(spark: SparkSession, path: str, streaming: bool = False, **options: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from postpulse.operators.messages import decode_messages
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore, ResultStore
@@ -16,26 +17,31 @@ class _StoreWithOutage(ParquetStore):
     outage_due = False
     has_failed = False
 
-    def _append(self, table: str, batch: str, rows: DataFrame) -> None:
+    def _append(self, table: str, batch: str, rows: DataFrame, bulk: bool) -> None:
         if table == "summary" and self.outage_due and not self.has_failed:
             self.has_failed = True
             raise OSError("planned outage of a recovery drill")
-        super()._append(table, batch, rows)
+        super()._append(table, batch, rows, bulk)
 
 
 def recovery_drill(replay: Replay, folder: Folder, lexicon: Lexicon, stop_words: StopWords) -> ResultStore:
-    """Analyze the replay with an outage in the middle of the second batch, restart, and return the store.
+    """Analyze the replay with an outage in the middle of a batch, restart, and return the store.
 
-    One more restart checks that a job with nothing to do writes nothing.
+    The outage spares the first batch, unless no later one has a valid message. One more restart checks that a job
+    with nothing to do writes nothing.
     """
     store = _StoreWithOutage(folder / "store")
-    replay.play(Analyzer(folder, lexicon, stop_words, store), deliveries=1)
+    if not decode_messages(replay.after_next_delivery()).isEmpty():
+        replay.play(Analyzer(folder, lexicon, stop_words, store), deliveries=1)
     store.outage_due = True
     try:
         replay.play(Analyzer(folder, lexicon, stop_words, store))
     except StreamingQueryException:
         if not store.has_failed:
             raise
+    else:
+        if not store.read_table("statuses").isEmpty():
+            raise RuntimeError("the analyzer never stopped, so the drill has proved nothing")
     restarted = Analyzer(folder, lexicon, stop_words)
     replay.play(restarted)
     size = store.folder.size_in_bytes()

@@ -6,57 +6,57 @@ from collections import deque
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
+from postpulse.session import SHUFFLE_PARTITIONS, batch_bytes, fixed_partitions, overridden
 from postpulse.sources import feeds
 from postpulse.sources.workspace import new_folder
 from postpulse.streaming.job import Runnable
 
-DELIVERIES = 3
-MIN_ROWS_PER_FILE = 20_000
-BYTES_PER_STATE_PARTITION = 1024 * 1024
+MIN_DELIVERIES = 3
+MIN_FILE_BYTES = 256 * 1024
+BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    sizes = [F.octet_length(name) if kind in ("string", "binary") else F.lit(8) for name, kind in rows.dtypes]
+    return sum(filter(None, rows.agg(*map(F.sum, sizes)).first()))
 
 
 class Replay:
-    """The rows, cut along the column ``order`` into deliveries of about equal size.
+    """The rows, cut along the columns ``order`` into deliveries of about equal and bounded size.
 
-    Executors write each delivery as a folder with enough files for every core. Moving one into the inbox makes
-    it the stream's next batch. With ``as_lines``, only the payloads are landed, as JSON-lines files.
+    A cut can fall between any two different rows, also if they tie in that order. Executors write each delivery as
+    a folder with files for all cores. Moving one into the inbox makes it the stream's next batch. With ``as_lines``,
+    only the payloads are landed, as JSON-lines files.
     """
 
-    def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES, as_lines: bool = False):
+    def __init__(self, rows: DataFrame, *order: str, min_deliveries: int = MIN_DELIVERIES, as_lines: bool = False):
         self._spark = spark = rows.sparkSession
         folder = new_folder(spark, "replay")
         self._held, self._inbox = folder / "held", (folder / "inbox").create()
 
-        position = F.col(order).cast("double")
-        shares = [i / deliveries for i in range(1, deliveries + 1)]
-        count, bounds = rows.agg(F.count("*"), F.percentile_approx(position, shares, 30 * deliveries)).first()
-        passed = [(position > bound).cast("int") for bound in (bounds or [])[:-1]]
-        numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
-        if as_lines:
-            writer = feeds.as_lines(numbered).select("payload", "delivery").write.format("text")
-            self.stream = feeds.read_lines(spark, self._inbox.path, streaming=True)
-        else:
-            writer = numbered.write.format("parquet")
-            self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox.path, recursiveFileLookup=True)
-        rows_per_file = max(MIN_ROWS_PER_FILE, count // (deliveries * 4 * spark.sparkContext.defaultParallelism))
-        writer.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").save(self._held.path)
+        size = _size_in_bytes(rows)
+        deliveries = max(min_deliveries, math.ceil(size / batch_bytes(spark)))
+        files = min(size // deliveries // MIN_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
+        ranges = rows.repartitionByRange(deliveries * files, *order, F.xxhash64(*rows.columns))
+        landed = feeds.as_lines(ranges).select("payload") if as_lines else ranges
+        self._source = {"format": "text" if as_lines else "parquet", "schema": landed.schema, **feeds.LINE_OPTIONS}
+        numbered = landed.withColumn("delivery", F.expr(f"spark_partition_id() div {files}"))
+        numbered.write.save(self._held.path, self._source["format"], partitionBy="delivery")
 
+        self.stream = spark.readStream.load(self._inbox.path, **self._source)
         self._waiting = deque(sorted(int(name.partition("=")[2]) for name in self._held.names()))
         # Adaptive execution cannot merge a stream's state partitions, so a small input asks for few.
-        wanted = max(2, math.ceil(self._held.size_in_bytes() / BYTES_PER_STATE_PARTITION))
-        self._partitions = min(wanted, fixed_partitions(spark))
+        self._partitions = min(max(2, math.ceil(size / BYTES_PER_STATE_PARTITION)), fixed_partitions(spark))
+
+    def after_next_delivery(self) -> DataFrame:
+        """The rows that will still be waiting when one more delivery has been made."""
+        paths = [(self._held / f"delivery={number}").path for number in self._waiting]
+        return self._spark.read.load(paths[1:], **self._source)
 
     def _deliver(self) -> None:
         number = self._waiting.popleft()
         (self._held / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
 
-    def deliver_all(self) -> DataFrame:
-        """Put everything into the inbox at once, and return the stream."""
-        while self._waiting:
-            self._deliver()
-        return self.stream
-
     def play(self, job: Runnable, deliveries: int | None = None) -> None:
         """Start the job, feed it the next deliveries (by default all), one per batch, and stop it."""
         with overridden(self._spark, {SHUFFLE_PARTITIONS: str(self._partitions)}):

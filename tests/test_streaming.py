@@ -5,36 +5,36 @@ import random
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from postpulse.operators.report import report
-from postpulse.operators.topics import Topic
+from postpulse.operators.topics import Topic, TopicTable
 from postpulse.operators.upkeep import reconcile
 from postpulse.operators.words import Lexicon
 from postpulse.plans import live, live_sql
-from postpulse.schemas import FEED_LINES, HASHTAGS, MESSAGES, POSTS, QUEUE_ENTRIES, TERMS
+from postpulse.schemas import FEED_LINES, HASHTAGS, MESSAGES, POSTS, QUEUE_ENTRIES, TERMS, TOPIC_PHRASES
 from postpulse.session import overridden
-from postpulse.sources.feeds import read_lines
+from postpulse.sources.feeds import Channel, read_lines
 from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore
 from postpulse.sources.tables import Tables
+from postpulse.streaming import drill
 from postpulse.streaming.alerts import LiveNegativeAlerts
 from postpulse.streaming.analyzer import Analyzer
 from postpulse.streaming.arrivals import LiveDistinctMessages, LiveReplyPairs
 from postpulse.streaming.closed_hours import LiveClosedHours
-from postpulse.streaming.counts import LiveHashtagBursts, LiveItemCounts
-from postpulse.streaming.ingest import Relay
+from postpulse.streaming.counts import LiveHashtagBursts, LiveItemCounts, LiveTopicSentiment
+from postpulse.streaming.ingest import Crawler, Relay
 from postpulse.streaming.leaders import LiveHeavyTerms, LiveTopHashtags
 from postpulse.streaming.monitor import Monitor
 from postpulse.streaming.replay import Replay
+from tests.feeder import Feeder
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import (
     HOUR,
     UNKNOWN,
-    arrow_table,
     assert_matches_sql,
     assert_rows,
     at,
@@ -46,33 +46,6 @@ from tests.support import (
 )
 
 
-class Feeder:
-    """Gives a job one batch at a time, each in a new run."""
-
-    def __init__(self, job, schema):
-        self._job, self._schema = job, schema
-        self._inbox = Path((job.folder / "inbox").create().path)
-        self.stream = job.folder.spark.readStream.schema(schema).parquet(str(self._inbox))
-
-    def land(self, *values):
-        pq.write_table(arrow_table(self._schema, values), self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet")
-
-    def feed(self, *values):
-        self.land(*values)
-        self.restart()
-
-    def restart(self):
-        self._job.run(self.stream)
-
-    def repeat_last_batch(self):
-        """Restart as if the job had failed after the batch's writes and before recording it as done."""
-        for commits in Path(self._job.folder.path).glob("progress/*/commits"):
-            last = max(int(file.name) for file in commits.glob("[0-9]*"))
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
-        self.restart()
-
-
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
     with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -98,10 +71,10 @@ def test_each_batch_with_a_valid_message_gets_one_summary_row(folder, lexicon, s
 @pytest.mark.parametrize("failing_table", ["statuses", "summary"])
 def test_a_batch_that_fails_between_writes_is_completed_under_its_own_time(folder, lexicon, stop_words, failing_table):
     class FailingStore(ParquetStore):
-        def _append(self, table, batch, rows):
+        def _append(self, table, *load):
             if table == failing_table:
                 raise OSError("disk full")
-            super()._append(table, batch, rows)
+            super()._append(table, *load)
 
     failing = Analyzer(folder, lexicon, stop_words, FailingStore(folder / "store"))
     with pytest.raises(StreamingQueryException, match="disk full"):
@@ -137,18 +110,52 @@ def test_two_analyzers_can_share_a_store(folder, lexicon, stop_words):
     assert_rows(store.read_table("terms").select("term"), [("east",), ("west",)])
 
 
-def test_a_replay_comes_in_several_batches_in_order(spark, folder):
+@pytest.mark.parametrize("bytes_per_batch, n_batches", [(10**9, 3), (600, 6)])
+def test_a_replay_comes_in_order_in_bounded_batches_also_if_times_tie(
+    spark, folder, monkeypatch, bytes_per_batch, n_batches
+):
+    monkeypatch.setattr("postpulse.streaming.replay.batch_bytes", lambda _: bytes_per_batch)
     job = LiveDistinctMessages(folder)
-    Replay(messages_frame(spark, *[payload(i, "a") for i in range(90)]).repartition(4), "arrived_at").play(job)
-    batches = [rows(spark.read.parquet((job.log.folder / name).path)) for name in job.log.folder.names()]
-    assert len(batches) == 3 and min(map(len, batches)) > 20
+    messages = frame(spark, MESSAGES, *[message(i, "a", arrived=min(i, 9), posted=i) for i in range(90)])
+    Replay(messages.repartition(4), "arrived_at", "message_id").play(job)
+    parts = [(job.log.journal / name).path for name in job.log.journal.names()]
+    batches = [rows(spark.read.parquet(part, recursiveFileLookup=True)) for part in parts]
+    assert list(map(len, batches)) == [90 // n_batches] * n_batches
     assert [row[0] for batch in batches for row in batch] == [ms(i) for i in range(90)]
 
 
+def test_a_backlog_of_files_is_worked_off_in_batches_of_bounded_size(spark, folder, monkeypatch):
+    line = json.dumps({"text": "acme outage", "timestamp_ms": "1", "lang": "en"})
+    monkeypatch.setattr("postpulse.session.batch_bytes", lambda _: 2 * len(line))
+    for number in range(6):
+        (folder / f"feed/{number}.jsonl").write_text(line)
+    crawler = Crawler(folder / "crawler", Topic("acme", ("outage",)), channel=Channel("json"))
+    crawler.run(read_lines(spark, f"{folder}/feed", streaming=True))
+    assert (crawler.folder / "progress/messages/commits").names() == ["0", "1", "2"]
+    assert rows(crawler.messages()) == [('["1","acme outage"]',)] * 6
+
+
+@pytest.mark.parametrize("n_valid", [1, 30])
+def test_the_drill_has_its_outage_although_all_messages_arrive_at_once(
+    spark, folder, lexicon, stop_words, monkeypatch, n_valid
+):
+    sent = [message(i, "go") if i < n_valid else (i, at(0), "ping") for i in range(30)]
+
+    def run_drill(name):
+        replay = Replay(frame(spark, MESSAGES, *sent), "arrived_at", "message_id")
+        return drill.recovery_drill(replay, folder / name, lexicon, stop_words)
+
+    assert rows(reconcile(run_drill("real").read()).groupBy("verdict").sum("n_statuses")) == [("ok", n_valid)]
+    monkeypatch.setattr(drill._StoreWithOutage, "_append", ParquetStore._append)
+    with pytest.raises(RuntimeError, match="never stopped"):
+        run_drill("undisturbed")
+
+
 def test_the_monitor_takes_up_only_new_lines(spark, folder, lexicon, stop_words):
     feed = Path((folder / "feed").create().path)
     post = {"text": "ACME service outage #down", "timestamp_ms": str(ms(0)), "lang": "en"}
     lines = [json.dumps(post), "", '{"limit": 1}', '{"text": "cut', json.dumps({**post, "timestamp_ms": "n/a"})]
+    relayed = []
     for run in (1, 2):
         (feed / f"{run}.jsonl").write_text("\n".join(lines))
         monitor = Monitor(folder / "out", Topic("acme", ("outage", "service outage")), lexicon, stop_words)
@@ -156,14 +163,17 @@ def test_the_monitor_takes_up_only_new_lines(spark, folder, lexicon, stop_words)
         monitor.refresh_report()
         stats, _, _, hashtags, _ = json.loads(monitor.board.document())
         assert (stats["num_processed"], stats["num_batch"], hashtags) == (2 * run, run, [["down", 2 * run, 100]])
-        assert monitor.analyzer.rejects.read().count() == 2 * run
+        relayed.append(rows(monitor.relay.published().select("entry_id", "message")))
+        rejected = rows(monitor.analyzer.rejects.read().select("message_id", "payload"))
+        assert len(rejected) == 2 * run and set(rejected) < set(relayed[-1])
+    assert len(dict(relayed[1])) == 8 and sorted(relayed[1])[:4] == relayed[0]
 
 
 def test_a_live_monitor_starts_on_an_empty_feed_and_reports_from_its_counts(spark, folder, lexicon, stop_words):
     posts = [{"text": f"acme outage #n{i % 2}", "timestamp_ms": str(ms(i * HOUR)), "lang": "en"} for i in range(6)]
     lines = frame(spark, FEED_LINES, *[(i, at(i), json.dumps(post)) for i, post in enumerate(posts)])
     monitor = Monitor(folder, Topic("acme", ("outage",)), lexicon, stop_words, keep_counts=True)
-    Replay(lines, "line_id", deliveries=2, as_lines=True).play(monitor)
+    Replay(lines, "line_id", min_deliveries=2, as_lines=True).play(monitor)
     counted = monitor.refresh_report().first()
     assert (counted.stats.num_processed, counted.stats.num_batch) == (6, 2)
     assert counted == report(monitor.analyzer.store.read()).first()
@@ -180,6 +190,11 @@ def test_the_relay_keeps_a_log_for_any_topic_name(folder):
         assert rows(relay.published(name)) == [(i, name, "x", False)]
 
 
+def test_the_relay_hands_a_sink_without_files_the_records_that_brokers_take(spark, folder):
+    Feeder(Relay(folder, Channel("memory", {"queryName": "relayed"})), QUEUE_ENTRIES).feed((7, "main", b"\xff"))
+    assert rows(spark.table("relayed").select("topic", "key", "value")) == [("main", "7", "\ufffd")]
+
+
 def test_counts_are_current_after_each_batch_and_a_repeated_batch_counts_once(folder):
     job = LiveItemCounts(folder, "term")
     feeder = Feeder(job, TERMS)
@@ -269,18 +284,33 @@ def test_hours_close_by_arrival_time_alone_and_leave_no_state(folder, lexicon):
 
 
 @pytest.mark.parametrize("name", ["live_topic_sentiment", "live_reply_sentiment", "live_closed_hours"])
-def test_a_lexicon_too_large_to_inline_is_joined_in_a_stage_of_its_own(
-    spark, lexicon_tables, tmp_path, monkeypatch, name
-):
+def test_a_lexicon_too_large_to_inline_gives_the_same_figures(spark, lexicon_tables, tmp_path, monkeypatch, name):
     monkeypatch.setattr(Tables, "lexicon", lambda _: Lexicon(*lexicon_tables, inline_limit=0))
     tables = write_tables(tmp_path, odd_rows())
     assert assert_matches_sql(getattr(live, name)(spark, tables), getattr(live_sql, name.upper()), tables)
 
 
-def test_progress_is_never_applied_to_another_source_when_the_lexicon_grows(folder, lexicon, lexicon_tables):
-    Feeder(LiveReplyPairs(folder, lexicon), POSTS).restart()
-    with pytest.raises(ValueError, match="inline_limit"):
-        Feeder(LiveReplyPairs(folder, Lexicon(*lexicon_tables, inline_limit=0)), POSTS).restart()
+def test_reply_pairs_resume_when_the_lexicon_has_grown_large(folder, lexicon, large_lexicon):
+    for number, (words, text) in enumerate([(lexicon, "bad"), (large_lexicon, "slang59999")]):
+        job = LiveReplyPairs(folder, words)
+        Feeder(job, POSTS).feed({"post_id": number, "timestamp_ms": "5", "text": text, "reply_to_id": 0})
+    assert rows(job.log.read()) == [(1, 0, 0, "Positive", "Negative")]
+
+
+def test_closed_hours_resume_when_the_lexicon_has_grown_large(folder, lexicon, large_lexicon):
+    for number, words in enumerate([lexicon, large_lexicon, lexicon]):
+        job = LiveClosedHours(folder, words)
+        Feeder(job, MESSAGES).feed(message(number, "slang59999", arrived=number * 2 * HOUR))
+    assert rows(job.closed()) == [(ms(0), 0, 1, 1)]
+
+
+def test_topic_shares_resume_when_lexicon_and_topics_have_grown_large(spark, folder, lexicon, large_lexicon):
+    phrases = frame(spark, TOPIC_PHRASES, ("acme", "slang"))
+    line = json.dumps({"text": "acme slang59999", "timestamp_ms": "1", "lang": "en"})
+    for number, (words, inline_limit) in enumerate([(lexicon, 1), (large_lexicon, 0)]):
+        job = LiveTopicSentiment(folder, TopicTable(phrases, inline_limit), words)
+        Feeder(job, FEED_LINES).feed((number, at(0), line))
+    assert rows(job.current()) == [("acme", 2, 0.0, 50.0, 50.0)]
 
 
 def alerts_one_by_one(phrase, messages):
