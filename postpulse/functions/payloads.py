@@ -5,6 +5,8 @@ value and nothing else, it is parsed as the first of two array elements. The sec
 payload's hash, which the reader reaches only if the payload ends exactly where its value does.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_SEALED_POST = (
-    "line array<struct<timestamp_ms: variant, text: variant, lang: variant, _seal: string>>, broken string"
-)
+
+# Spark's reader gives any value as text, but forgets whether it was a string and how a number was written. So a
+# field's string or number is first turned into the string "v<number>:<string>", in which one of the two is empty.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_UP_TO_SCALAR = rf'(?:[^":]++|"{_STRING_BODY}"|:(?!\s*+["\d-]))*+:\s*+'
+_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:({_NUMBER})|"({_STRING_BODY})")'
 
 
 def _seal(payload: Column) -> Column:
@@ -50,10 +56,15 @@ def encode_pair(timestamp_ms: Column | str, text: Column | str) -> Column:
     return F.to_json(F.array(timestamp_ms, text), {"writeNonAsciiCharacterAsCodePoint": "true"})
 
 
-def parse_object(payload: Column) -> Column:
-    """The top-level post fields as variants, or null unless the payload is exactly one JSON object."""
-    sealed = F.concat(F.lit('{"line":['), payload, F.lit(',{"_seal":'), _seal(payload), F.lit("}]}"))
-    parsed = F.array(F.from_json(sealed, _SEALED_POST, _STANDARD_JSON))
+def parse_object(payload: Column, *fields: str) -> Column:
+    """A struct of the named top-level fields, or null unless the payload is exactly one JSON object.
+
+    Of a repeated name, the last value counts. The functions below tell what a field holds.
+    """
+    tagged = F.regexp_replace(payload, _NEXT_SCALAR, '$1"v$2:$3"')
+    sealed = F.concat(F.lit('{"line":['), tagged, F.lit(',{"_seal":'), _seal(payload), F.lit("}]}"))
+    schema = f"line array<{_struct_of_texts([*fields, '_seal'])}>, broken string"
+    parsed = F.array(F.from_json(sealed, schema, _STANDARD_JSON))
 
     def is_intact(record: Column) -> Column:
         line = record["line"]
@@ -62,15 +73,23 @@ def parse_object(payload: Column) -> Column:
     return F.get(F.get(F.filter(parsed, is_intact), 0)["line"], 0)
 
 
+def _struct_of_texts(fields: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: string" for name in fields) + ">"
+
+
+def json_object(value: Column, *fields: str) -> Column:
+    """The named fields of a field that holds an object, else null."""
+    return F.when(value.startswith("{"), F.from_json(value, _struct_of_texts(fields), _STANDARD_JSON))
+
+
 def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a field that holds a string, else null."""
+    return F.when(value.startswith("v:"), F.substr(value, F.lit(3)))
 
 
-def json_string_or_integer(value: Column) -> Column:
-    """The text of a variant that is a JSON string or integer, else null."""
-    types = r"\A(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))\z"
-    return F.when(F.schema_of_variant(value).rlike(types), value.cast("string"))
+def json_integer(value: Column) -> Column:
+    """A field that holds an integer of any length, as it was written, else null."""
+    return F.nullif(F.regexp_extract(value, r"\Av(-?\d++):", 1), F.lit(""))
 
 
 def decode_utf8(payload: Column) -> Column:

@@ -1,8 +1,8 @@
-"""From the provider's raw feed to messages: parse, filter, match and encode. No step shuffles."""
+"""From the provider's raw feed to messages: parse, filter, match and encode."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import payloads
@@ -13,6 +13,20 @@ from postpulse.operators.topics import Topic, match_phrases
 
 ENGLISH = ("en",)
 
+_IS_POST = "_time IS NOT NULL AND _text IS NOT NULL"
+
+
+def _parsed(lines: DataFrame, *further_fields: str) -> DataFrame:
+    """Add each line's ``_object``, and from it ``_time``, ``_text`` and ``_lang`` where they have the right type."""
+    parsed = payloads.parse_object(F.col("payload"), "timestamp_ms", "text", "lang", *further_fields)
+    time = F.col("_object.timestamp_ms")
+    return with_computed(
+        with_computed(lines, _object=parsed),
+        _time=F.coalesce(payloads.json_string(time), payloads.json_integer(time)),
+        _text=payloads.json_string(F.col("_object.text")),
+        _lang=payloads.json_string(F.col("_object.lang")),
+    )
+
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Replace each line's ``payload`` by ``outcome`` and, for a post, ``timestamp_ms``, ``text`` and ``lang``.
@@ -20,21 +34,14 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     The outcome is 'blank' for a keep-alive, 'malformed' for anything but one JSON object, 'post' for an
     object with a string text and a string or integer time, and 'other' for the rest, such as notices.
     """
-    parsed = with_computed(lines, _object=payloads.parse_object(F.col("payload")))
-    typed = with_computed(
-        parsed,
-        _time=payloads.json_string_or_integer(F.col("_object.timestamp_ms")),
-        _text=payloads.json_string(F.col("_object.text")),
-        _lang=payloads.json_string(F.col("_object.lang")),
-    )
-    is_post = F.expr("_time IS NOT NULL AND _text IS NOT NULL")
+    is_post = F.expr(_IS_POST)
     outcome = (
         F.when(is_post, "post")
         .when(F.isnotnull("_object"), "other")
         .when(F.col("payload").rlike(r"\S"), "malformed")
         .otherwise("blank")
     )
-    return typed.select(
+    return _parsed(lines).select(
         *lines.drop("payload").columns,
         outcome.alias("outcome"),
         F.when(is_post, F.col("_time")).alias("timestamp_ms"),
@@ -48,6 +55,35 @@ def feed_posts(lines: DataFrame) -> DataFrame:
     return parse_feed(lines).where(F.isnotnull("text")).drop("outcome")
 
 
+def archive_events(lines: DataFrame) -> DataFrame:
+    """The posts that have an id, with the archive's columns, and the delete notices, marked as ``is_deleted``.
+
+    An id is a JSON integer that fits a long, and anything else in its place counts as absent.
+    """
+
+    def as_id(field: str) -> Column:
+        return payloads.json_integer(F.col(field)).try_cast("bigint")
+
+    nested = with_computed(
+        _parsed(lines, "id", "author", "reply_to_id", "repost_of", "delete"),
+        _author=payloads.json_object(F.col("_object.author"), "id", "handle"),
+        _original=payloads.json_object(F.col("_object.repost_of"), "id"),
+        _notice=payloads.json_object(F.col("_object.delete"), "id"),
+    )
+    return nested.select(
+        *lines.drop("payload").columns,
+        F.when(F.expr(_IS_POST), as_id("_object.id")).otherwise(as_id("_notice.id")).alias("post_id"),
+        F.col("_time").alias("timestamp_ms"),
+        F.col("_text").alias("text"),
+        F.col("_lang").alias("lang"),
+        as_id("_author.id").alias("author_id"),
+        payloads.json_string(F.col("_author.handle")).alias("author_handle"),
+        as_id("_object.reply_to_id").alias("reply_to_id"),
+        as_id("_original.id").alias("repost_of_id"),
+        F.expr(f"NOT ({_IS_POST}) AS is_deleted"),
+    ).where("post_id IS NOT NULL")
+
+
 def project_posts(posts: DataFrame, *keep: str) -> DataFrame:
     """Keep the time, the text and the named columns of the posts that have both a time and a text."""
     return posts.select(*keep, "timestamp_ms", "text").where("timestamp_ms IS NOT NULL AND text IS NOT NULL")
@@ -85,9 +121,9 @@ def funnel(lines: DataFrame, topic: Topic, languages: Sequence[str] = ENGLISH) -
     """For each hour of ``received_at``, how many lines get past each step of ``crawl``."""
     parsed = parse_feed(lines.select("received_at", "payload"))
     parsed = with_computed(parsed, lowered=F.when(F.col("lang").isin(*languages), F.lower("text")))
-    lowered = F.col("lowered")
-    parsed = with_computed(parsed, matches=F.when(topic.is_named(lowered), F.size(topic.phrases_in(lowered))))
-    return parsed.groupBy(hour_key("received_at").alias("hour_ms")).agg(
+    parsed = with_computed(parsed, tracked=F.when(topic.is_named(F.col("lowered")), F.col("lowered")))
+    matched = topic.with_phrases(parsed, "tracked").withColumn("matches", F.array_size("phrases"))
+    return matched.groupBy(hour_key("received_at").alias("hour_ms")).agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(outcome = 'malformed') AS n_malformed"),
         F.expr("count_if(outcome = 'post') AS n_posts"),

@@ -1,64 +1,113 @@
 """The crawler and the relay, which carry posts from the provider's feed to the analyzer's topic.
 
-Both write through Spark's file sink, whose commit log makes each message appear exactly once.
+They publish on any Spark sink. On files, the sink's commit log makes each message appear exactly once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.operators.feed import ENGLISH, crawl, relay_entries
+from postpulse.operators.frames import conform
 from postpulse.operators.topics import Topic
-from postpulse.sources.feeds import message_writer, read_messages
+from postpulse.schemas import QUEUE_ENTRIES
+from postpulse.sources.feeds import Channel, message_writer, read_messages, read_source
 from postpulse.sources.folders import Folder
+from postpulse.sources.logs import AppendLog, batch_name
 from postpulse.streaming.job import StreamJob
 
+# An entry's id is its batch, its task in the batch and its row in the task. These are the bits of the last two.
+TASK_BITS, ROW_BITS = 13, 23
+
 
 class Crawler(StreamJob):
-    """Turns a stream of feed lines into a log of messages on one topic."""
+    """Turns a stream of feed lines into messages on one topic: by default, a text log in the job's folder."""
 
-    def __init__(self, folder: Folder, topic: Topic, languages: Sequence[str] = ENGLISH):
+    def __init__(
+        self, folder: Folder, topic: Topic, languages: Sequence[str] = ENGLISH, channel: Channel = Channel("text")
+    ):
         super().__init__(folder)
         self._topic = topic
         self._languages = languages
-        self._log = {"path": (folder / "messages").path}
+        self._channel = channel.defaulting_to(folder / "messages")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"messages": message_writer(crawl(stream, self._topic, self._languages), "text", self._log)}
+        messages = crawl(stream, self._topic, self._languages)
+        return {"messages": message_writer(messages, self._channel.format, self._channel.publishing)}
 
     def messages(self, streaming: bool = False) -> DataFrame:
-        """The ``payload`` of each logged message."""
-        return read_messages(self.folder.spark, "text", self._log, streaming)
+        """The ``payload`` of each published message."""
+        return read_messages(self.folder.spark, self._channel.format, self._channel.subscribing, streaming)
+
 
+class QueueingCrawler(StreamJob):
+    """A crawler that fills a relay's ``queue``, named after the anchor, with numbered entries.
 
-def _log_name(topic: Column) -> Column:
-    """A short folder name that is safe on any file system, whatever the topic's name holds."""
-    return F.concat_ws("-", F.left(F.regexp_replace(topic, r"\W", "_"), F.lit(40)), F.hex(F.xxhash64(topic)))
+    An id is written with its message, so no restart changes it, and later batches have greater ones.
+    """
+
+    def __init__(self, folder: Folder, topic: Topic, languages: Sequence[str] = ENGLISH):
+        super().__init__(folder)
+        self._topic = topic
+        self._languages = languages
+        self.queue = AppendLog(folder / "queue", QUEUE_ENTRIES)
+
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"queue": stream.writeStream.foreachBatch(self._enqueue)}
+
+    def _enqueue(self, lines: DataFrame, batch_id: int) -> None:
+        messages = crawl(lines, self._topic, self._languages).coalesce(1 << TASK_BITS)
+        # Spark counts a task's rows in the lowest 33 bits.
+        counted = messages.withColumn("row", F.monotonically_increasing_id() % (1 << 33))
+        entry_id = F.expr(f"""
+            shiftleft(shiftleft({batch_id}L, {TASK_BITS}) + spark_partition_id(), {ROW_BITS})
+            + if(row < {1 << ROW_BITS}, row, raise_error('a task has too many messages to number; use smaller splits'))
+        """)
+        entries = conform(counted, QUEUE_ENTRIES, {"entry_id": entry_id, "queue_name": F.lit(self._topic.anchor)})
+        self.queue.append(batch_name(batch_id), entries)
+
+
+def safe_name(topic: Column) -> Column:
+    """A short name for a topic's folder or tables. Topics that differ only in case or signs get different ones."""
+    readable = F.left(F.lower(F.regexp_replace(topic, r"\W", "_")), F.lit(24))
+    return F.format_string("t_%s_%016x", readable, F.xxhash64(topic))
 
 
 class Relay(StreamJob):
-    """Publishes a stream of queue entries as valid text, in one log per topic."""
+    """Publishes a stream of queue entries as valid text: by default, in one Parquet log per topic.
 
-    _SCHEMA = "entry_id bigint, topic string, message string, repaired boolean"
+    A record has the ``topic``, ``key`` and ``value`` that brokers take. The key is the entry's id.
+    """
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = relay_entries(stream).withColumn("log", _log_name(F.col("topic")))
-        writer = entries.writeStream.format("parquet").partitionBy("log")
-        return {"topics": writer.option("path", (self.folder / "topics").path)}
+    _RECORD = "topic string, key string, value string, repaired boolean"
+
+    def __init__(self, folder: Folder, channel: Channel = Channel("parquet")):
+        super().__init__(folder)
+        self._channel = channel.defaulting_to(folder / "topics")
 
-    def _entries(self, reader: DataFrameReader | DataStreamReader, topic: str | None) -> DataFrame:
-        entries = reader.schema(f"{self._SCHEMA}, log string").parquet((self.folder / "topics").path)
+    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        records = relay_entries(stream).selectExpr("topic", "string(entry_id) AS key", "message AS value", "repaired")
+        writer = records.writeStream
+        if self._channel.is_files:
+            writer = records.withColumn("log", safe_name(F.col("topic"))).writeStream.partitionBy("log")
+        return {"topics": writer.format(self._channel.format).options(**self._channel.publishing)}
+
+    def _entries(self, topic: str | None, streaming: bool, **options: str) -> DataFrame:
+        options, schema = {**self._channel.subscribing, **options}, f"{self._RECORD}, log string"
+        records = read_source(self.folder.spark, self._channel.format, options, schema, streaming)
         if topic is not None:
-            entries = entries.where((F.col("log") == _log_name(F.lit(topic))) & (F.col("topic") == topic))
-        return entries.drop("log")
+            records = records.where(F.col("topic") == topic)
+            if self._channel.is_files:
+                records = records.where(F.col("log") == safe_name(F.lit(topic)))
+        typed = conform(records, self._RECORD)
+        return typed.selectExpr("try_cast(key AS bigint) AS entry_id", "topic", "value AS message", "repaired")
 
     def published(self, topic: str | None = None) -> DataFrame:
         """The messages of one topic or of all. ``entry_id`` gives their order."""
-        return self._entries(self.folder.spark.read, topic)
+        return self._entries(topic, streaming=False)
 
-    def subscribe(self, topic: str, **options: str) -> DataFrame:
-        """A stream of one topic's messages, in the form that the analyzer takes. Options go to the file source."""
-        entries = self._entries(self.folder.spark.readStream.options(**options), topic)
-        return entries.selectExpr("entry_id AS message_id", "message AS payload")
+    def subscribe(self, topic: str | None = None, **options: str) -> DataFrame:
+        """A stream of one topic's messages or of all, as the analyzers take them. Options go to the source."""
+        return self._entries(topic, True, **options).selectExpr("topic", "entry_id AS message_id", "message AS payload")

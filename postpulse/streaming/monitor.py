@@ -3,20 +3,17 @@
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.jobs.board import ReportBoard
 from postpulse.operators.feed import ENGLISH
-from postpulse.operators.frames import conform
 from postpulse.operators.report import report
 from postpulse.operators.topics import Topic
 from postpulse.operators.words import Lexicon, StopWords
-from postpulse.schemas import QUEUE_ENTRIES
 from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore, ResultStore
 from postpulse.streaming.analyzer import Analyzer
-from postpulse.streaming.ingest import Crawler, Relay
+from postpulse.streaming.ingest import QueueingCrawler, Relay
 from postpulse.streaming.job import Runnable
 from postpulse.streaming.live_report import LiveReport
 
@@ -41,7 +38,7 @@ class Monitor(Runnable):
         if keep_counts and not isinstance(store, ParquetStore | None):
             raise ValueError("only a Parquet store can be followed as a stream")
         self._anchor = topic.anchor
-        self.crawler = Crawler(folder / "crawler", topic, languages)
+        self.crawler = QueueingCrawler(folder / "crawler", topic, languages)
         self.relay = Relay(folder / "relay")
         self.analyzer = Analyzer(folder / "analyzer", lexicon, stop_words, store)
         self.counts = LiveReport(folder / "counts") if keep_counts else None
@@ -49,8 +46,7 @@ class Monitor(Runnable):
 
     def launch(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
         yield from self.crawler.launch(stream, **trigger)
-        queue = conform(self.crawler.messages(streaming=True), QUEUE_ENTRIES, {"queue_name": F.lit(self._anchor)})
-        yield from self.relay.launch(queue, **trigger)
+        yield from self.relay.launch(self.crawler.queue.read(streaming=True), **trigger)
         yield from self.analyzer.launch(self.relay.subscribe(self._anchor), **trigger)
         if self.counts:
             yield from self.counts.launch(self.analyzer.store.follow().stacked(), **trigger)

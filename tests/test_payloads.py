@@ -6,8 +6,10 @@ import random
 from postpulse.operators import feed
 from postpulse.operators.messages import check_messages, decode_messages, split_invalid
 from postpulse.plans import ingest, ingest_sql
+from postpulse.plans.analyzer import feed_to_report
 from postpulse.schemas import QUEUE_ENTRIES
 from tests import plain
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, at, data_dir, frame, messages_frame, ms, rows, sql_rows
 
 MESSAGES = [
@@ -45,6 +47,21 @@ LINES = [
     "null",
     " \t\r\x0b",
     "\N{NO-BREAK SPACE}",
+    '{"timestamp_ms": -1.5e+3, "text": "v1:", "text": "a: 1, \\"b\\": \\"c\\\\", "timestamp_ms": -12}',
+    '{"timestamp_ms": "1", "text": "a", "text": null}',
+]
+
+# Lines on the topic that stand at the edges of what a post is.
+ON_TOPIC = '"text": "acme refund", "lang": "en"'
+EDGE_LINES = [
+    *[f'\N{ZERO WIDTH NO-BREAK SPACE}{{"timestamp_ms": "1", {ON_TOPIC}}}'] * 9,
+    f'{{"timestamp_ms": {"9" * 39}, {ON_TOPIC}}}',
+    f'{{"timestamp_ms": 100000000000000000000.0, {ON_TOPIC}}}',
+    f'{{"timestamp_ms": -0, {ON_TOPIC}}}',
+    f'{{"timestamp_ms": 2, {ON_TOPIC}, "lang": {{"k": 1, "k": 2}}}}',
+    f'{{"timestamp_ms": 3, {ON_TOPIC}, "further": {"7" * 1100}}}',
+    f'{{"timestamp_ms": 4, {ON_TOPIC}, "further": {"[" * 900}{"]" * 900}}}',
+    f'{{"timestamp_ms": 5, {ON_TOPIC}, "further": {json.dumps(["é:"] * 50_000)}}}',
 ]
 
 
@@ -65,11 +82,20 @@ def test_messages_are_judged_like_a_strict_json_parser_would(spark):
 
 
 def test_lines_are_judged_like_a_strict_json_parser_would(spark):
-    lines = with_corruptions(LINES)
+    lines = with_corruptions(LINES) + EDGE_LINES
     parsed = feed.parse_feed(frame(spark, "line string, payload string", *[(line, line) for line in lines]))
     assert_rows(parsed, [(line, *plain.parse_line(line)) for line in lines])
 
 
+def test_funnel_crawler_and_report_agree_on_edge_lines_wherever_files_are_cut(spark, tmp_path):
+    lines = [(number, at(0), line) for number, line in enumerate(EDGE_LINES)]
+    tables = write_tables(tmp_path, {"feed_lines": lines, "topic_phrases": [("acme", "refund")]})
+    assert rows(ingest.feed_funnel(spark, tables)) == [(ms(0), 16, 9, 6, 5, 5, 5, 5)]
+    assert_rows(ingest.crawl_feed(spark, tables).select("timestamp_ms"), zip(["9" * 39, "-0", "3", "4", "5"]))
+    assert ingest.read_posts(spark, tables).count() == 6
+    assert rows(feed_to_report(spark, tables).where("section = 'stats'").select("n")) == [(3,)]
+
+
 def test_a_status_has_whole_seconds_and_only_ascii_is_folded(spark):
     decoded = decode_messages(messages_frame(spark, json.dumps([ms(0.999), "ÉCOLE Hi"])))
     assert rows(decoded.select("status_time", "status")) == [(at(0), "École hi")]
