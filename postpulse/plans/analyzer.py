@@ -11,6 +11,7 @@ from postpulse.operators.messages import decode_messages
 from postpulse.operators.report import report_rows
 from postpulse.plans import DEFAULT_ANCHOR
 from postpulse.schemas import REJECTS
+from postpulse.sources import feeds
 from postpulse.sources.database import DatabaseStore, embedded_database
 from postpulse.sources.logs import AppendLog
 from postpulse.sources.store import ParquetStore, ResultStore
@@ -21,6 +22,7 @@ from postpulse.streaming.counts import LiveHourlySentiment
 from postpulse.streaming.drill import recovery_drill
 from postpulse.streaming.monitor import Monitor
 from postpulse.streaming.replay import Replay
+from postpulse.streaming.topic_stores import TopicStores
 
 _ROW_COUNTS = ("n_negative", "n_neutral", "n_positive", "n_hashtags", "n_terms")
 
@@ -30,7 +32,7 @@ def _analyzer(tables: Tables, store: ResultStore | None = None) -> Analyzer:
 
 
 def _replay(tables: Tables) -> Replay:
-    return Replay(tables.texts("messages"), "arrived_at")
+    return Replay(tables.read("messages"), "arrived_at", "message_id")
 
 
 def _in_arrival_batches(messages: DataFrame) -> DataFrame:
@@ -172,5 +174,21 @@ def feed_to_report(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANC
     tables = Tables(spark, data_dir)
     topic = tables.topics().topic(anchor)
     monitor = Monitor(new_folder(spark, "monitor"), topic, tables.lexicon(), tables.stop_words())
-    monitor.run(Replay(tables.texts("feed_lines"), "line_id", deliveries=1, as_lines=True).deliver_all())
+    landed = new_folder(spark, "feed")
+    feeds.as_lines(tables.texts("feed_lines").select("payload")).write.text(landed.path)
+    monitor.run(feeds.read_lines(spark, landed.path, streaming=True))
     return report_rows(monitor.refresh_report()).where("section != 'stats' OR item = 'num_processed'")
+
+
+def topic_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each queue's topic holds after all queues are relayed and analyzed side by side, across a restart.
+
+    Every topic has four tables of its own in one store. A topic without a valid message has zeros and empty lists.
+
+    Columns: topic, n_rejected, n_statuses, n_negative, n_neutral, n_positive, n_hashtags, n_terms, summary_total,
+    top_hashtags, top_terms
+    """
+    tables = Tables(spark, data_dir)
+    job = TopicStores(new_folder(spark, "topics"), tables.lexicon(), tables.stop_words())
+    Replay(tables.read("queue_entries"), "entry_id", min_deliveries=2).play_with_restart(job)
+    return job.overview()

@@ -11,7 +11,8 @@ from postpulse.schemas import REJECTS
 from postpulse.sources import feeds
 from postpulse.sources.logs import AppendLog
 from postpulse.sources.tables import Tables
-from postpulse.sources.workspace import new_folder
+from postpulse.sources.workspace import materialize, new_folder
+from postpulse.streaming.archive import PostArchive
 from postpulse.streaming.ingest import Crawler, Relay
 from postpulse.streaming.replay import Replay
 
@@ -30,7 +31,7 @@ def crawl_feed(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR)
     """
     tables = Tables(spark, data_dir)
     crawler = Crawler(new_folder(spark, "crawler"), tables.topics().topic(anchor))
-    Replay(tables.texts("feed_lines"), "line_id", as_lines=True).play_with_restart(crawler)
+    Replay(tables.read("feed_lines"), "line_id", as_lines=True).play_with_restart(crawler)
     return _with_pair(crawler.messages())
 
 
@@ -46,6 +47,19 @@ def relay_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return relay.published()
 
 
+def feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post archive as the raw feed leaves it, across a restart.
+
+    Each post is in it once, as its earliest line gave it. One that the provider has deleted is not, whether the
+    notice came before or after it. Replies to such a post stay.
+
+    Columns: post_id, timestamp_ms, text, lang, author_id, author_handle, reply_to_id, repost_of_id
+    """
+    archive = PostArchive(new_folder(spark, "archive"))
+    Replay(Tables(spark, data_dir).read("feed_lines"), "line_id").play_with_restart(archive)
+    return archive.current()
+
+
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed line turns out to be, and the fields of those that are posts.
 
@@ -83,7 +97,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: payload
     """
     queues = {"path": Tables(spark, data_dir).location("queue_entries").path}
-    return feeds.read_messages(spark, "parquet", queues, column="payload")
+    return feeds.read_messages(spark, "parquet", queues, column="payload binary")
 
 
 def write_messages(spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
@@ -207,8 +221,9 @@ def split_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: day, outcome, n
     """
     checked = messages.check_messages(Tables(spark, data_dir).texts("messages"))
-    outcome = F.coalesce("reason", F.lit("valid")).alias("outcome")
-    return checked.groupBy(times.utc_day("arrived_at").alias("day"), outcome).agg(F.count("*").alias("n"))
+    valid, rejected = messages.split_invalid(materialize(checked.select("arrived_at", "reason")))
+    outcomes = valid.withColumn("outcome", F.lit("valid")).union(rejected)
+    return outcomes.groupBy(times.utc_day("arrived_at").alias("day"), "outcome").agg(F.count("*").alias("n"))
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

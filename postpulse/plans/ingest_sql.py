@@ -13,6 +13,23 @@ from postpulse.plans.shared_sql import (
     names,
 )
 
+
+def _id(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '{path}' AS BIGINT) END"
+
+
+FEED_ARCHIVE = f"""
+WITH lines AS (
+    SELECT *, CASE WHEN outcome IN ('post', 'other') THEN payload END AS doc
+    FROM {PARSED_FEED} JOIN feed_lines USING (line_id))
+SELECT {_id("$.id")} AS post_id, timestamp_ms, text, lang, {_id("$.author.id")} AS author_id,
+       CASE WHEN json_type(doc, '$.author.handle') = 'VARCHAR' THEN doc ->> '$.author.handle' END AS author_handle,
+       {_id("$.reply_to_id")} AS reply_to_id, {_id("$.repost_of.id")} AS repost_of_id
+FROM lines ANTI JOIN (SELECT {_id("$.delete.id")} AS deleted FROM lines WHERE outcome = 'other')
+    ON deleted = {_id("$.id")}
+WHERE outcome = 'post' AND post_id IS NOT NULL
+QUALIFY line_id = min(line_id) OVER (PARTITION BY post_id)"""
+
 CRAWLED_POSTS = f"SELECT timestamp_ms, text FROM {CRAWLED}"
 
 FEED_PARSE = f"SELECT line_id, outcome, timestamp_ms, text, lang FROM {PARSED_FEED}"

@@ -71,8 +71,9 @@ def odd_rows(seed=7):
     for number in range(400):
         second = _second(rng)
         post = {"timestamp_ms": _timestamp_ms(rng, second), "text": _text(rng), "lang": rng.choice(["en"] * 4 + [7])}
-        line = json.dumps({**post, "repost_of": {"text": "acme refund"}}, indent=rng.choice([None, 1]))
-        lines.append((number, at(second), rng.choice([line] * 30 + [line[:-9], '{"limit":1}', *BROKEN])))
+        links = {"id": number % 150, "author": {"id": number % 3}, "repost_of": {"id": "7", "text": "acme refund"}}
+        line, notice = json.dumps(post | links, indent=rng.choice([None, 1])), f'{{"delete":{{"id":{number // 3}}}}}'
+        lines.append((number, at(second), rng.choice([line] * 30 + [line[:-9], notice, *BROKEN])))
         pair = json.dumps([post["timestamp_ms"], post["text"]], ensure_ascii=number % 2 == 0)
         messages.append((-number, at(second), rng.choice([pair] * 40 + ['[5,"bad refund"]'] * 15 + [None, *BROKEN])))
     queues = ["main", "a/b c", "", "007", "é"]

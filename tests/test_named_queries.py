@@ -60,6 +60,7 @@ def test_the_queries_without_sql_are_those_tested_by_other_means():
         "arrival_outlook",
         "crawl_feed",
         "drop_stopwords",
+        "emphatic_scores",
         "encode_messages",
         "learned_lexicon",
         "nested_report",
@@ -69,4 +70,5 @@ def test_the_queries_without_sql_are_those_tested_by_other_means():
         "sentiment_classifier",
         "sentiment_scores_full_rules",
         "theme_discovery",
+        "topic_stores",
     }
