@@ -20,7 +20,7 @@ from postpulse.sources.workspace import materialize, materialize_and_measure
 
 MIN_PAIR_POSTS = 2
 
-# A basket of up to this many items is paired up where it lies. A wider one takes the pruned, tiled route.
+# A basket of up to this many items is paired up by one task. A wider one takes the pruned, tiled route.
 NARROW_ITEMS = 256
 
 
@@ -44,7 +44,7 @@ class Baskets:
     def candidate_pairs(self, min_weight: int) -> DataFrame:
         """Every occurrence, as ``first`` and ``second``, of each pair whose baskets may weigh ``min_weight``."""
         is_narrow = F.size("items") <= self._narrow_items
-        narrow = self._ordered_pairs(self.rows.where(is_narrow), "items", "items")
+        narrow = self._ordered_pairs(spread_out(self.rows.where(is_narrow & (F.size("items") > 1))), "items", "items")
         if self._widest <= self._narrow_items:
             return narrow
         return narrow.unionByName(self._wide_pairs(self.rows.where(~is_narrow), narrow, min_weight))
@@ -145,16 +145,19 @@ def hashtag_bundles(
     """The sets of 2 to ``max_size`` hashtags found in at least ``min_posts`` and ``min_share`` of tagged posts.
 
     Sets grow by one hashtag at a time, and only by joining two frequent sets that differ in their last one.
+    Posts with the same hashtags are expanded once, however many authors they have.
     """
-    baskets = Baskets(_merge_equal(_tagged_posts(posts), "author_id"), narrow_items)
+    by_author = materialize(_merge_equal(_tagged_posts(posts), "author_id"))
+    merged = by_author.groupBy("items").agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
+    baskets = Baskets(merged, narrow_items)
     min_weight = max(min_posts, math.ceil(baskets.total_weight * min_share))
     sets = baskets.members().withColumn("stem", F.lit(""))
     frequent = sets.groupBy("item").agg(F.sum("weight").alias("n_posts")).where(F.col("n_posts") >= min_weight)
-    found = []
+    found, occurrences = [], []
     for size in range(2, max_size + 1):
         siblings = (
             lookup_join(sets, frequent, "item", "left_semi")
-            .groupBy("basket", "weight", "author_id", "stem")
+            .groupBy("basket", "weight", "stem")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .where("size(items) > 1")
         )
@@ -166,11 +169,22 @@ def hashtag_bundles(
         )
         frequent = materialize(
             sets.groupBy("item")
-            .agg(F.sum("weight").alias("n_posts"), F.count_distinct("author_id").alias("n_authors"))
+            .agg(F.sum("weight").alias("n_posts"), F.expr("bit_xor(xxhash64(basket)) AS support"))
             .where(F.col("n_posts") >= min_weight)
         )
-        found.append(frequent.selectExpr("item AS bundle", f"{size} AS n_hashtags", "n_posts", "n_authors"))
-    return union_all(found)
+        found.append(frequent.withColumn("n_hashtags", F.lit(size)))
+        occurrences.append(sets.select("item", "basket"))
+    authors = lookup_join(by_author.select("items", "author_id"), baskets.rows, "items").select("basket", "author_id")
+    counted = _with_authors(union_all(found), union_all(occurrences), authors)
+    return counted.selectExpr("item AS bundle", "n_hashtags", "n_posts", "n_authors")
+
+
+def _with_authors(bundles: DataFrame, occurrences: DataFrame, authors: DataFrame) -> DataFrame:
+    """Add ``n_authors``. Bundles with the same ``support`` lie in the same baskets, so one is counted for them all."""
+    examples = materialize(bundles.groupBy("support").agg(F.min("item").alias("item")))
+    holders = occurrences.join(examples, "item").join(authors, "basket")
+    counts = holders.groupBy("support").agg(F.count_distinct("author_id").alias("n_authors"))
+    return lookup_join(bundles, counts, "support")
 
 
 def hashtag_communities(posts: DataFrame, min_jaccard: Fraction = Fraction(1, 20)) -> DataFrame:
@@ -191,9 +205,9 @@ def topic_expansion(posts: DataFrame, topic: Topic, min_lift: int = 2) -> DataFr
     links = _with_single_counts(_pair_counts(baskets, MIN_PAIR_POSTS), baskets).where(
         f"n_both::decimal(16, 0) * {baskets.total_weight}L >= n_a::decimal(16, 0) * (n_b * {min_lift})"
     )
-    as_hashtags = [phrase.replace(" ", "") for phrase in topic.phrases]
-    starts = baskets.members().selectExpr("item AS node").where(F.col("node").isin(as_hashtags)).distinct()
-    edges = materialize(graphs.both_ways(links, "hashtag_a", "hashtag_b"))
+    as_hashtags = topic.phrase_table(posts.sparkSession).selectExpr("replace(phrase, ' ', '') AS node")
+    starts = baskets.members().selectExpr("item AS node").distinct().join(as_hashtags, "node", "left_semi")
+    edges = graphs.both_ways(links, "hashtag_a", "hashtag_b")
     return graphs.nearest_starts(edges, starts).toDF("hashtag", "hops", "start_hashtag")
 
 

@@ -5,9 +5,8 @@ node's edges are never gathered in one place: aggregates combine them per task,
 """
 
 import itertools
-from collections import deque
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.frames import lookup_join, spread_out, union_all
@@ -15,6 +14,7 @@ from postpulse.sources.workspace import Iterations, materialize, materialize_and
 
 JUMPS_PER_ITERATION = 3
 BLENDS_PER_WRITE = 4
+HOPS_PER_WRITE = 4
 EDGES_PER_LANE = 100_000
 
 
@@ -57,26 +57,57 @@ def _small_star(links: DataFrame) -> DataFrame:
     return tied.selectExpr("if(target = least, source, target) AS source", "least AS target").distinct()
 
 
-def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def nearest_starts(edges: DataFrame, starts: DataFrame, lane_edges: int = EDGES_PER_LANE) -> DataFrame:
     """Breadth-first search from all starts at once, over edges that run both ways.
 
-    Gives each reachable ``node`` its ``hops`` and its nearest ``start``, the least one if several tie. In an
-    undirected graph a level only touches the one before it, so older levels are never read again.
+    Gives each reachable ``node`` its ``hops`` and its nearest ``start``, the least one if several tie. The edges are
+    partitioned once, with those of a hub dealt over several lanes. In an undirected graph a level only touches the
+    one before it, so older levels are never read again.
     """
-    spark = edges.sparkSession
-    levels, latest = new_folder(spark, "levels"), deque(maxlen=2)
-    frontier = starts.selectExpr("node", "0 AS hops", "node AS start")
-    for hops in itertools.count():
-        frontier, measured = materialize_and_measure(frontier, levels / f"level-{hops}", n=F.count("*"))
-        latest.append(frontier)
-        if measured["n"] == 0:
-            return spark.read.schema(frontier.schema).parquet(levels.path, recursiveFileLookup=True)
-        frontier = (
-            edges.join(frontier.selectExpr("node AS source", "hops", "start"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(start) AS start"))
-            .join(union_all(latest), "node", "left_anti")
-        )
+    spark, edges = edges.sparkSession, materialize(edges)
+    nodes = materialize(edges.groupBy(F.col("source").alias("node")).agg(_lanes("*", lane_edges)))
+    laned = spread_out(_in_lanes(edges, nodes).select("source", "lane", "target", "target_lanes"), "source", "lane")
+    known = starts.join(nodes, "node", "left").selectExpr("node", "lanes", "0 AS hops", "node AS start")
+    levels = new_folder(spark, "levels")
+    laned.persist()
+    try:
+        for done in itertools.count(0, HOPS_PER_WRITE):
+            known = known.where(F.col("hops") >= done - 1)
+            for hops in range(done, done + HOPS_PER_WRITE):
+                known = _hop(known, laned, hops)
+            known, measured = materialize_and_measure(known, levels / f"from-{done}", farthest=F.max("hops"))
+            if measured["farthest"] != done + HOPS_PER_WRITE:
+                break
+    finally:
+        laned.unpersist()
+    return spark.read.schema(known.schema).parquet(levels.path, recursiveFileLookup=True).drop("lanes").distinct()
+
+
+def _hop(known: DataFrame, laned: DataFrame, hops: int) -> DataFrame:
+    """Add the neighbours of the nodes that are so many hops out. The other nodes pass through a lane without edges."""
+    senders = known.selectExpr("*", f"explode(coalesce(if(hops = {hops}, sequence(0, lanes - 1), NULL), array(-1)))")
+    return (
+        senders.toDF("source", "lanes", "hops", "start", "lane")
+        .join(laned, ["source", "lane"], "left")
+        .selectExpr("stack(2, source, lanes, hops, target, target_lanes, hops + 1) AS (node, lanes, hops)", "start")
+        .where("node IS NOT NULL")
+        .groupBy("node", "lanes")
+        .agg(F.expr("min(struct(hops, start)) AS nearest"))
+        .select("node", "lanes", "nearest.*")
+    )
+
+
+def _lanes(edge: str, lane_edges: int) -> Column:
+    return F.expr(f"int(ceil(count({edge}) / {lane_edges})) AS lanes")
+
+
+def _in_lanes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge with the columns of its source, the ``lane`` of that source it is in, and the ``target_lanes``."""
+    return (
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
+        .join(nodes.selectExpr("node AS target", "lanes AS target_lanes"), "target")
+        .withColumn("lane", F.expr("int(pmod(xxhash64(target), lanes))"))
+    )
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -118,17 +149,9 @@ def smooth_over_neighbours(nodes: DataFrame, edges: DataFrame, iterations: int,
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Each edge with the ``share`` of its source's score that it carries, and the source's ``lane`` it is in."""
-    return (
-        edges.join(nodes.selectExpr("node AS source", "out_weight", "lanes AS source_lanes"), "source")
-        .join(nodes.selectExpr("node AS target", "lanes"), "target")
-        .selectExpr(
-            "source",
-            "int(pmod(xxhash64(target), source_lanes)) AS lane",
-            "target AS node",
-            "lanes",
-            f"{damping}D * weight / out_weight AS share",
-        )
+    """Each edge, in its lane, with the ``share`` of its source's score that it carries."""
+    return _in_lanes(edges, nodes).selectExpr(
+        "source", "lane", "target AS node", "target_lanes AS lanes", f"{damping}D * weight / out_weight AS share"
     )
 
 
@@ -145,7 +168,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, lane_edges: int
         .groupBy("node")
         .agg(
             F.expr("sum(out_weight) AS out_weight"),
-            F.expr(f"int(ceil(count(out_weight) / {lane_edges})) AS lanes"),
+            _lanes("out_weight", lane_edges),
             F.expr("count_if(out_weight IS NULL) AS in_degree"),
         ),
         n=F.count("*"),

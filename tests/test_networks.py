@@ -6,8 +6,10 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from postpulse.operators import cooccurrence, graphs
+from postpulse.session import fixed_partitions
 from tests.support import assert_rows, frame, posts_frame
 
 EDGES = "source bigint, target bigint"
@@ -20,7 +22,9 @@ def tag_sets():
 
 
 def tagged_posts(spark, sets):
-    return posts_frame(spark, *[{"text": " #".join(["", *tags]), "author_id": 1} for tags in sets])
+    """Posts by four authors in turn, and every fifth by none."""
+    posts = [{"text": " #".join(["", *tags]), "author_id": number % 5 or None} for number, tags in enumerate(sets)]
+    return posts_frame(spark, *posts)
 
 
 def subset_counts(sets, size):
@@ -45,6 +49,20 @@ def test_the_nearest_start_wins_and_ties_take_the_least(spark):
     assert_rows(reached, [(9, 0, 9), (5, 0, 5), (6, 0, 6), (1, 1, 9), (3, 1, 5), (4, 1, 5), (2, 2, 5)])
 
 
+def test_the_search_follows_a_long_chain_through_a_hub_in_lanes(spark):
+    pairs = frame(spark, EDGES, *itertools.pairwise(range(13)), *[(7, leaf) for leaf in range(100, 120)])
+    starts = frame(spark, "node bigint", (0,))
+    reached = graphs.nearest_starts(graphs.both_ways(pairs, "source", "target"), starts, lane_edges=3)
+    assert_rows(reached, [(node, node, 0) for node in range(13)] + [(leaf, 8, 0) for leaf in range(100, 120)])
+
+
+def test_many_tasks_share_the_pairing_of_few_small_baskets(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id AS basket", "1 AS weight", "sequence(1, 40) AS items")
+    per_task = cooccurrence.Baskets(rows).candidate_pairs(2).groupBy(F.spark_partition_id()).count()
+    fair_share = 1 / fixed_partitions(spark)
+    assert per_task.selectExpr("max(count) / sum(count)").first()[0] < 1.2 * fair_share
+
+
 def test_page_rank_equals_the_matrix_form_when_hubs_are_split_into_lanes(spark):
     weights = np.random.default_rng(8).integers(-2, 4, (12, 12)).clip(0)
     weights[0], weights[1], weights[:, 2] = 1, 0, 0
@@ -66,7 +84,7 @@ def test_pairs_are_exact_when_wide_posts_take_the_pruned_route(spark):
 def test_bundles_are_exact_when_wide_posts_take_the_pruned_route(spark):
     bundles = cooccurrence.hashtag_bundles(tagged_posts(spark, tag_sets()), min_share=Fraction(1, 20), narrow_items=3)
     expected = [
-        (" ".join(subset), size, n, 1)
+        (" ".join(subset), size, n, len({i % 5 for i, tags in enumerate(tag_sets()) if set(subset) <= set(tags)} - {0}))
         for size in (2, 3, 4)
         for subset, n in subset_counts(tag_sets(), size).items()
         if n >= len(tag_sets()) / 20
