@@ -58,8 +58,9 @@ def _descriptions(context_counts: DataFrame, min_count: int, min_lift: float) ->
     return materialize(described.selectExpr("unit", "context", f"{weight} AS weight").where("weight > 0"))
 
 
-def _similarities(vectors: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The cosine of each ``tracked`` phrase and each ``term`` with which it shares a context."""
+def _similarities(vectors: DataFrame, phrases: DataFrame, doubt: int) -> DataFrame:
+    """The shrunk cosine of each ``tracked`` phrase and each ``term`` with which it shares a context."""
+    shrunk = f"sum(weight * tracked_weight) * count(*) / (count(*) + {doubt})"
     norms = vectors.groupBy("unit").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     directions = materialize(
         lookup_join(vectors, norms, "unit").selectExpr("unit", "context", "weight / norm AS weight")
@@ -69,7 +70,7 @@ def _similarities(vectors: DataFrame, phrases: DataFrame) -> DataFrame:
         spread_out(directions.where("NOT contains(unit, ' ')"), "unit")
         .join(tracked, "context")
         .groupBy("tracked", F.col("unit").alias("term"))
-        .agg(F.expr("rint(1e9 * sum(weight * tracked_weight)) / 1e9 AS similarity"), F.count("*").alias("n_contexts"))
+        .agg(F.expr(f"rint(1e9 * {shrunk}) / 1e9 AS similarity"), F.count("*").alias("n_contexts"))
     )
 
 
@@ -81,11 +82,13 @@ def nearest_terms(
     reach: int = 3,
     min_count: int = 2,
     min_lift: float = 2.0,
+    doubt: int = 10,
 ) -> DataFrame:
-    """For each tracked phrase that occurs, the ``k`` terms nearest to it by cosine ``similarity``.
+    """For each tracked phrase that occurs, the ``k`` terms nearest to it by ``similarity``.
 
     Each different text is read once, so reposts add no weight. Words that the topic tracks already are passed
-    over. ``n_contexts`` counts the shared neighbours on which a similarity rests.
+    over. ``n_contexts`` counts the shared neighbours on which a similarity rests. A cosine from few of them can be
+    high by chance, so it is shrunk towards zero, by half at ``doubt`` shared neighbours.
     """
     phrases, measured = materialize_and_measure(
         with_terms(topics.table.distinct(), "phrase", stop_words).withColumn("tracked", F.array_join("terms", " ")),
@@ -94,7 +97,7 @@ def nearest_terms(
     texts = materialize(with_terms(posts.select("text"), "text", stop_words).select("terms").distinct())
     places = texts.selectExpr("terms", "posexplode(terms) AS (place, term)")
     counts = _term_contexts(places, reach).unionByName(_phrase_contexts(places, phrases, measured["longest"], reach))
-    similar = _similarities(_descriptions(counts, min_count, min_lift), phrases)
+    similar = _similarities(_descriptions(counts, min_count, min_lift), phrases, doubt)
 
     # A topic passes over no more terms than it tracks, so that many beyond ``k`` are all that a phrase needs.
     known = phrases.selectExpr("anchor", "explode(array_append(terms, anchor)) AS term").distinct()

@@ -4,12 +4,13 @@ A short post is about one thing, so the model is a mixture of unigrams (Nigam et
 fitted by expectation-maximization. Its parameters are a table with one row per term and one column per theme.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.labels import label_counts, net_sentiment
+from postpulse.functions.labels import label_counts, net_sentiment, sums
 from postpulse.operators.analysis import with_terms
 from postpulse.operators.frames import lookup_join, spread_out
 from postpulse.operators.ordering import top, top_per_group
@@ -18,6 +19,13 @@ from postpulse.operators.words import Lexicon, StopWords
 from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
 
 SMOOTHING = 0.5
+TRIAL_PASSES = 8
+
+# The theme of the posts that have no subject term.
+UNASSIGNED = 0
+
+# Models that are fitted side by side: the name of each, and the columns of its themes.
+Fits = Mapping[str, Sequence[str]]
 
 
 def _subject_terms(texts: DataFrame, lexicon: Lexicon, min_texts: int, max_texts: float) -> DataFrame:
@@ -32,44 +40,64 @@ def _subject_terms(texts: DataFrame, lexicon: Lexicon, min_texts: int, max_texts
     return lookup_join(uses, vocabulary, "term", "left_semi")
 
 
-def _estimate(uses: DataFrame, shares: DataFrame, themes: Sequence[str], loop: Iterations) -> DataFrame:
-    """Each term's log-probability under each theme, given each text's share in the themes."""
+def _estimate(uses: DataFrame, shares: DataFrame, fits: Fits, loop: Iterations) -> tuple[DataFrame, dict[str, float]]:
+    """Each term's log-probability under each theme, given each text's shares, and the fits' log-likelihoods."""
+    themes = [theme for columns in fits.values() for theme in columns]
+    summed = uses.join(shares.hint("shuffle_hash"), "text_id").groupBy("term").sum(*themes, *fits)
     counts, measured = loop.advance(
-        uses.join(shares.hint("shuffle_hash"), "text_id").groupBy("term").sum(*themes).toDF("term", *themes),
-        totals=F.expr("array(" + ", ".join(f"sum({theme} + {SMOOTHING})" for theme in themes) + ")"),
+        summed.toDF("term", *themes, *fits),
+        totals=F.expr("array(" + ", ".join(f"sum({theme} + {SMOOTHING}D)" for theme in themes) + ")"),
+        **{fit: F.expr(f"coalesce(sum({fit}), 0D)") for fit in fits},
     )
-    logs = [
-        f"ln(({theme} + {SMOOTHING}) / {total or 1}D) AS {theme}" for theme, total in zip(themes, measured["totals"])
-    ]
-    return counts.selectExpr("term", *logs)
+    totals = zip(themes, measured.pop("totals"))
+    logs = [f"ln(({theme} + {SMOOTHING}D) / {total or 1}D) AS {theme}" for theme, total in totals]
+    return counts.selectExpr("term", *logs), measured
 
 
-def _expect(uses: DataFrame, model: DataFrame, themes: Sequence[str]) -> DataFrame:
-    """Each text's share in the themes, in proportion to its likelihood under them."""
+def _expect(uses: DataFrame, model: DataFrame, fits: Fits) -> DataFrame:
+    """Each text's share in the themes, in proportion to its likelihood under them, and its log-likelihood per term."""
+    fit_of = {theme: fit for fit, themes in fits.items() for theme in themes}
+    bests = [f"array_max(array({', '.join(themes)})) AS {fit}" for fit, themes in fits.items()]
+    totals = [f"{' + '.join(themes)} AS total_{fit}" for fit, themes in fits.items()]
     return (
         uses.join(model, "term")
         .groupBy("text_id")
-        .sum(*themes)
-        .toDF("text_id", *themes)
-        .selectExpr("*", f"array_max(array({', '.join(themes)})) AS best")
-        .selectExpr("text_id", *[f"exp({theme} - best) AS {theme}" for theme in themes])
-        .selectExpr("*", f"{' + '.join(themes)} AS total")
-        .selectExpr("text_id", *[f"{theme} / total AS {theme}" for theme in themes])
+        .agg(F.count("*").alias("n_terms"), *[F.expr(f"sum({theme}) AS {theme}") for theme in fit_of])
+        .selectExpr("*", *bests)
+        .selectExpr("text_id", "n_terms", *fits, *[f"exp({theme} - {fit}) AS {theme}" for theme, fit in fit_of.items()])
+        .selectExpr("*", *totals)
+        .selectExpr(
+            "text_id",
+            *[f"{theme} / total_{fit} AS {theme}" for theme, fit in fit_of.items()],
+            *[f"({fit} + ln(total_{fit})) / n_terms AS {fit}" for fit in fits],
+        )
     )
 
 
-def _assign(uses: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
-    """The likeliest theme of each text, as its ``number``.
+def _assign(uses: DataFrame, k: int, starts: int, tolerance: float, seed: int) -> DataFrame:
+    """The likeliest theme of each text, as its ``number``, under the best of several starts.
 
-    To start, the seed deals the terms out to the themes, and a text takes its shares from its terms. Dealing out
-    the texts would not do: the more there are, the more alike the themes would begin, and the later they would part.
+    A start deals the terms out to the themes, and a text takes its shares from its terms. Dealing out the texts
+    would not do: the more there are, the more alike the themes would begin, and the later they would part. The
+    starts share their trial passes over the data. Then the likeliest goes on alone until its likelihood settles.
     """
-    themes = [f"theme_{number}" for number in range(k)]
-    start = [F.expr(f"avg(int(pmod(xxhash64(term, {seed}), {k}) = {i})) AS {theme}") for i, theme in enumerate(themes)]
-    loop, shares = Iterations(), uses.groupBy("text_id").agg(*start)
-    for _ in range(iterations):
-        shares = _expect(uses, _estimate(uses, shares, themes, loop), themes)
-    listed = shares.select("text_id", F.array(*themes).alias("shares"))
+    fits = {f"fit_{start}": [f"theme_{start}_{number}" for number in range(k)] for start in range(starts)}
+    dealt = [
+        F.expr(f"avg(int(pmod(xxhash64(term, {seed}, '{fit}'), {k}) = {number})) AS {theme}")
+        for fit, themes in fits.items()
+        for number, theme in enumerate(themes)
+    ]
+    shares = uses.groupBy("text_id").agg(*dealt).withColumns(dict.fromkeys(fits, F.lit(0.0)))
+    loop, before = Iterations(), {}
+    for done in itertools.count():
+        model, likelihoods = _estimate(uses, shares, fits, loop)
+        if done >= TRIAL_PASSES:
+            best = max(fits, key=likelihoods.get)
+            fits = {best: fits[best]}
+            if likelihoods[best] - before[best] <= tolerance * abs(likelihoods[best]):
+                break
+        shares, before = _expect(uses, model, fits), likelihoods
+    listed = _expect(uses, model, fits).select("text_id", F.array(*fits[best]).alias("shares"))
     return listed.selectExpr("text_id", "array_position(shares, array_max(shares)) AS number")
 
 
@@ -90,7 +118,8 @@ def discover_themes(
     lexicon: Lexicon,
     k: int = 12,
     n_terms: int = 10,
-    iterations: int = 10,
+    starts: int = 4,
+    tolerance: float = 2e-4,
     min_texts: int = 5,
     max_share: float = 0.25,
     seed: int = 0,
@@ -99,7 +128,8 @@ def discover_themes(
 
     Posts with the same terms count once in the fit, so a viral post cannot found a theme, but all count in the
     sizes. A post whose terms are all in fewer than ``min_texts`` texts, or in more than ``max_share`` of the
-    posts, belongs to no theme.
+    posts, is counted under the theme 0, which has no terms. So the sizes add up to the different posts with a text.
+    The fit ends when a pass improves the log-likelihood by less than the share ``tolerance``.
     """
     labelled, measured = materialize_and_measure(
         with_terms(with_sentiment(posts.where("text IS NOT NULL"), "text", lexicon), "text", stop_words)
@@ -112,12 +142,12 @@ def discover_themes(
     uses = materialize(_subject_terms(labelled, lexicon, min_texts, max_share * (measured["n_posts"] or 0)))
     by_text = spread_out(uses, "text_id").persist()
     try:
-        assigned = materialize(_assign(by_text, k, iterations, seed))
+        assigned = materialize(_assign(by_text, k, starts, tolerance, seed))
     finally:
         by_text.unpersist()
     counts = labelled.drop("terms", "text_id").columns
-    sizes = labelled.join(assigned, "text_id").groupBy("number").sum(*counts).toDF("number", *counts)
-    described = sizes.join(_leading_terms(uses, assigned, n_terms), "number")
-    return top(described, "n_posts", "number", k).select(
-        F.col("place").alias("theme"), "top_terms", *counts, net_sentiment("n_posts").alias("net")
-    )
+    sizes = materialize(labelled.join(assigned, "text_id", "left").groupBy("number").agg(*sums(*counts)))
+    described = top(sizes.join(_leading_terms(uses, assigned, n_terms), "number"), "n_posts", "number", k)
+    unassigned = sizes.where("number IS NULL").selectExpr(str(UNASSIGNED), "array()", *counts)
+    themes = described.selectExpr("place AS theme", "top_terms", *counts).union(unassigned)
+    return themes.withColumn("net", net_sentiment("n_posts"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import clean_tokens
 from postpulse.operators.wording import labelled_statuses
-from postpulse.sources.workspace import materialize, materialize_and_measure
+from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
 
 # MLlib sends its weights to every task, so it fits at most this many words.
 HEAD_WORDS = 1 << 18
@@ -92,13 +92,14 @@ def _fit_in_turns(
         vocabulary.join(_head_weights(rows, head, model), "word", "left_anti").selectExpr("word", "0D AS weight")
     )
     uses = materialize(rows.select("row", F.explode("words").alias("word")).join(tail, "word", "left_semi"))
-    remaining = _without_tail(rows, uses, tail)
+    tails, remainders = Iterations(), Iterations()
+    remaining, _ = remainders.advance(_without_tail(rows, uses, tail))
     while True:
         errors = model.transform(head.transform(remaining)).selectExpr(
             "row", "copies * (target - prediction) AS error", "copies * n_tail AS n_tail"
         )
         shrinkage = f"{penalty * n_rows}D"
-        tail, measured = materialize_and_measure(
+        tail, measured = tails.advance(
             uses.join(errors, "row")
             .groupBy("word")
             .agg(F.sum("error").alias("error"), F.sum("n_tail").alias("crowding"))
@@ -109,11 +110,11 @@ def _fit_in_turns(
         )
         if measured["distance"] < TOLERANCE:
             return _head_weights(rows, head, model).unionByName(tail.drop("pull"))
-        remaining = _without_tail(rows, uses, tail)
+        remaining, _ = remainders.advance(_without_tail(rows, uses, tail))
         model = _fit_head(remaining, head, penalty)
 
 
 def _without_tail(rows: DataFrame, uses: DataFrame, tail: DataFrame) -> DataFrame:
     """The rows with the part of their target that the rare words leave unexplained."""
     explained = uses.join(tail, "word").groupBy("row").agg(F.sum("weight").alias("part"), F.count("*").alias("n_tail"))
-    return materialize(rows.join(explained, "row", "left").withColumn("target", F.expr("target - coalesce(part, 0)")))
+    return rows.join(explained, "row", "left").withColumn("target", F.expr("target - coalesce(part, 0)"))

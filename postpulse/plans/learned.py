@@ -1,10 +1,13 @@
 """Queries that train a model and apply it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.learning import classifier, forecast, themes, word_weights
 from postpulse.learning.related_terms import nearest_terms
+from postpulse.operators.feed import filter_language
 from postpulse.sources.tables import Tables
 from postpulse.sources.workspace import materialize, new_folder
 
@@ -50,23 +53,28 @@ def arrival_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_arrivals(Tables(spark, data_dir).read("messages"))
 
 
-def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of the English posts, with their leading terms, size and label mix.
+def _posts_in(tables: Tables, languages: Sequence[str] | None) -> DataFrame:
+    return tables.texts("posts") if languages is None else filter_language(tables.texts("posts"), languages)
+
+
+def theme_discovery(spark: SparkSession, data_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """The themes of the posts, with their leading terms, size and label mix.
 
-    It shows what people talk about beyond the tracked phrases, and which of those subjects are sore ones.
+    It shows what people talk about beyond the tracked phrases, and which of those subjects are sore ones. Every post
+    with a text counts, in any language unless some are named. Theme 0 holds those that have no telling term.
 
     Columns: theme, top_terms, n_posts, n_negative, n_neutral, n_positive, net
     """
     tables = Tables(spark, data_dir)
-    return themes.discover_themes(tables.english_posts(), tables.stop_words(), tables.lexicon())
+    return themes.discover_themes(_posts_in(tables, languages), tables.stop_words(), tables.lexicon())
 
 
-def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tracked phrase's nearest terms in the English posts.
+def related_terms(spark: SparkSession, data_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Each tracked phrase's nearest terms in the posts, of any language unless some are named.
 
-    Terms are near if they have the same neighbours, which makes them candidates for tracking.
+    Terms are near if they have many of the same neighbours, which makes them candidates for tracking.
 
     Columns: anchor, phrase, place, term, similarity, n_contexts
     """
     tables = Tables(spark, data_dir)
-    return nearest_terms(tables.english_posts(), tables.topics(), tables.stop_words())
+    return nearest_terms(_posts_in(tables, languages), tables.topics(), tables.stop_words())

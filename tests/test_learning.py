@@ -15,6 +15,7 @@ from postpulse.learning.word_weights import learn_word_weights
 from postpulse.operators.topics import TopicTable
 from postpulse.plans import learned
 from postpulse.schemas import MESSAGES, STATUSES, TOPIC_PHRASES
+from postpulse.sources import workspace
 from tests import plain
 from tests.odd_tables import write_tables
 from tests.support import HOUR, assert_rows, at, data_dir, frame, ms, posts_frame, rows, sql_rows
@@ -58,13 +59,15 @@ def test_word_weights_equal_the_closed_form(spark):
     assert {row.word for row in found if row.in_lexicon} == known & exact.keys()
 
 
-def test_words_beyond_the_model_size_reach_the_same_minimum(spark):
+def test_words_beyond_the_model_size_reach_the_same_minimum_with_one_copy_of_the_state(spark, folder, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: folder)
     rng = random.Random(8)
     labelled = [(rng.choice(["aa", "aa bb", "bb cc", "", None]), rng.choice([*TARGETS, None])) for _ in range(30_000)]
     labelled += [(f"aa rare{i % 5} rare{i % 7}", "Positive" if i % 5 else "Negative") for i in range(35)]
     statuses = frame(spark, STATUSES, *[(at(0), at(0), *row) for row in labelled])
     found = dict(rows(learn_word_weights(statuses, head_words=3).select("word", "weight")))
     assert found == pytest.approx(ridge_weights(labelled), abs=0.003)
+    assert len((folder / folder.names()[0]).names()) == 6
 
 
 def test_the_forecast_beats_the_mean(spark):
@@ -102,8 +105,35 @@ def planted_posts():
 def test_planted_themes_are_recovered(spark, stop_words, lexicon):
     posts = posts_frame(spark, *planted_posts(), "", None, "unheard words")
     themes = sorted(discover_themes(posts.union(posts.limit(9)), stop_words, lexicon, k=3, n_terms=20).collect())
-    assert [(row.theme, row.n_posts, row.n_positive) for row in themes] == [(1, 300, 0), (2, 200, 0), (3, 100, 100)]
-    assert set(themes[2].top_terms) == {f"fun{i}" for i in range(12)}
+    sizes = [(0, 2, 0), (1, 300, 0), (2, 200, 0), (3, 100, 100)]
+    assert [(row.theme, row.n_posts, row.n_positive) for row in themes] == sizes
+    assert themes[0].top_terms == [] and set(themes[3].top_terms) == {f"fun{i}" for i in range(12)}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_seed_recovers_themes_that_share_half_their_words(spark, stop_words, lexicon, seed):
+    rng = random.Random(10)
+    subjects = [[f"w{(12 * theme + i) % 48}" for i in range(16)] for theme in range(4)]
+    texts = [" ".join(rng.sample(words, 6)) for words, n in zip(subjects, (400, 300, 200, 150)) for _ in range(n)]
+    found = discover_themes(posts_frame(spark, *texts), stop_words, lexicon, k=4, n_terms=16, max_share=1, seed=seed)
+    assert [set(row.top_terms) for row in sorted(found.collect())] == list(map(set, subjects))
+
+
+def test_theme_sizes_add_up_to_the_posts_with_a_text_in_any_language(spark):
+    sizes = learned.theme_discovery(spark, data_dir("sf0.001")).selectExpr("sum(n_posts)")
+    assert_rows(sizes, sql_rows("SELECT count(DISTINCT post_id) FROM posts WHERE text NOT NULL", data_dir("sf0.001")))
+
+
+def test_one_shared_neighbour_does_not_outrank_many(spark, stop_words):
+    def uses(term, neighbours):
+        return [text for word in neighbours for text in (f"{term} {word}", f"{word} {term}")]
+
+    shared, own = [f"near{i}" for i in range(6)], [f"far{i}" for i in range(40)]
+    texts = uses("refund", [*shared, "odd"]) + uses("fluke", ["odd"]) + uses("payback", shared + own)
+    posts = posts_frame(spark, *texts, *[f"x{i} y{i}" for i in range(2000)])
+    topics = TopicTable(frame(spark, TOPIC_PHRASES, ("acme", "refund")))
+    for doubt, best in [(0, ("fluke", 1)), (10, ("payback", 6))]:
+        assert rows(nearest_terms(posts, topics, stop_words, k=1, doubt=doubt).select("term", "n_contexts")) == [best]
 
 
 def test_a_term_used_in_a_phrases_place_is_nearest_to_it(spark, stop_words):
