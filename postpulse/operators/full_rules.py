@@ -11,7 +11,7 @@ from postpulse.functions import polarity
 from postpulse.functions.polarity import BOOST, BOOST_WEIGHTS, MILLION, NEGATION_PERCENT
 from postpulse.operators.frames import with_computed
 from postpulse.operators.scoring import SCORES, with_scores
-from postpulse.operators.words import Lexicon
+from postpulse.operators.words import Idioms, Lexicon
 
 # The method's published constants and word lists.
 CAPITALS_BOOST = 0.733
@@ -19,20 +19,17 @@ EXCLAMATION_BOOST, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_BOOST, MANY_QUESTIONS_BOOST = 0.18, 0.96
 NEVER_SO_FACTORS = {2: 1.5, 3: 1.25}
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
-IDIOMS = {
-    "bad ass": 1.5,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "kiss of death": -1.5,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "yeah right": -2.0,
-}
 
 _NEGATION = f"{NEGATION_PERCENT / 100}D"
 
 # The longest word of each phrase. Only a text with one of them is searched for the phrases.
-_PHRASE_KEYS = [max(phrase.split(), key=len) for phrase in (*DAMPENING_PHRASES, *IDIOMS)]
+_PHRASE_KEYS = [max(phrase.split(), key=len) for phrase in DAMPENING_PHRASES]
+
+# An idiom is one opinion, which stands at its first token. Its other tokens lose their own entries.
+_ENTRIES_WITH_IDIOMS = """aggregate(_idioms, entries, (known, idiom) -> transform(known, (entry, i) -> CASE
+    WHEN _places[i] < idiom.start OR _places[i] >= idiom.end THEN entry
+    WHEN i = 0 OR _places[i - 1] < idiom.start
+    THEN named_struct('valence', idiom.valence, 'push', int(NULL), 'percent', int(NULL)) END))"""
 
 
 def _word(offset: int) -> str:
@@ -64,21 +61,12 @@ def _modifier_rule(distance: int) -> str:
     return f"if({entry}.valence IS NULL, (v + sign(v) * {boost} * {BOOST_WEIGHTS[distance - 1]}D) * {factor}, v)"
 
 
-def _idiom_rule() -> str:
-    """An opinion word inside an idiom takes the idiom's valence."""
-    idioms = "map(" + ", ".join(f"'{idiom}', {valence}D" for idiom, valence in IDIOMS.items()) + ")"
-    spans = [(first, first + length - 1) for length in (3, 2) for first in range(1 - length, 1)]
-    found = ", ".join(f"{idioms}[{_phrase(*span)}]" for span in spans)
-    return f"if(_has_phrase, coalesce({found}, v), v)"
-
-
 def _rules() -> list[str]:
     """The rules in their order, each as SQL from a valence ``v`` to the next."""
     dampened = " OR ".join(f"{_phrase(last - 1, last)} IN {DAMPENING_PHRASES}" for last in (-1, -2))
     return [
         f"v + sign(v) * {_shouted(0)}",
         *[_modifier_rule(distance) for distance in (1, 2, 3)],
-        _idiom_rule(),
         f"if(_has_phrase AND ({dampened}), v - sign(v) * {BOOST}D, v)",
         f"if({_word(-1)} = 'least' AND coalesce({_word(-2)}, '') NOT IN ('at', 'very'), v * {_NEGATION}, v)",
         "v * CASE WHEN _contrast IN (0, i + 1) THEN 1 WHEN i < _contrast THEN 0.5D ELSE 1.5D END",
@@ -96,9 +84,9 @@ def _valences() -> str:
 
 
 def _tokens(text: str) -> Column:
-    """Words without the punctuation around them, and emoticons whole. Single characters are left out."""
+    """Words without the punctuation around them, and emoticons whole."""
     word = r"[^\s\p{Punct}]\S*[^\s\p{Punct}]"
-    token = rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S{{2,}})\p{{Punct}}* ?"
+    token = rf"(?:\p{{Punct}}++(?={word}))?+({word}|\S+)\p{{Punct}}* ?"
     plain = F.replace(F.replace(text, F.lit("’"), F.lit("'")), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
     return F.regexp_extract_all(plain, F.lit(token), 1)
 
@@ -112,20 +100,28 @@ def _emphasis(text: str) -> Column:
     return F.when(F.col(text).contains("!") | F.col(text).contains("?"), strength).otherwise(0)
 
 
-def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
+def score_with_full_rules(frame: DataFrame, text: str, lexicon: Lexicon, idioms: Idioms) -> DataFrame:
     """Add the columns of ``score_sentiment``, for the text as it stands. Pass clean text to score that."""
-    scored = with_computed(frame, _tokens=_tokens(text), _emphasis=_emphasis(text))
+    scored = with_computed(frame, _all=_tokens(text), _emphasis=_emphasis(text))
+    # A single character can be part of an idiom, but is no token of its own.
     scored = with_computed(
         scored,
-        _words=F.expr("transform(_tokens, token -> lower(token))"),
-        _mixed_case=F.expr(f"exists(_tokens, token -> NOT {_in_capitals('token')})"),
+        _lowered=F.expr("transform(_all, token -> lower(token))"),
+        _places=F.expr("array_compact(transform(_all, (token, i) -> if(length(token) > 1, i, NULL)))"),
+    )
+    scored = with_computed(
+        idioms.find(scored, "_lowered", "_idioms"),
+        _tokens=F.expr("transform(_places, place -> _all[place])"),
+        _words=F.expr("transform(_places, place -> _lowered[place])"),
     )
     scored = with_computed(
         scored,
+        _mixed_case=F.expr(f"exists(_tokens, token -> NOT {_in_capitals('token')})"),
         _contrast=F.array_position("_words", polarity.CONTRAST_WORD),
         _has_phrase=F.arrays_overlap("_words", F.lit(_PHRASE_KEYS)),
     )
-    scored = lexicon.look_up(scored, "_words", "_mass", polarity.masses(_valences(), "size(entries)"))
+    masses = f"transform(array({_ENTRIES_WITH_IDIOMS}), entries -> {polarity.masses(_valences(), 'size(entries)')})[0]"
+    scored = lexicon.look_up(scored, "_words", "_mass", masses)
     scored = with_scores(
         scored,
         "_mass.neg + if(_mass.neg > _mass.pos, _emphasis, 0)",

@@ -7,8 +7,9 @@ from postpulse.functions import text, times
 from postpulse.operators import analysis, full_rules, scoring, scoring_audits
 from postpulse.operators.frames import with_computed
 from postpulse.operators.messages import decode_messages
+from postpulse.operators.words import Idioms
 from postpulse.sources.tables import Tables
-from postpulse.sources.word_lists import english_stop_words
+from postpulse.sources.word_lists import english_idioms, english_stop_words
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: post_id, place, term
     """
-    lists = analysis.with_terms(_texts(spark, data_dir).distinct(), "text", Tables(spark, data_dir).stop_words())
-    return analysis.numbered(lists.drop("text"), "terms", "term")
+    lists = analysis.with_terms(_texts(spark, data_dir), "text", Tables(spark, data_dir).stop_words())
+    return analysis.numbered(lists.drop("text").distinct(), "terms", "term")
 
 
 def drop_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,23 @@ def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
     """
     both = _texts(spark, data_dir).withColumn("clean", text.clean_text("text"))
     forms = both.selectExpr("post_id", "stack(2, 'raw', text, 'clean', clean) AS (form, text)")
-    return full_rules.score_with_full_rules(forms, "text", Tables(spark, data_dir).lexicon()).drop("text").distinct()
+    scored = full_rules.score_with_full_rules(forms, "text", Tables(spark, data_dir).lexicon(), english_idioms(spark))
+    return scored.drop("text").distinct()
+
+
+def emphatic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emphatic posts under the whole rule set and the table of idioms, beside the analyzer's own verdict.
+
+    Where the two differ, the tone lay in idioms, capitals, emoticons or punctuation, which the analyzer doesn't hear.
+
+    Columns: post_id, plain_compound, plain_sentiment, neg, neu, pos, compound, sentiment
+    """
+    tables = Tables(spark, data_dir)
+    lexicon = tables.lexicon()
+    plain = scoring.score_sentiment(tables.texts("emphatic_posts"), "text", lexicon).selectExpr(
+        "post_id", "text", "compound AS plain_compound", "sentiment AS plain_sentiment"
+    )
+    return full_rules.score_with_full_rules(plain, "text", lexicon, Idioms(tables.read("idioms"))).drop("text")
 
 
 def _scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:

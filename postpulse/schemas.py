@@ -17,6 +17,7 @@ SUMMARY = "process_time timestamp, status_count bigint"
 LEXICON = "word string, valence double"
 MODIFIER_WORDS = "word string, kind string"
 STOP_WORDS = "word string"
+IDIOMS = "phrase string, valence double"
 TOPIC_PHRASES = "anchor string, phrase string"
 
 RESULT_TABLES = {"statuses": STATUSES, "hashtags": HASHTAGS, "terms": TERMS, "summary": SUMMARY}
@@ -34,7 +35,9 @@ INPUT_TABLES = {
     "queue_entries": QUEUE_ENTRIES,
     "messages": MESSAGES,
     "posts": POSTS,
+    "emphatic_posts": "post_id bigint, text string",
     "lexicon": LEXICON,
+    "idioms": IDIOMS,
     "modifier_words": MODIFIER_WORDS,
     "stop_words": STOP_WORDS,
     "topic_phrases": TOPIC_PHRASES,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.frames import literal_rows
-from postpulse.operators.words import Lexicon, StopWords
-from postpulse.schemas import LEXICON, MODIFIER_WORDS, STOP_WORDS
+from postpulse.operators.words import Idioms, Lexicon, StopWords
+from postpulse.schemas import IDIOMS, LEXICON, MODIFIER_WORDS, STOP_WORDS
 
 # The 153 common English stop words, with the stems that cleaning leaves of contractions, in alphabetical order.
 ENGLISH_STOP_WORDS = tuple(
@@ -40,6 +40,21 @@ STARTER_VALENCES = {
     3: "amazing awesome best brilliant excellent fantastic great love perfect wonderful",
 }
 
+# The idioms that Hutto and Gilbert publish with their method.
+PUBLISHED_IDIOMS = {
+    "bad ass": 1.5,
+    "cut the mustard": 2.0,
+    "hand to mouth": -2.0,
+    "kiss of death": -1.5,
+    "the bomb": 3.0,
+    "the shit": 3.0,
+    "yeah right": -2.0,
+}
+
+
+def english_idioms(spark: SparkSession) -> Idioms:
+    return Idioms(literal_rows(spark, IDIOMS, PUBLISHED_IDIOMS.items()))
+
 
 def english_stop_words(spark: SparkSession) -> StopWords:
     return StopWords(literal_rows(spark, STOP_WORDS, [(word,) for word in ENGLISH_STOP_WORDS]))

@@ -7,9 +7,10 @@ import pytest
 
 from postpulse.operators.full_rules import score_with_full_rules
 from postpulse.operators.scoring import score_distinct, score_sentiment
-from postpulse.operators.words import Lexicon
-from postpulse.plans.text import sentiment_scores, sentiment_scores_full_rules
-from postpulse.sources.word_lists import read_lexicon
+from postpulse.operators.words import Idioms, Lexicon
+from postpulse.plans.text import emphatic_scores, sentiment_scores, sentiment_scores_full_rules
+from postpulse.schemas import IDIOMS
+from postpulse.sources.word_lists import english_idioms, read_lexicon
 from tests import plain
 from tests.support import assert_rows, data_dir, frame, rows
 
@@ -93,10 +94,16 @@ def test_scores_equal_exact_arithmetic(spark, lexicon_tables, inline_limit):
     assert_rows(scored, [(text, *plain.scores(text)) for text in texts] + WORKED[-1:])
 
 
-def test_a_lexicon_too_large_to_inline_is_refused_on_a_stream(spark, lexicon_tables, tmp_path):
-    stream = spark.readStream.text(str(tmp_path))
-    with pytest.raises(ValueError, match="foreachBatch"):
-        score_sentiment(stream, "value", Lexicon(*lexicon_tables, inline_limit=0))
+def test_a_stream_is_scored_exactly_with_sixty_thousand_words(spark, large_lexicon, tmp_path):
+    texts = [*random_texts(), None, None, "slang59999"]
+    texts_frame(spark, texts).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("text string").parquet(str(tmp_path / "in"))
+    writer = score_sentiment(stream, "text", large_lexicon).writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    expected = [(text, *plain.scores(text.replace("slang59999", "love"))) for text in texts if text is not None]
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), expected + WORKED[-1:] * 2)
 
 
 def test_a_lexicon_file_may_have_further_columns_and_repeats(spark, tmp_path):
@@ -106,19 +113,47 @@ def test_a_lexicon_file_may_have_further_columns_and_repeats(spark, tmp_path):
     assert_rows(score_sentiment(texts_frame(spark, ["not good"]), "text", lexicon), WORKED[5:6])
 
 
+def fully_scored(spark, texts, lexicon, idioms=None):
+    return score_with_full_rules(texts_frame(spark, texts), "text", lexicon, idioms or english_idioms(spark))
+
+
+def compounds(sums):
+    return [(text, round(total / math.sqrt(total**2 + 15), 4)) for text, total in sums.items()]
+
+
 def test_each_of_the_full_rules(spark, lexicon):
-    scored = score_with_full_rules(texts_frame(spark, FULL_RULE_SUMS), "text", lexicon)
-    expected = [(text, round(total / math.sqrt(total**2 + 15), 4)) for text, total in FULL_RULE_SUMS.items()]
-    assert_rows(scored.select("text", "compound"), expected)
+    assert_rows(fully_scored(spark, FULL_RULE_SUMS, lexicon).select("text", "compound"), compounds(FULL_RULE_SUMS))
+
+
+@pytest.mark.parametrize("inline_limit", [100, 0], ids=["inlined", "joined"])
+def test_an_idiom_of_any_words_counts_as_one_opinion(spark, lexicon, inline_limit):
+    table = [("a treat", 2.0), ("not half bad", 1.8), ("over the moon", 3.0), ("over the", -1.0), ("moon shot", 1.0)]
+    sums = {
+        "what a treat": 2.0,
+        "one treat": 0.0,
+        "not half bad": 1.8,
+        "not over the moon": 3.0 * -0.74,
+        "Over the moon shot": 3.0,
+        "over the top and bad, but a treat": (-1.0 - 2.5) / 2 + 3.0,
+        "good and over the": 1.0,
+    }
+    scored = fully_scored(spark, sums, lexicon, Idioms(frame(spark, IDIOMS, *table), inline_limit))
+    assert_rows(scored.select("text", "compound"), compounds(sums))
+
+
+def test_the_full_rules_hear_what_the_analyzer_misses_in_emphatic_posts(spark):
+    scored = emphatic_scores(spark, data_dir("sf0.01")).collect()
+    assert len(scored) == spark.read.parquet(f"{data_dir('sf0.01')}/emphatic_posts.parquet").count()
+    assert sum(row.compound != row.plain_compound for row in scored) > len(scored) / 2
 
 
 def test_emphasis_goes_to_the_stronger_side(spark, lexicon):
-    scored = score_with_full_rules(texts_frame(spark, ["good aa bb cc!", "", None]), "text", lexicon)
+    scored = fully_scored(spark, ["good aa bb cc!", "", None], lexicon)
     assert_rows(scored, [("good aa bb cc!", 0.0, 0.477, 0.523, 0.5093, "Positive"), WORKED[1], WORKED[-1]])
 
 
 def test_punctuation_around_a_word_is_no_token_of_its_own(spark, lexicon):
-    scored = score_with_full_rules(texts_frame(spark, ['(("good"))...', "good ..."]), "text", lexicon)
+    scored = fully_scored(spark, ['(("good"))...', "good ..."], lexicon)
     assert_rows(scored.select("text", "neu"), [('(("good"))...', 0.0), ("good ...", 0.25)])
 
 
