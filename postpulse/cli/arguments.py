@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.sources import word_lists
-from postpulse.sources.database import DatabaseStore
+from postpulse.sources.database import CONNECTIONS, DatabaseStore
 from postpulse.sources.folders import Folder
 from postpulse.sources.store import ParquetStore, ResultStore
 
@@ -54,9 +54,15 @@ def stop_words(spark: SparkSession, args: Namespace) -> StopWords:
     return word_lists.english_stop_words(spark)
 
 
-def store(spark: SparkSession, location: str) -> ResultStore:
+def add_store_options(command: ArgumentParser) -> None:
+    command.add_argument("--table-prefix", default="", help="the start of the table names, such as acme_ for one topic")
+    command.add_argument("--connections", type=int, default=CONNECTIONS, help="tasks that use a database at once")
+
+
+def store(spark: SparkSession, location: str, args: Namespace, topic_prefix: str = "") -> ResultStore:
     """The result tables in a folder or a database. The login to a database comes from the environment."""
+    prefix = args.table_prefix + topic_prefix
     if not location.startswith("jdbc:"):
-        return ParquetStore(Folder(spark, location))
+        return ParquetStore(Folder(spark, location), prefix)
     login = {key: os.environ[variable] for key, variable in CREDENTIAL_VARIABLES.items() if variable in os.environ}
-    return DatabaseStore(spark, location, login)
+    return DatabaseStore(spark, location, login, prefix, args.connections)

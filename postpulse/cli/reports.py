@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from postpulse.cli import arguments
 from postpulse.cli.arguments import Commands
 from postpulse.jobs.board import ReportBoard
-from postpulse.jobs.maintenance import read_day_folders
 from postpulse.operators import report as reporting
 from postpulse.operators.rankings import TOP_K
 from postpulse.operators.upkeep import within_days
@@ -19,12 +18,8 @@ from postpulse.sources.folders import Folder
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Publish and print the dashboard's JSON report on a store."""
-    if args.compacted:
-        tables = read_day_folders(Folder(spark, args.store))
-    else:
-        tables = arguments.store(spark, args.store).read()
-    if args.days:
-        tables = within_days(tables, *args.days)
+    store = arguments.store(spark, args.store, args)
+    tables = within_days(store.read_with_days(), *args.days) if args.days else store.read()
     board = ReportBoard(Folder(spark, args.out))
     board.publish(reporting.report(tables, args.top))
     print(board.document())
@@ -54,7 +49,7 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("out", help="the folder of numbered reports")
     command.add_argument("--top", type=int, default=TOP_K, help="the length of the hashtag and term lists")
     command.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="UTC dates")
-    command.add_argument("--compacted", action="store_true", help="the store was written by the compact command")
+    arguments.add_store_options(command)
 
     purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in named_queries().items()}
     listing = "\n".join(f"  {name:28} {purpose}" for name, purpose in purposes.items())

@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.cli import arguments
 from postpulse.cli.arguments import Commands
 from postpulse.operators.feed import ENGLISH
-from postpulse.operators.topics import Topic
-from postpulse.schemas import MESSAGES, QUEUE_ENTRIES
+from postpulse.operators.topics import Topic, TopicTable
+from postpulse.schemas import FEED_LINES, MESSAGES, QUEUE_ENTRIES, TOPIC_PHRASES
 from postpulse.sources import feeds
+from postpulse.sources.feeds import Channel
 from postpulse.sources.folders import Folder
 from postpulse.streaming.alerts import AlertRule, LiveNegativeAlerts
 from postpulse.streaming.analyzer import Analyzer
+from postpulse.streaming.archive import PostArchive
 from postpulse.streaming.ingest import Crawler, Relay
 from postpulse.streaming.job import LIVE_INTERVAL, Runnable
 from postpulse.streaming.monitor import Monitor
+from postpulse.streaming.topic_stores import TopicStores
 
 REPORT_EVERY_SECONDS = 30
+NO_FOLDER = "-"
 
 
 @contextmanager
@@ -59,97 +63,147 @@ def _run(job: Runnable, stream: DataFrame, args: Namespace, refresh: Callable =
     refresh()
 
 
-def _topic(args: Namespace) -> Topic:
-    return Topic(args.anchor.lower(), tuple(phrase.lower() for phrase in args.phrases))
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    if args.phrases:
+        return Topic(args.anchor.lower(), tuple(phrase.lower() for phrase in args.phrases))
+    return TopicTable(spark.read.schema(TOPIC_PHRASES).parquet(args.phrase_table)).topic(args.anchor.lower())
+
+
+def _source_options(args: Namespace) -> dict[str, str]:
+    return dict(args.option) if args.input == NO_FOLDER else dict(args.option, path=args.input)
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return feeds.read_lines(spark, args.input, streaming=True, **dict(args.option))
+    if args.format in (None, "text"):
+        return feeds.read_lines(spark, args.input, streaming=True, **dict(args.option))
+    return feeds.read_messages(spark, args.format, _source_options(args), streaming=True)
 
 
 def _rows(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).options(**dict(args.option)).parquet(args.input)
+    return feeds.read_source(spark, args.format or "parquet", _source_options(args), schema, streaming=True)
+
+
+def _channel(args: Namespace, default_format: str) -> Channel:
+    return Channel(args.publish_format or default_format, dict(args.publish_option), dict(args.subscribe_option))
 
 
-def _analysis(spark: SparkSession, args: Namespace) -> dict[str, object]:
+def _analysis(spark: SparkSession, args: Namespace, default_store: str) -> dict[str, object]:
     return {
         "lexicon": arguments.lexicon(spark, args),
         "stop_words": arguments.stop_words(spark, args),
-        "store": arguments.store(spark, args.store) if args.store else None,
+        "store": arguments.store(spark, args.store or f"{args.out}/{default_store}", args),
     }
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Run crawler, relay, analyzer and report over a feed, and print the report."""
-    folder, analysis = Folder(spark, args.out), _analysis(spark, args)
-    job = Monitor(folder, _topic(args), languages=args.languages, keep_counts=args.keep_counts, **analysis)
+    folder, analysis = Folder(spark, args.out), _analysis(spark, args, "analyzer/store")
+    job = Monitor(folder, _topic(spark, args), languages=args.languages, keep_counts=args.keep_counts, **analysis)
     _run(job, _lines(spark, args), args, job.refresh_report)
     print(job.board.document())
 
 
 def crawl(spark: SparkSession, args: Namespace) -> None:
-    """Log the messages on a topic from a folder of JSON-lines files."""
-    _run(Crawler(Folder(spark, args.out), _topic(args), args.languages), _lines(spark, args), args)
+    """Publish the messages on a topic from a feed, which is by default a folder of JSON-lines files."""
+    job = Crawler(Folder(spark, args.out), _topic(spark, args), args.languages, _channel(args, "text"))
+    _run(job, _lines(spark, args), args)
 
 
 def relay(spark: SparkSession, args: Namespace) -> None:
-    """Publish a Parquet folder of queue entries as one log per topic."""
-    _run(Relay(Folder(spark, args.out)), _rows(spark, args, QUEUE_ENTRIES), args)
+    """Publish queue entries on the topics of their queues' names, by default from and to Parquet."""
+    _run(Relay(Folder(spark, args.out), _channel(args, "parquet")), _rows(spark, args, QUEUE_ENTRIES), args)
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Label a log of messages and append the four result tables.
 
-    The input is a folder of text files with one message on each line, such as the crawler's log. With --topic,
-    it is the output folder of a relay.
+    The input is by default a folder of text files with one message on each line, such as the crawler's log. With
+    --topic, it is the output folder of a relay.
     """
     if args.topic is None:
-        messages = feeds.read_messages(spark, "text", dict(args.option, path=args.input), streaming=True)
+        messages = feeds.read_messages(spark, args.format or "text", _source_options(args), streaming=True)
     else:
-        messages = Relay(Folder(spark, args.input)).subscribe(args.topic, **dict(args.option))
-    _run(Analyzer(Folder(spark, args.out), **_analysis(spark, args)), messages, args)
+        channel = Channel(args.format or "parquet", subscribing=dict(args.option))
+        messages = Relay(Folder(spark, args.input), channel).subscribe(args.topic)
+    _run(Analyzer(Folder(spark, args.out), **_analysis(spark, args, "store")), messages, args)
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Relay all queues, analyze each into four tables of its own, and print what each topic holds."""
+    location = args.store or f"{args.out}/store"
+    job = TopicStores(
+        Folder(spark, args.out),
+        arguments.lexicon(spark, args),
+        arguments.stop_words(spark, args),
+        _channel(args, "parquet"),
+        lambda prefix: arguments.store(spark, location, args, prefix),
+    )
+    _run(job, _rows(spark, args, QUEUE_ENTRIES), args)
+    job.overview().orderBy("topic").show(len(job.stores()), truncate=False)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Keep an archive of posts from numbered feed lines, and optionally export it as a table."""
+    job = PostArchive(Folder(spark, args.out))
+    _run(job, _rows(spark, args, FEED_LINES), args)
+    if args.export:
+        job.current().write.parquet(args.export)
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
-    """Watch a Parquet folder of messages for phrases whose talk turns negative, and print the open alerts."""
+    """Watch messages for phrases whose talk turns negative, and print the open alerts.
+
+    Files are taken up from the oldest on, so they must have been written in the order in which the messages arrived.
+    """
     rule = AlertRule(args.span, args.raise_at, args.clear_at)
-    job = LiveNegativeAlerts(Folder(spark, args.out), _topic(args), arguments.lexicon(spark, args), rule)
-    _run(job, _rows(spark, args, MESSAGES), args, lambda: job.still_open().show(len(args.phrases), truncate=False))
+    job = LiveNegativeAlerts(Folder(spark, args.out), _topic(spark, args), arguments.lexicon(spark, args), rule)
+
+    def show_open_alerts() -> None:
+        job.still_open().show(job.still_open().count(), truncate=False)
+
+    _run(job, _rows(spark, args, MESSAGES), args, show_open_alerts)
+
+
+def _add_pairs(command: ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(flag, nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help=meaning)
 
 
 def _add_stream_command(commands: Commands, action: Callable) -> ArgumentParser:
     command = commands.add(action)
-    command.add_argument("input", help="the folder in which the input arrives")
+    command.add_argument("input", help=f"the folder in which the input arrives, or {NO_FOLDER} for another source")
     command.add_argument("out", help="the folder for output and progress; reuse it to resume")
     command.add_argument("--live", action="store_true", help="keep running when the input is used up")
     command.add_argument("--interval", default=LIVE_INTERVAL, help="time between live batches")
-    command.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("KEY", "VALUE"),
-        help="an option of the file source, such as maxBytesPerTrigger 10g",
-    )
+    command.add_argument("--format", help="the Spark format of the input, such as json, orc or kafka")
+    _add_pairs(command, "--option", "an option of the source, such as maxBytesPerTrigger 10g")
+    command.set_defaults(subscribe_option=[])
     return command
 
 
 def add_commands(commands: Commands) -> None:
-    monitoring, crawling, _, analyzing, alerting = (
-        _add_stream_command(commands, action) for action in (monitor, crawl, relay, analyze, alert)
+    monitoring, crawling, relaying, analyzing, serving, archiving, alerting = (
+        _add_stream_command(commands, action) for action in (monitor, crawl, relay, analyze, serve, archive, alert)
     )
     for command in (monitoring, crawling, alerting):
         command.add_argument("--anchor", required=True, help="the keyword that names the topic")
-        command.add_argument("--phrases", required=True, nargs="+", help="a post must contain one of them")
+        phrases = command.add_mutually_exclusive_group(required=True)
+        phrases.add_argument("--phrases", nargs="+", help="a post must contain one of them")
+        phrases.add_argument("--phrase-table", help="a Parquet table of anchor and phrase, of any size")
     for command in (monitoring, crawling):
         command.add_argument("--languages", default=ENGLISH, nargs="+", help="language tags to keep")
-    for command in (monitoring, analyzing, alerting):
+    for command in (crawling, relaying, serving):
+        command.add_argument("--publish-format", help="the Spark format in which messages are published")
+        _add_pairs(command, "--publish-option", "an option of that sink; files go to the output folder by default")
+    for command in (monitoring, analyzing, serving, alerting):
         arguments.add_lexicon(command)
-    for command in (monitoring, analyzing):
+    for command in (monitoring, analyzing, serving):
         arguments.add_stop_words(command)
         command.add_argument("--store", help=arguments.STORE_HELP)
+        arguments.add_store_options(command)
+    _add_pairs(serving, "--subscribe-option", "an option of the source through which the topics are read back")
     monitoring.add_argument("--keep-counts", action="store_true", help="report from live counts, not by rescans")
     analyzing.add_argument("--topic", help="subscribe to this topic of a relay's output folder")
+    archiving.add_argument("--export", help="a new folder for the archive as plain Parquet, without any deleted text")
     alerting.add_argument("--span", type=int, default=AlertRule.span, help="how many recent messages count")
     alerting.add_argument("--raise-at", type=int, default=AlertRule.raise_at, help="Negative ones that raise an alert")
     alerting.add_argument("--clear-at", type=int, default=AlertRule.clear_at, help="Negative ones that clear it")

@@ -13,9 +13,14 @@ from postpulse.operators import upkeep
 from postpulse.schemas import MESSAGES, REJECTS
 from postpulse.sources.folders import Folder
 from postpulse.sources.logs import AppendLog
+from postpulse.sources.store import ParquetStore, ResultStore
 from postpulse.sources.workspace import materialize
 
 
+def _source(spark: SparkSession, args: Namespace) -> ResultStore:
+    return arguments.store(spark, args.store, args)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the result tables from a Parquet log of messages, in the batches in which they arrived."""
     folder = Folder(spark, args.out)
@@ -23,7 +28,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         spark.read.schema(MESSAGES).parquet(args.messages),
         arguments.lexicon(spark, args),
         arguments.stop_words(spark, args),
-        arguments.store(spark, args.store or (folder / "store").path),
+        arguments.store(spark, args.store or (folder / "store").path, args),
         AppendLog(folder / "rejects", REJECTS),
         args.name,
     )
@@ -31,7 +36,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check a store's four tables against each other. Fails if a batch was written in part, or twice."""
-    faulty = materialize(upkeep.reconcile(arguments.store(spark, args.store).read()).where("verdict != 'ok'"))
+    faulty = materialize(upkeep.reconcile(_source(spark, args).read()).where("verdict != 'ok'"))
     if count := faulty.count():
         faulty.orderBy("process_time").show()
         raise SystemExit(f"batch times at which the tables disagree: {count}")
@@ -40,32 +45,39 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Copy a store, adding the hashtag, term and summary rows that interrupted batches never wrote."""
-    tables = arguments.store(spark, args.store).read()
-    added = maintenance.repair(tables, arguments.stop_words(spark, args), arguments.store(spark, args.out))
+    tables = _source(spark, args).read()
+    added = maintenance.repair(tables, arguments.stop_words(spark, args), arguments.store(spark, args.out, args))
     added.groupBy("table_name").agg(*sums("n_added")).show()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy a store into day folders with few files each, which a report on some days reads selectively."""
-    maintenance.compact(arguments.store(spark, args.store).read(), Folder(spark, args.out), args.rows_per_file)
+    """Copy a store into a new Parquet store with one folder of few files per day."""
+    maintenance.compact(_source(spark, args).read(), Folder(spark, args.out), args.rows_per_file, args.table_prefix)
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a Parquet store that later folds have replaced. Nothing is removed."""
+    for part in ParquetStore(Folder(spark, args.store), args.table_prefix).superseded():
+        print(part)
 
 
 def relabel(spark: SparkSession, args: Namespace) -> None:
     """Copy a store's statuses with labels from another lexicon, and print how the labels moved."""
-    statuses = arguments.store(spark, args.store).read_table("statuses")
+    statuses = _source(spark, args).read_table("statuses")
     relabelled = maintenance.relabel_history(statuses, arguments.lexicon(spark, args), Folder(spark, args.out))
     upkeep.label_moves(relabelled).groupBy("old_label", "new_label").agg(*sums("n")).sort("n", ascending=False).show()
 
 
 def add_commands(commands: Commands) -> None:
-    rebuilding, checking, repairing, compacting, relabelling = map(
-        commands.add, (backfill, reconcile, repair, compact, relabel)
-    )
+    added = [commands.add(action) for action in (backfill, reconcile, repair, compact, relabel, superseded)]
+    rebuilding, checking, repairing, compacting, relabelling, listing = added
+    for command in added:
+        arguments.add_store_options(command)
     rebuilding.add_argument("messages", help="the Parquet log of messages")
     rebuilding.add_argument("out", help="the folder for the rejected messages and, by default, the result tables")
     rebuilding.add_argument("--store", help=arguments.STORE_HELP)
-    rebuilding.add_argument("--name", default="backfill", help="a store takes each name once; use one per log")
-    for command in (checking, repairing, compacting, relabelling):
+    rebuilding.add_argument("--name", default="backfill", help="a name stands for one log; another is refused")
+    for command in (checking, repairing, compacting, relabelling, listing):
         command.add_argument("store", help=arguments.STORE_HELP)
     for command in (repairing, compacting, relabelling):
         command.add_argument("out", help="a new place for the copy")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from postpulse import cli
-from postpulse.schemas import MESSAGES, QUEUE_ENTRIES, STATUSES
+from postpulse.schemas import FEED_LINES, MESSAGES, QUEUE_ENTRIES, STATUSES, TOPIC_PHRASES
 from postpulse.sources.database import embedded_database
 from postpulse.sources.store import ParquetStore
 from postpulse.streaming.monitor import Monitor
@@ -35,10 +35,14 @@ def test_the_stages_one_by_one_give_the_monitors_report(spark, run, tmp_path):
     paced = ["--option", "maxFilesPerTrigger", 1]
     report = json.loads(run("monitor", tmp_path / "feed", tmp_path / "all", *TOPIC, *paced))
     assert report[1]["positive"] == 100 and [term for term, _, _ in report[4]] == ["acme", "love", "refund"]
-    run("crawl", tmp_path / "feed", tmp_path / "crawler", *TOPIC)
+    publishing = ["--publish-format", "orc", "--publish-option", "path", tmp_path / "log"]
+    phrases = ["--anchor", "acme", "--phrase-table", land(tmp_path / "phrases", TOPIC_PHRASES, ("acme", "refund"))]
+    run("crawl", tmp_path / "feed", tmp_path / "crawler", *phrases, *publishing)
     with embedded_database(spark) as url:
-        run("analyze", tmp_path / "crawler/messages", tmp_path / "analyzer", *lexicon, "--store", url)
-        assert json.loads(run("report", url, tmp_path / "reports")) == report
+        for topic in ("acme", "other"):
+            tables = ["--table-prefix", f"{topic}_", "--connections", 2]
+            run("analyze", tmp_path / "log", tmp_path / topic, "--format", "orc", *lexicon, "--store", url, *tables)
+            assert json.loads(run("report", url, tmp_path / "reports", *tables)) == report
 
 
 def test_a_live_run_ends_in_good_order_on_a_signal(spark, run, tmp_path, monkeypatch):
@@ -70,13 +74,26 @@ def test_the_analyzer_subscribes_to_one_topic_of_the_relay(spark, run, tmp_path)
     (tmp_path / "stop.txt").write_text("GO\n")
     run("relay", land(tmp_path / "queues", QUEUE_ENTRIES, *entries), tmp_path / "relay")
     published = spark.read.parquet(str(tmp_path / "relay/topics")).drop("log")
-    assert rows(published) == [(number, name, content.decode(), False) for number, name, content in entries]
+    assert rows(published) == [(name, str(number), content.decode(), False) for number, name, content in entries]
     run("analyze", tmp_path / "relay", tmp_path / "out", "--topic", "main", "--stop-words", tmp_path / "stop.txt")
     assert json.loads(run("report", tmp_path / "out/store", tmp_path / "reports"))[4] == [["on", 1, 100]]
-    rejects = spark.read.parquet(str(tmp_path / "out/rejects/*")).where("arrived_at IS NOT NULL")
+    rejects = spark.read.parquet(str(tmp_path / "out/rejects")).where("arrived_at IS NOT NULL")
     assert rows(rejects.select("message_id", "reason")) == [(1, "not_a_pair")]
 
 
+def test_several_topics_are_served_into_one_database(spark, run, tmp_path):
+    queues = land(tmp_path / "queues", QUEUE_ENTRIES, (1, "Main", payload(0, "#one").encode()), (2, "main", b"x"))
+    with embedded_database(spark) as url:
+        printed = run("serve", queues, tmp_path / "out", "--store", url, "--publish-format", "json")
+    assert "|Main |0 " in printed and "|main |1 " in printed and printed.count("[one]") == 2
+
+
+def test_the_archive_is_exported(spark, run, tmp_path):
+    lines = land(tmp_path / "lines", FEED_LINES, (1, at(0), '{"id": 7, "text": "a", "timestamp_ms": 1}'))
+    run("archive", lines, tmp_path / "out", "--export", tmp_path / "posts")
+    assert rows(spark.read.parquet(str(tmp_path / "posts")).select("post_id", "text")) == [(7, "a")]
+
+
 def test_open_alerts_are_printed(run, tmp_path):
     texts = ["awful refund", "awful refund", "awful outage", "great outage"]
     messages = land(tmp_path / "messages", MESSAGES, *[(i, at(i), payload(i, text)) for i, text in enumerate(texts)])
@@ -97,8 +114,9 @@ def test_a_store_is_rebuilt_checked_mended_compacted_and_relabelled(spark, run,
     assert "agree" in run("reconcile", tmp_path / "mended")
 
     run("compact", tmp_path / "mended", tmp_path / "days")
+    assert run("superseded", tmp_path / "days") == ""
     one_day = [tmp_path / "reports", "--days", "2024-03-05", "2024-03-05"]
-    report = json.loads(run("report", tmp_path / "days", *one_day, "--compacted"))
+    report = json.loads(run("report", tmp_path / "days", *one_day))
     assert report == json.loads(run("report", tmp_path / "mended", *one_day))
     assert report[0]["num_batch"] == 1 and report[3] == [["day1", 1, 100]]
 
