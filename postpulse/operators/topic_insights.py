@@ -38,14 +38,15 @@ def topic_hourly_sentiment(posts: DataFrame, topics: TopicTable, lexicon: Lexico
 
 
 def topic_top_lists(posts: DataFrame, topics: TopicTable, stop_words: StopWords, k: int = TOP_K) -> DataFrame:
-    """Each topic's top ``k`` hashtags and terms. A post counts once per phrase that it matches."""
+    """Each topic's top ``k`` hashtags and terms. A post counts once per phrase that it matches.
+
+    This needs all of a text, so repeats are removed first, and a text is shuffled once however many topics it has.
+    """
     items = F.create_map(F.lit("hashtag"), extract_hashtags("text"), F.lit("term"), clean_tokens("text"))
     is_stop_word = F.expr("kind = 'term' AND item = word")
     counts = materialize(
-        topics.members(timed_posts(posts))
-        .select("post_id", "anchor", F.size("phrases").alias("freq"), "text")
-        .distinct()
-        .select("anchor", "freq", F.explode(items).alias("kind", "items"))
+        topics.members(timed_posts(posts).select("post_id", "text").distinct())
+        .select("anchor", F.size("phrases").alias("freq"), F.explode(items).alias("kind", "items"))
         .select("anchor", "freq", "kind", F.explode("items").alias("item"))
         .join(stop_words.joinable(stop_words.table), is_stop_word, "left_anti")
         .groupBy("anchor", "kind", "item")

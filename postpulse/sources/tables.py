@@ -13,14 +13,6 @@ from postpulse.sources.folders import Folder
 MIN_TASK_BYTES = 128 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
-UNIQUE_IDS = ("line_id", "entry_id", "message_id")
-MIN_UNIQUE_SHARE = 0.9
-
-
-def _is_mostly_unique(rows: DataFrame, key: str) -> bool:
-    """Whether so few rows repeat a key that none can be hot, by one scan of that column."""
-    return rows.selectExpr(f"hll_sketch_estimate(hll_sketch_agg({key})) >= {MIN_UNIQUE_SHARE} * count(*)").first()[0]
-
 
 class Tables:
     """Reads the tables of a data folder with their declared schemas."""
@@ -38,17 +30,14 @@ class Tables:
     def texts(self, name: str) -> DataFrame:
         """Read a table for costly work on its texts.
 
-        A table too small to give every core a split is dealt out: by its id, which later steps group by, or in
-        turn if one id may be hot. A larger table is only scanned, so this adds no shuffle at scale.
+        A table too small to give every core a split is dealt out in turn. A larger one is only scanned, so this adds
+        no shuffle at scale and spares none at any size.
         """
-        rows = self.read(name)
-        size, cores = self.location(name).size_in_bytes(), self.spark.sparkContext.defaultParallelism
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        # The scan has listed its files already, and knows their size.
+        size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
         tasks = min(cores, size // MIN_TASK_BYTES)
-        if tasks < 2 or size >= cores * MIN_SPLIT_BYTES:
-            return rows
-        key = rows.columns[0]
-        is_even = key in UNIQUE_IDS or (key == "post_id" and _is_mostly_unique(rows, key))
-        return rows.repartition(tasks, key) if is_even else rows.repartition(tasks)
+        return rows if tasks < 2 or size >= cores * MIN_SPLIT_BYTES else rows.repartition(tasks)
 
     def english_posts(self) -> DataFrame:
         return filter_language(self.texts("posts"))
