@@ -74,7 +74,7 @@ class Encoder:
 
     def chunks(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """The chunks of all texts as rows of bytes, and the offsets of each text's chunks among them."""
-        is_cut = self._is_cut(texts.values)
+        is_cut = self._is_cut(texts)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Ragged(texts.values, cuts), np.searchsorted(cuts, texts.offsets)
@@ -103,7 +103,7 @@ class Encoder:
     def _encode_chunks(self, chunks: Ragged) -> np.ndarray:
         """Each chunk's packed ids. Chunks that begin with a cut are strung together, which saves calls."""
         firsts = chunks.offsets[:-1]
-        starts_text = (chunks.lengths < 2) | ~self._is_cut(chunks.values)[firsts]
+        starts_text = ~self._is_cut(chunks)[firsts]
         starts_text[::CHUNKS_PER_CALL] = True
         texts = Ragged(chunks.values, np.append(firsts[starts_text], len(chunks.values))).to_binary().cast(pa.string())
         encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts.to_pylist())
@@ -112,10 +112,12 @@ class Encoder:
         offsets = np.searchsorted(self._token_bytes[ids].cumsum(), chunks.offsets, side="right")
         return Ragged(ids, offsets).to_binary().to_numpy(zero_copy_only=False)
 
-    def _is_cut(self, data: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
+    def _is_cut(self, texts: Ragged) -> np.ndarray:
+        """For each byte, whether it is a blank before a visible byte of the same text."""
+        data, is_cut = texts.values, np.zeros(len(texts.values) + 1, bool)
         blanks = np.flatnonzero(np.logical_or.reduce([data[:-1] == blank for blank in CUT_BEFORE]))
         is_cut[blanks] = self._is_visible[data[blanks + 1]]
+        is_cut[texts.offsets - 1] = False
         return is_cut
 
 

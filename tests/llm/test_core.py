@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -63,6 +63,7 @@ def test_a_gram_holds_a_byte_and_those_before_it():
 
 
 @given(TEXTS)
+@example(["ends in blank lines\n\n", "next", "\n", "last"])
 @settings(deadline=None, max_examples=400)
 def test_encoding_by_chunks_equals_encoding_whole_texts(vocabulary, plain_ids, texts):
     assert as_lists(vocabulary.encoder().encode(column_of(texts))) == list(map(plain_ids, texts))
