@@ -5,4 +5,4 @@ reads and writes, ``streaming`` holds the long-running jobs, and ``plans`` wires
 queries over a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -98,14 +98,15 @@ class Folder:
         """
         if self.exists():
             return False
-        draft = Folder(self.spark, self.path.rpartition("/")[0] or ".").new_child("_draft")
+        draft, is_published = Folder(self.spark, self.path.rpartition("/")[0] or ".").new_child("_draft"), False
         try:
             write(draft)
-            self._made_here = draft.move_if_free(self)
+            is_published = draft.move_if_free(self)
         finally:
-            if not self._made_here:
+            if not is_published:
                 draft.discard()
-        return self._made_here
+        self._made_here |= is_published
+        return is_published
 
     def discard(self) -> None:
         """Remove the folder. Only one that this very object named or published can be removed."""
