@@ -15,6 +15,7 @@ from postpulse.llm.packing import cut_documents, place_pieces
 from postpulse.llm.passages import remove_repeated_passages
 from postpulse.llm.secret_scan import find_secrets, fit_forest
 from postpulse.llm.starter_findings import starter_findings
+from postpulse.llm.token_counts import index_tokens
 from postpulse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from postpulse.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
 from postpulse.llm.vector_search import quantized, top_k
@@ -128,3 +129,28 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: doc_id, n_shingles, component_id
     """
     return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its number of tokens and the tree that keeps this current under later edits.
+
+    Columns: doc_id, text, n_tokens, tree
+    """
+    return index_tokens(read_table(spark, data_dir, "documents"), Vocabulary(spark))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        toxicity_scores,
+        url_verdicts,
+        secret_findings,
+        language_model_scores,
+        near_duplicate_components,
+        deduplicated_passages,
+        benchmark_overlaps,
+        nearest_vectors,
+        token_index,
+        packed_pieces,
+    )
+}

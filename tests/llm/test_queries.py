@@ -1,20 +1,14 @@
 """The corpus queries on the sample tables."""
 
-import inspect
-
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from postpulse.llm import queries, queries_sql
+from postpulse.llm.__main__ import parse_arguments, write_result
+from postpulse.llm.queries import QUERIES
 from tests.support import assert_rows, data_dir
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and "Columns:" in (function.__doc__ or "")
-}
-
 
 def sql_rows(statement, folder):
     with duckdb.connect() as connection:
@@ -45,3 +39,9 @@ def test_held_out_toxicity_labels_are_predicted(spark):
     judged = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
     rates = dict(judged.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert rates[1] > 0.9 and rates[0] < 0.01
+
+
+def test_the_command_writes_a_result(spark, tmp_path):
+    folder, out = data_dir("sf0.001"), str(tmp_path / "index")
+    write_result(spark, parse_arguments(["token_index", folder, out]))
+    assert spark.read.parquet(out).count() == queries.read_table(spark, folder, "documents").count()
