@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given.
+return the columns that they were given, extra ones included, whatever their names. Every stage reads texts of any
+length whole, lets nulls in the other columns pass, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +18,15 @@ from postpulse.llm.queries import read_table, toxicity_model
 from postpulse.llm.secret_scan import fit_forest, redact_secrets
 from postpulse.llm.starter_findings import starter_findings
 from postpulse.llm.toxicity import drop_toxic
-from postpulse.sources.workspace import Iterations
+from postpulse.session import build_session
+from postpulse.sources.workspace import Iterations, release_working_storage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, takes for toxic.
 
-    Each row is judged by its whole text alone, so repeated rows share one fate. A null text counts as empty.
+    Each row is judged by its whole text alone, so repeated rows share one fate. A null text counts as empty, and a
+    score of exactly one half as toxic.
     """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
@@ -69,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    with build_session() as session:
+        try:
+            run(session, arguments.data_dir).write.parquet(arguments.out)
+        finally:
+            release_working_storage(session)
