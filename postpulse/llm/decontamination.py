@@ -22,12 +22,15 @@ from postpulse.llm.core.hashing import AT_PUNCTUATION, RunningHash, split_words,
 from postpulse.llm.core.key_filter import KeyFilter
 from postpulse.llm.core.ragged import Ragged
 from postpulse.llm.core.tasks import Columns, map_slices, text_bytes
-from postpulse.operators.frames import spread_out
+from postpulse.operators.frames import lookup_join, spread_out
 from postpulse.sources.workspace import materialize, materialize_and_measure
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 
+# A seed that stands in more places of the benchmark than this says little about any one item.
+COMMON_SEED_USES = 8
+
 # Stands in an excerpt for the words that were left out, so that no tile spans them.
 GAP = 0
 
@@ -67,20 +70,10 @@ def find_contamination(
         ),
         n_seeds=F.sum(F.size("seeds")),
     )
-    item_seeds = items.selectExpr("item", "item_words", "explode(seeds) AS key")
+    item_seeds = items.selectExpr("item", "item_words", "posexplode(seeds) AS (place, key)")
     is_seed = KeyFilter(item_seeds, measured["n_seeds"] or 0)
     excerpts = materialize(map_slices(identified_texts(docs), partial(_excerpt, min_match, is_seed), EXCERPTS))
-
-    # Tiles can cover no more than the excerpt holds, nor more than the item's shared seeds do.
-    candidates = (
-        excerpts.selectExpr("doc_id", "length(excerpt) div 8 AS excerpt_words", "explode(seeds) AS key")
-        .join(item_seeds, "key")
-        .where(F.col("excerpt_words") / F.col("item_words") >= min_coverage)
-        .groupBy("doc_id", "item", "item_words")
-        .count()
-        .where(F.col("count") * min_match / F.col("item_words") >= min_coverage)
-        .select("doc_id", "item")
-    )
+    candidates = _candidates(excerpts, _telling_seeds(item_seeds, min_coverage, min_match), min_coverage, min_match)
     pairs = candidates.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "doc_id")
     return (
         map_slices(spread_out(pairs, "doc_id", "item"), partial(_tile_pairs, min_match), TILINGS, "excerpt")
@@ -97,6 +90,37 @@ def drop_contaminated(
     return without(docs, written_lookup(found.select("doc_id").distinct()))
 
 
+def _telling_seeds(item_seeds: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
+    """Leave out the seeds that many items have, such as those of a prompt, and count their words as ``granted``.
+
+    They would pair every document that has them with all those items. An item keeps them only if they alone
+    could cover enough of it.
+    """
+    common = item_seeds.groupBy("key").agg(F.expr(f"count(*) > {COMMON_SEED_USES} AS is_common"))
+    marked = lookup_join(item_seeds, common, "key")
+    granted = (
+        marked.where("is_common")
+        .selectExpr("item", "item_words", f"explode(sequence(place, place + {min_match - 1})) AS word")
+        .groupBy("item", "item_words")
+        .agg(F.count_distinct("word").alias("granted"))
+        .where(F.col("granted") / F.col("item_words") < min_coverage)
+    )
+    return marked.join(granted, ["item", "item_words"], "left").where("granted IS NULL OR NOT is_common")
+
+
+def _candidates(excerpts: DataFrame, item_seeds: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
+    """The pairs worth tiling. Tiles can cover no more than the excerpt holds, nor more than the shared seeds do."""
+    return (
+        excerpts.selectExpr("doc_id", "length(excerpt) div 8 AS excerpt_words", "explode(seeds) AS key")
+        .join(item_seeds, "key")
+        .where(F.expr("excerpt_words / item_words") >= min_coverage)
+        .groupBy("doc_id", "item", "item_words", "granted")
+        .count()
+        .where(F.expr(f"(coalesce(granted, 0) + count * {min_match}) / item_words") >= min_coverage)
+        .select("doc_id", "item")
+    )
+
+
 def _words_and_seeds(column: pa.Array, min_match: int) -> tuple[Ragged, np.ndarray, Ragged]:
     words = split_words(column, AT_PUNCTUATION).hashes
     starts = window_starts(words, min_match)

@@ -1,6 +1,7 @@
 """Greedy string tiling against a plain search, and planted benchmark items. All texts are made up."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,9 +37,12 @@ def test_tiles_are_those_of_always_taking_the_longest_match(item, doc, min_match
     assert sorted(found) == tiles_one_by_one(item, doc, min_match)
 
 
-def test_the_join_finds_every_pair_that_tiling_all_pairs_does(spark):
+@pytest.mark.parametrize("common_seed_uses", [1, 8])
+def test_the_join_finds_every_pair_that_tiling_all_pairs_does(spark, monkeypatch, common_seed_uses):
+    monkeypatch.setattr("postpulse.llm.decontamination.COMMON_SEED_USES", common_seed_uses)
     writer = Writer(1)
     items = [writer.choices("abcd", k=writer.randint(4, 14)) for _ in range(12)]
+    items += [[*"abab", *writer.choices("abcd", k=8)] for _ in range(9)]
     texts = [writer.choices("abcde", k=writer.randint(0, 60)) for _ in range(40)]
     expected = []
     for doc_id, text in enumerate(texts):
