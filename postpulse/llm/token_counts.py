@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from postpulse.llm.core.encoding import Encoder, Vocabulary
 from postpulse.llm.core.ragged import Ragged
 from postpulse.llm.core.tasks import Columns, map_slices, text_bytes
-from postpulse.operators.frames import lookup_join
+from postpulse.operators.frames import union_all
+from postpulse.operators.ordering import range_blocks, with_preceding
+from postpulse.sources.workspace import materialize, materialize_and_measure
 
 # A new leaf covers the first number of chunks. When edits push it past the second, it is split.
 LEAF_CHUNKS, MAX_LEAF_CHUNKS = 8, 32
@@ -25,8 +27,11 @@ LEAF_CHUNKS, MAX_LEAF_CHUNKS = 8, 32
 # A leaf begins at a place that is defined by its first two characters, so an edit there joins it to the one before.
 BOUNDARY_CHARS = 2
 
+EDITS_PER_PASS = 100_000
+
+EDIT_FIELDS = ("edit_id", "start", "length", "replacement")
 INDEX = "doc_id bigint, text string, n_tokens bigint, tree binary"
-EDITED = f"{INDEX}, tokens_before bigint, n_edits int, reencoded_chars bigint"
+EDITED = f"{INDEX}, tokens_before bigint, n_edits bigint, reencoded_chars bigint"
 
 
 def index_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -38,15 +43,35 @@ def index_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), text_bytes()), partial(_index, vocabulary), INDEX)
 
 
-def attach_edits(index: DataFrame, log: DataFrame) -> DataFrame:
-    """Give each indexed document its ``edits`` from a log of ``doc_id, edit_id, start, length, replacement``.
+def apply_log(
+    index: DataFrame, log: DataFrame, vocabulary: Vocabulary, edits_per_pass: int = EDITS_PER_PASS
+) -> DataFrame:
+    """``apply_edits`` for a table of ``doc_id``, ``edit_id``, ``start``, ``length`` and ``replacement``.
 
-    They are ordered by ``edit_id``, nulls first, and ties by the other fields. A row logged twice counts once, and
-    one for an unknown or null ``doc_id`` is ignored.
+    A document's edits are ordered by ``edit_id``, nulls first, and ties by the other fields. A row logged twice counts
+    once, and one for an unknown or null ``doc_id`` is ignored. A document with very many edits takes them in several
+    passes, so that no task ever holds more than ``edits_per_pass`` of them.
     """
-    edit = F.struct("edit_id", "start", "length", "replacement")
-    lists = log.dropna(subset="doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    return lookup_join(index.drop("edits"), lists, "doc_id", "left")
+    logged = log.select("doc_id", *EDIT_FIELDS).dropna(subset="doc_id").distinct()
+    blocks = materialize(range_blocks(logged, logged.columns))
+    numbered = with_preceding(blocks, EDIT_FIELDS, by=["doc_id"], sums={"earlier": F.lit(1)})
+    lists, measured = materialize_and_measure(
+        numbered.groupBy("doc_id", F.expr(f"earlier div {edits_per_pass} AS turn")).agg(
+            F.sort_array(F.collect_list(F.struct(*EDIT_FIELDS))).alias("edits")
+        ),
+        last_turn=F.max("turn"),
+    )
+
+    def edits_of(turn: int) -> DataFrame:
+        return lists.where(F.col("turn") == turn)
+
+    edited = apply_edits(index.drop("edits").join(edits_of(0), "doc_id", "left"), vocabulary)
+    finished = []
+    for turn in range(1, (measured["last_turn"] or 0) + 1):
+        edited = materialize(edited)
+        finished.append(edited.join(edits_of(turn), "doc_id", "left_anti"))
+        edited = map_slices(edited.join(edits_of(turn), "doc_id"), partial(_edit, vocabulary), EDITED)
+    return union_all([*finished, edited])
 
 
 def apply_edits(index: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,8 +82,10 @@ def apply_edits(index: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty; an edit that is null or has no start is skipped. Beside the index's columns, the result has
     ``tokens_before``, ``n_edits`` and ``reencoded_chars``. Other columns are ignored.
     """
-    edits = F.expr("filter(coalesce(edits, array()), edit -> edit.start IS NOT NULL) AS edits")
-    return map_slices(index.select("doc_id", "text", "tree", edits), partial(_edit, vocabulary), EDITED)
+    untouched = index.selectExpr(
+        "doc_id", "text", "tree", "edits", "n_tokens AS tokens_before", "0L AS n_edits", "0L AS reencoded_chars"
+    )
+    return map_slices(untouched, partial(_edit, vocabulary), EDITED)
 
 
 def build_trees(chars: Ragged, tokens: Ragged) -> Ragged:
@@ -156,19 +183,22 @@ def _index(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Columns:
 
 
 def _edit(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Columns:
-    encoder, lists = vocabulary.encoder(), batch["edits"].to_pylist()
+    encoder = vocabulary.encoder()
     texts = [CountedText(*row, encoder) for row in zip(batch["text"].to_pylist(), batch["tree"].to_pylist())]
-    tokens_before = [counted.n_tokens for counted in texts]
     reencoded = [
-        sum(counted.replace(edit["start"], edit["length"] or 0, edit["replacement"] or "") for edit in edits)
-        for counted, edits in zip(texts, lists)
+        [
+            counted.replace(edit["start"], edit["length"] or 0, edit["replacement"] or "")
+            for edit in edits.as_py() or []
+            if edit and edit["start"] is not None
+        ]
+        for counted, edits in zip(texts, batch["edits"])
     ]
     return {
         "doc_id": batch["doc_id"],
         "text": [counted.text for counted in texts],
         "n_tokens": [counted.n_tokens for counted in texts],
         "tree": [counted.nodes.tobytes() for counted in texts],
-        "tokens_before": tokens_before,
-        "n_edits": list(map(len, lists)),
-        "reencoded_chars": reencoded,
+        "tokens_before": batch["tokens_before"],
+        "n_edits": batch["n_edits"].to_numpy() + list(map(len, reencoded)),
+        "reencoded_chars": batch["reencoded_chars"].to_numpy() + list(map(sum, reencoded)),
     }

@@ -18,7 +18,7 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def with_clashes(table):
-    return table.withColumns({name: F.lit("clash") for name in CLASHING})
+    return table.withColumns({name: F.lit("clash") for name in CLASHING if name not in table.columns})
 
 
 def documents(spark, rows):

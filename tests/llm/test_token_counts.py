@@ -5,9 +5,9 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postpulse.llm.token_counts import CountedText, apply_edits, attach_edits, index_tokens
+from postpulse.llm.token_counts import CountedText, apply_log, index_tokens
 from postpulse.sources.workspace import materialize
-from tests.llm.corpus import Writer, documents
+from tests.llm.corpus import Writer, documents, with_clashes
 from tests.support import assert_rows, frame
 
 LOG = "doc_id bigint, edit_id int, start bigint, length int, replacement string"
@@ -31,22 +31,23 @@ def test_a_stored_index_takes_one_log_after_another(spark, vocabulary, plain_ids
     rng = random.Random(1)
     texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 200))) for _ in range(60)]
     index = index_tokens(documents(spark, enumerate(texts)), vocabulary)
-    for _ in range(2):
+    for edits_per_pass in (1000, 5):
         before, log = [len(plain_ids(text)) for text in texts], []
         for edit_id in range(300):
             number, length, replacement = rng.randrange(50), rng.randint(0, 20), rng.choice(PIECES)
             start = rng.randint(0, len(texts[number]))
             texts[number] = texts[number][:start] + replacement + texts[number][start + length :]
             log.append((number, edit_id, start, length, replacement))
-        index = materialize(apply_edits(attach_edits(index, frame(spark, LOG, *reversed(log))), vocabulary))
+        index = materialize(apply_log(index, frame(spark, LOG, *reversed(log)), vocabulary, edits_per_pass))
         expected = [(number, text, before[number], len(plain_ids(text))) for number, text in enumerate(texts)]
         assert_rows(index.select("doc_id", "text", "tokens_before", "n_tokens"), expected)
+        assert_rows(index.selectExpr("sum(n_edits)"), [(300,)])
 
 
 def test_an_edit_to_a_long_text_encodes_only_its_surroundings(spark, vocabulary, plain_ids):
     text = Writer(2).text(100_000)
     index = index_tokens(documents(spark, [(1, text)]), vocabulary)
-    edited = apply_edits(attach_edits(index, frame(spark, LOG, (1, 1, 300_000, 200_000, "cut"))), vocabulary).first()
+    edited = apply_log(index, frame(spark, LOG, (1, 1, 300_000, 200_000, "cut")), vocabulary).first()
     assert edited.n_tokens == len(plain_ids(text[:300_000] + "cut" + text[500_000:]))
     assert edited.reencoded_chars < 200
 
@@ -55,10 +56,10 @@ def test_odd_rows(spark, vocabulary):
     index = index_tokens(documents(spark, [(1, None), (2, "a b"), (2, "a b"), (None, "a"), (3, "a b c")]), vocabulary)
     log = [(1, None, 99, None, "a"), (1, None, 99, None, "a"), (2, 1, -5, 6, None), (3, 1, None, 1, "x")]
     log += [(3, 2, 0, -4, "b "), (3, 2, 0, -4, "a "), (None, 1, 0, 1, ""), (9, 1, 0, 1, "")]
-    edited = apply_edits(attach_edits(index, frame(spark, LOG, *log)), vocabulary)
+    edited = apply_log(with_clashes(index), with_clashes(frame(spark, LOG, *log)), vocabulary)
     assert_rows(
         edited.select("doc_id", "text", "n_tokens", "n_edits"),
         [(1, "a", 1, 1), (2, " b", 1, 1), (2, " b", 1, 1), (None, "a", 1, 0), (3, "b a a b c", 5, 2)],
     )
     empty = index_tokens(documents(spark, []), vocabulary)
-    assert apply_edits(attach_edits(empty, frame(spark, LOG)), vocabulary).isEmpty()
+    assert apply_log(empty, frame(spark, LOG), vocabulary).isEmpty()
