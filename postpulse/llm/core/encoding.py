@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,7 +24,8 @@ from postpulse.sources.folders import Folder
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS, REMEMBERED_CHUNK_BYTES = 400_000, 64
+FADING = 0.99
 CHUNKS_PER_CALL = 256
 
 # A chunk begins at a space or line feed before a visible byte. The lead bytes C2 and E1 to E3 don't count as
@@ -62,7 +64,8 @@ class Encoder:
         visible = bytes(sorted(VISIBLE_BYTES - {content[0] for content in added.values()}))
         self._is_visible = np.isin(np.arange(256), list(visible))
         self._cut = re.compile(b"[%s](?=[%s])" % (CUT_BEFORE, re.escape(visible)))
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, np.float32)
 
     def cut_places(self, text: bytes) -> list[int]:
         """Where the chunks of one text begin."""
@@ -82,17 +85,24 @@ class Encoder:
     def look_up(self, chunks: Ragged) -> tuple[np.ndarray, Ragged]:
         """For each chunk a row number, and the table of ids that these point into."""
         numbered = chunks.to_binary().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        new_chunks = Ragged.of_binary(numbered.dictionary.take(np.array(unknown, np.int64)))
-        for number, ids in zip(unknown, self._encode_chunks(new_chunks)):
-            packed[number] = self._known[distinct[number]] = ids
-        # Frequent chunks are met early, so it is the latest that are forgotten.
-        if len(self._known) > REMEMBERED_CHUNKS:
-            for _ in range(len(self._known) - REMEMBERED_CHUNKS * 3 // 4):
-                self._known.popitem()
-        return numbered.indices.to_numpy(), Ragged.of_binary(pa.array(packed, pa.binary()), "<u4")
+        # The smaller side is hashed. A remembered chunk that isn't among these lands on the spare last entry.
+        rows = np.full(len(numbered.dictionary) + 1, -1)
+        rows[pc.index_in(self._known, numbered.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._known))
+        unknown = np.flatnonzero(rows[:-1] < 0)
+        rows[unknown] = len(self._known) + np.arange(len(unknown))
+        new_chunks, numbers = numbered.dictionary.take(unknown), rows[numbered.indices.to_numpy()]
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(Ragged.of_binary(new_chunks)).to_binary()])
+        self._remember(pa.concat_arrays([self._known, new_chunks]), ids, numbers)
+        return numbers, Ragged.of_binary(ids, "<u4")
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array, used: np.ndarray) -> None:
+        """Keep the most used of the short chunks. Past uses fade, so the memory follows the corpus."""
+        uses = np.bincount(used, minlength=len(chunks)).astype(np.float32)
+        uses[: len(self._uses)] += FADING * self._uses
+        uses[pc.binary_length(chunks).to_numpy() > REMEMBERED_CHUNK_BYTES] = 0
+        too_few = np.partition(uses, -REMEMBERED_CHUNKS)[-REMEMBERED_CHUNKS] if len(uses) > REMEMBERED_CHUNKS else 0
+        is_kept = uses > too_few
+        self._known, self._known_ids, self._uses = chunks.filter(is_kept), ids.filter(is_kept), uses[is_kept]
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text, exactly as the tokenizer gives them without adding special tokens."""
@@ -100,8 +110,8 @@ class Encoder:
         numbers, ids = self.look_up(chunks)
         return Ragged(numbers, offsets).expand(ids)
 
-    def _encode_chunks(self, chunks: Ragged) -> np.ndarray:
-        """Each chunk's packed ids. Chunks that begin with a cut are strung together, which saves calls."""
+    def _encode_chunks(self, chunks: Ragged) -> Ragged:
+        """Each chunk's ids. Chunks that begin with a cut are strung together, which saves calls."""
         firsts = chunks.offsets[:-1]
         starts_text = ~self._is_cut(chunks)[firsts]
         starts_text[::CHUNKS_PER_CALL] = True
@@ -110,7 +120,7 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), "<u4")
         # Tokens cover the bytes exactly, so the two running lengths meet wherever a chunk ends.
         offsets = np.searchsorted(self._token_bytes[ids].cumsum(), chunks.offsets, side="right")
-        return Ragged(ids, offsets).to_binary().to_numpy(zero_copy_only=False)
+        return Ragged(ids, offsets)
 
     def _is_cut(self, texts: Ragged) -> np.ndarray:
         """For each byte, whether it is a blank before a visible byte of the same text."""

@@ -4,8 +4,10 @@ A table grows with the corpus and stays distributed. Only its most used rows, up
 They answer nearly every lookup and take all hot keys out of the join that answers the rest.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from postpulse.operators.frames import union_all
 from postpulse.sources.workspace import materialize, scratch_folder
 
 BROADCAST_KEYS = 1_000_000
+HELD_KEYS = 500_000
 
 # Values are rounded to multiples of the inverse of this, so that their sums don't depend on the order of adding.
 VALUE_GRID = float(1 << 34)
@@ -37,13 +40,24 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, **kinds: int) -> DataFrame:
 
 
 def _count(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for kind in pc.unique(batch["kind"]):
-            parts = slices([batch.filter(pc.equal(batch["kind"], kind))])
-            counts = pa.concat_arrays([pc.value_counts(keys_of(part["text"]).values.view(np.int64)) for part in parts])
-            numbers, keys = pd.factorize(counts.field("values").to_numpy())
-            totals = np.bincount(numbers, counts.field("counts").to_numpy()).astype(np.int64)
-            yield {"key": keys, "kind": pa.repeat(kind, len(keys)), "n": totals}
+    """Add up the slices' tallies for as long as that takes little memory, and hand on the sums."""
+    held = defaultdict(list)
+    for part in slices(batches):
+        for kind in pc.unique(part["kind"]).to_pylist():
+            texts = part["text"].filter(pc.equal(part["kind"], kind))
+            keys, counts = pc.value_counts(keys_of(texts).values).flatten()
+            held[kind].append({"key": keys.to_numpy().astype(np.int64), "n": counts})
+            if sum(len(tally["key"]) for tally in held[kind]) > HELD_KEYS:
+                held[kind] = [_summed(kind, held[kind])]
+                if len(held[kind][0]["key"]) > HELD_KEYS * 3 // 4:
+                    yield from held.pop(kind)
+    yield from starmap(_summed, held.items())
+
+
+def _summed(kind: int, tallies: list[Columns]) -> Columns:
+    numbers, keys = pd.factorize(np.concatenate([tally["key"] for tally in tallies]))
+    sums = np.bincount(numbers, np.concatenate([tally["n"] for tally in tallies]))
+    return {"key": keys, "kind": np.full(len(keys), kind, np.int32), "n": sums.astype(np.int64)}
 
 
 class KeyTable(NamedTuple):

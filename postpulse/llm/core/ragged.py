@@ -40,7 +40,9 @@ class Ragged:
     def of_ranges(cls, firsts: np.ndarray, lengths: np.ndarray) -> "Ragged":
         """Rows of consecutive integers."""
         offsets = _offsets(lengths)
-        return cls(np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], lengths), offsets)
+        values = np.arange(offsets[-1])
+        values += np.repeat(firsts - offsets[:-1], lengths)
+        return cls(values, offsets)
 
     @classmethod
     def of_binary(cls, column: pa.Array | pa.ChunkedArray, dtype: np.dtype = np.uint8) -> "Ragged":

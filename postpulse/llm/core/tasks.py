@@ -5,6 +5,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,10 +19,14 @@ from pyspark.sql.types import StructType
 import postpulse
 from postpulse.llm.core.ragged import run_offsets
 from postpulse.operators.frames import spread_out
+from postpulse.session import left_open
 from postpulse.sources.workspace import shared_folder
 
-# Arrays made from a slice take some fifty times its size. A longer row is a slice by itself.
-SLICE_BYTES = 2 * 1024 * 1024
+# Arrays made from a slice take up to eighty times its size. A longer row is a slice by itself.
+SLICE_BYTES = 1024 * 1024
+
+# Each task holds a batch several times over outside the JVM's heap, which adds up with Spark's default of 64 MB.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 Columns = Mapping[str, object]
 
@@ -29,8 +34,13 @@ _equipped_applications: set[str] = set()
 _equipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that they needn't have it installed."""
+def equip_executors(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once per application, so that they needn't have it installed.
+
+    Unless the session has chosen a size for Arrow batches, it also gets the ``BATCH_SETTINGS``.
+    """
+    for key, value in left_open(spark, BATCH_SETTINGS).items():
+        spark.conf.set(key, value)
     context, root = spark.sparkContext, Path(postpulse.__file__).parent
     with _equipping:
         if context.applicationId in _equipped_applications or not root.is_dir():
@@ -46,6 +56,22 @@ def ship_library(spark: SparkSession) -> None:
         _equipped_applications.add(context.applicationId)
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Let Arrow and numpy share one heap during a task, and hand its free part back when the task ends.
+
+    A worker outlives its tasks. With a heap for each library, it would hold on to the sum of their peaks.
+    """
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+        before.release_unused()
+        pa.set_memory_pool(before)
+
+
 def text_bytes(text: str | Column = "text") -> Column:
     """A column ``text`` of valid UTF-8 bytes, which are empty for a null."""
     valid = F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
@@ -54,8 +80,8 @@ def text_bytes(text: str | Column = "text") -> Column:
 
 def slice_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
     """Cut a column of bytes into runs of rows of about ``SLICE_BYTES``."""
-    sizes = pc.binary_length(column).to_numpy().cumsum(dtype="int64")
-    return pairwise(run_offsets(sizes // SLICE_BYTES).tolist())
+    sizes = pc.binary_length(column).to_numpy()
+    return pairwise(run_offsets((sizes.cumsum(dtype="int64") - sizes) // SLICE_BYTES).tolist())
 
 
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -68,12 +94,16 @@ def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Let ``work`` turn each task's batches into results, each given as its columns by name."""
-    ship_library(frame.sparkSession)
+    equip_executors(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
-    return frame.mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pydict(columns, arrow_fields) for columns in work(batches)), fields
-    )
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with released_afterwards():
+            for columns in work(batches):
+                yield pa.RecordBatch.from_pydict(columns, arrow_fields)
+
+    return frame.mapInArrow(task, fields)
 
 
 def map_slices(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text") -> DataFrame:

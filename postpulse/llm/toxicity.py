@@ -8,7 +8,6 @@ Spark extracts and counts the subwords. Only buckets whose presence says somethi
 the others stay zero, which keeps the model small and keeps it from learning its examples by heart.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.core.hashing import AT_PUNCTUATION, GOLDEN, LOW_BYTES, SPACE, eight_bytes_from, split_words
 from postpulse.llm.core.key_tables import count_keys
 from postpulse.llm.core.ragged import Ragged
-from postpulse.llm.core.tasks import Columns, map_slices, ship_library, slice_bounds, text_bytes
+from postpulse.llm.core.tasks import Columns, equip_executors, map_slices, released_afterwards, slice_bounds, text_bytes
 from postpulse.sources.workspace import materialize_and_measure, scratch_folder
 
 # Lengths of n-grams, in UTF-8 bytes of the word with a space at either end.
@@ -102,12 +101,13 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: str | Column = "text") -> Column:
         """The probability that a whole text is toxic. A null or wordless text gets that of the biases alone."""
-        ship_library(spark)
+        equip_executors(spark)
         model = spark.sparkContext.broadcast(ToxicityModel(self.buckets, self.vectors, self.weights, self.biases))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = [model.value.probabilities(texts[first:end]) for first, end in slice_bounds(texts)]
+            with released_afterwards():
+                scores = [model.value.probabilities(texts[first:end]) for first, end in slice_bounds(texts)]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
         return toxicity(text_bytes(text))
@@ -161,8 +161,7 @@ def _sample(labels: DataFrame, training: Training) -> DataFrame:
 
 def _distinct_buckets(column: pa.Array) -> Ragged:
     texts, bags = subwords(column)
-    buckets = texts.distinct().expand(bags).distinct()
-    return buckets.holding(buckets.values.astype(np.int64))
+    return texts.distinct().expand(bags).distinct()
 
 
 def _telling_buckets(examples: DataFrame, totals: dict[str, int], training: Training) -> DataFrame:

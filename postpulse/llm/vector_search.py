@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.core.ragged import Ragged
-from postpulse.llm.core.tasks import ship_library
+from postpulse.llm.core.tasks import equip_executors
 from postpulse.operators.frames import spread_out, with_computed
 from postpulse.sources.workspace import materialize_and_measure
 
@@ -52,7 +52,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_values: int =
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    ship_library(queries.sparkSession)
+    equip_executors(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, "query_block", block_values)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_values)
     tile = ("query_block", "candidate_block")
