@@ -4,8 +4,9 @@ Buckets with the same least member are merged into a *pool*, so a set is shipped
 it is in. A pool is verified in blocks of bounded weight, and gives back only the links that join something new.
 
 A pool of several blocks takes two sweeps. The first puts each member into two blocks, which is enough to tie up a
-large group of near copies at linear cost. The second compares the members outside the pool's largest group with
-all others, block against block. No link that would change a group is missed.
+large group of near copies at linear cost. The second compares the *seekers* with all members, block against block.
+Seekers are what is left when the largest group is taken away, and with it all who have too many shingles of their own
+to link, like pages that merely share a template. No link that would change a group is missed.
 """
 
 from fractions import Fraction
@@ -17,16 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.core.documents import written_lookup
+from postpulse.llm.core.hashing import mix
 from postpulse.llm.core.ragged import Ragged, run_offsets
+from postpulse.llm.core.screening import Claims, unshared_keys
 from postpulse.llm.core.tasks import Columns, map_groups
 from postpulse.operators.frames import lookup_join
 from postpulse.operators.graphs import connected_components
+from postpulse.sources.folders import Folder
 from postpulse.sources.workspace import materialize, materialize_and_measure, scratch_folder
 
 # A member weighs its number of shingles plus a fixed amount, so a block is bounded in bytes and in members.
 BLOCK_WEIGHT = 1_000_000
 MEMBER_WEIGHT = 400
 
+# A leader gives up its pool if it follows another in this many times the buckets that it leads.
+FOLLOWING_FACTOR = 8
+
 # The side of a member that is compared with all of its tile, and not only with the other side.
 BOTH_SIDES = 0
 
@@ -44,34 +52,46 @@ def similar_groups(
     """Each linked ``id`` with its ``component``, the least id that links of exact Jaccard similarity lead to.
 
     ``sets`` has one row per ``id``, with its ``size`` and its packed, distinct ``shingles``. ``entries`` puts an
-    ``id`` into the bucket ``key``. A bucket counts if at least one of its entries is ``indexed``.
+    ``id`` into the bucket ``key``. A bucket counts if one of its entries is ``indexed`` and one ``probes``.
     """
     with scratch_folder(sets.sparkSession) as scratch:
         led = materialize(_by_leader(entries), scratch / "led")
         members, measured = materialize_and_measure(
-            _pooled(led, sets, block_weight), scratch / "members", most_blocks=F.max("blocks")
+            _pooled(led, sets, block_weight), scratch / "members", split_size=F.expr("sum(if(blocks > 1, size, 0))")
         )
         groups = connected_components(materialize(_links(_own_tiles(members), sets, threshold), scratch / "links"))
-        if (measured["most_blocks"] or 0) > 1:
+        if measured["split_size"]:
             known = materialize(groups.toDF("id", "label"), scratch / "known")
             split = members.where("blocks > 1").join(known, "id", "left").withColumn("label", F.coalesce("label", "id"))
-            tiles = _crossing_tiles(materialize(split, scratch / "split"), block_weight)
-            groups = connected_components(materialize(_links(tiles, sets, threshold).union(known), scratch / "more"))
+            more = _second_sweep(split, sets, measured["split_size"], threshold, block_weight, scratch)
+            groups = connected_components(materialize(more.union(known), scratch / "more"))
     return groups.toDF("id", "component")
 
 
+def _second_sweep(
+    members: DataFrame, sets: DataFrame, n_shingles: int, threshold: Fraction, block_weight: int, scratch: Folder
+) -> DataFrame:
+    """The links that the first sweep may have missed. Each member has the ``label`` of its group so far."""
+    labels = written_lookup(members.select("id", "label").distinct(), scratch / "labels")
+    sets = materialize(sets.select("id", "shingles").join(labels, "id"), scratch / "sets")
+    own = unshared_keys(sets, _all_shingles, n_shingles, "shingles").toDF("id", "own")
+    seekers = _with_seekers(materialize(members.join(own, "id"), scratch / "own"), threshold)
+    return _links(_crossing_tiles(materialize(seekers, scratch / "seekers"), block_weight), sets, threshold)
+
+
 def _by_leader(entries: DataFrame) -> DataFrame:
-    """Each ``id`` with the least member of each bucket that it shares."""
+    """Each ``id`` with the least member of each bucket that it shares, and the ``count`` of such buckets."""
     buckets = entries.groupBy("key").agg(
-        F.expr("min(id) AS leader"), F.expr("min(id) < max(id) AND any(indexed) AS is_shared")
+        F.expr("min(id) AS leader"), F.expr("min(id) < max(id) AND any(indexed) AND any(probes) AS is_shared")
     )
-    return lookup_join(entries, buckets.where("is_shared"), "key").select("leader", "id").distinct()
+    return lookup_join(entries, buckets.where("is_shared"), "key").groupBy("leader", "id").count()
 
 
 def _pooled(led: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Members by ``pool``. A leader takes its followers along to its own least leader, which saves repeated work."""
-    pools = led.groupBy("id").agg(F.min("leader")).toDF("leader", "pool")
-    weights = sets.selectExpr("id", f"size + {MEMBER_WEIGHT}L AS weight")
+    """Members by ``pool``. A leader that mostly follows another takes its followers along, which saves work."""
+    strongest = F.expr(f"min(struct(-count * if(leader = id, {FOLLOWING_FACTOR}, 1), leader)).leader")
+    pools = led.groupBy("id").agg(strongest).toDF("leader", "pool")
+    weights = sets.selectExpr("id", "size", f"size + {MEMBER_WEIGHT}L AS weight")
     members = lookup_join(led, pools, "leader").select("pool", "id").distinct().join(weights, "id")
     blocks = members.groupBy("pool").agg(F.expr(f"ceil(sum(weight) / {block_weight}) AS blocks"))
     return lookup_join(members, blocks, "pool")
@@ -84,25 +104,53 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _all_shingles(batch: pa.RecordBatch) -> Claims:
+    """A shingle counts as a member's own if nobody outside its group has it."""
+    family = mix(batch["label"].to_numpy().view(np.uint64)) >> 32
+    return Claims(batch["id"].to_numpy(), 0, Ragged.of_binary(batch["shingles"], np.uint64), 0, family)
+
+
+def _beside_pool(members: DataFrame, *aggregates: str) -> DataFrame:
+    return lookup_join(members, members.groupBy("pool").agg(*map(F.expr, aggregates)), "pool")
+
+
+def _with_seekers(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Mark as few members as ``seeks`` as will do, such that every missing link has a seeker at one end.
+
+    A member's ``own`` shingles limit the size of a set that it can link with to its ``reach``. So the smaller set
+    of a link reaches at least its own size. A stray that doesn't is only of interest to smaller members, and if
+    these are in the largest group, it is enough that the fewer of the two kinds seek.
+    """
+    labels = members.groupBy("pool", "label").agg(F.expr("sum(weight) AS weight"))
+    largest = labels.groupBy("pool").agg(F.expr("max(struct(weight, label)).label AS largest"))
+    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    members = lookup_join(members, largest, "pool").selectExpr(
+        "*", "label != largest AS strays", f"(size - own) * {whole} div {part} - size AS reach"
+    )
+    members = _beside_pool(
+        members,
+        "min(size) FILTER (WHERE NOT strays) AS least_size",
+        "max(if(strays AND reach < size, reach, 0)) AS most_reach",
+    ).withColumn("borders", F.expr("if(strays, reach BETWEEN least_size AND size - 1, size <= most_reach)"))
+    members = _beside_pool(members, "sum(if(borders, if(strays, weight, -weight), 0)) <= 0 AS strays_are_fewer")
+    return members.selectExpr(
+        "pool", "id", "label", "weight", "strays AND reach >= size OR borders AND strays = strays_are_fewer AS seeks"
+    )
+
+
 def _crossing_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Pair each block of strays with every block. Strays fill the first blocks, and the largest group the rest."""
-    layout = (
-        members.groupBy("pool", "label")
-        .agg(F.expr("sum(weight) AS weight"))
-        .groupBy("pool")
-        .agg(
-            F.expr("max(struct(weight, label)).label AS largest"),
-            F.expr(f"ceil(max(weight) / {block_weight}) AS group_blocks"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {block_weight}) AS stray_blocks"),
-        )
-        .where("stray_blocks > 0")
+    """Pair each block of seekers with every block. Seekers fill the first blocks, and the other members the rest."""
+    laid_out = _beside_pool(
+        members,
+        f"ceil(sum(if(seeks, weight, 0)) / {block_weight}) AS seeking_blocks",
+        f"ceil(sum(if(seeks, 0, weight)) / {block_weight}) AS other_blocks",
     )
-    placed = lookup_join(members, layout, "pool").selectExpr(
+    placed = laid_out.where("seeking_blocks > 0").selectExpr(
         "pool",
         "id",
         "label",
-        "if(label = largest, stray_blocks + pmod(hash(id), group_blocks), pmod(hash(id), stray_blocks)) AS block",
-        "explode(sequence(0, stray_blocks - 1 + if(label = largest, 0, group_blocks))) AS partner",
+        "if(seeks, pmod(hash(id), seeking_blocks), seeking_blocks + pmod(hash(id), other_blocks)) AS block",
+        "explode(sequence(0, seeking_blocks - 1 + if(seeks, other_blocks, 0))) AS partner",
     )
     return placed.selectExpr(
         "xxhash64(pool, least(block, partner), greatest(block, partner)) AS tile",

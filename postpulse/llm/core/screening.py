@@ -1,8 +1,8 @@
-"""Find the documents that share enough keys with others, when there are far too many keys to be rows.
+"""Count the keys that a document shares with no other, when there are far too many keys to be rows.
 
 Keys travel to shards in packed parcels, at four bytes each. Cutting a key short can make it look shared, but never
-hides a shared one, so the answer errs only towards naming a document too many. A key that repeats within a task
-is known to be shared there and is sent once, so no shard is hot.
+hides a shared one, so a count is never too high. A key that is frequent within a task is taken for shared there and
+is sent once, so no shard is hot.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,67 +16,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.core.ragged import Ragged, run_offsets
-from postpulse.llm.core.tasks import Columns, map_batches, slices
+from postpulse.llm.core.tasks import Columns, map_batches, released_afterwards, slices
 
 KEYS_PER_SHARD = 2_000_000
 MIN_SHARDS = 64
 REMEMBERED_KEYS = 200_000
 
-# A run of one claim's keys in a parcel, and how many shared keys the claim still lacks.
-RUN = np.dtype([("doc_id", "<i8"), ("part", "<i1"), ("lacking", "<i4"), ("n_keys", "<i4")])
+# A key is frequent if one slice holds it more often than this.
+FREQUENT = 8
+
+# A run of one claim's keys in a parcel, and the claim's excess if none of the keys that it sends is shared.
+RUN = np.dtype([("doc_id", "<i8"), ("part", "<i1"), ("family", "<u4"), ("excess", "<i4"), ("n_keys", "<i4")])
 
 
 class Claims(NamedTuple):
-    """Rows of well-mixed ``keys``. A claim holds if at least ``quota`` of its keys also occur elsewhere.
+    """Rows of well-mixed ``keys``, each with the number of them that it is ``allowed`` to share with nobody.
 
-    A document can make several claims, told apart by ``part``.
+    A document can make several claims, told apart by ``part``. Claims of the same ``family``, a 32-bit number other
+    than 0, don't count as sharing with each other.
     """
 
     doc_id: np.ndarray
     part: np.ndarray | int
     keys: Ragged
-    quota: np.ndarray | int
+    allowed: np.ndarray | int
+    family: np.ndarray | int = 0
+
 
+def unshared_keys(
+    rows: DataFrame, claims_of: Callable[[pa.RecordBatch], Claims], n_keys: int, by: str = "text"
+) -> DataFrame:
+    """For each claim, its ``doc_id`` and the ``excess`` of its unshared keys over those allowed.
 
-def documents_sharing_keys(texts: DataFrame, claims_of: Callable[[pa.RecordBatch], Claims], n_keys: int) -> DataFrame:
-    """The ``doc_id`` of each document with a claim that holds. ``n_keys`` estimates the keys of all claims."""
+    ``n_keys`` estimates the keys of all claims, and the column ``by`` gives a row its size.
+    """
     shards = max(n_keys // KEYS_PER_SHARD, MIN_SHARDS)
-    parcels = map_batches(texts, partial(_send, claims_of, shards), "shard bigint, runs binary, keys binary")
-    shared = parcels.groupBy("shard").applyInArrow(_count_shared, "doc_id bigint, part byte, lacking int, n bigint")
-    holding = shared.groupBy("doc_id", "part").agg(F.expr("sum(n) >= min(lacking) AS holds")).where("holds")
-    return holding.select("doc_id")
+    parcels = map_batches(rows, partial(_send, claims_of, shards, by), "shard bigint, runs binary, keys binary")
+    shared = parcels.groupBy("shard").applyInArrow(_count_shared, "doc_id bigint, part byte, excess int, n bigint")
+    return shared.groupBy("doc_id", "part").agg(F.expr("min(excess) - sum(n) AS excess")).drop("part")
 
 
-def _repeated(keys: np.ndarray) -> np.ndarray:
+def _frequent(keys: np.ndarray) -> np.ndarray:
     ordered = np.sort(keys)
-    return pc.unique(ordered[1:][ordered[1:] == ordered[:-1]]).to_numpy()
+    return pc.unique(ordered[FREQUENT:][ordered[FREQUENT:] == ordered[:-FREQUENT]]).to_numpy()
+
+
+def _shared(keys: np.ndarray, families: np.ndarray) -> pa.Array:
+    """The short keys that occur twice, other than within one family."""
+    families, keys = np.sort(keys.astype("<u8") << 32 | families).view("<u4").reshape(-1, 2).T
+    return pc.unique(keys[1:][(keys[1:] == keys[:-1]) & ((families[1:] != families[:-1]) | (families[1:] == 0))])
 
 
-def _is_among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _is_among(keys: np.ndarray, known: np.ndarray | pa.Array) -> np.ndarray:
     return pc.is_in(keys, pa.array(known)).to_numpy(zero_copy_only=False)
 
 
 def _send(
-    claims_of: Callable[[pa.RecordBatch], Claims], shards: int, batches: Iterator[pa.RecordBatch]
+    claims_of: Callable[[pa.RecordBatch], Claims], shards: int, by: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     announced = np.empty(0, np.uint64)
-    for batch in slices(batches):
-        claims = claims_of(batch)
-        news = _repeated(claims.keys.values)
+    for claims in map(claims_of, slices(batches, by)):
+        news = _frequent(claims.keys.values)
         news = news[~_is_among(news, announced)]
         announced = np.concatenate((announced[:REMEMBERED_KEYS], news))
         unsettled = claims.keys.keep(~_is_among(claims.keys.values, announced))
 
-        # The extra last run belongs to no claim. It carries the repeated keys, for other tasks' claims to meet.
+        # The extra last run belongs to no claim. It carries the frequent keys, for other tasks' claims to meet.
         runs = np.zeros(len(unsettled) + 1, RUN)
-        runs["doc_id"][:-1], runs["part"][:-1] = claims.doc_id, claims.part
-        runs["lacking"][:-1] = claims.quota - (claims.keys.lengths - unsettled.lengths)
+        runs["doc_id"][:-1], runs["part"][:-1], runs["family"][:-1] = claims.doc_id, claims.part, claims.family
+        runs["excess"][:-1] = unsettled.lengths - claims.allowed
         keys = Ragged.of_lengths(np.concatenate((unsettled.values, news)), np.append(unsettled.lengths, len(news)))
         yield _parcels(runs, keys, shards)
 
-        # Claims that hold already are passed through some shard as runs without keys.
-        settled = runs[:-1][runs["lacking"][:-1] <= 0]
-        yield {"shard": [batch["doc_id"][0].as_py() % shards], "runs": [settled.tobytes()], "keys": [b""]}
+        # Shards only speak up about shared keys, so each claim also passes through one as a run without keys.
+        yield {"shard": [int(claims.doc_id.sum()) % shards], "runs": [runs[:-1].tobytes()], "keys": [b""]}
 
 
 def _parcels(runs: np.ndarray, keys: Ragged, shards: int) -> Columns:
@@ -95,6 +108,8 @@ def _parcels(runs: np.ndarray, keys: Ragged, shards: int) -> Columns:
 
 def _count_shared(parcels: pa.Table) -> pa.Table:
     runs, keys = Ragged.of_binary(parcels["runs"], RUN).values, Ragged.of_binary(parcels["keys"], "<u4").values
-    shared = Ragged.of_lengths(_is_among(keys, _repeated(keys)), runs["n_keys"]).sums()
-    told = ((shared > 0) & (runs["lacking"] > 0)) | (runs["n_keys"] == 0)
-    return pa.table({name: runs[name][told] for name in ("doc_id", "part", "lacking")} | {"n": shared[told]})
+    with released_afterwards():
+        is_shared = _is_among(keys, _shared(keys, np.repeat(runs["family"], runs["n_keys"])))
+    shared = Ragged.of_lengths(is_shared, runs["n_keys"]).sums()
+    told = ((shared > 0) & (runs["excess"] > 0)) | (runs["n_keys"] == 0)
+    return pa.table({name: runs[name][told] for name in ("doc_id", "part", "excess")} | {"n": shared[told]})

@@ -28,7 +28,7 @@ from postpulse.llm.core.hashing import GOLDEN, mix, shingle_sets
 from postpulse.llm.core.key_filter import KeyFilter
 from postpulse.llm.core.linking import BLOCK_WEIGHT, exact_share, similar_groups
 from postpulse.llm.core.ragged import Ragged
-from postpulse.llm.core.screening import Claims, documents_sharing_keys
+from postpulse.llm.core.screening import Claims, unshared_keys
 from postpulse.llm.core.tasks import Columns, map_slices
 from postpulse.operators.frames import lookup_join
 from postpulse.sources.folders import Folder
@@ -70,7 +70,7 @@ def jaccard_components(
             scratch / "classes",
         )
         distinct = without(texts, written_lookup(classes.where("doc_id != id").select("doc_id"), scratch / "copies"))
-        hopeful = documents_sharing_keys(distinct, partial(_claims, width, share), measured["total"] or 0)
+        hopeful = unshared_keys(distinct, partial(_claims, width, share), measured["total"] or 0).where("excess <= 0")
         sets = map_slices(
             only(texts, written_lookup(hopeful, scratch / "hopeful")),
             partial(_pack_sets, width),
@@ -160,17 +160,21 @@ class Segmented:
         one_longer, one_shorter = _deleted(parts.keep(is_wide)), self.deletions().keep(self.members.spread(is_wide))
         return parts.keep(units > 0).followed_by(one_longer).followed_by(one_shorter)
 
-    def allocate(self, list_lengths: pd.Series) -> np.ndarray:
-        """Put each view's units on its segments, the cheapest first. A unit costs the index entries that it finds."""
+    def allocate(self, list_lengths: pd.Series, priced: np.ndarray | int = 2) -> np.ndarray:
+        """Put each view's units on its segments, the cheapest first. A unit costs the index entries that it finds.
+
+        The lengths cover the first ``priced`` units of each segment. The others are a last resort.
+        """
 
         def found(keys: Ragged) -> np.ndarray:
             return list_lengths.reindex(keys.values.view(np.int64), fill_value=0).to_numpy()
 
         parts = self.parts()
-        first = found(parts)
+        first = np.where(priced > 0, found(parts), np.inf)
         second = found(_deleted(parts)) + self.members.holding(found(self.deletions())).sums()
-        # A second unit is made dearer than the first, so it is never taken alone.
-        costs = Ragged(np.stack((first, np.maximum(first, second) + 1), axis=1).ravel(), 2 * self.sums.offsets)
+        # A second unit is never cheaper than the first, and the sort is stable, so it is never taken alone.
+        second = np.where(priced > 1, np.maximum(first, second) + 1, np.inf)
+        costs = Ragged(np.stack((first, second), axis=1).ravel(), 2 * self.sums.offsets)
         cheapest = np.lexsort((costs.values, costs.owners()))[costs.positions() <= costs.spread(self.distances)]
         return np.bincount(cheapest // 2, minlength=len(first))
 
@@ -186,8 +190,8 @@ def _claims(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Claims:
     cut = Segmented.of(sets, threshold)
     keys = cut.sums.keep(cut.members.lengths > 0)
     to_larger = cut.views.spread(_times(sets.lengths, (1 - threshold) / threshold))
-    quota = keys.lengths - np.where(cut.is_own_view(), to_larger, cut.distances)
-    return Claims(cut.views.spread(batch["doc_id"].to_numpy()), cut.views.values, keys.holding(mix(keys.values)), quota)
+    doc_ids, mixed = cut.views.spread(batch["doc_id"].to_numpy()), keys.holding(mix(keys.values))
+    return Claims(doc_ids, cut.views.values, mixed, np.where(cut.is_own_view(), to_larger, cut.distances))
 
 
 def _bucket_entries(sets: DataFrame, threshold: Fraction, scratch: Folder) -> DataFrame:
@@ -206,9 +210,13 @@ def _bucket_entries(sets: DataFrame, threshold: Fraction, scratch: Folder) -> Da
     )
     is_long = KeyFilter(long_lists, measured["n"])
 
+    def worth_pricing(cut: Segmented) -> np.ndarray:
+        """Everyone has empty parts, and a second unit never pays where the first has a long list."""
+        return np.where(cut.members.lengths > 0, 2 - is_long.may_hold(cut.parts().values), 0)
+
     def costly(batch: pa.RecordBatch) -> Columns:
         cut = segmented(batch)
-        keys = cut.probe_keys(np.full(len(cut.members), 2))
+        keys = cut.probe_keys(worth_pricing(cut))
         keys = keys.keep(is_long.may_hold(keys.values))
         return {"id": keys.spread(batch["id"].to_numpy()), "key": keys.values.view(np.int64)}
 
@@ -223,7 +231,7 @@ def _bucket_entries(sets: DataFrame, threshold: Fraction, scratch: Folder) -> Da
     def probe(batch: pa.RecordBatch) -> Columns:
         lengths = pd.Series(batch["list_lengths"].flatten().to_numpy(), batch["list_keys"].flatten().to_numpy())
         cut = segmented(batch)
-        keys = cut.probe_keys(cut.allocate(lengths[~lengths.index.duplicated()]))
+        keys = cut.probe_keys(cut.allocate(lengths[~lengths.index.duplicated()], worth_pricing(cut)))
         return {"id": batch["id"], "shingles": batch["shingles"], "probes": keys.to_keys()}
 
     priced = sets.join(costs, "id", "left")
@@ -237,9 +245,10 @@ def _bucket_entries(sets: DataFrame, threshold: Fraction, scratch: Folder) -> Da
     def enter(batch: pa.RecordBatch) -> Columns:
         indexed, probes = segmented(batch).index_keys(), Ragged.of_lists(batch["probes"])
         indexed = indexed.holding(indexed.values.view(np.int64)).keep(is_probed.may_hold(indexed.values))
-        # Index keys are listed twice, so that a count tells them from the keys that a set only probes.
+        # Index keys are listed twice and probes once, so a key's count tells which of the two it is, or both.
         keys, listings = probes.followed_by(indexed).followed_by(indexed).counted()
-        return {"key": keys.values, "id": keys.spread(batch["id"].to_numpy()), "indexed": listings > 1}
+        ids = keys.spread(batch["id"].to_numpy())
+        return {"key": keys.values, "id": ids, "indexed": listings > 1, "probes": listings != 2}
 
-    entries = map_slices(probing, enter, "key bigint, id bigint, indexed boolean", "shingles")
+    entries = map_slices(probing, enter, "key bigint, id bigint, indexed boolean, probes boolean", "shingles")
     return materialize(entries, scratch / "entries")

@@ -21,7 +21,7 @@ from postpulse.llm.core.documents import identified_texts, only, written_lookup
 from postpulse.llm.core.hashing import RunningHash, mix, split_words, window_starts
 from postpulse.llm.core.linking import BLOCK_WEIGHT, exact_share, similar_groups
 from postpulse.llm.core.ragged import Ragged
-from postpulse.llm.core.screening import Claims, documents_sharing_keys
+from postpulse.llm.core.screening import Claims, unshared_keys
 from postpulse.llm.core.tasks import Columns, map_slices
 from postpulse.operators.frames import lookup_join
 from postpulse.sources.workspace import materialize, scratch_folder
@@ -151,7 +151,9 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _claims(rules: PassageRules, batch: pa.RecordBatch) -> Claims:
-    return Claims(batch["doc_id"].to_numpy(), 0, _Units(batch["text"], rules).keys(), 1)
+    """A document can hold a repeat only if it shares at least one key."""
+    keys = _Units(batch["text"], rules).keys()
+    return Claims(batch["doc_id"].to_numpy(), 0, keys, keys.lengths - 1)
 
 
 def _describe(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
@@ -174,13 +176,13 @@ def remove_repeated_passages(
     texts = identified_texts(docs)
     total_bytes = texts.select(F.sum(F.length("text"))).first()[0] or 0
     with scratch_folder(docs.sparkSession) as scratch:
-        colliding = documents_sharing_keys(texts, partial(_claims, rules), total_bytes // TEXT_BYTES_PER_KEY)
-        suspects = only(texts, written_lookup(colliding, scratch / "colliding"))
+        screened = unshared_keys(texts, partial(_claims, rules), total_bytes // TEXT_BYTES_PER_KEY)
+        suspects = only(texts, written_lookup(screened.where("excess <= 0"), scratch / "colliding"))
         units = materialize(map_slices(suspects, partial(_describe, rules), UNITS), scratch / "units")
 
         # Equal paragraphs have the same id, so each is banded and verified once.
         paragraphs = units.where("size > 0").dropDuplicates(["id"])
-        entries = paragraphs.selectExpr("explode(bands) AS key", "id", "true AS indexed")
+        entries = paragraphs.selectExpr("explode(bands) AS key", "id", "true AS indexed", "true AS probes")
         similar = similar_groups(paragraphs, entries, exact_share(rules.threshold), block_weight)
         places = ("doc_id", "start", "end")
         clustered = (

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from postpulse.llm.core import linking
 from postpulse.llm.core.hashing import mix
 from postpulse.llm.core.ragged import Ragged
 from postpulse.llm.jaccard_join import Segmented, drop_near_duplicates, jaccard_components
@@ -80,6 +81,22 @@ def test_a_large_group_with_strays_is_resolved_across_blocks(spark):
     assert_rows(jaccard_components(documents(spark, texts), block_weight=6000), expected)
 
 
+@pytest.mark.parametrize("n_copied, most_seekers", [(0, 1), (100, 10)])
+def test_pages_that_merely_share_a_template_are_not_all_compared(spark, monkeypatch, n_copied, most_seekers):
+    writer, crossing_tiles, seekers = Writer(5), linking._crossing_tiles, set()
+    template = writer.text(84)
+    texts = list(enumerate([f"{template} page{number} {writer.text(19 + number % 12)}" for number in range(300)]))
+    texts += [(300, template)] + [(400 + number, f"{text} again") for number, text in texts[:n_copied]]
+
+    def noting_seekers(members, block_weight):
+        seekers.update(row.id for row in members.where("seeks").collect())
+        return crossing_tiles(members, block_weight)
+
+    monkeypatch.setattr(linking, "_crossing_tiles", noting_seekers)
+    assert_rows(jaccard_components(documents(spark, texts), block_weight=6000), expected_rows(texts))
+    assert 300 in seekers and len(seekers) <= most_seekers
+
+
 def test_odd_rows(spark):
     long_text = Writer(4).text(60_000)
     texts = [None, None, "", " \n", "A b", "a\tB", "a b c", "É", "é", "a b c d e f g h", "a b c d e f g"]
