@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Pieces up to such a share of the capacity open no sequence of exact complements, and are left to best fit.
-HAND_OVER_SHARES = (0, 3 / 8, 1 / 2, 5 / 8, 3 / 4)
+HAND_OVER_SHARES = (0, 3 / 8, 1 / 2, 5 / 8, 3 / 4, 7 / 8)
 
 
 class Pattern(NamedTuple):
