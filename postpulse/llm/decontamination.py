@@ -57,9 +57,10 @@ def find_contamination(
     number of their first word on either side. Words are parted by white space and ASCII punctuation, and A to Z
     are lower-cased. Of equally long matches, the earliest in the item wins, and then the earliest in the document.
 
-    A null text, like any of fewer than ``min_match`` words, matches nothing. Documents with a null id are left out,
-    and of those that share an id, the one with the greatest text counts. A repeated item counts once, and one
-    without an id is reported with a null. Other columns are ignored. If either table is empty, so is the result.
+    A text of any length is searched whole. A null one, like any of fewer than ``min_match`` words, matches nothing.
+    Documents with a null id are left out, and of those that share an id, the one with the greatest text counts. A
+    repeated item counts once, and one without an id is reported with a null. Other columns are ignored. If either
+    table is empty, so is the result.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")

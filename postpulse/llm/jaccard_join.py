@@ -50,7 +50,8 @@ def jaccard_components(
     """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the least id that it reaches over links.
 
     A document's set holds its distinct shingles of ``width`` words, with A to Z lower-cased. Fewer words than that
-    make one shingle. Two documents link if their similarity is at least the threshold.
+    make one shingle. Texts of any length count whole. Two documents link if their similarity is at least the
+    threshold, which is tested in integers, so a tie with it links.
 
     A null or wordless text has an empty set and links with nothing. Rows with a null id are left out, and of rows
     that share an id, the one with the greatest text counts. Other columns are ignored. No rows give no rows.

@@ -50,9 +50,9 @@ def score_texts(
     words between white space and one end: ``n_tokens`` counts them, ``n_known`` those seen in training, and
     ``base_score`` is their log10 probability. ``train_tokens`` is the number of all tokens learned from.
 
-    A null text is empty. A row for which ``held_out`` is null is held out. Every row is learned from and scored as
-    often as it occurs, whatever its ``doc_id``. Other columns are ignored. With nothing to learn from, a byte costs
-    eight bits. No rows give no rows.
+    A null text is empty, one of any length counts whole, and equal texts get equal scores. A row for which
+    ``held_out`` is null is held out. Every row is learned from and scored as often as it occurs, whatever its
+    ``doc_id``. Other columns are ignored. With nothing to learn from, a byte costs eight bits. No rows give no rows.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must lie between 0 and {MAX_DEPTH}, unlike {depth}")

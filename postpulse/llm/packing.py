@@ -43,7 +43,7 @@ def cut_documents(
     ``start`` and ``length`` of its ids, and the ``ids`` as little-endian unsigned integers of ``id_bytes`` each.
 
     A null text is empty, and so gives one piece with the end id alone. Every row is cut, also one that is repeated
-    or has a null id. Other columns are ignored.
+    or has a null id, and a very long text just gives many pieces. Other columns are ignored. No rows give no rows.
     """
     if id_bytes not in (2, 4) or max(vocabulary.size - 1, end_id) >= 1 << 8 * id_bytes:
         raise ValueError(f"the ids cannot be stored in {id_bytes} bytes each")

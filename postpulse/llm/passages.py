@@ -170,8 +170,8 @@ def remove_repeated_passages(
     least id, and there the earliest. A repeat that isn't made of whole paragraphs can leave up to
     ``sure_words - min_words`` words at either end.
 
-    A null text is empty. Rows with a null id are left out, and of rows that share an id, the one with the greatest
-    text counts. Other columns are ignored. No rows give no rows.
+    A null text is empty, and one of any length is searched whole. Rows with a null id are left out, and of rows that
+    share an id, the one with the greatest text counts. Other columns are ignored. No rows give no rows.
     """
     texts = identified_texts(docs)
     total_bytes = texts.select(F.sum(F.length("text"))).first()[0] or 0

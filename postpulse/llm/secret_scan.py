@@ -170,8 +170,9 @@ def _column(name: str | None) -> str:
 def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
     """Every candidate in clear text, for review: ``doc_id``, ``start``, ``value``, ``before``, ``after``, ``path``.
 
-    ``start`` counts characters from 0. A null or empty text has no candidates, and a null or absent path is empty.
-    Repeated rows count once, and a null ``doc_id`` is carried through. Other columns are ignored.
+    ``start`` counts characters from 0. A text of any length is scanned whole, a null or empty one has no candidates,
+    and a null or absent path is empty. Repeated rows count once, and a null ``doc_id`` is carried through. Other
+    columns are ignored.
     """
     texts = docs.selectExpr("doc_id", "text", f"string({_column(path_column)}) AS origin")
     found = texts.withColumn("version", F.xxhash64("text", "origin")).selectExpr(

@@ -37,8 +37,8 @@ EDITED = f"{INDEX}, tokens_before bigint, n_edits bigint, reencoded_chars bigint
 def index_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id`` and ``text`` with its count ``n_tokens`` and its ``tree``. Store this table to edit it.
 
-    A null text is empty and has no tokens. Every row is indexed, also one that is repeated or has a null id. Other
-    columns are ignored. No rows give no rows.
+    A null text is empty and has no tokens, and a very long one gets a deeper tree. Every row is indexed, also one
+    that is repeated or has a null id. Other columns are ignored. No rows give no rows.
     """
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), text_bytes()), partial(_index, vocabulary), INDEX)
 

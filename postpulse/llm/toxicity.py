@@ -114,7 +114,11 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below the threshold. Each row is judged by itself."""
+    """The rows, with all their columns, whose ``text`` scores below the threshold. One right on it goes.
+
+    Each row is judged by itself and by its whole text, however long, so repeated rows and null ids are nothing
+    special. A null text is empty. No rows give no rows.
+    """
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 

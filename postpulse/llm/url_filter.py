@@ -79,8 +79,8 @@ def judge_urls(
     page without a rule is blocked if its chance is above the threshold. Unless calibration meets both verdicts, the
     chance is null and such a page is allowed.
 
-    A null URL is empty. Repeated rows count once, and a null ``page_id`` is carried through. Other columns are
-    ignored. No pages give no rows.
+    A null URL is empty, and one of any length is read whole. Repeated rows count once, and a null ``page_id`` is
+    carried through. Other columns are ignored. No pages give no rows.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}, unlike {order}")
