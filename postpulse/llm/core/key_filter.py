@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.core.tasks import released_afterwards
+
 # Between half a megabyte and 32 megabytes, at sixteen bits or more per key while that fits.
 MIN_WORDS, MAX_WORDS, KEYS_PER_WORD = 1 << 16, 1 << 22, 4
 
@@ -11,20 +13,23 @@ MIN_WORDS, MAX_WORDS, KEYS_PER_WORD = 1 << 16, 1 << 22, 4
 BIT_SHIFTS, WORD_SHIFT = (0, 6, 12), 18
 
 
+def _as_array(filled: DataFrame, n_words: int) -> np.ndarray:
+    words = np.zeros(n_words, np.int64)
+    for batch in filled.toArrow().to_batches():
+        words[batch["word"].to_numpy()] = batch["bits"].to_numpy()
+    return words.view(np.uint64)
+
+
 class KeyFilter:
     """Holds the well-mixed hashes in the column ``key``. It never misses one, and errs more as it fills up."""
 
     def __init__(self, keys: DataFrame, n_keys: int):
         n_words = min(max(1 << (n_keys // KEYS_PER_WORD).bit_length(), MIN_WORDS), MAX_WORDS)
         bits = " | ".join(f"shiftleft(1L, int((key >> {shift}) & 63))" for shift in BIT_SHIFTS)
-        filled = (
-            keys.groupBy(F.expr(f"int((key >> {WORD_SHIFT}) & {n_words - 1}) AS word"))
-            .agg(F.expr(f"bit_or({bits}) AS bits"))
-            .toArrow()
-        )
-        words = np.zeros(n_words, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        self._words = keys.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+        word = F.expr(f"int((key >> {WORD_SHIFT}) & {n_words - 1}) AS word")
+        with released_afterwards():
+            filled = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits"))
+            self._words = keys.sparkSession.sparkContext.broadcast(_as_array(filled, n_words))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         words = self._words.value

@@ -32,9 +32,6 @@ from postpulse.sources.workspace import materialize, materialize_and_measure, sc
 BLOCK_WEIGHT = 1_000_000
 MEMBER_WEIGHT = 400
 
-# A leader gives up its pool if it follows another in this many times the buckets that it leads.
-FOLLOWING_FACTOR = 8
-
 # The side of a member that is compared with all of its tile, and not only with the other side.
 BOTH_SIDES = 0
 
@@ -80,19 +77,23 @@ def _second_sweep(
 
 
 def _by_leader(entries: DataFrame) -> DataFrame:
-    """Each ``id`` with the least member of each bucket that it shares, and the ``count`` of such buckets."""
+    """Each ``id`` with the least member of each bucket that it shares."""
     buckets = entries.groupBy("key").agg(
         F.expr("min(id) AS leader"), F.expr("min(id) < max(id) AND any(indexed) AND any(probes) AS is_shared")
     )
-    return lookup_join(entries, buckets.where("is_shared"), "key").groupBy("leader", "id").count()
+    return lookup_join(entries, buckets.where("is_shared"), "key").select("leader", "id").distinct()
 
 
 def _pooled(led: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Members by ``pool``. A leader that mostly follows another takes its followers along, which saves work."""
-    strongest = F.expr(f"min(struct(-count * if(leader = id, {FOLLOWING_FACTOR}, 1), leader)).leader")
-    pools = led.groupBy("id").agg(strongest).toDF("leader", "pool")
+    """Members by ``pool``. A leader takes its followers along to its own least leader, which saves repeated work.
+
+    A member also stays with its greatest leader. That one has its smallest buckets, and so its closest partners,
+    which a large pool might put into different blocks.
+    """
+    leaders = led.groupBy("id").agg(F.min("leader").alias("pool"), F.max("leader").alias("home"))
+    moved = lookup_join(led, leaders.selectExpr("id AS leader", "pool"), "leader").select("pool", "id")
     weights = sets.selectExpr("id", "size", f"size + {MEMBER_WEIGHT}L AS weight")
-    members = lookup_join(led, pools, "leader").select("pool", "id").distinct().join(weights, "id")
+    members = moved.union(leaders.select("home", "id")).distinct().join(weights, "id")
     blocks = members.groupBy("pool").agg(F.expr(f"ceil(sum(weight) / {block_weight}) AS blocks"))
     return lookup_join(members, blocks, "pool")
 
