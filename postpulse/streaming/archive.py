@@ -36,8 +36,9 @@ class PostArchive(StreamJob):
     def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
         deciding = F.expr("min_by(struct(*), struct(NOT is_deleted, line_id)) AS event")
         events = archive_events(lines.select("line_id", "payload")).groupBy("post_id").agg(deciding).select("event.*")
+        posted = F.expr("if(is_deleted, NULL, post_id)")
         with scratch_folder(self.folder.spark) as scratch:
-            events, ids = materialize_and_measure(events, scratch, least=F.min("post_id"), greatest=F.max("post_id"))
+            events, ids = materialize_and_measure(events, scratch, least=F.min(posted), greatest=F.max(posted))
             # Ids rise with time, so this reads two columns of the archive's latest files and skips the others.
             known = self._posts.read().where(F.col("post_id").between(ids["least"], ids["greatest"]))
             first_lines = known.join(events, "post_id", "left_semi").groupBy("post_id").agg(F.min("line_id"))

@@ -32,18 +32,7 @@ from postpulse.streaming.monitor import Monitor
 from postpulse.streaming.replay import Replay
 from tests.feeder import Feeder
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import (
-    HOUR,
-    UNKNOWN,
-    assert_matches_sql,
-    assert_rows,
-    at,
-    frame,
-    messages_frame,
-    ms,
-    payload,
-    rows,
-)
+from tests.support import HOUR, UNKNOWN, assert_matches_sql, assert_rows, at, frame, ms, payload, rows
 
 
 @pytest.fixture(autouse=True)
