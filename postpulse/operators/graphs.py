@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import lookup_join, spread_out, union_all
+from postpulse.operators.frames import lookup_join, spread_out
 from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure, new_folder
 
 JUMPS_PER_ITERATION = 3
@@ -30,14 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Their number grows with the logarithm of the component's size, not with the length of its chains.
     """
     links = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    loop, fingerprint = Iterations(), None
+    loop = Iterations()
     while True:
-        links, measured = loop.advance(
-            _small_star(_large_star(links)), n=F.count("*"), checksum=F.expr("bit_xor(xxhash64(source, target))")
-        )
-        if measured == fingerprint:
+        links, _ = loop.advance(_small_star(_large_star(links)))
+        if _are_stars(links):
             return links.selectExpr("stack(2, source, target) AS node", "target AS component").distinct()
-        fingerprint = measured
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node lies on links to one target only. This costs a fifth of a further iteration."""
+    ends = links.selectExpr("stack(2, source, target) AS node", "target")
+    return not ends.groupBy("node").agg(F.expr("min(target) < max(target) AS is_torn")).where("is_torn").count()
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
