@@ -1,6 +1,6 @@
 """From buckets of candidates to groups of similar sets, without ever listing the pairs of a bucket.
 
-Buckets with the same least member are merged into a *pool*, so a set is shipped about once however many buckets
+Buckets with the same least member are merged into a *pool*, so a set is shipped a few times however many buckets
 it is in. A pool is verified in blocks of bounded weight, and gives back only the links that join something new.
 
 A pool of several blocks takes two sweeps. The first puts each member into two blocks, which is enough to tie up a
@@ -26,7 +26,7 @@ from postpulse.llm.core.tasks import Columns, map_groups
 from postpulse.operators.frames import lookup_join
 from postpulse.operators.graphs import connected_components
 from postpulse.sources.folders import Folder
-from postpulse.sources.workspace import materialize, materialize_and_measure, scratch_folder
+from postpulse.sources.workspace import materialize, scratch_folder
 
 # A member weighs its number of shingles plus a fixed amount, so a block is bounded in bytes and in members.
 BLOCK_WEIGHT = 1_000_000
@@ -53,16 +53,24 @@ def similar_groups(
     """
     with scratch_folder(sets.sparkSession) as scratch:
         led = materialize(_by_leader(entries), scratch / "led")
-        members, measured = materialize_and_measure(
-            _pooled(led, sets, block_weight), scratch / "members", split_size=F.expr("sum(if(blocks > 1, size, 0))")
-        )
-        groups = connected_components(materialize(_links(_own_tiles(members), sets, threshold), scratch / "links"))
-        if measured["split_size"]:
-            known = materialize(groups.toDF("id", "label"), scratch / "known")
-            split = members.where("blocks > 1").join(known, "id", "left").withColumn("label", F.coalesce("label", "id"))
-            more = _second_sweep(split, sets, measured["split_size"], threshold, block_weight, scratch)
-            groups = connected_components(materialize(more.union(known), scratch / "more"))
-    return groups.toDF("id", "component")
+        members = materialize(_pooled(led, sets), scratch / "members")
+        sizes = members.groupBy("pool").agg(F.expr(f"ceil(sum(weight) / {block_weight}) AS blocks"))
+        large = written_lookup(sizes.where("blocks > 1"), scratch / "large")
+        links = _links(_own_tiles(members.join(large, "pool", "left")), sets, threshold)
+        groups = connected_components(materialize(links, scratch / "links")).toDF("id", "label")
+        n_blocks = large.agg(F.sum("blocks")).first()[0]
+        if not n_blocks:
+            return groups.toDF("id", "component")
+
+        labelled = members.join(large, "pool", "left_semi").join(groups, "id", "left")
+        labelled = materialize(labelled.withColumn("label", F.coalesce("label", "id")), scratch / "labelled")
+        more = _second_sweep(labelled, sets, n_blocks * block_weight, threshold, block_weight, scratch)
+        more = materialize(more, scratch / "more")
+        if more.isEmpty():
+            return groups.toDF("id", "component")
+        merged = connected_components(more).toDF("label", "component")
+    relabelled = lookup_join(groups, merged, "label", "left").selectExpr("id", "nvl(component, label) AS component")
+    return relabelled.union(merged).distinct()
 
 
 def _second_sweep(
@@ -84,7 +92,7 @@ def _by_leader(entries: DataFrame) -> DataFrame:
     return lookup_join(entries, buckets.where("is_shared"), "key").select("leader", "id").distinct()
 
 
-def _pooled(led: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
+def _pooled(led: DataFrame, sets: DataFrame) -> DataFrame:
     """Members by ``pool``. A leader takes its followers along to its own least leader, which saves repeated work.
 
     A member also stays with its greatest leader. That one has its smallest buckets, and so its closest partners,
@@ -93,12 +101,11 @@ def _pooled(led: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
     leaders = led.groupBy("id").agg(F.min("leader").alias("pool"), F.max("leader").alias("home"))
     moved = lookup_join(led, leaders.selectExpr("id AS leader", "pool"), "leader").select("pool", "id")
     weights = sets.selectExpr("id", "size", f"size + {MEMBER_WEIGHT}L AS weight")
-    members = moved.union(leaders.select("home", "id")).distinct().join(weights, "id")
-    blocks = members.groupBy("pool").agg(F.expr(f"ceil(sum(weight) / {block_weight}) AS blocks"))
-    return lookup_join(members, blocks, "pool")
+    return moved.union(leaders.select("home", "id")).join(weights, "id").distinct()
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
+    """A pool with a number of ``blocks`` has each member in two of them. Any other is a single tile."""
     two_blocks = "array_distinct(array(pmod(xxhash64(id, 1), blocks), pmod(xxhash64(id, 2), blocks)))"
     return members.selectExpr("pool", "id", f"explode({two_blocks}) AS block").selectExpr(
         "xxhash64(pool, block) AS tile", "id", "id AS label", f"{BOTH_SIDES} AS side"

@@ -13,6 +13,7 @@ Most documents have H + 1 segments that nobody shares, which is an allocation th
 establishes that cheaply, and only the other documents' signatures ever become rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -195,61 +196,66 @@ def _claims(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Claims:
     return Claims(doc_ids, cut.views.values, mixed, np.where(cut.is_own_view(), to_larger, cut.distances))
 
 
-def _bucket_entries(sets: DataFrame, threshold: Fraction, scratch: Folder) -> DataFrame:
-    """Each set's probes, and those of its index keys that anyone may probe."""
+def _map_segmented(
+    sets: DataFrame, threshold: Fraction, work: Callable[[Segmented, pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    def on_slice(batch: pa.RecordBatch) -> Columns:
+        return work(Segmented.of(Ragged.of_binary(batch["shingles"], np.uint64), threshold), batch)
 
-    def segmented(batch: pa.RecordBatch) -> Segmented:
-        return Segmented.of(Ragged.of_binary(batch["shingles"], np.uint64), threshold)
+    return map_slices(sets, on_slice, schema, "shingles")
 
-    def index(batch: pa.RecordBatch) -> Columns:
-        return {"key": segmented(batch).index_keys().values.view(np.int64)}
 
-    long_lists, measured = materialize_and_measure(
-        map_slices(sets, index, "key bigint", "shingles").groupBy("key").count().where(f"count > {SHORT_LIST}"),
-        scratch / "lists",
-        n=F.count("*"),
+def _bucket_entries(sets: DataFrame, threshold: Fraction, scratch: Folder) -> DataFrame:
+    """Each set's probes, and those of its index keys that anyone may probe."""
+    probing, measured = materialize_and_measure(
+        _with_probes(sets, threshold, scratch), scratch / "probes", n=F.sum(F.size("probes"))
     )
-    is_long = KeyFilter(long_lists, measured["n"])
-
-    def worth_pricing(cut: Segmented) -> np.ndarray:
-        """Everyone has empty parts, and a second unit never pays where the first has a long list."""
-        return np.where(cut.members.lengths > 0, 2 - is_long.may_hold(cut.parts().values), 0)
+    is_probed = KeyFilter(probing.select(F.explode("probes").alias("key")), measured["n"] or 0)
+    entry = "key bigint, id bigint, indexed boolean, probes boolean"
+    return materialize(_map_segmented(probing, threshold, partial(_enter, is_probed), entry), scratch / "entries")
 
-    def costly(batch: pa.RecordBatch) -> Columns:
-        cut = segmented(batch)
-        keys = cut.probe_keys(worth_pricing(cut))
-        keys = keys.keep(is_long.may_hold(keys.values))
-        return {"id": keys.spread(batch["id"].to_numpy()), "key": keys.values.view(np.int64)}
 
+def _with_probes(sets: DataFrame, threshold: Fraction, scratch: Folder) -> DataFrame:
+    """Measure the index lists, tell each set about the long ones that it could probe, and let it allocate."""
+    lists = _map_segmented(sets, threshold, _index, "key bigint").groupBy("key").count()
+    lists, measured = materialize_and_measure(lists.where(f"count > {SHORT_LIST}"), scratch / "lists", n=F.count("*"))
+    is_long = KeyFilter(lists, measured["n"])
     costs = (
-        map_slices(sets, costly, "id bigint, key bigint", "shingles")
-        .join(long_lists, "key")
+        _map_segmented(sets, threshold, partial(_costly_keys, is_long), "id bigint, key bigint")
+        .join(lists, "key")
         .groupBy("id")
         .agg(F.collect_list(F.struct("key", "count")).alias("lists"))
         .selectExpr("id", "lists.key AS list_keys", "lists.count AS list_lengths")
     )
+    probing = "id bigint, shingles binary, probes array<bigint>"
+    return _map_segmented(sets.join(costs, "id", "left"), threshold, partial(_probe, is_long), probing)
 
-    def probe(batch: pa.RecordBatch) -> Columns:
-        lengths = pd.Series(batch["list_lengths"].flatten().to_numpy(), batch["list_keys"].flatten().to_numpy())
-        cut = segmented(batch)
-        keys = cut.probe_keys(cut.allocate(lengths[~lengths.index.duplicated()], worth_pricing(cut)))
-        return {"id": batch["id"], "shingles": batch["shingles"], "probes": keys.to_keys()}
 
-    priced = sets.join(costs, "id", "left")
-    probing, measured = materialize_and_measure(
-        map_slices(priced, probe, "id bigint, shingles binary, probes array<bigint>", "shingles"),
-        scratch / "probes",
-        n=F.sum(F.size("probes")),
-    )
-    is_probed = KeyFilter(probing.select(F.explode("probes").alias("key")), measured["n"] or 0)
+def _index(cut: Segmented, _: pa.RecordBatch) -> Columns:
+    return {"key": cut.index_keys().values.view(np.int64)}
+
+
+def _worth_pricing(is_long: KeyFilter, cut: Segmented) -> np.ndarray:
+    """Units per segment. Everyone has empty parts, and a second unit never pays where the first has a long list."""
+    return np.where(cut.members.lengths > 0, 2 - is_long.may_hold(cut.parts().values), 0)
+
+
+def _costly_keys(is_long: KeyFilter, cut: Segmented, batch: pa.RecordBatch) -> Columns:
+    keys = cut.probe_keys(_worth_pricing(is_long, cut))
+    keys = keys.keep(is_long.may_hold(keys.values))
+    return {"id": keys.spread(batch["id"].to_numpy()), "key": keys.values.view(np.int64)}
+
+
+def _probe(is_long: KeyFilter, cut: Segmented, batch: pa.RecordBatch) -> Columns:
+    lengths = pd.Series(batch["list_lengths"].flatten().to_numpy(), batch["list_keys"].flatten().to_numpy())
+    units = cut.allocate(lengths[~lengths.index.duplicated()], _worth_pricing(is_long, cut))
+    return {"id": batch["id"], "shingles": batch["shingles"], "probes": cut.probe_keys(units).to_keys()}
 
-    def enter(batch: pa.RecordBatch) -> Columns:
-        indexed, probes = segmented(batch).index_keys(), Ragged.of_lists(batch["probes"])
-        indexed = indexed.holding(indexed.values.view(np.int64)).keep(is_probed.may_hold(indexed.values))
-        # Index keys are listed twice and probes once, so a key's count tells which of the two it is, or both.
-        keys, listings = probes.followed_by(indexed).followed_by(indexed).counted()
-        ids = keys.spread(batch["id"].to_numpy())
-        return {"key": keys.values, "id": ids, "indexed": listings > 1, "probes": listings != 2}
 
-    entries = map_slices(probing, enter, "key bigint, id bigint, indexed boolean, probes boolean", "shingles")
-    return materialize(entries, scratch / "entries")
+def _enter(is_probed: KeyFilter, cut: Segmented, batch: pa.RecordBatch) -> Columns:
+    indexed, probes = cut.index_keys(), Ragged.of_lists(batch["probes"])
+    indexed = indexed.holding(indexed.values.view(np.int64)).keep(is_probed.may_hold(indexed.values))
+    # Index keys are listed twice and probes once, so a key's count tells which of the two it is, or both.
+    keys, listings = probes.followed_by(indexed).followed_by(indexed).counted()
+    ids = keys.spread(batch["id"].to_numpy())
+    return {"key": keys.values, "id": ids, "indexed": listings > 1, "probes": listings != 2}
