@@ -14,7 +14,7 @@ from postpulse.functions.labels import label_counts, net_sentiment, sums
 from postpulse.operators.analysis import with_terms
 from postpulse.operators.frames import lookup_join, spread_out
 from postpulse.operators.ordering import top, top_per_group
-from postpulse.operators.scoring import with_sentiment
+from postpulse.operators.scoring import label_posts
 from postpulse.operators.words import Lexicon, StopWords
 from postpulse.sources.workspace import Iterations, materialize, materialize_and_measure
 
@@ -132,7 +132,7 @@ def discover_themes(
     The fit ends when a pass improves the log-likelihood by less than the share ``tolerance``.
     """
     labelled, measured = materialize_and_measure(
-        with_terms(with_sentiment(posts.where("text IS NOT NULL"), "text", lexicon), "text", stop_words)
+        label_posts(with_terms(posts.where("text IS NOT NULL"), "text", stop_words), lexicon)
         .selectExpr("post_id", "sentiment", "sort_array(array_distinct(terms)) AS terms")
         .distinct()
         .groupBy("terms")

@@ -9,7 +9,7 @@ from postpulse.functions.times import HOUR_MS, epoch_ms, floor_to
 from postpulse.operators import graphs
 from postpulse.operators.frames import with_computed
 from postpulse.operators.ordering import BLOCK, range_blocks, top
-from postpulse.operators.scoring import SCORES, score_distinct, with_sentiment
+from postpulse.operators.scoring import SCORES, label_posts, score_distinct
 from postpulse.operators.words import Lexicon
 from postpulse.sources.workspace import materialize
 
@@ -21,7 +21,7 @@ def _mentioning(posts: DataFrame) -> DataFrame:
 def mention_sentiment(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each mentioned account: the posts that mention it, their authors and their tone."""
     return (
-        with_sentiment(_mentioning(posts), "text", lexicon)
+        label_posts(_mentioning(posts), lexicon)
         .select("post_id", "author_id", "sentiment", "handles")
         .distinct()
         .withColumn("handle", F.explode("handles"))

@@ -13,7 +13,7 @@ from postpulse.functions.labels import NEGATIVE
 from postpulse.functions.text import hashtag_set
 from postpulse.operators import graphs
 from postpulse.operators.frames import lookup_join, spread_out, union_all, with_computed
-from postpulse.operators.scoring import with_sentiment
+from postpulse.operators.scoring import label_posts
 from postpulse.operators.topics import Topic
 from postpulse.operators.words import Lexicon
 from postpulse.sources.workspace import materialize, materialize_and_measure
@@ -213,7 +213,7 @@ def topic_expansion(posts: DataFrame, topic: Topic, min_lift: int = 2) -> DataFr
 
 def negativity_spread(posts: DataFrame, lexicon: Lexicon, iterations: int = 10) -> DataFrame:
     """Each hashtag's ``own`` share of Negative posts, and a ``score`` that borrows half from its partners."""
-    labelled = with_sentiment(_tagged_posts(posts), "text", lexicon)
+    labelled = label_posts(_tagged_posts(posts), lexicon)
     baskets = Baskets(_merge_equal(labelled.withColumn("negative", F.col("sentiment") == NEGATIVE), "negative"))
     shares = materialize(
         baskets.members()

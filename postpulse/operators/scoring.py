@@ -12,7 +12,7 @@ from postpulse.functions import polarity
 from postpulse.functions.labels import label_sentiment
 from postpulse.functions.polarity import MASS_CHANGES, MILLION
 from postpulse.functions.text import clean_tokens
-from postpulse.operators.frames import with_computed
+from postpulse.operators.frames import lookup_join, with_computed
 from postpulse.operators.words import Lexicon
 
 SCORES = ("neg", "neu", "pos", "compound")
@@ -91,3 +91,14 @@ def score_distinct(frame: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     summed = lexicon_hits(frame, text, lexicon).groupBy(*kept).agg(*hit_sums())
     per_copy = {name: f"if(_neu IS NULL, NULL, _{name} div _copies)" for name in MASS_CHANGES}
     return with_scores(summed, **per_copy).select(*kept, *SCORES, "sentiment")
+
+
+def label_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``with_sentiment`` for a batch of posts, whose ``post_id`` is never null and identifies the ``text``.
+
+    A large lexicon is joined to the tokens, so that only the hits are gathered again, and not whole lists.
+    """
+    if lexicon.is_small:
+        return with_sentiment(posts, "text", lexicon)
+    labels = score_distinct(posts.select("post_id", "text"), "text", lexicon).select("post_id", "sentiment")
+    return lookup_join(posts.drop("sentiment", *SCORES), labels, "post_id")

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from postpulse.operators.full_rules import score_with_full_rules
-from postpulse.operators.scoring import score_distinct, score_sentiment
+from postpulse.operators.scoring import label_posts, score_distinct, score_sentiment
 from postpulse.operators.words import Idioms, Lexicon
 from postpulse.plans.text import emphatic_scores, sentiment_scores, sentiment_scores_full_rules
 from postpulse.schemas import IDIOMS
@@ -94,6 +94,13 @@ def test_scores_equal_exact_arithmetic(spark, lexicon_tables, inline_limit):
     assert_rows(scored, [(text, *plain.scores(text)) for text in texts] + WORKED[-1:])
 
 
+def test_posts_keep_their_rows_and_labels_with_a_lexicon_of_any_size(spark, lexicon, large_lexicon):
+    labelled = [(number, text, label) for number, (text, *_, label) in enumerate([*WORKED, (None, None)])] * 2
+    posts = frame(spark, "post_id bigint, text string", *[row[:2] for row in labelled])
+    for words in (lexicon, large_lexicon):
+        assert_rows(label_posts(posts, words), labelled)
+
+
 def test_a_stream_is_scored_exactly_with_sixty_thousand_words(spark, large_lexicon, tmp_path):
     texts = [*random_texts(), None, None, "slang59999"]
     texts_frame(spark, texts).write.parquet(str(tmp_path / "in"))
