@@ -9,6 +9,7 @@ Seekers are what is left when the largest group is taken away, and with it all w
 to link, like pages that merely share a template. No link that would change a group is missed.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -173,37 +174,68 @@ def _links(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     return map_groups(filled, "tile", partial(_verify_tiles, threshold), "source bigint, target bigint")
 
 
-def _verify_tiles(threshold: Fraction, batch: pa.RecordBatch) -> Columns:
-    sets, sides = Ragged.of_binary(batch["shingles"], np.uint64), batch["side"].to_numpy()
-    before = batch["label"].to_numpy()
-    after = before.copy()
-    for first, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-        _merge_similar(sets.slice(first, end), after[first:end], sides[first:end], threshold)
-    return {"source": before[after != before], "target": after[after != before]}
+class _Tile:
+    """Sets that are compared with each other. They keep only the shingles that two of them have, as small numbers."""
 
+    def __init__(self, sets: Ragged, sides: np.ndarray, threshold: Fraction):
+        shared, self._repeats = _repeated(sets.values)
+        numbers = np.searchsorted(shared, sets.values).astype(np.int32)
+        self._common = sets.holding(numbers).keep(np.pad(shared, (0, 1))[numbers] == sets.values)
+        self._sizes, self._sides, self._threshold = sets.lengths, sides, threshold
+        self._is_waiting, self._is_marked = np.ones(len(sets), bool), np.zeros(len(shared) + 1, bool)
 
-def _merge_similar(sets: Ragged, labels: np.ndarray, sides: np.ndarray, threshold: Fraction) -> None:
-    """Give similar sets the least of their labels. Sets that have the same label already aren't compared."""
-    _, numbers, uses = np.unique(sets.values, return_inverse=True, return_counts=True)
-    common = sets.holding(numbers).keep(uses[numbers] > 1)
-    sizes, part, whole = sets.lengths, threshold.numerator, threshold.numerator + threshold.denominator
-    is_waiting, is_marked = np.ones(len(sets), bool), np.zeros(len(uses), bool)
-    # The most typical set goes first, since it links the most and so spares the most comparisons.
-    for member in np.argsort(-sets.holding(uses[numbers]).sums() / sizes)[:-1]:
-        is_waiting[member] = False
-        needed = -(-part * (sizes + sizes[member]) // whole)
+    def turns(self) -> Iterator[int]:
+        """The most typical set goes first, since it links the most and so spares the most comparisons."""
+        typicality = self._common.holding(self._repeats[self._common.values]).sums() / self._sizes
+        for member in np.argsort(-typicality)[:-1]:
+            self._is_waiting[member] = False
+            yield member
+
+    def similar_to(self, member: int, among: np.ndarray | bool = True) -> np.ndarray:
+        """The similar sets on the other side whose turn is still to come, so that no pair is found twice."""
+        common, part = self._common, self._threshold.numerator
+        needed = -(-part * (self._sizes + self._sizes[member]) // (part + self._threshold.denominator))
         others = np.flatnonzero(
-            is_waiting
-            & (labels != labels[member])
-            & ((sides != sides[member]) | (sides == BOTH_SIDES))
+            self._is_waiting
+            & among
+            & ((self._sides != self._sides[member]) | (self._sides == BOTH_SIDES))
             & (np.minimum(common.lengths, common.lengths[member]) >= needed)
         )
         if not len(others):
-            continue
+            return others
         compared = common.take(others)
-        is_marked[common[member]] = True
-        similar = others[compared.holding(is_marked[compared.values]).sums() >= needed[others]]
-        is_marked[common[member]] = False
+        self._is_marked[common[member]] = True
+        overlaps = compared.holding(self._is_marked.take(compared.values)).sums()
+        self._is_marked[common[member]] = False
+        return others[overlaps >= needed[others]]
+
+
+def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur again, in ascending order, and how often each does."""
+    values = np.sort(values)
+    values = values[1:][values[1:] == values[:-1]]
+    offsets = run_offsets(values)
+    return values[offsets[:-1]], np.diff(offsets)
+
+
+def _tiles(threshold: Fraction, batch: pa.RecordBatch) -> Iterator[tuple[slice, _Tile]]:
+    sets, sides = Ragged.of_binary(batch["shingles"], np.uint64), batch["side"].to_numpy()
+    for first, end in pairwise(run_offsets(batch["tile"].to_numpy())):
+        yield slice(first, end), _Tile(sets.slice(first, end), sides[first:end], threshold)
+
+
+def _verify_tiles(threshold: Fraction, batch: pa.RecordBatch) -> Columns:
+    before = batch["label"].to_numpy()
+    after = before.copy()
+    for rows, tile in _tiles(threshold, batch):
+        _merge_similar(tile, after[rows])
+    return {"source": before[after != before], "target": after[after != before]}
+
+
+def _merge_similar(tile: _Tile, labels: np.ndarray) -> None:
+    """Give similar sets the least of their labels. Sets that have the same label already aren't compared."""
+    for member in tile.turns():
+        similar = tile.similar_to(member, labels != labels[member])
         if len(similar):
             merged = labels[np.append(similar, member)]
             labels[np.isin(labels, merged, kind="sort")] = merged.min()

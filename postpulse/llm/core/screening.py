@@ -63,7 +63,9 @@ def _frequent(keys: np.ndarray) -> np.ndarray:
 
 def _shared(keys: np.ndarray, families: np.ndarray) -> pa.Array:
     """The short keys that occur twice, other than within one family."""
-    families, keys = np.sort(keys.astype("<u8") << 32 | families).view("<u4").reshape(-1, 2).T
+    pairs = np.stack((families, keys), axis=1)
+    pairs.ravel().view("<u8").sort()
+    families, keys = pairs.T
     return pc.unique(keys[1:][(keys[1:] == keys[:-1]) & ((families[1:] != families[:-1]) | (families[1:] == 0))])
 
 

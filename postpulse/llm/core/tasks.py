@@ -116,11 +116,18 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
     for batch in batches:
         last_group = int(run_offsets(batch[key].to_numpy())[-2])
         if last_group or (held and held[0][key][0] != batch[key][0]):
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
+            held.append(batch[:last_group])
+            yield _drained(held)
         held.append(batch[last_group:])
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty the list into one batch, so that its rows aren't in memory twice while they are worked on."""
+    whole = pa.concat_batches(held)
+    held.clear()
+    return whole
 
 
 def map_groups(frame: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
