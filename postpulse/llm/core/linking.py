@@ -74,6 +74,19 @@ def similar_groups(
     return relabelled.union(merged).distinct()
 
 
+def count_links(sets: DataFrame, groups: DataFrame, threshold: Fraction, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
+    """Each ``id`` of the ``similar_groups`` with ``n_links``, the sum of the ``copies`` of all sets similar to it.
+
+    No link leaves a group. So each group is compared block against block, which puts every pair into just one tile.
+    """
+    members = groups.join(sets.select("id", "size"), "id").selectExpr(
+        "component AS pool", "id", "id AS label", f"size + {MEMBER_WEIGHT}L AS weight", "true AS seeks"
+    )
+    filled = _crossing_tiles(members, block_weight).join(sets.select("id", "copies", "shingles"), "id")
+    counts = map_groups(filled, "tile", partial(_count_in_tiles, threshold), "id bigint, n_links bigint")
+    return counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
 def _second_sweep(
     members: DataFrame, sets: DataFrame, n_shingles: int, threshold: Fraction, block_weight: int, scratch: Folder
 ) -> DataFrame:
@@ -239,3 +252,14 @@ def _merge_similar(tile: _Tile, labels: np.ndarray) -> None:
         if len(similar):
             merged = labels[np.append(similar, member)]
             labels[np.isin(labels, merged, kind="sort")] = merged.min()
+
+
+def _count_in_tiles(threshold: Fraction, batch: pa.RecordBatch) -> Columns:
+    all_copies, all_counts = batch["copies"].to_numpy(), np.zeros(batch.num_rows, np.int64)
+    for rows, tile in _tiles(threshold, batch):
+        copies, counts = all_copies[rows], all_counts[rows]
+        for member in tile.turns():
+            similar = tile.similar_to(member)
+            counts[member] += copies[similar].sum()
+            counts[similar] += copies[member]
+    return {"id": batch["id"], "n_links": all_counts}

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.core.documents import identified_texts, one_row_per_id, only, without, written_lookup
 from postpulse.llm.core.hashing import GOLDEN, mix, shingle_sets
 from postpulse.llm.core.key_filter import KeyFilter
-from postpulse.llm.core.linking import BLOCK_WEIGHT, exact_share, similar_groups
+from postpulse.llm.core.linking import BLOCK_WEIGHT, count_links, exact_share, similar_groups
 from postpulse.llm.core.ragged import Ragged
 from postpulse.llm.core.screening import Claims, unshared_keys
 from postpulse.llm.core.tasks import Columns, map_slices
@@ -57,34 +58,26 @@ def jaccard_components(
     A null or wordless text has an empty set and links with nothing. Rows with a null id are left out, and of rows
     that share an id, the one with the greatest text counts. Other columns are ignored. No rows give no rows.
     """
-    share, texts = exact_share(threshold), identified_texts(docs)
+    share = exact_share(threshold)
     with scratch_folder(docs.sparkSession) as scratch:
-        summary = "doc_id bigint, n_shingles bigint, fingerprint binary"
-        summaries, measured = materialize_and_measure(
-            map_slices(texts, partial(_summarize, width), summary), scratch / "summaries", total=F.sum("n_shingles")
-        )
-        # Equal sets are joined as one, under the least of their ids.
-        originals = summaries.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-        classes = materialize(
-            lookup_join(summaries, originals, "fingerprint").selectExpr(
-                "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, original) AS id"
-            ),
-            scratch / "classes",
-        )
-        distinct = without(texts, written_lookup(classes.where("doc_id != id").select("doc_id"), scratch / "copies"))
-        hopeful = unshared_keys(distinct, partial(_claims, width, share), measured["total"] or 0).where("excess <= 0")
-        sets = map_slices(
-            only(texts, written_lookup(hopeful, scratch / "hopeful")),
-            partial(_pack_sets, width),
-            "id bigint, size bigint, shingles binary",
-        )
-        sets = materialize(sets, scratch / "sets")
-        groups = similar_groups(sets, _bucket_entries(sets, share, scratch), share, block_weight)
-        return materialize(
-            lookup_join(classes, groups, "id", "left").selectExpr(
-                "doc_id", "n_shingles", "coalesce(component, id) AS component_id"
-            )
-        )
+        return materialize(_join(docs, share, width, block_weight, scratch).documents().drop("id"))
+
+
+def jaccard_links(
+    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, block_weight: int = BLOCK_WEIGHT
+) -> DataFrame:
+    """The rows of ``jaccard_components``, by the same rules, with ``n_links``: how many documents each links with.
+
+    Equal sets are counted without being compared. All different sets of a component are compared with each other,
+    in blocks, so a huge group of near copies takes quadratic time here. No pair ever becomes a row.
+    """
+    share = exact_share(threshold)
+    with scratch_folder(docs.sparkSession) as scratch:
+        joined = _join(docs, share, width, block_weight, scratch)
+        copies = joined.classes.groupBy("id").agg(F.count("*").alias("copies"))
+        to_others = count_links(joined.sets.join(copies, "id"), joined.groups, share, block_weight)
+        links = copies.join(to_others, "id", "left").selectExpr("id", "copies - 1 + coalesce(n_links, 0) AS n_links")
+        return materialize(lookup_join(joined.documents(), links, "id").drop("id"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -93,6 +86,41 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: i
     return without(one_row_per_id(docs), written_lookup(later))
 
 
+class _Joined(NamedTuple):
+    classes: DataFrame  # Each ``doc_id`` with its ``n_shingles`` and the ``id`` of its set.
+    sets: DataFrame  # The different sets that may have a partner.
+    groups: DataFrame  # The ``component`` of each set that has one.
+
+    def documents(self) -> DataFrame:
+        return lookup_join(self.classes, self.groups, "id", "left").selectExpr(
+            "id", "doc_id", "n_shingles", "coalesce(component, id) AS component_id"
+        )
+
+
+def _join(docs: DataFrame, share: Fraction, width: int, block_weight: int, scratch: Folder) -> _Joined:
+    texts, summary = identified_texts(docs), "doc_id bigint, n_shingles bigint, fingerprint binary"
+    summaries, measured = materialize_and_measure(
+        map_slices(texts, partial(_summarize, width), summary), scratch / "summaries", total=F.sum("n_shingles")
+    )
+    # Equal sets are joined as one, under the least of their ids.
+    originals = summaries.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
+    classes = materialize(
+        lookup_join(summaries, originals, "fingerprint").selectExpr(
+            "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, original) AS id"
+        ),
+        scratch / "classes",
+    )
+    distinct = without(texts, written_lookup(classes.where("doc_id != id").select("doc_id"), scratch / "copies"))
+    hopeful = unshared_keys(distinct, partial(_claims, width, share), measured["total"] or 0).where("excess <= 0")
+    sets = map_slices(
+        only(texts, written_lookup(hopeful, scratch / "hopeful")),
+        partial(_pack_sets, width),
+        "id bigint, size bigint, shingles binary",
+    )
+    sets = materialize(sets, scratch / "sets")
+    return _Joined(classes, sets, similar_groups(sets, _bucket_entries(sets, share, scratch), share, block_weight))
+
+
 def _summarize(width: int, batch: pa.RecordBatch) -> Columns:
     sets = shingle_sets(batch["text"], width)
     halves = np.stack((sets.sums(), sets.holding(mix(sets.values)).sums()), axis=1)

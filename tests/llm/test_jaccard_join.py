@@ -10,8 +10,8 @@ import pytest
 from postpulse.llm.core import linking
 from postpulse.llm.core.hashing import mix
 from postpulse.llm.core.ragged import Ragged
-from postpulse.llm.jaccard_join import Segmented, drop_near_duplicates, jaccard_components
-from tests.llm.corpus import Writer, components_of, documents, shingles_of
+from postpulse.llm.jaccard_join import Segmented, drop_near_duplicates, jaccard_components, jaccard_links
+from tests.llm.corpus import Writer, components_of, documents, is_similar, shingles_of
 from tests.support import assert_rows
 
 NO_COSTS = pd.Series(np.empty(0, np.int64), np.empty(0, np.int64))
@@ -71,6 +71,19 @@ def test_components_equal_those_of_all_pairs(spark, percent, width):
     assert_rows(jaccard_components(documents(spark, texts), percent / 100, width), expected_rows(texts, percent, width))
 
 
+def test_link_counts_equal_those_of_all_pairs_across_blocks_and_on_odd_rows(spark):
+    texts = varied_corpus()
+    odd = [None, None, "", "a b c d e f g h", "a b c d e f g", "x " * 50_000, "x x x x x"]
+    texts += enumerate([text for _, text in texts[:40]] * 2 + odd, 1000)
+    sets = {number: shingles_of(text) for number, text in texts}
+    expected = [
+        (number, size, least, sum(is_similar(sets[number], sets[other]) for other in sets if other != number))
+        for number, size, least in expected_rows(texts)
+    ]
+    docs = documents(spark, [*texts, *texts[:9], (None, texts[0][1])])
+    assert_rows(jaccard_links(docs, block_weight=3000), expected)
+
+
 def test_a_large_group_with_strays_is_resolved_across_blocks(spark):
     writer = Writer(3)
     original = writer.text(120)
@@ -108,5 +121,6 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(number,) for number in (None, 0, 1, 2, 3, 4, 6, 7, 8, 9, 11, 13)])
 
 
-def test_no_documents(spark):
-    assert jaccard_components(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("join", [jaccard_components, jaccard_links])
+def test_no_documents(spark, join):
+    assert join(documents(spark, [])).isEmpty()
