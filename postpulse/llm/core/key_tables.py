@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.core.ragged import Ragged
+from postpulse.llm.core.ragged import Ragged, run_offsets
 from postpulse.llm.core.tasks import Columns, map_batches, map_slices, slices
 from postpulse.operators.frames import union_all
 from postpulse.sources.workspace import materialize, scratch_folder
@@ -45,8 +45,8 @@ def _count(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
     for part in slices(batches):
         for kind in pc.unique(part["kind"]).to_pylist():
             texts = part["text"].filter(pc.equal(part["kind"], kind))
-            keys, counts = pc.value_counts(keys_of(texts).values).flatten()
-            held[kind].append({"key": keys.to_numpy().astype(np.int64), "n": counts})
+            keys, counts = np.unique(keys_of(texts).values, return_counts=True)
+            held[kind].append({"key": keys.astype(np.int64), "n": counts})
             if sum(len(tally["key"]) for tally in held[kind]) > HELD_KEYS:
                 held[kind] = [_summed(kind, held[kind])]
                 if len(held[kind][0]["key"]) > HELD_KEYS * 3 // 4:
@@ -55,9 +55,11 @@ def _count(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
 
 
 def _summed(kind: int, tallies: list[Columns]) -> Columns:
-    numbers, keys = pd.factorize(np.concatenate([tally["key"] for tally in tallies]))
-    sums = np.bincount(numbers, np.concatenate([tally["n"] for tally in tallies]))
-    return {"key": keys, "kind": np.full(len(keys), kind, np.int32), "n": sums.astype(np.int64)}
+    """The tallies are sorted runs, which a stable sort merges with less time and memory than a hash table needs."""
+    keys, counts = (np.concatenate([tally[name] for tally in tallies]) for name in ("key", "n"))
+    order = np.argsort(keys, kind="stable")
+    runs = Ragged(counts[order], run_offsets(keys[order]))
+    return {"key": keys[order[runs.offsets[:-1]]], "kind": np.full(len(runs), kind, np.int32), "n": runs.sums()}
 
 
 class KeyTable(NamedTuple):

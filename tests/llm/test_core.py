@@ -11,6 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from postpulse.llm.core import key_tables
 from postpulse.llm.core.documents import one_row_per_id, without, written_lookup
 from postpulse.llm.core.encoding import FOLDER_VARIABLE, Vocabulary
 from postpulse.llm.core.hashing import byte_grams, shingle_sets, split_words
@@ -56,6 +57,21 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert shingle_sets(column_of(texts), 3).lengths.tolist() == [len(shingles_of(text, 3)) for text in texts]
 
 
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 30))
+@settings(deadline=None)
+def test_a_tasks_tallies_add_up_however_few_keys_it_may_hold(batches, held_keys):
+    def keys_of(column):
+        return split_words(column).hashes
+
+    found, columns = Counter(), list(map(column_of, batches))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(key_tables, "HELD_KEYS", held_keys)
+        rows = (pa.record_batch({"kind": [0] * len(column), "text": column}) for column in columns)
+        for tally in key_tables._count(keys_of, rows):
+            found.update(dict(zip(tally["key"].tolist(), tally["n"].tolist())))
+    assert found == Counter(key for column in columns for key in keys_of(column).values.view(np.int64).tolist())
+
+
 def test_a_gram_holds_a_byte_and_those_before_it():
     grams = as_lists(byte_grams(column_of(["Ab", ""]), 2))
     spelled = [[gram.to_bytes(3, "little") for gram in row] for row in grams]
