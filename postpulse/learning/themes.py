@@ -2,11 +2,20 @@
 
 A short post is about one thing, so the model is a mixture of unigrams (Nigam et al., Machine Learning 2000),
 fitted by expectation-maximization. Its parameters are a table with one row per term and one column per theme.
+
+The texts are dealt into blocks once and stay there. A pass sends each block the rows of its own terms and gets one row
+per term back. So the model need not fit on one machine, and no row of it travels for every use of a term.
 """
 
 import itertools
-from collections.abc import Mapping, Sequence
-
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Literal, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +33,120 @@ TRIAL_PASSES = 8
 # The theme of the posts that have no subject term.
 UNASSIGNED = 0
 
+# A block holds up to about so many uses and different terms, and a task works on so many of its texts at a time.
+BLOCK_USES = 10_000_000
+BLOCK_TERMS = 250_000
+TEXTS_PER_SLICE = 50_000
+
+# A term in at most so many texts draws them into one block. A more common one could overfill it.
+RARE_TEXTS = 1_000
+
 # Models that are fitted side by side: the name of each, and the columns of its themes.
 Fits = Mapping[str, Sequence[str]]
 
 
+class _Blocks(NamedTuple):
+    """Texts in ``n_blocks`` partitions, and the different terms of each. Both frames name the ``block``."""
+
+    n_blocks: int
+    texts: DataFrame
+    terms: DataFrame
+
+
 def _subject_terms(texts: DataFrame, lexicon: Lexicon, min_texts: int, max_texts: float) -> DataFrame:
-    """Rows of ``text_id`` and ``term`` for the terms that are neither rare, nor everywhere, nor opinion words."""
+    """Rows of ``text_id``, ``term`` and its ``n_texts``, without rare terms, ubiquitous ones and opinion words."""
     uses = texts.selectExpr("text_id", "explode(terms) AS term").where("length(term) > 1")
     vocabulary = (
         uses.groupBy("term")
-        .count()
-        .where(F.col("count").between(min_texts, max_texts))
+        .agg(F.count("*").alias("n_texts"))
+        .where(F.col("n_texts").between(min_texts, max_texts))
         .join(lexicon.table.selectExpr("word AS term"), "term", "left_anti")
     )
-    return lookup_join(uses, vocabulary, "term", "left_semi")
+    return lookup_join(uses, vocabulary, "term")
+
+
+def _count_blocks(uses: DataFrame) -> int:
+    """As few blocks as keep every core busy and fit into a task, since each further one repeats the common terms."""
+    cores = uses.sparkSession.sparkContext.defaultParallelism
+    n_blocks = cores * max(1, math.ceil(uses.count() / (cores * BLOCK_USES)))
+    # A term is in no more blocks than texts, so this sum bounds the terms of the average block.
+    while (uses.selectExpr(f"sum(1 / greatest(n_texts, {n_blocks}))").first()[0] or 0) > BLOCK_TERMS:
+        n_blocks *= 2
+    return n_blocks
+
+
+@contextmanager
+def _in_blocks(uses: DataFrame) -> Iterator[_Blocks]:
+    """Keep the texts in blocks. A text follows its rarest term, so that few blocks need that term's row."""
+    n_blocks = _count_blocks(uses)
+    home = f"if(rarest.n_texts <= {RARE_TEXTS}, xxhash64(rarest.term), xxhash64(text_id))"
+    texts = (
+        spread_out(uses.where("text_id IS NOT NULL"), "text_id")
+        .groupBy("text_id")
+        .agg(F.expr("sort_array(collect_list(term)) AS terms"), F.expr("min(struct(n_texts, term)) AS rarest"))
+        .selectExpr(f"int(pmod({home}, {n_blocks})) AS block", "text_id", "terms")
+        .repartitionById(n_blocks, "block")
+        .sortWithinPartitions("block")
+        .persist()
+    )
+    try:
+        yield _Blocks(n_blocks, texts, materialize(texts.selectExpr("block", "explode(terms) AS term").distinct()))
+    finally:
+        texts.unpersist()
+
 
+def _expect(blocks: _Blocks, model: DataFrame, fits: Fits, step: Literal["start", "improve", "assign"]) -> DataFrame:
+    """One pass over the blocks, which finds each text's shares in the themes and its log-likelihood per term.
 
-def _estimate(uses: DataFrame, shares: DataFrame, fits: Fits, loop: Iterations) -> tuple[DataFrame, dict[str, float]]:
-    """Each term's log-probability under each theme, given each text's shares, and the fits' log-likelihoods."""
+    At the start, the shares are the mean of the text's terms' rows. Later they are in proportion to its likelihood
+    under the themes. A block gives the sums for each ``term``, or to assign, each text's likeliest theme ``number``.
+    """
+    columns = [theme for themes in fits.values() for theme in themes]
+    slice_rows = TEXTS_PER_SLICE
+
+    def weigh(texts: pa.Table, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+        """For each slice of texts: their terms' places in the rows, their lengths, and their values by column."""
+        terms, weights = rows["term"].combine_chunks(), {theme: rows[theme].to_numpy() for theme in columns}
+        for first in range(0, len(texts), slice_rows):
+            lists = texts["terms"].slice(first, slice_rows)
+            places = pc.index_in(pc.list_flatten(lists), terms).to_numpy().astype(np.intp)
+            lengths = pc.list_value_length(lists).to_numpy()
+            offsets, values = np.cumsum(lengths) - lengths, {}
+            for fit, themes in fits.items():
+                summed = np.stack([np.add.reduceat(weights[theme].take(places), offsets) for theme in themes])
+                if step == "start":
+                    shares, values[fit] = summed / lengths, np.zeros(len(lengths))
+                else:
+                    best = summed.max(axis=0)
+                    odds = np.exp(summed - best)
+                    total = odds.sum(axis=0)
+                    shares, values[fit] = odds / total, (best + np.log(total)) / lengths
+                values.update(zip(themes, shares))
+            yield places, lengths, values
+
+    def sum_per_term(texts: pa.Table, rows: pa.Table) -> pa.Table:
+        totals = {column: np.zeros(len(rows)) for column in [*columns, *fits]}
+        for places, lengths, values in weigh(texts, rows):
+            owners = np.repeat(np.arange(len(lengths)), lengths)
+            for column, value in values.items():
+                totals[column] += np.bincount(places, value.take(owners), len(rows))
+        return pa.table({"term": rows["term"], **totals})
+
+    def pick_per_text(texts: pa.Table, rows: pa.Table) -> pa.Table:
+        numbers = [np.argmax([values[theme] for theme in columns], axis=0) + 1 for *_, values in weigh(texts, rows)]
+        return pa.table({"text_id": texts["text_id"], "number": pa.chunked_array(numbers, pa.int64())})
+
+    sent = blocks.terms.join(model.select("term", *columns), "term").repartitionById(blocks.n_blocks, "block")
+    paired = blocks.texts.groupBy("block").cogroup(sent.groupBy("block"))
+    if step == "assign":
+        return paired.applyInArrow(pick_per_text, f"text_id {dict(blocks.texts.dtypes)['text_id']}, number bigint")
+    return paired.applyInArrow(sum_per_term, "term string, " + ", ".join(f"{c} double" for c in [*columns, *fits]))
+
+
+def _estimate(block_sums: DataFrame, fits: Fits, loop: Iterations) -> tuple[DataFrame, dict[str, float]]:
+    """Each term's log-probability under each theme, given the blocks' sums, and the fits' log-likelihoods."""
     themes = [theme for columns in fits.values() for theme in columns]
-    summed = uses.join(shares.hint("shuffle_hash"), "text_id").groupBy("term").sum(*themes, *fits)
+    summed = block_sums.groupBy("term").sum(*themes, *fits)
     counts, measured = loop.advance(
         summed.toDF("term", *themes, *fits),
         totals=F.expr("array(" + ", ".join(f"sum({theme} + {SMOOTHING}D)" for theme in themes) + ")"),
@@ -54,27 +157,7 @@ def _estimate(uses: DataFrame, shares: DataFrame, fits: Fits, loop: Iterations)
     return counts.selectExpr("term", *logs), measured
 
 
-def _expect(uses: DataFrame, model: DataFrame, fits: Fits) -> DataFrame:
-    """Each text's share in the themes, in proportion to its likelihood under them, and its log-likelihood per term."""
-    fit_of = {theme: fit for fit, themes in fits.items() for theme in themes}
-    bests = [f"array_max(array({', '.join(themes)})) AS {fit}" for fit, themes in fits.items()]
-    totals = [f"{' + '.join(themes)} AS total_{fit}" for fit, themes in fits.items()]
-    return (
-        uses.join(model, "term")
-        .groupBy("text_id")
-        .agg(F.count("*").alias("n_terms"), *[F.expr(f"sum({theme}) AS {theme}") for theme in fit_of])
-        .selectExpr("*", *bests)
-        .selectExpr("text_id", "n_terms", *fits, *[f"exp({theme} - {fit}) AS {theme}" for theme, fit in fit_of.items()])
-        .selectExpr("*", *totals)
-        .selectExpr(
-            "text_id",
-            *[f"{theme} / total_{fit} AS {theme}" for theme, fit in fit_of.items()],
-            *[f"({fit} + ln(total_{fit})) / n_terms AS {fit}" for fit in fits],
-        )
-    )
-
-
-def _assign(uses: DataFrame, k: int, starts: int, tolerance: float, seed: int) -> DataFrame:
+def _assign(blocks: _Blocks, k: int, starts: int, tolerance: float, seed: int) -> DataFrame:
     """The likeliest theme of each text, as its ``number``, under the best of several starts.
 
     A start deals the terms out to the themes, and a text takes its shares from its terms. Dealing out the texts
@@ -83,22 +166,21 @@ def _assign(uses: DataFrame, k: int, starts: int, tolerance: float, seed: int) -
     """
     fits = {f"fit_{start}": [f"theme_{start}_{number}" for number in range(k)] for start in range(starts)}
     dealt = [
-        F.expr(f"avg(int(pmod(xxhash64(term, {seed}, '{fit}'), {k}) = {number})) AS {theme}")
+        f"double(pmod(xxhash64(term, {seed}, '{fit}'), {k}) = {number}) AS {theme}"
         for fit, themes in fits.items()
         for number, theme in enumerate(themes)
     ]
-    shares = uses.groupBy("text_id").agg(*dealt).withColumns(dict.fromkeys(fits, F.lit(0.0)))
+    block_sums = _expect(blocks, blocks.terms.select("term").distinct().selectExpr("term", *dealt), fits, "start")
     loop, before = Iterations(), {}
     for done in itertools.count():
-        model, likelihoods = _estimate(uses, shares, fits, loop)
+        model, likelihoods = _estimate(block_sums, fits, loop)
         if done >= TRIAL_PASSES:
             best = max(fits, key=likelihoods.get)
             fits = {best: fits[best]}
             if likelihoods[best] - before[best] <= tolerance * abs(likelihoods[best]):
                 break
-        shares, before = _expect(uses, model, fits), likelihoods
-    listed = _expect(uses, model, fits).select("text_id", F.array(*fits[best]).alias("shares"))
-    return listed.selectExpr("text_id", "array_position(shares, array_max(shares)) AS number")
+        block_sums, before = _expect(blocks, model, fits, "improve"), likelihoods
+    return _expect(blocks, model, fits, "assign")
 
 
 def _leading_terms(uses: DataFrame, assigned: DataFrame, n_terms: int) -> DataFrame:
@@ -140,11 +222,8 @@ def discover_themes(
         n_posts=F.sum("n_posts"),
     )
     uses = materialize(_subject_terms(labelled, lexicon, min_texts, max_share * (measured["n_posts"] or 0)))
-    by_text = spread_out(uses, "text_id").persist()
-    try:
-        assigned = materialize(_assign(by_text, k, starts, tolerance, seed))
-    finally:
-        by_text.unpersist()
+    with _in_blocks(uses) as blocks:
+        assigned = materialize(_assign(blocks, k, starts, tolerance, seed))
     counts = labelled.drop("terms", "text_id").columns
     sizes = materialize(labelled.join(assigned, "text_id", "left").groupBy("number").agg(*sums(*counts)))
     described = top(sizes.join(_leading_terms(uses, assigned, n_terms), "number"), "n_posts", "number", k)

@@ -15,6 +15,7 @@ from postpulse.learning.word_weights import learn_word_weights
 from postpulse.operators.topics import TopicTable
 from postpulse.plans import learned
 from postpulse.schemas import MESSAGES, STATUSES, TOPIC_PHRASES
+from postpulse.session import overridden
 from postpulse.sources import workspace
 from tests import plain
 from tests.odd_tables import write_tables
@@ -119,6 +120,43 @@ def test_any_seed_recovers_themes_that_share_half_their_words(spark, stop_words,
     assert [set(row.top_terms) for row in sorted(found.collect())] == list(map(set, subjects))
 
 
+def shuffled_rows(node):
+    """The rows that an executed plan has shuffled, apart from those of its cached inputs."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_a_pass_shuffles_terms_and_not_texts_when_the_model_is_not_broadcast(spark, stop_words, lexicon, monkeypatch):
+    per_pass, advance = [], workspace.Iterations.advance
+
+    def counted(loop, state, **aggregates):
+        state.collect()
+        per_pass.append(shuffled_rows(state._jdf.queryExecution().executedPlan()))
+        return advance(loop, state, **aggregates)
+
+    monkeypatch.setattr(workspace.Iterations, "advance", counted)
+    rng = random.Random(11)
+    subjects = [[f"{subject}{i}" for i in range(20)] for subject in ("bill", "net")]
+    texts = [" ".join(rng.sample(words, 8)) for words, n in zip(subjects, (4000, 2000)) for _ in range(n)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = discover_themes(posts_frame(spark, *texts), stop_words, lexicon, k=2, n_terms=20, max_share=1)
+        assert [set(row.top_terms) for row in sorted(found.collect())] == list(map(set, subjects))
+    assert 0 < min(per_pass) <= max(per_pass) <= 5 * 40 * spark.sparkContext.defaultParallelism
+
+
+def test_themes_are_the_same_in_small_blocks_and_slices(spark, stop_words, lexicon, monkeypatch):
+    for name, size in {"BLOCK_USES": 150, "TEXTS_PER_SLICE": 7, "RARE_TEXTS": 50}.items():
+        monkeypatch.setattr(f"postpulse.learning.themes.{name}", size)
+    posts = posts_frame(spark, *planted_posts())
+    themes = sorted(discover_themes(posts, stop_words, lexicon, k=3, n_terms=20).collect())
+    assert [(row.theme, row.n_posts, row.n_positive) for row in themes] == [(1, 300, 0), (2, 200, 0), (3, 100, 100)]
+    assert set(themes[2].top_terms) == {f"fun{i}" for i in range(12)}
+
+
 def test_theme_sizes_add_up_to_the_posts_with_a_text_in_any_language(spark):
     sizes = learned.theme_discovery(spark, data_dir("sf0.001")).selectExpr("sum(n_posts)")
     assert_rows(sizes, sql_rows("SELECT count(DISTINCT post_id) FROM posts WHERE text NOT NULL", data_dir("sf0.001")))
